@@ -136,3 +136,46 @@ def sweep_delays(bronze: DataFrame, delay_minutes: Sequence[int] = (1, 5, 10, 30
     ]
     both = payloads.unionByName(remembered.rows, allowMissingColumns=True)
     return both.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+
+
+def duplicate_delays(bronze: DataFrame, horizon_minutes: Sequence[int] = (0, 1, 10, 60)) -> DataFrame:
+    """Per station: its repeated valid rows, and how many came within each horizon of the first copy."""
+    arrivals = curation.per_payload(bronze, F.count("*").alias("copies"), by=["ingestion_timestamp"])
+    arrivals = stage(arrivals.where(curation.is_valid()))
+    repeated = stage(
+        arrivals.groupBy(*PAYLOAD)
+        .agg(F.min("ingestion_timestamp").alias("first_arrival"), F.sum("copies").alias("all_copies"))
+        .where(F.col("all_copies") > 1)
+    )
+    delay = elapsed("first_arrival", "ingestion_timestamp")
+    duplicates = lookup_join(arrivals, repeated, PAYLOAD).withColumn(
+        "duplicates", F.col("copies") - (delay == 0).cast("int")
+    )
+    return duplicates.groupBy("ground_station_id").agg(
+        F.sum("duplicates").alias("duplicate_rows"),
+        *[sum_if("duplicates", delay <= minutes * 60).alias(f"within_{minutes}_min") for minutes in horizon_minutes],
+        F.max(delay).alias("max_delay_s"),
+    )
+
+
+def clock_offsets(timed_readings: DataFrame, tolerance: timedelta = MINUTE) -> DataFrame:
+    """How far each satellite's clock runs ahead of the fleet's, judged by its quickest delivery.
+
+    Delays only ever lengthen the time from event to ingestion, so the shortest one is the least
+    disturbed. A fast clock matters beyond its satellite: it drags the shared watermark forward.
+    """
+    lag = F.when(curation.has_sound_clock(), elapsed("event_ts", "ingestion_timestamp"))
+    satellites = stage(
+        timed_readings.groupBy("satellite_id").agg(
+            F.count("*").alias("readings"),
+            F.count_if(lag.isNull()).alias("clock_faults"),
+            F.min(lag).alias("min_lag_s"),
+        )
+    )
+    # Counted by the second, so the median is taken over at most two days' worth of values.
+    seconds = satellites.groupBy(F.floor("min_lag_s").alias("lag")).count()
+    usual_lag = seconds.agg(F.percentile("lag", 0.5, F.col("count"))).first()[0]
+    offset = F.lit(usual_lag) - F.col("min_lag_s")
+    limit = tolerance.total_seconds()
+    verdict = F.when(offset > limit, "FAST").when(offset < -limit, "SLOW_OR_DELAYED").when(offset.isNotNull(), "OK")
+    return satellites.withColumns({"offset_s": offset, "verdict": verdict})

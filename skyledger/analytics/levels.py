@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import kernels
 from skyledger.functions.kernels import TIE
-from skyledger.functions.times import MINUTE, floor_time
+from skyledger.functions.times import MINUTE, period_number, period_start
 from skyledger.operators.joins import lookup_join
 from skyledger.operators.series import Series, slice_rows, total
 from skyledger.sources.scratch import stage
@@ -18,9 +18,7 @@ _BAND_SCHEMA = (
     "satellite_id string, kept bigint, rounds int, "
     "baseline_voltage double, low_voltage double, high_voltage double"
 )
-_SEGMENT_SCHEMA = (
-    "satellite_id string, first_minute timestamp, last_minute timestamp, points bigint, mean_voltage double"
-)
+_SEGMENT_SCHEMA = "satellite_id string, first_minute bigint, last_minute bigint, points bigint, mean_voltage double"
 # A stretch of one satellite's minutes, named by the last minute before it.
 _STRETCH = ["satellite_id", "after"]
 
@@ -82,9 +80,9 @@ def _clip_in_passes(histogram: DataFrame, deviations: float) -> DataFrame:
 def steady_segments(readings: DataFrame, min_points: int = 10, min_gain: float = 60.0) -> DataFrame:
     """Cut each satellite's per-minute voltage wherever that lowers the squared error by over `min_gain`."""
     points = stage(
-        readings.groupBy("satellite_id", floor_time("event_ts", MINUTE).alias("minute"))
+        readings.groupBy("satellite_id", period_number("event_ts", MINUTE).alias("minute"))
         .agg(F.avg("battery_voltage").alias("voltage"))
-        .withColumns({"after": F.lit(None).cast("timestamp"), "is_final": F.lit(False)})
+        .withColumns({"after": F.lit(None).cast("long"), "is_final": F.lit(False)})
     )
     while not (long_stretches := _long_stretches(points)).isEmpty():
         points = stage(_cut_once(points, stage(long_stretches), min_points, min_gain))
@@ -105,7 +103,8 @@ def steady_segments(readings: DataFrame, min_points: int = 10, min_gain: float =
             F.avg("voltage").alias("mean_voltage"),
         )
     )
-    return short.unionByName(uncuttable.drop("after"))
+    segments = short.unionByName(uncuttable.drop("after"))
+    return segments.withColumns({end: period_start(end, MINUTE) for end in ("first_minute", "last_minute")})
 
 
 def _long_stretches(points: DataFrame) -> DataFrame:

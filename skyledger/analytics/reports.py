@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.values import fixed_point, fixed_point_mean, round_half_up, tier
 from skyledger.operators.series import Series
-from skyledger.sources.warehouse import Warehouse, publish
+from skyledger.sources.warehouse import Table, Warehouse, publish
 from skyledger.telemetry import HEALTH_TIERS, LINK, READING_ORDER, ROLLING_READINGS, SIGNAL_TIERS
 
 VOLTAGE_PLACES = 3
@@ -122,6 +122,10 @@ class Report:
     order_by: str | None = None
     ascending: bool = True
 
+    def declare(self, warehouse: Warehouse, silver: DataFrame) -> None:
+        """Enter the report in the catalog as it is stored, without computing it."""
+        Table(warehouse, self.name, self.build(silver.limit(0)).schema, self.comment)
+
     def refresh(self, warehouse: Warehouse, silver: DataFrame, **options: str) -> DataFrame:
         """Replace the stored report and return it. Stored files have no order, so sorting happens on read."""
         stored = publish(warehouse, self.name, self.build(silver, **options), self.comment)

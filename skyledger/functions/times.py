@@ -42,6 +42,11 @@ def period_number(instant: Column | str, period: timedelta) -> Column:
     return F.call_function("div", F.unix_micros(floor_time(instant, period)), F.lit(micros(period)))
 
 
+def period_start(number: str, period: timedelta) -> Column:
+    """The inverse of `period_number`."""
+    return F.timestamp_micros(F.col(number).cast("long") * micros(period))
+
+
 def epoch_hour(instant: Column | str) -> Column:
     """Hours since 1970: the value by which stored tables are partitioned in time."""
     return period_number(instant, HOUR).cast("int")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import kernels
-from skyledger.functions.times import HOUR, epoch_hour, micros
+from skyledger.functions.times import HOUR, epoch_hour, period_start
 from skyledger.operators.joins import lookup_join
 from skyledger.sources.replay import file_contents, restore_files
 from skyledger.sources.scratch import stage
@@ -57,7 +57,7 @@ class LandingArchive:
 
 def _describe_files(lines: DataFrame) -> DataFrame:
     sizes = lines.groupBy("file_path", "hour_no").agg(
-        F.timestamp_micros(F.col("hour_no") * micros(HOUR)).alias("landed_hour"),
+        period_start("hour_no", HOUR).alias("landed_hour"),
         F.count("*").alias("line_count"),
         F.sum(F.octet_length("raw_line") + 1).alias("byte_count"),
     )

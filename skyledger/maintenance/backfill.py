@@ -121,5 +121,5 @@ class MonitorStore:
         hours, readings = self.ledger.around(change, to_the_end=False)
         series = Series.of(readings, ["satellite_id"], [*READING_ORDER, "batch_id"])
         rolled = with_rolling_voltage(series, added_in_frame=F.count_if("is_new")).rows.where(~F.col("is_lead_in"))
-        self.table.merge(change, lambda _: (hours, rolled.select(*self.table.schema.names)))
+        self.table.merge(change, lambda _: (hours, rolled))
         return rolled.where(F.col("added_in_frame") > 0).select(*MONITOR_COLUMNS, "added_in_frame")

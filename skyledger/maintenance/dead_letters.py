@@ -8,7 +8,7 @@ from skyledger.functions.values import once
 from skyledger.operators import curation
 from skyledger.operators.joins import distinct_values
 from skyledger.operators.rules import failed_codes
-from skyledger.sources.warehouse import MutableTable, Table, Warehouse
+from skyledger.sources.warehouse import MutableTable, Rewrite, Table, Warehouse
 from skyledger.telemetry import BRONZE_SCHEMA
 
 _RELEASED_AS = ("satellite_id", "subsystem", "ground_station_id", "battery_voltage", "signal_dbm")
@@ -56,10 +56,11 @@ class DeadLetters:
             ).agg(F.count("*").alias("copies")),
         )
 
-        def without_released(stored: DataFrame) -> tuple[DataFrame, list]:
+        def without_released(stored: DataFrame) -> Rewrite:
             just_released = self.released.read().where(F.col("replay_no") == replay_no)
             dates = distinct_values(just_released.select(utc_date("estimated_ts").alias("date")), "date")
-            return _revalidated(stored.where(F.col("ingestion_date").isin(dates))).where(~_is_releasable()), dates
+            still_held = _revalidated(stored.where(F.col("ingestion_date").isin(dates))).where(~_is_releasable())
+            return Rewrite(still_held, may_empty=dates)
 
         self.held.rewrite(replay_no, without_released)
         return self.released.read().drop("replay_no")

@@ -11,7 +11,7 @@ from skyledger.functions.times import utc_date
 from skyledger.operators import curation
 from skyledger.operators.joins import distinct_values
 from skyledger.sources.scratch import stage
-from skyledger.sources.warehouse import MutableTable, Warehouse
+from skyledger.sources.warehouse import MutableTable, Rewrite, Warehouse
 
 # How long each layer keeps a row.
 RETENTION = {"bronze": timedelta(days=30), "quarantine": timedelta(days=90), "curated": timedelta(days=90)}
@@ -40,9 +40,9 @@ def expire(table: MutableTable, before: datetime) -> None:
     date, cutoff = F.col("ingestion_date"), F.lit(before)
     is_expired = F.col("ingestion_timestamp") < cutoff
 
-    def without_expired(stored: DataFrame) -> tuple[DataFrame, list]:
+    def without_expired(stored: DataFrame) -> Rewrite:
         dates = distinct_values(stored.where((date <= utc_date(cutoff)) & is_expired), "ingestion_date")
-        return stored.where((date == utc_date(cutoff)) & date.isin(dates) & ~is_expired), dates
+        return Rewrite(stored.where((date == utc_date(cutoff)) & date.isin(dates) & ~is_expired), may_empty=dates)
 
     table.rewrite(table.next_change(), without_expired)
 

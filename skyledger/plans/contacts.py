@@ -42,3 +42,8 @@ def visibility_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def off_schedule_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List readings from stations that, by the plan, could not see the satellite at the time."""
     return contacts.off_schedule(load_readings(spark, data_dir), read_table(spark, data_dir, "visibility_windows"))
+
+
+def station_planned_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find each station's hourly peak of simultaneous visibility windows, which its capacity has to meet."""
+    return contacts.planned_load(read_table(spark, data_dir, "visibility_windows"))

@@ -72,3 +72,13 @@ def arrival_lag_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
 def watermark_delay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weigh watermark delays on recorded traffic: readings lost against fingerprints held in state."""
     return lateness.sweep_delays(read_bronze(spark, data_dir))
+
+
+def duplicate_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how long after the first copy each station's duplicates come, to choose how long to remember."""
+    return lateness.duplicate_delays(read_bronze(spark, data_dir))
+
+
+def satellite_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find satellites whose clocks are off; a fast one makes the watermark drop other satellites' readings."""
+    return lateness.clock_offsets(load_timed_readings(spark, data_dir))

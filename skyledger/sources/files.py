@@ -2,6 +2,7 @@
 
 import posixpath
 import uuid
+from collections.abc import Iterator
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -23,13 +24,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def children(spark: SparkSession, folder: str) -> list[str]:
-    """The visible names in a folder; none if it does not exist."""
+def children(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The visible names in a folder, in no order; none if it does not exist."""
     file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
-    return sorted(name for name in names if not name.startswith("."))
+    statuses = file_system.listStatus(location) if file_system.exists(location) else []
+    names = (status.getPath().getName() for status in statuses)
+    return (name for name in names if not name.startswith("."))
+
+
+def is_empty(spark: SparkSession, folder: str) -> bool:
+    return next(children(spark, folder), None) is None
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

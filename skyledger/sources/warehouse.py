@@ -35,10 +35,9 @@ class Warehouse:
         self.spark = spark
         self.folder = files.qualified(spark, folder)
         self.namespace = namespace
-        present = files.children(spark, self.folder)
-        if not present:
+        if files.is_empty(spark, self.folder):
             files.write_text(spark, f"{self.folder}/{_OWNER_MARK}")
-        elif _OWNER_MARK not in present:
+        elif not files.exists(spark, f"{self.folder}/{_OWNER_MARK}"):
             raise ValueError(f"{folder} holds other files; give the tables a folder of their own")
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted(namespace)} LOCATION {_sql_text(self.folder)}")
 
@@ -154,69 +153,72 @@ def publish(warehouse: Warehouse, name: str, rows: DataFrame, comment: str) -> D
     return table.read()
 
 
+@dataclass(frozen=True)
+class Rewrite:
+    """New content for the partitions that `rows` fall in. Any of `may_empty` that gets no rows is emptied."""
+
+    rows: DataFrame
+    may_empty: Sequence = ()
+
+
 class MutableTable(Table):
     """A table with one partition column whose rows are changed in place, by numbered changes.
 
     Parquet has no MERGE, so a change rewrites the partitions it touches. Their new content is first
     saved beside the table: a change that was interrupted is finished from there, and one that was
-    completed is skipped. Load it through `fold` or `merge` too, not through `write`.
+    completed is skipped. Its first rows must come through a change too, not through `write`.
     """
 
+    def load(self, rows: DataFrame) -> None:
+        """Give the table its first content as change 0, unless it has had it."""
+        self.rewrite(0, lambda _: Rewrite(rows))
+
     def fold(self, change: int, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Upsert: `combine` reduces the stored and the new rows of the touched partitions to one per key."""
 
-        def plan(stored: DataFrame) -> tuple[DataFrame, list]:
+        def plan(stored: DataFrame) -> Rewrite:
+            if self._is_new():
+                return Rewrite(rows)
             added = stage(rows)
-            touched = distinct_values(added, self._partition)
-            return combine(stored.where(F.col(self._partition).isin(touched)).unionByName(added)), touched
+            touched = F.col(self._partition).isin(distinct_values(added, self._partition))
+            return Rewrite(combine(stored.where(touched).unionByName(added)))
 
-        self.rewrite(change, plan, first_load=lambda _: rows)
+        self.rewrite(change, plan)
 
     def merge(self, change: int, difference: Callable[[DataFrame], tuple[DataFrame, DataFrame]]) -> None:
         """Delete and insert: `difference` maps the stored rows to the keys to delete and the rows to add.
 
-        The keys are any of the table's columns, and include the partition column.
+        The keys are some of the columns, and are read more than once. They include the partition
+        column, and name every partition that rows are added to.
         """
 
-        def plan(stored: DataFrame) -> tuple[DataFrame, list]:
-            deleted, added = (stage(rows) for rows in difference(stored))
-            partitions = deleted.select(self._partition).union(added.select(self._partition))
-            touched = distinct_values(partitions, self._partition)
-            affected = stored.where(F.col(self._partition).isin(touched))
-            return lookup_join(affected, deleted, deleted.columns, "left_anti").unionByName(added), touched
+        def plan(stored: DataFrame) -> Rewrite:
+            keys, added = difference(stored)
+            if self._is_new():
+                return Rewrite(added)
+            touched = distinct_values(keys, self._partition)
+            kept = lookup_join(stored.where(F.col(self._partition).isin(touched)), keys, keys.columns, "left_anti")
+            return Rewrite(kept.unionByName(added.select(*kept.columns)), may_empty=touched)
 
-        self.rewrite(change, plan, first_load=lambda nothing: difference(nothing)[1])
+        self.rewrite(change, plan)
 
-    def load(self, rows: DataFrame) -> None:
-        """Write the table's first content, as change 0."""
-        self.merge(0, lambda stored: (stored.select(self._partition), rows))
-
-    def rewrite(
-        self,
-        change: int,
-        plan: Callable[[DataFrame], tuple[DataFrame, list]],
-        first_load: Callable[[DataFrame], DataFrame] = lambda nothing: nothing,
-    ) -> None:
-        """Apply a change exactly once. `plan` maps the stored rows to new rows and the partitions they replace."""
+    def rewrite(self, change: int, plan: Callable[[DataFrame], Rewrite]) -> None:
+        """Apply, exactly once, the change that `plan` derives from the stored rows."""
         self._finish_pending()
-        if self.is_applied(change):
+        if files.exists(self.spark, f"{self._notes}/applied/{change}"):
             return
-        if not files.exists(self.spark, f"{self._notes}/applied"):
-            # Nothing stored can be lost yet, so the first change goes straight to the table.
-            self.write(first_load(self.read().limit(0)))
-            files.write_text(self.spark, f"{self._notes}/first")
-            files.move(self.spark, f"{self._notes}/first", f"{self._notes}/applied/{change}")
+        if self._is_new():
+            # Nothing can be lost yet, so the first change goes straight to the table, over any failed attempt.
+            self.write(plan(self.read().limit(0)).rows)
+            files.write_text(self.spark, f"{self._notes}/applied/{change}")
             return
-        rows, touched = plan(self.read())
-        rows.select(*map(quoted, self.schema.names)).write.mode("overwrite").parquet(f"{self._notes}/rows")
-        emptied = set(touched) - set(distinct_values(self._saved_rows(), self._partition))
-        note = {"change": change, "emptied": sorted(map(str, emptied))}
+        planned = plan(self.read())
+        planned.rows.select(*map(quoted, self.schema.names)).write.mode("overwrite").parquet(f"{self._notes}/rows")
+        refilled = distinct_values(self._saved_rows(), self._partition) if planned.may_empty else []
+        note = {"change": change, "emptied": sorted(map(str, set(planned.may_empty) - set(refilled)))}
         files.write_text(self.spark, f"{self._notes}/pending", json.dumps(note))
         self._finish_pending()
 
-    def is_applied(self, change: int) -> bool:
-        return files.exists(self.spark, f"{self._notes}/applied/{change}")
-
     def next_change(self) -> int:
         """The number after the last change, once any interrupted one is finished."""
         self._finish_pending()
@@ -231,6 +233,9 @@ class MutableTable(Table):
     def _notes(self) -> str:
         return self.warehouse.progress(f"{self.name}_changes")
 
+    def _is_new(self) -> bool:
+        return files.is_empty(self.spark, f"{self._notes}/applied")
+
     def _saved_rows(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(f"{self._notes}/rows")
 

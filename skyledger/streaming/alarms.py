@@ -59,5 +59,4 @@ class BatteryAlarms(LiveTable):
             .where(F.col("action") != F.coalesce("previous_action", carried_action))
             .running({"new_alerts": total(F.lit(1))})
         )
-        numbered = alerts.rows.withColumn("alert_no", earlier_alerts + F.col("new_alerts"))
-        return numbered.select(*self.table.schema.names)
+        return alerts.rows.withColumn("alert_no", earlier_alerts + F.col("new_alerts"))

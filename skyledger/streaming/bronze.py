@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from skyledger.sources import files, landing
 from skyledger.sources.dataset import stream_folder
 from skyledger.sources.warehouse import Table, Warehouse
-from skyledger.streaming.runner import finish, writer
+from skyledger.streaming.runner import finish, for_each_batch
 from skyledger.telemetry import LINEAGE_SCHEMA, RECORD_SCHEMA
 
 _SCHEMAS = "bronze_schemas"
@@ -54,7 +54,7 @@ class BronzeIngest:
                 then()
 
         lines = landing.stream_lines(self.spark, self.landing_folder, self.max_files_per_batch)
-        return writer(lines, self.warehouse.progress(self.table.name), interval).foreachBatch(apply).start()
+        return for_each_batch(lines, self.warehouse.progress(self.table.name), apply, interval)
 
     def catch_up(self) -> DataFrame:
         """Ingest the files that have landed since the last run, and return the table."""

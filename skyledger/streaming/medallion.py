@@ -1,7 +1,7 @@
 """The whole flow: landing files, bronze, quarantine and curated, and the four gold reports."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import timedelta
 from functools import reduce
 
@@ -10,18 +10,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from skyledger.analytics.reports import ALERT_REPORT, SIGNAL_REPORT, VOLTAGE_REPORT, VOLUME_REPORT
+from skyledger.analytics.reports import ALERT_REPORT, SIGNAL_REPORT, VOLTAGE_REPORT, VOLUME_REPORT, Report
 from skyledger.operators.rules import Rule
 from skyledger.sources import files
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.bronze import BronzeIngest, ingested_batches, ingested_fields
 from skyledger.streaming.runner import finish
-from skyledger.streaming.silver import curated_stream, quarantine_stream
+from skyledger.streaming.silver import SilverStream, curated_stream, quarantine_stream
 from skyledger.telemetry import WATERMARK_DELAY
 
-_CURATED_REPORTS = (VOLUME_REPORT, VOLTAGE_REPORT, SIGNAL_REPORT)
-_LAYERS = ("bronze_telemetry", "telemetry_quarantine", "telemetry_curated")
-TABLES = (*_LAYERS, *(report.name for report in (*_CURATED_REPORTS, ALERT_REPORT)))
+_REPORTS = (VOLUME_REPORT, VOLTAGE_REPORT, SIGNAL_REPORT, ALERT_REPORT)
+TABLES = ("bronze_telemetry", "telemetry_quarantine", "telemetry_curated", *(report.name for report in _REPORTS))
+
 _COUNT_COLUMNS = ("record_count", "reading_count", "alert_count")
 _GENERATION = "generation-"
 
@@ -31,7 +31,8 @@ class Medallion:
     """Keeps the seven tables of `namespace`, stored under `folder`, up to date with a landing folder.
 
     A batch of landing files is committed only once all seven tables have it. After a stop at any
-    point the batch is repeated, and each step skips what it had already done.
+    point the batch is repeated, and each step skips what it had already done. Run one at a time per
+    folder. Without `refresh_reports`, only bronze and silver are kept current.
     """
 
     spark: SparkSession
@@ -42,13 +43,13 @@ class Medallion:
     extra_rules: Sequence[Rule] = ()
     max_files_per_batch: int | None = None
     refresh_reports: bool = True
-
-    def __post_init__(self) -> None:
-        self.late_rows = 0
+    late_rows: int = field(default=0, init=False)
 
     def run_once(self) -> int:
         """Take the files that have landed since the last run; return how many rows were dropped as late."""
-        return self._run(self._ingest(self._generation(), self.max_files_per_batch))
+        late_before = self.late_rows
+        finish(self._start(self._warehouse(), self.max_files_per_batch))
+        return self.late_rows - late_before
 
     def full_refresh(self) -> None:
         """Rebuild every table from all landing files as one backlog, so that nothing is late.
@@ -56,26 +57,25 @@ class Medallion:
         The rebuild starts a new generation folder with empty tables and no saved progress. Earlier
         generations are no longer read, and are left for their owner to remove.
         """
-        self._run(self._ingest(self._generation() + 1, None))
+        finish(self._start(self._warehouse(generations_ahead=1), max_files_per_batch=None))
 
     def start(self, interval: timedelta = timedelta(seconds=5)) -> StreamingQuery:
         """Keep running until the returned query is stopped. A failure in any table fails that query."""
-        ingest = self._ingest(self._generation(), self.max_files_per_batch)
-        return ingest.start(interval, then=lambda: self._propagate(ingest))
+        return self._start(self._warehouse(), self.max_files_per_batch, interval)
 
     def read(self, table: str) -> DataFrame:
-        return self._declared().read(table)
+        return self._declared(self._warehouse()).read(table)
 
     def fields(self) -> StructType:
         """The landing fields that bronze has columns for."""
-        return ingested_fields(self._warehouse(self._generation()))
+        return ingested_fields(self._warehouse())
 
     def has_ingested(self) -> bool:
-        return bool(ingested_batches(self._warehouse(self._generation())))
+        return bool(ingested_batches(self._warehouse()))
 
     def inventory(self) -> DataFrame:
         """One row per table as it is stored: its quality tag, rows, the records they stand for, and satellites."""
-        warehouse = self._declared()
+        warehouse = self._declared(self._warehouse())
 
         def summary(table: str) -> DataFrame:
             rows = warehouse.read(table)
@@ -91,24 +91,15 @@ class Medallion:
 
         return reduce(DataFrame.union, map(summary, TABLES))
 
-    def _run(self, ingest: BronzeIngest) -> int:
-        late_before = self.late_rows
-        finish(ingest.start(then=lambda: self._propagate(ingest)))
-        self._declared()
-        return self.late_rows - late_before
-
-    def _declared(self) -> Warehouse:
-        """The current tables. They are set up here if no batch has done so, or if the catalog forgot them."""
-        warehouse = self._warehouse(self._generation())
-        if not all(map(warehouse.has_table, TABLES if self.refresh_reports else _LAYERS)):
-            self._propagate(BronzeIngest(warehouse, self.landing_folder))
-        return warehouse
+    def _start(
+        self, warehouse: Warehouse, max_files_per_batch: int | None, interval: timedelta | None = None
+    ) -> StreamingQuery:
+        ingest = BronzeIngest(self._declared(warehouse), self.landing_folder, max_files_per_batch)
+        return ingest.start(interval, then=lambda: self._propagate(ingest))
 
     def _propagate(self, ingest: BronzeIngest) -> None:
         """Bring silver and gold level with bronze. The silver streams start anew, to see any new columns."""
-        warehouse = ingest.warehouse
-        quarantine = quarantine_stream(warehouse, ingest.stream(), self.extra_rules)
-        curated = curated_stream(warehouse, ingest.stream(), self.extra_rules, self.watermark_delay)
+        quarantine, curated = self._silver(ingest)
         alongside = quarantine.start()
         try:
             self.late_rows += curated.catch_up()
@@ -116,16 +107,27 @@ class Medallion:
         finally:
             alongside.stop()
         if self.refresh_reports:
-            for report in _CURATED_REPORTS:
-                report.refresh(warehouse, curated.table.read())
-            ALERT_REPORT.refresh(warehouse, quarantine.table.read())
+            for report, silver in _report_inputs(quarantine, curated):
+                report.refresh(ingest.warehouse, silver)
+
+    def _silver(self, ingest: BronzeIngest) -> tuple[SilverStream, SilverStream]:
+        return (
+            quarantine_stream(ingest.warehouse, ingest.stream(), self.extra_rules),
+            curated_stream(ingest.warehouse, ingest.stream(), self.extra_rules, self.watermark_delay),
+        )
+
+    def _declared(self, warehouse: Warehouse) -> Warehouse:
+        """Enter the tables in the catalog if they are new, or if it has not outlived the last session."""
+        if not all(map(warehouse.has_table, TABLES)):
+            for report, silver in _report_inputs(*self._silver(BronzeIngest(warehouse, self.landing_folder))):
+                report.declare(warehouse, silver)
+        return warehouse
 
-    def _generation(self) -> int:
+    def _warehouse(self, generations_ahead: int = 0) -> Warehouse:
         names = [name for name in files.children(self.spark, self.folder) if name.startswith(_GENERATION)]
-        return max((int(name.removeprefix(_GENERATION)) for name in names), default=0)
+        latest = max((int(name.removeprefix(_GENERATION)) for name in names), default=0)
+        return Warehouse(self.spark, f"{self.folder}/{_GENERATION}{latest + generations_ahead}", self.namespace)
 
-    def _warehouse(self, generation: int) -> Warehouse:
-        return Warehouse(self.spark, f"{self.folder}/{_GENERATION}{generation}", self.namespace)
 
-    def _ingest(self, generation: int, max_files_per_batch: int | None) -> BronzeIngest:
-        return BronzeIngest(self._warehouse(generation), self.landing_folder, max_files_per_batch)
+def _report_inputs(quarantine: SilverStream, curated: SilverStream) -> list[tuple[Report, DataFrame]]:
+    return [(report, (quarantine if report is ALERT_REPORT else curated).table.read()) for report in _REPORTS]

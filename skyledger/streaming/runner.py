@@ -1,6 +1,7 @@
 """Starting and finishing streaming queries."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,25 @@ def writer(stream: DataFrame, checkpoint: str, interval: timedelta | None = None
     return resumable.trigger(processingTime=f"{interval // timedelta(milliseconds=1)} milliseconds")
 
 
+def for_each_batch(
+    stream: DataFrame, checkpoint: str, apply: Callable[[DataFrame, int], None], interval: timedelta | None = None
+) -> StreamingQuery:
+    """Start a query that hands each batch and its number to `apply`."""
+    query = None
+
+    def until_stopped(batch: DataFrame, batch_id: int) -> None:
+        try:
+            apply(batch, batch_id)
+        except Exception:
+            if query is None or query.isActive:
+                raise
+            # Spark recognises a stop by this name in the message, with a pattern that overflows on long ones.
+            raise InterruptedError("java.lang.InterruptedException") from None
+
+    query = writer(stream, checkpoint, interval).foreachBatch(until_stopped).start()
+    return query
+
+
 def finish(query: StreamingQuery) -> StreamingQuery:
     """Wait for a query to end and raise its failure. An interrupted wait does not leave it running."""
     try:
@@ -43,8 +63,7 @@ class LiveTable(ABC):
         return self.table.read().drop(*self.table.partition_by)
 
     def start(self, stream: DataFrame, interval: timedelta | None = None) -> StreamingQuery:
-        checkpoint = self.table.warehouse.progress(self.table.name)
-        return writer(stream, checkpoint, interval).foreachBatch(self.apply).start()
+        return for_each_batch(stream, self.table.warehouse.progress(self.table.name), self.apply, interval)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process what has arrived since the last run, and return the table."""

@@ -32,7 +32,9 @@ def _extend_sessions(
             (F.col("span_end") >= F.col("reach_start")) & (F.col("span_start") <= F.col("reach_end"))
         )
         sessions = merge_spans(new.unionByName(superseded.select(*new.columns)), keys, max_gap, *measures)
-        return superseded.select(*keys, "span_start", "end_hour"), sessions.withColumn("end_hour", epoch_hour("span_end"))
+        sessions = stage(sessions.withColumn("end_hour", epoch_hour("span_end")))
+        identity = [*keys, "span_start", "end_hour"]
+        return superseded.select(*identity).union(sessions.select(*identity)), sessions
 
     table.merge(batch_id, difference)
 
