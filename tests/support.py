@@ -1,15 +1,19 @@
 """Helpers for comparing a job's result with an independently computed one."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.plans.catalog import with_shared_steps
+from skyledger.telemetry import BRONZE_SCHEMA
 
 TABLES = (
     "bronze_telemetry",
@@ -28,7 +32,7 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         for name in TABLES:
             path = Path(data_dir, f"{name}.parquet")
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def query(data_dir: str, select: str) -> pa.Table:
@@ -47,6 +51,34 @@ def tuples(rows: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
     return list(rows)
 
 
+def bronze_frame(spark: SparkSession, rows: list[dict]) -> DataFrame:
+    return spark.createDataFrame(rows, BRONZE_SCHEMA)
+
+
+def file_states(folder: str | Path) -> dict[Path, int]:
+    """Each Parquet file under a folder with its modification time, to show what a job has rewritten."""
+    return {path: path.stat().st_mtime_ns for path in Path(str(folder).removeprefix("file:")).rglob("*.parquet")}
+
+
+class Crash(Exception):
+    """A failure that a test causes on purpose."""
+
+
+@contextmanager
+def crash_after(owner: object, method: str, when: Callable[..., bool] = lambda *_: True) -> Iterator[None]:
+    """Expect the block to fail, because a method raises once it has done its work."""
+    original = getattr(owner, method)
+
+    def crashing(*arguments, **options):
+        result = original(*arguments, **options)
+        if when(*arguments):
+            raise Crash("on purpose")
+        return result
+
+    with mock.patch.object(owner, method, crashing), pytest.raises(Exception, match="on purpose"):
+        yield
+
+
 def _sort_key(row: tuple) -> tuple:
     """Exact values first, so that rounding noise in a double cannot misalign two results."""
     exact = [v.timestamp() if isinstance(v, datetime) else v for v in row if not isinstance(v, float)]
