@@ -80,6 +80,7 @@ def column_profile(bronze: DataFrame) -> DataFrame:
         F.stack(F.lit(len(PAYLOAD)), *cells).alias("column_name", "text", "number"),
     )
     text, number = F.col("text"), F.col("number")
+    is_text = F.col("column_name").isin(*TEXT_FIELDS)
     is_filled = text.isNotNull() | number.isNotNull()
     real_number = F.when(~F.isnan(number), number)
     return (
@@ -91,7 +92,7 @@ def column_profile(bronze: DataFrame) -> DataFrame:
             sum_if("copies", ~is_filled).alias("null_rows"),
             F.count_if(is_filled).alias("distinct_values"),
             F.max(F.when(is_filled, F.col("copies")).otherwise(0)).alias("top_value_rows"),
-            F.when(F.col("column_name").isin(*TEXT_FIELDS), sum_if("copies", is_filled & is_blank(text))).alias("blank_rows"),
+            F.when(is_text, sum_if("copies", is_filled & is_blank(text))).alias("blank_rows"),
             F.max(F.length(text)).alias("max_length"),
             F.min(real_number).alias("min_value"),
             F.max(real_number).alias("max_value"),

@@ -25,6 +25,15 @@ def json_key(field: StructField) -> str:
     return field.metadata.get(JSON_KEY, field.name)
 
 
+def with_json_keys(data_type: DataType) -> DataType:
+    """The type with every field, at any depth, named by its JSON key."""
+    if isinstance(data_type, ArrayType):
+        return ArrayType(with_json_keys(data_type.elementType))
+    if isinstance(data_type, StructType):
+        return StructType([StructField(json_key(field), with_json_keys(field.dataType)) for field in data_type])
+    return data_type
+
+
 def kind_of_value(value: Column) -> Column:
     """string, boolean, bigint, double, array or struct; null for an absent value or JSON null."""
     kinds = F.create_map(*[F.lit(text) for pair in _KINDS.items() for text in pair])

@@ -75,7 +75,7 @@ class SignalStore:
         change = self.table.next_change()
         gains = signal_moments(self.ledger.admit(rows, change))
         gains = gains.withColumn("added_readings", F.col("reading_count") if change else F.lit(0).cast("long"))
-        self.table.fold(change, self._present(gains), lambda parts: self._present(self._combine(parts)))
+        self.table.upsert(change, self._present(gains), ["satellite_id"], self._combine)
 
     def read(self) -> DataFrame:
         return self.table.read().drop(*self._MOMENTS, "bucket")
@@ -83,21 +83,20 @@ class SignalStore:
     def _present(self, moments: DataFrame) -> DataFrame:
         return present_signal(moments, "added_readings", *self._MOMENTS).withColumn("bucket", satellite_bucket())
 
-    @staticmethod
-    def _combine(parts: DataFrame) -> DataFrame:
+    def _combine(self, parts: DataFrame) -> DataFrame:
         """Pool a satellite's stored and new moments by the formula of Chan, Golub and LeVeque."""
         count, mean = F.col("signal_count"), F.col("signal_mean")
         mean_shift = F.max(mean) - F.min(mean)
         between_parts = F.try_divide(F.min(count), F.sum(count)) * F.max(count) * mean_shift * mean_shift
-        pooled_mean = F.when(mean_shift == 0, F.min(mean)).otherwise(F.try_divide(F.sum(count * mean), F.sum(count)))
-        return parts.groupBy("satellite_id").agg(
+        pooled = parts.groupBy("satellite_id").agg(
             F.sum(count).alias("signal_count"),
-            pooled_mean.alias("signal_mean"),
+            F.try_divide(F.sum(count * mean), F.sum(count)).alias("signal_mean"),
             (F.sum("signal_squares") + between_parts).alias("signal_squares"),
             *[F.min(name).alias(name) for name in ("min_signal_dbm", "window_start")],
             *[F.max(name).alias(name) for name in ("max_signal_dbm", "window_end")],
             *[F.sum(name).alias(name) for name in ("reading_count", "added_readings")],
         )
+        return self._present(pooled)
 
 
 class MonitorStore:

@@ -39,7 +39,7 @@ class DeadLetters:
     def add(self, bronze: DataFrame) -> None:
         """Quarantine the invalid ones among these rows."""
         letters = curation.quarantined(bronze).withColumn("ingestion_date", utc_date("ingestion_timestamp"))
-        self.held.fold(self.held.next_change(), letters.select(*self.held.schema.names), lambda rows: rows)
+        self.held.append(self.held.next_change(), letters.select(*self.held.schema.names))
 
     def replay(self) -> DataFrame:
         """Validate the stored records again, release those that qualify, and return all released so far.

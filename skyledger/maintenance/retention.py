@@ -19,18 +19,21 @@ RETENTION = {"bronze": timedelta(days=30), "quarantine": timedelta(days=90), "cu
 
 def dated_layers(warehouse: Warehouse, bronze: DataFrame) -> list[MutableTable]:
     """Store bronze, its quarantine and its readings by ingestion date, unless they already are."""
-    layers = [
-        ("bronze", "bronze", bronze),
-        ("quarantine", "silver_quarantine", curation.quarantined(bronze)),
-        ("curated", "silver", curation.timed_readings(bronze)),
-    ]
-    tables = []
-    for name, quality, rows in layers:
+
+    def stored(name: str, quality: str, rows: DataFrame, in_order: bool) -> MutableTable:
         dated = rows.withColumn("ingestion_date", utc_date("ingestion_timestamp"))
         comment = f"The {name} layer by ingestion date."
-        tables.append(MutableTable(warehouse, name, dated.schema, comment, quality, ["ingestion_date"]))
-        tables[-1].load(dated)
-    return tables
+        table = MutableTable(
+            warehouse, name, dated.schema, comment, quality, partition_by=["ingestion_date"], arrives_in_order=in_order
+        )
+        table.load(dated)
+        return table
+
+    return [
+        stored("bronze", "bronze", bronze, in_order=True),
+        stored("quarantine", "silver_quarantine", curation.quarantined(bronze), in_order=True),
+        stored("curated", "silver", curation.timed_readings(bronze), in_order=False),
+    ]
 
 
 def expire(table: MutableTable, before: datetime) -> None:

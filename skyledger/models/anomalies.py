@@ -11,12 +11,13 @@ from skyledger.operators.curation import has_sound_clock
 from skyledger.operators.joins import lookup_join
 from skyledger.sources.scratch import stage
 from skyledger.sources.warehouse import Table, Warehouse
-from skyledger.telemetry import PAYLOAD
+from skyledger.telemetry import METRICS, PAYLOAD
 
 # What is assumed of a satellite before it is heard, with the weight of this many readings.
 _PRIOR_READINGS = 5
 _PRIOR_VOLTS = 0.5
 _PRIOR_DB = 3.0
+# Added to the variance of a satellite's times, in hours squared, so that a few minutes make no trend.
 _TREND_DAMPING = 0.01
 _MAX_CORRELATION = 0.95
 
@@ -27,7 +28,7 @@ ANOMALY_DISTANCE = 4.292
 
 def with_signal_residual(timed_readings: DataFrame, windows: DataFrame, link_budget: LinkBudget) -> DataFrame:
     """Add how far each signal lies from what its satellite, station and elevation lead one to expect."""
-    expected = link_budget.predict(with_open_window(timed_readings, windows))
+    expected = link_budget.predict(with_open_window(timed_readings, windows, *METRICS))
     residual = F.when(is_measured("signal_dbm"), F.col("signal_dbm") - F.col("predicted_dbm"))
     return expected.select(*timed_readings.columns, residual.alias("signal_residual"))
 
@@ -76,7 +77,8 @@ def _fit(residuals: DataFrame) -> DataFrame:
     slope = trend / (F.zeroifnull(F.var_pop(hour)) + _TREND_DAMPING)
 
     def spread(variance: Column, count: Column, prior: float) -> Column:
-        return F.sqrt((count * F.greatest(variance, F.lit(0.0)) + _PRIOR_READINGS * prior**2) / (count + _PRIOR_READINGS))
+        squares = count * F.greatest(variance, F.lit(0.0)) + _PRIOR_READINGS * prior**2
+        return F.sqrt(squares / (count + _PRIOR_READINGS))
 
     volts_spread = spread(F.var_pop(volts) - slope * trend, F.count(volts), _PRIOR_VOLTS)
     signal_spread = spread(F.var_pop(signal), F.count(signal), _PRIOR_DB)

@@ -13,7 +13,7 @@ from skyledger.session import side_by_side
 from skyledger.sources.scratch import stage
 
 _FEATURES = ("avg_voltage", "voltage_stddev", "avg_signal_dbm", "signal_stddev")
-_RESTARTS = 6
+_RESTARTS = 4
 _POINTS_PER_TASK = 100_000
 
 

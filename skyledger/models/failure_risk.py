@@ -81,7 +81,8 @@ class FailureRisk:
             model = LogisticRegression(regParam=1 / (sound + failed)).fit(training)
             return held_out, model.intercept, model.coefficients.toArray().tolist()
 
-        self.weights.write(self.spark.createDataFrame(side_by_side(self.spark, fit, range(_FOLDS)), self.weights.schema))
+        fitted = side_by_side(self.spark, fit, range(_FOLDS))
+        self.weights.write(self.spark.createDataFrame(fitted, self.weights.schema))
         self._assess(stage(self.score(examples)), has_both_outcomes=len({row.label for row in tally}) == 2)
 
     def score(self, features: DataFrame) -> DataFrame:

@@ -28,7 +28,11 @@ OOB_BATTERY_VOLTAGE = "OOB_BATTERY_VOLTAGE"
 INVALID_TIMESTAMP = "INVALID_TIMESTAMP"
 
 # How quarantined records are written as JSON, so that they can be read back without loss.
-RAW_PAYLOAD_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+RAW_PAYLOAD_OPTIONS = {
+    "ignoreNullFields": "true",
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
 
 
 def validation_rules() -> list[Rule]:

@@ -25,7 +25,7 @@ _REPEAT_BLOCK = 10_000
 
 def distinct_values(rows: DataFrame, column: str, at_most: int = _MAX_DISTINCT_VALUES) -> list:
     """The values of a column that has few, such as a partition column. Fails if there are too many."""
-    values = [row[0] for row in rows.select(column).distinct().coalesce(1).limit(at_most + 1).collect()]
+    values = [row[0] for row in rows.select(column).distinct().limit(at_most + 1).collect()]
     if len(values) > at_most:
         raise ValueError(f"{column} has more than {at_most} distinct values")
     return values

@@ -49,6 +49,8 @@ def medallion_continuous_run(spark: SparkSession, data_dir: str) -> DataFrame:
     try:
         if next(deliveries, None):
             _wait_until_under_way(query, medallion)
+        # The stop comes in the middle of the first delivery, with the second one landed but unread.
+        next(deliveries, None)
         query.stop()
         query = medallion.start(_POLL_INTERVAL)
         for _ in deliveries:

@@ -55,7 +55,8 @@ def source_file_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retention_expiry(spark: SparkSession, data_dir: str, now: datetime = RETENTION_RUN_TIME) -> DataFrame:
     """Expire stored copies of bronze after 30 days and of the silver tables after 90, and count what went."""
-    return retention.apply_retention(retention.dated_layers(Warehouse.scratch(spark), read_bronze(spark, data_dir)), now)
+    layers = retention.dated_layers(Warehouse.scratch(spark), read_bronze(spark, data_dir))
+    return retention.apply_retention(layers, now)
 
 
 def landing_archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,12 +41,19 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(location)
 
 
-def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Make a new, uniquely named folder. It alone is removed when the application ends."""
-    file_system, location = _locate(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return location.toString()
+class TemporaryFolder:
+    """A new, uniquely named folder: the only kind of thing that this library ever deletes."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self._file_system, self._location = _locate(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+        self.path = self._location.toString()
+
+    def remove(self) -> None:
+        """Remove the folder now, rather than when the application ends."""
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

@@ -1,7 +1,9 @@
 """The landing folder: JSON-lines files, read as text and typed against a schema that only ever grows.
 
 Spark's JSON source fixes its schema when a stream starts, and accepts some text that is not JSON.
-Lines are therefore parsed to variants, from which new fields are found and columns are taken.
+Lines are therefore streamed as text, searched for new fields, and only then parsed. Spark's parsers
+ignore whatever follows the first value, so a line is wrapped and *sealed*: followed by its own hash,
+which it cannot contain, and which the parser finds in its place only if the line was one whole value.
 """
 
 import re
@@ -11,9 +13,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skyledger.functions.json_values import JSON_KEY, common_kind, json_key, kind_of_value, member, members, typed
+from skyledger.functions.json_values import (
+    JSON_KEY,
+    common_kind,
+    json_key,
+    kind_of_value,
+    member,
+    members,
+    typed,
+    with_json_keys,
+)
 from skyledger.functions.values import once
 from skyledger.sources import files
+from skyledger.telemetry import LINEAGE
 
 MAX_COLUMNS = 2_000
 
@@ -29,8 +41,9 @@ _RESERVED_NAMES = (
     "quarantine_timestamp",
     "_metadata",
     "_clock",
-    "_salt",
 )
+_NESTED_KINDS = ("array", "struct")
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
 
 def stream_lines(spark: SparkSession, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
@@ -52,62 +65,82 @@ def is_blank_line(line: str) -> Column:
     return F.btrim(line, F.lit(" \t")) == ""
 
 
-def with_json_object(lines: DataFrame, line: str) -> DataFrame:
+def with_json_object(lines: DataFrame, line: Column | str) -> DataFrame:
     """Add `json`: the line as a variant if it is exactly one well-formed JSON object, else null.
 
     Of a repeated key the last counts, which Spark allows only through a session setting.
     """
     lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # The parser stops after the first value. Following the line with its own hash exposes trailing text.
     seal = F.xxhash64(line)
     sealed = F.try_parse_json(F.concat(F.lit("["), line, F.lit(","), seal.cast("string"), F.lit("]")))
-    is_object = F.btrim(line, F.lit(" \t\r\n")).startswith("{") & (
-        F.try_variant_get("_sealed", "$[1]", "bigint") == seal
-    )
-    json = F.when(is_object, F.try_variant_get("_sealed", "$[0]", "variant"))
+    opens_object = F.btrim(line, F.lit(" \t\r\n")).startswith("{")
+    is_alone = F.try_variant_get("_sealed", "$[1]", "bigint") == seal
+    json = F.when(opens_object & is_alone, F.try_variant_get("_sealed", "$[0]", "variant"))
     return lines.withColumn("_sealed", once(sealed)).withColumn("json", once(json)).drop("_sealed")
 
 
-def typed_rows(parsed_lines: DataFrame, schema: T.StructType) -> DataFrame:
-    """Give lines that went through `with_json_object` one column per field, and their lineage."""
+def typed_rows(lines: DataFrame, schema: T.StructType) -> DataFrame:
+    """Give each line one column per field, and its lineage.
+
+    Lines that fit the schema take one pass of the JSON reader. It gives up on whole arrays and objects
+    when one value is wrong, so the other lines are read again as variants, value by value.
+    """
+    fitting = _with_fitting_record(lines, schema)
+    parsed = with_json_object(fitting, F.when(F.col("record").isNull(), F.col("raw_line")))
 
     def column(field: T.StructField) -> Column:
-        value = member(F.col("json"), json_key(field))
-        if not isinstance(field.dataType, T.StringType):
-            return typed(value, field.dataType)
-        # A variant forgets how numbers and objects were spelt, so those rare values are read again.
-        spelt = F.from_json("raw_line", T.StructType().add(json_key(field), "string"))[json_key(field)]
-        needs_spelling = kind_of_value(value).isin("double", "array", "struct")
-        return F.when(needs_spelling, spelt).otherwise(typed(value, field.dataType))
-
-    return parsed_lines.select(
+        key = json_key(field)
+        if isinstance(field.dataType, T.StringType):
+            # A variant forgets how numbers and objects were spelt.
+            salvaged = F.from_json("raw_line", T.StructType().add(key, "string"))[key]
+        else:
+            salvaged = typed(member(F.col("json"), key), field.dataType)
+        return F.when(F.col("json").isNull(), F.col("record")[field.name]).otherwise(salvaged)
+
+    return parsed.select(
         *[column(field).alias(field.name) for field in schema],
         F.current_timestamp().alias("ingestion_timestamp"),
         "_source_file",
     )
 
 
-def evolve_schema(parsed_lines: DataFrame, schema: T.StructType) -> T.StructType:
+def _with_fitting_record(lines: DataFrame, schema: T.StructType) -> DataFrame:
+    """Add `record`: the line as a struct of the schema, or null unless it is exactly one object that fits."""
+    seal = F.xxhash64("raw_line")
+    sealed = F.concat(F.lit('{"items":['), "raw_line", F.lit('],"seal":'), seal.cast("string"), F.lit("}"))
+    items = T.ArrayType(with_json_keys(schema))
+    envelope = T.StructType().add("items", items).add("seal", "long").add("error", "string")
+    read = F.col("_read")
+    is_clean = read["error"].isNull() & (read["seal"] == seal) & (F.array_size(read["items"]) == 1)
+    return (
+        lines.withColumn("_read", once(F.from_json(sealed, envelope, _STRICT_JSON)))
+        .withColumn("record", F.when(is_clean, F.get(read["items"], 0).cast(schema)))
+        .drop("_read")
+    )
+
+
+def evolve_schema(lines: DataFrame, schema: T.StructType) -> T.StructType:
     """Append a column for each top-level field that has a value in these lines and none in the schema."""
-    known = [*map(json_key, schema), "ingestion_timestamp", "_source_file"]
+    known = [*map(json_key, schema), *LINEAGE]
+    # Listing keys is far cheaper than building variants, and most lines bring nothing new.
+    novel = lines.where(F.array_size(F.array_except(F.json_object_keys("raw_line"), F.lit(known))) > 0)
+    fields = with_json_object(novel, "raw_line").select(F.explode(members(F.col("json"))).alias("key", "value"))
     value, kind = F.col("value"), F.col("kind")
-    candidates = parsed_lines.select(F.explode(members(F.col("json"))).alias("key", "value"))
     found = (
-        candidates.where(~F.col("key").isin(known))
-        .select("key", kind_of_value(value).alias("kind"), value)
+        fields.where(~F.col("key").isin(known))
+        .withColumn("kind", once(kind_of_value(value)))
         .where(kind.isNotNull())
         .groupBy("key")
         .agg(
             common_kind(kind).alias("kind"),
-            F.schema_of_variant_agg(F.when(kind.isin("array", "struct"), value)).alias("shape"),
+            F.schema_of_variant_agg(F.when(kind.isin(*_NESTED_KINDS), value)).alias("shape"),
         )
         .orderBy("key")
-        .limit(MAX_COLUMNS + 1)
-        .collect()
+        .take(MAX_COLUMNS + 1)
     )
     if len(schema) + len(found) > MAX_COLUMNS:
         raise ValueError(f"the landing files have more than {MAX_COLUMNS} different fields")
-    types = [(row.key, _column_type(row.shape if row.kind in ("array", "struct") else row.kind)) for row in found]
+    types = [(row.key, _column_type(row.shape if row.kind in _NESTED_KINDS else row.kind)) for row in found]
     return T.StructType([*schema, *_named_fields(types, [*schema.names, *known, *_RESERVED_NAMES])])
 
 

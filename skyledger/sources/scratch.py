@@ -1,10 +1,15 @@
 """Intermediate results in the cluster's shared checkpoint folder, where a lost executor loses nothing."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.sources import files
+from skyledger.sources.files import TemporaryFolder
+
+_scope: ContextVar[list[TemporaryFolder]] = ContextVar("scratch_scope")
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -19,8 +24,23 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty shared folder that lasts as long as the application."""
-    return files.temporary_folder(spark, _shared_folder(spark), f"skyledger-{label}")
+    """A new, empty shared folder. It lasts until the enclosing `scratch_scope` or the application ends."""
+    folder = TemporaryFolder(spark, _shared_folder(spark), f"skyledger-{label}")
+    _scope.get([]).append(folder)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Give back the scratch space that a block takes, so that a long-running application does not pile it up."""
+    folders: list[TemporaryFolder] = []
+    token = _scope.set(folders)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in folders:
+            folder.remove()
 
 
 def stage(rows: DataFrame) -> DataFrame:

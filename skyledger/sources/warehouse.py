@@ -83,6 +83,8 @@ class Table:
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
     compression: str = "snappy"
+    # Whether rows come roughly in partition order, so that writing them needs no shuffle.
+    arrives_in_order: bool = False
 
     def __post_init__(self) -> None:
         self.spark = self.warehouse.spark
@@ -106,7 +108,7 @@ class Table:
         Rebalancing lets Spark spread a large partition over many tasks and pack small ones together.
         """
         rows = rows.select(*map(quoted, self.spark.table(self.full_name).columns))
-        if self.partition_by:
+        if self.partition_by and not self.arrives_in_order:
             rows = rows.hint("rebalance", *self.partition_by)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
@@ -173,17 +175,20 @@ class MutableTable(Table):
         """Give the table its first content as change 0, unless it has had it."""
         self.rewrite(0, lambda _: Rewrite(rows))
 
-    def fold(self, change: int, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Upsert: `combine` reduces the stored and the new rows of the touched partitions to one per key."""
+    def append(self, change: int, rows: DataFrame) -> None:
+        self._add(change, rows, lambda stored, added: stored.unionByName(added))
 
-        def plan(stored: DataFrame) -> Rewrite:
-            if self._is_new():
-                return Rewrite(rows)
-            added = stage(rows)
-            touched = F.col(self._partition).isin(distinct_values(added, self._partition))
-            return Rewrite(combine(stored.where(touched).unionByName(added)))
+    def upsert(
+        self, change: int, rows: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Add rows, one per key. `combine` reduces a key's stored and new row to one; other rows stay as they are."""
 
-        self.rewrite(change, plan)
+        def upserted(stored: DataFrame, added: DataFrame) -> DataFrame:
+            marked = lookup_join(stored, added.select(*keys, F.lit(True).alias("_matched")), keys, "left")
+            matched, unmatched = (marked.where(test).drop("_matched") for test in ("_matched", "_matched IS NULL"))
+            return unmatched.unionByName(combine(matched.unionByName(added)))
+
+        self._add(change, rows, upserted)
 
     def merge(self, change: int, difference: Callable[[DataFrame], tuple[DataFrame, DataFrame]]) -> None:
         """Delete and insert: `difference` maps the stored rows to the keys to delete and the rows to add.
@@ -233,6 +238,18 @@ class MutableTable(Table):
     def _notes(self) -> str:
         return self.warehouse.progress(f"{self.name}_changes")
 
+    def _add(self, change: int, rows: DataFrame, together: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Replace the partitions that the rows fall in by what `together` makes of their old rows and these."""
+
+        def plan(stored: DataFrame) -> Rewrite:
+            if self._is_new():
+                return Rewrite(rows)
+            added = stage(rows)
+            touched = F.col(self._partition).isin(distinct_values(added, self._partition))
+            return Rewrite(together(stored.where(touched), added))
+
+        self.rewrite(change, plan)
+
     def _is_new(self) -> bool:
         return files.is_empty(self.spark, f"{self._notes}/applied")
 

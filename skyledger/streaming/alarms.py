@@ -18,7 +18,7 @@ class BatteryAlarms(LiveTable):
 
     A batch rewinds each of its satellites to the hour of its earliest new reading, picks up the alarm
     and the frame of readings from before that hour, and walks forward again. In-order traffic
-    therefore costs the current hour, and a late reading corrects every alert after it.
+    therefore reopens only the latest readings, and a late reading corrects every alert after it.
     """
 
     CLEAR_VOLTS = 25.5

@@ -73,9 +73,8 @@ class BronzeIngest:
         # Writing a complete batch again would rename its files, and readers would take them for new.
         if files.exists(self.spark, saved_schema):
             return
-        parsed = landing.with_json_object(lines, "raw_line")
-        self._declare(landing.evolve_schema(parsed, self.fields))
-        self.table.write_partition(batch_id, landing.typed_rows(parsed, self.fields))
+        self._declare(landing.evolve_schema(lines, self.fields))
+        self.table.write_partition(batch_id, landing.typed_rows(lines, self.fields))
         files.write_text(self.spark, saved_schema, self.fields.json())
 
     def _declare(self, fields: StructType) -> None:

@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from skyledger.sources.scratch import scratch_scope
 from skyledger.sources.warehouse import Table
 
 
@@ -26,7 +27,8 @@ def for_each_batch(
 
     def until_stopped(batch: DataFrame, batch_id: int) -> None:
         try:
-            apply(batch, batch_id)
+            with scratch_scope():
+                apply(batch, batch_id)
         except Exception:
             if query is None or query.isActive:
                 raise

@@ -7,11 +7,13 @@ invalid row is never lost to lateness and never moves the watermark.
 import logging
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from skyledger.functions import kernels
 from skyledger.functions.times import micros
 from skyledger.operators import curation
 from skyledger.operators.rules import Rule
@@ -23,22 +25,31 @@ from skyledger.telemetry import WATERMARK_DELAY
 _log = logging.getLogger(__name__)
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# This many copies of a payload close together are thinned to one before the shuffle.
+_FLOOD_SIZE = 20
 
 
-def deduplicated(rows: DataFrame, delay: timedelta = WATERMARK_DELAY, copy_spread: int = 64) -> DataFrame:
-    """Keep the first copy of each `record_hash` in a stream, and drop rows at or behind the watermark.
+def deduplicated(rows: DataFrame, delay: timedelta = WATERMARK_DELAY) -> DataFrame:
+    """Keep the first copy of each `record_hash` in a stream, and drop rows at or behind the watermark."""
+    # Spark's first watermark is the start of 1970; earlier times must not be late before anything arrived.
+    clock = F.greatest("event_ts", F.timestamp_millis(F.lit(1)))
+    return (
+        _without_floods(rows)
+        .withColumn("_clock", clock)
+        .withWatermark("_clock", f"{micros(delay)} microseconds")
+        .dropDuplicatesWithinWatermark(["record_hash"])
+        .drop("_clock")
+    )
+
+
+def _without_floods(rows: DataFrame) -> DataFrame:
+    """The map-side step that streaming deduplication lacks, without which all copies meet in one task.
 
-    Streaming deduplication has no map-side step, so all copies of a payload would meet in one task.
-    A salted first pass cuts them down to `copy_spread`. A value of 1 skips it and halves the state;
-    like the number of shuffle partitions, that choice is fixed by the first run.
+    A salted second stateful pass would do the same in the JVM, but costs a shuffle and doubles the state.
     """
-    # Spark's first watermark is the start of 1970; earlier times must not be late before anything arrived.
-    clocked = rows.withColumn("_clock", F.greatest("event_ts", F.timestamp_millis(F.lit(1))))
-    clocked = clocked.withWatermark("_clock", f"{micros(delay)} microseconds")
-    if copy_spread > 1:
-        salted = clocked.withColumn("_salt", F.pmod(F.spark_partition_id(), F.lit(copy_spread)))
-        clocked = salted.dropDuplicatesWithinWatermark(["record_hash", "_salt"]).drop("_salt")
-    return clocked.dropDuplicatesWithinWatermark(["record_hash"]).drop("_clock")
+    packed = rows.select("record_hash", F.struct("*").alias("row"))
+    thin = partial(kernels.thin_floods, "record_hash", _FLOOD_SIZE)
+    return packed.mapInArrow(thin, packed.schema).select("row.*")
 
 
 class SilverStream:
@@ -55,7 +66,10 @@ class SilverStream:
             return sink.start(self.table.folder)
 
     def catch_up(self) -> int:
-        """Process what has arrived since the last run, and return how many rows were dropped as late."""
+        """Process what has arrived since the last run, and return how many rows were dropped as late.
+
+        Copies that were thinned out of a flood count as duplicates, not as late.
+        """
         batches = finish(self.start()).recentProgress
         late = sum(state.numRowsDroppedByWatermark for batch in batches for state in batch.stateOperators)
         if late:
@@ -83,6 +97,8 @@ def _state_settings(spark: SparkSession) -> dict[str, str]:
         # A backlog puts all its fingerprints into state at once, so state has to spill to disk.
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        # Counting the keys in state costs a second lookup for every write.
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
     required = {

@@ -26,6 +26,8 @@ class LatestState(LiveTable):
     future are ignored, because one would stay the newest for good.
     """
 
+    KEY = ("satellite_id", "subsystem")
+
     def __init__(self, warehouse: Warehouse):
         self.table = MutableTable(
             warehouse,
@@ -38,13 +40,13 @@ class LatestState(LiveTable):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         is_believable = micros_between("ingestion_timestamp", "event_ts") <= micros(CLOCK_TOLERANCE)
-        self.table.fold(batch_id, self._newest(curation.valid_rows(batch).where(is_believable)), self._newest)
+        states = self._newest(curation.valid_rows(batch).where(is_believable))
+        self.table.upsert(batch_id, states, self.KEY, self._newest)
 
-    @staticmethod
-    def _newest(rows: DataFrame) -> DataFrame:
+    def _newest(self, rows: DataFrame) -> DataFrame:
         newest = F.max(F.struct("event_ts", "battery_voltage", "signal_dbm", "ground_station_id"))
-        states = rows.groupBy("satellite_id", "subsystem").agg(newest.alias("newest"))
-        return states.select("satellite_id", "subsystem", "newest.*", satellite_bucket())
+        states = rows.groupBy(*self.KEY).agg(newest.alias("newest"))
+        return states.select(*self.KEY, "newest.*", satellite_bucket())
 
 
 class LiveVolume(LiveTable):
@@ -63,8 +65,9 @@ class LiveVolume(LiveTable):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         last_changed = floor_time(F.max("ingestion_timestamp"), HOUR).alias("last_changed")
-        gains = self.ledger.admit(batch, batch_id).groupBy(*LINK).agg(*volume_measures(), last_changed, satellite_bucket())
-        self.table.fold(batch_id, gains, self._add_up)
+        new = self.ledger.admit(batch, batch_id)
+        gains = new.groupBy(*LINK).agg(*volume_measures(), last_changed, satellite_bucket())
+        self.table.upsert(batch_id, gains, LINK, self._add_up)
 
     @staticmethod
     def _add_up(parts: DataFrame) -> DataFrame:

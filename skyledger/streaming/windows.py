@@ -13,6 +13,9 @@ from skyledger.streaming.ledger import Ledger
 from skyledger.streaming.runner import LiveTable
 from skyledger.telemetry import CRITICAL_VOLTS
 
+_STATION_WINDOW = ("ground_station_id", "window_start")
+_SATELLITE_WINDOW = ("satellite_id", "window_start")
+
 
 class QuarantineRate(LiveTable):
     """Rows and invalid rows per station and five minutes of ingestion, with an alarm on bursts."""
@@ -38,11 +41,11 @@ class QuarantineRate(LiveTable):
             F.lit(1).alias("row_count"),
             (~curation.is_valid()).cast("int").alias("invalid_rows"),
         )
-        self.table.fold(batch_id, self._add_up(rows), self._add_up)
+        self.table.upsert(batch_id, self._add_up(rows), _STATION_WINDOW, self._add_up)
 
     def _add_up(self, counts: DataFrame) -> DataFrame:
         rows, invalid = F.sum("row_count"), F.sum("invalid_rows")
-        return counts.groupBy("ground_station_id", "window_start").agg(
+        return counts.groupBy(*_STATION_WINDOW).agg(
             rows.alias("row_count"),
             invalid.alias("invalid_rows"),
             ((rows >= self.ALARM_MIN_ROWS) & (invalid > rows * self.ALARM_SHARE)).alias("alarm"),
@@ -80,14 +83,15 @@ class SlidingSignal(LiveTable):
             )
         )
         starts = F.array(*[shifted("pane", -steps * self.SLIDE) for steps in range(self.WINDOW // self.SLIDE)])
-        self.table.fold(batch_id, self._add_up(panes.withColumn("window_start", F.explode(starts))), self._add_up)
+        windows = self._add_up(panes.withColumn("window_start", F.explode(starts)))
+        self.table.upsert(batch_id, windows, _SATELLITE_WINDOW, self._add_up)
 
     def read(self) -> DataFrame:
         return super().read().drop("signal_sum")
 
     @staticmethod
     def _add_up(parts: DataFrame) -> DataFrame:
-        return parts.groupBy("satellite_id", "window_start").agg(
+        return parts.groupBy(*_SATELLITE_WINDOW).agg(
             F.sum("signal_count").alias("signal_count"),
             F.min("min_signal_dbm").alias("min_signal_dbm"),
             (F.sum("signal_sum") / F.sum("signal_count")).alias("avg_signal_dbm"),
@@ -134,7 +138,7 @@ class PlaneHealth(LiveTable):
             F.col("battery_voltage").alias("volts"),
             F.col("battery_voltage").alias("lowest"),
         )
-        self.members.fold(batch_id, self._add_up(parts), self._add_up)
+        self.members.upsert(batch_id, self._add_up(parts), _SATELLITE_WINDOW, self._add_up)
         self.table.write(
             self.members.read()
             .where(F.col("window_hour").isin(distinct_values(new, "event_hour")))
@@ -150,7 +154,7 @@ class PlaneHealth(LiveTable):
 
     @staticmethod
     def _add_up(parts: DataFrame) -> DataFrame:
-        return parts.groupBy("satellite_id", "window_start").agg(
+        return parts.groupBy(*_SATELLITE_WINDOW).agg(
             F.sum("readings").alias("readings"),
             F.sum("volts").alias("volts"),
             F.min("lowest").alias("lowest"),

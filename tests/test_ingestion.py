@@ -12,6 +12,7 @@ from skyledger.analytics import raw_lines
 from skyledger.analytics.reports import Report
 from skyledger.plans import ingestion
 from skyledger.session import overridden
+from skyledger.sources.landing import typed_rows
 from skyledger.sources.warehouse import Table, scratch_namespace
 from skyledger.streaming.bronze import BronzeIngest
 from skyledger.streaming.medallion import TABLES, Medallion
@@ -66,9 +67,37 @@ def test_bronze_equals_a_plain_reading_of_the_lines(spark, request, tables):
     assert_same_rows(bronze.select(*PAYLOAD, "_source_file"), expected, tolerance=0)
 
 
+NOT_OBJECTS = [
+    "{'subsystem': 1}",
+    '{"subsystem": "x", "a": NaN}',
+    '{"subsystem": "x", "a": 01}',
+    '{"subsystem": "x",}',
+    '{"subsystem": "x"} {}',
+    '{"subsystem": "x"},{}',
+    '{"subsystem": "x"}]',
+    '{"subsystem": "x"}]}',
+    '{"subsystem": "x", "metrics": {"signal_dbm": 1}',
+    '[{"subsystem": "x"}]',
+    "null",
+    '""',
+    "7",
+]
+
+
+def test_bronze_takes_nothing_from_broken_lines_and_all_it_can_from_mistyped_ones(spark):
+    expected = dict.fromkeys(NOT_OBJECTS, (None, None, None)) | {
+        '{"subsystem": "x", "subsystem": 2.0, "metrics": {"signal_dbm": 1, "signal_dbm": 2e0}}': ("2.0", None, 2.0),
+        '{"metrics": {"battery_voltage": "NaN", "signal_dbm": -1}, "subsystem": "\\u00c9"}': ("É", None, -1.0),
+        '{"metrics": {"battery_voltage": 1, "battery_voltage": "", "signal_dbm": [1]}}': (None, None, None),
+        '{"metrics": [{"signal_dbm": 1}], "subsystem": true, "Subsystem": "y"}': ("true", None, None),
+    }
+    lines = spark.createDataFrame([(line, line) for line in expected], "raw_line string, _source_file string")
+    rows = typed_rows(lines, RECORD_SCHEMA).select("_source_file", "subsystem", "metrics.*")
+    assert {row[0]: row[1:] for row in tuples(rows)} == expected
+
+
 def test_only_one_strict_json_object_is_well_formed(spark):
-    broken = ["{'subsystem': 1}", '{"a": NaN}', '{"a": 1,}', '{"a": 01}', "{} {}", "{},{}", "{}]", "null", "[{}]", "7"]
-    expected = [(line, "NOT_AN_OBJECT", None) for line in broken] + [
+    expected = [(line, "NOT_AN_OBJECT", None) for line in NOT_OBJECTS] + [
         ('{"subsystem": "x", "subsystem": 1}', "WRONG_TYPE", "subsystem"),
         ('{"metrics": {"signal_dbm": "NaN"}, "satellite_id": []}', "WRONG_TYPE", "satellite_id|metrics.signal_dbm"),
     ]
@@ -79,8 +108,8 @@ def test_only_one_strict_json_object_is_well_formed(spark):
 
 
 def test_a_first_delivery_fixes_the_types_and_later_misfits_become_null(warehouse, landing):
-    first = '{"n": 1, "x": 1.0, "big": 9223372036854775808, "mix": 1, "list": [1], "box": {"a b": 1.5}, "bag": {}}'
-    _land(landing, "1.json", first, '{"mix": "a", "later": null, "subsystem": {"b": 1.0, "a": true}}')
+    first = '{"n": 1, "x": 1.0, "big": 9223372036854775808, "mix": 1, "list": [1], "box": {"a": 1.5, "A": 2}}'
+    _land(landing, "1.json", first, '{"mix": "a", "later": null, "bag": {}, "subsystem": {"b": 1.0, "a": true}}')
     BronzeIngest(warehouse, str(landing)).catch_up()
     second = '{"n": 1.5, "x": 2, "mix": [1], "list": [2, 2.5], "box": [], "bag": {"k": 1}, "later": false}'
     _land(landing, "new/2.json", second)
@@ -89,8 +118,8 @@ def test_a_first_delivery_fixes_the_types_and_later_misfits_become_null(warehous
     assert_same_rows(
         bronze.select("subsystem", "n", "x", "big", "mix", "list", "box", "bag", "later", "_source_file"),
         [
-            (None, 1, 1.0, 2.0**63, "1", [1], {"a b": 1.5}, [], None, "1.json"),
-            ('{"b":1.0,"a":true}', None, None, None, "a", None, None, None, None, "1.json"),
+            (None, 1, 1.0, 2.0**63, "1", [1], {"A": 2, "a_": 1.5}, None, None, "1.json"),
+            ('{"b":1.0,"a":true}', None, None, None, "a", None, None, [], None, "1.json"),
             (None, None, 2.0, None, "[1]", [2, None], None, [("k", "1")], False, "new/2.json"),
         ],
     )

@@ -57,7 +57,9 @@ def _segments(satellite: str, minutes: list, volts: list[float]) -> list[tuple]:
     return _segments(satellite, minutes[:cut], volts[:cut]) + _segments(satellite, minutes[cut:], volts[cut:])
 
 
-@pytest.mark.parametrize(("tables", "points_per_task"), [("small_dir", 1000), ("awkward_dir", 1000), ("awkward_dir", 25)])
+@pytest.mark.parametrize(
+    ("tables", "points_per_task"), [("small_dir", 1000), ("awkward_dir", 1000), ("awkward_dir", 25)]
+)
 def test_change_points_equal_an_exhaustive_search(spark, request, tables, points_per_task):
     data_dir = request.getfixturevalue(tables)
     series = """

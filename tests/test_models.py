@@ -18,6 +18,7 @@ from skyledger.plans.inputs import load_readings, load_timed_readings
 from skyledger.sources.dataset import read_table
 from skyledger.sources.scratch import stage
 from skyledger.sources.warehouse import Warehouse, scratch_namespace
+from skyledger.telemetry import METRICS
 from tests.awkward_fleet import write_tables
 from tests.support import assert_same_rows, query, records, tuples
 
@@ -32,8 +33,9 @@ def _altered_tables(data_dir: str, folder: Path, alter) -> str:
     """A copy of bronze and the visibility plan in which `alter` has changed some bronze rows."""
     bronze = pq.read_table(f"{data_dir}/bronze_telemetry.parquet").to_pylist()
     whole = [row for row in bronze if row["metrics"] and None not in row["metrics"].values()]
-    sound = [row for row in whole if 20 < row["metrics"]["battery_voltage"] < 40 and (row["satellite_id"] or "").strip()]
-    for row in random.Random(4).sample([row for row in sound if "." in (row["event_timestamp"] or "")], 300):
+    in_range = [row for row in whole if 20 < row["metrics"]["battery_voltage"] < 40]
+    sound = [row for row in in_range if (row["satellite_id"] or "").strip() and "." in (row["event_timestamp"] or "")]
+    for row in random.Random(4).sample(sound, 300):
         alter(row)
     windows = pq.read_table(f"{data_dir}/visibility_windows.parquet").to_pylist()
     return write_tables(folder, bronze_telemetry=bronze, visibility_windows=windows)
@@ -63,7 +65,8 @@ def test_a_stored_risk_model_ignores_the_satellites_own_label(spark, medium_dir,
 
 
 def test_forecasts_beat_the_historical_mean(spark, medium_dir):
-    history, actual, forecast = np.array([row[1:] for row in tuples(models.voltage_forecast(spark, medium_dir).dropna())]).T
+    rows = tuples(models.voltage_forecast(spark, medium_dir).dropna())
+    history, actual, forecast = np.array([row[1:] for row in rows]).T
     assert len(actual) >= 100
     assert np.abs(forecast - actual).mean() < 0.6 * np.abs(history - actual).mean()
 
@@ -81,7 +84,7 @@ def test_signal_predictions_beat_the_historical_mean(spark, medium_dir):
     predictions = stage(models.signal_prediction(spark, medium_dir))
     facts = f"""
         SELECT window_id,
-            (SELECT avg(signal_dbm) FROM readings WHERE satellite_id = plan.satellite_id AND event_ts < '{CUTOFF}') AS past,
+            (SELECT avg(signal_dbm) FROM readings WHERE satellite_id = plan.satellite_id AND event_ts < '{CUTOFF}'),
             (SELECT avg(signal_dbm) FROM readings WHERE satellite_id = plan.satellite_id
                 AND ground_station_id = plan.ground_station_id AND event_ts >= rise_ts AND event_ts < set_ts)
         FROM visibility_windows AS plan WHERE rise_ts >= '{CUTOFF}'"""
@@ -93,9 +96,9 @@ def test_signal_predictions_beat_the_historical_mean(spark, medium_dir):
 
 def test_signal_predictions_are_finite_and_do_not_see_past_the_cutoff(spark, awkward_dir, warehouse):
     readings, windows = stage(load_readings(spark, awkward_dir)), read_table(spark, awkward_dir, "visibility_windows")
-    cutoff = F.lit(datetime(2025, 4, 1, tzinfo=UTC))
+    model, cutoff = LinkBudget(warehouse), F.lit(datetime(2025, 4, 1, tzinfo=UTC))
     with_future, without = (
-        dict(tuples(predict_upcoming(LinkBudget(warehouse), rows, windows, cutoff).select("window_id", "predicted_dbm")))
+        dict(tuples(predict_upcoming(model, rows, windows, cutoff).select("window_id", "predicted_dbm")))
         for rows in (readings, readings.where(F.col("event_ts") < cutoff))
     )
     assert with_future and all(map(math.isfinite, with_future.values()))
@@ -130,8 +133,8 @@ def test_planted_anomalies_are_flagged_for_the_right_reason(spark, medium_dir, t
         planted[row["event_timestamp"], *row["metrics"].values()] = cause
 
     data_dir = _altered_tables(medium_dir, tmp_path, plant)
-    scores = records(models.reading_anomaly_scores(spark, data_dir))
-    causes = [(planted.get((r["event_timestamp"], r["battery_voltage"], r["signal_dbm"])), r["main_cause"]) for r in scores]
+    scores = tuples(models.reading_anomaly_scores(spark, data_dir).select("event_timestamp", *METRICS, "main_cause"))
+    causes = [(planted.get(row[:-1]), row[-1]) for row in scores]
     assert [(len(scores),)] == tuples(query(data_dir, "SELECT count(*) FROM readings"))
     assert np.mean([found == true for true, found in causes if true]) > 0.9
     assert np.mean([found is not None for true, found in causes if not true]) < 0.06

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from skyledger.functions.kernels import thin_floods
 from skyledger.plans import silver
 from skyledger.plans.catalog import statements
 from skyledger.sources.dataset import read_table, stream_folder
@@ -142,6 +143,11 @@ def test_rows_at_or_behind_the_watermark_are_dropped_and_counted(warehouse, inbo
     assert _minutes(stream.table.read()) == [-2, 0, 5, 31, 40, 41]
 
 
+def test_a_flood_of_copies_is_thinned_to_one_and_other_rows_pass():
+    batches = [pa.record_batch({"key": list(keys)}) for keys in ("abaaca", "aaabbd", "ef", "eee")]
+    assert "".join(key for batch in thin_floods("key", 3, batches) for key in batch["key"].to_pylist()) == "abcbbdefe"
+
+
 def test_late_rows_can_be_accepted_instead(warehouse, inbox):
     for minutes in DELIVERIES:
         inbox.deliver([*map(_at, minutes)])
@@ -168,6 +174,7 @@ def test_quarantine_holds_exactly_the_invalid_rows(spark, awkward_dir):
 
 def test_a_backlog_is_curated_without_loss_even_from_before_1970(spark, awkward_dir):
     curated = silver.telemetry_curated(spark, awkward_dir)
-    assert_same_rows(curated.select(*PAYLOAD, "event_ts"), query(awkward_dir, "SELECT payload.*, event_ts FROM readings"))
+    readings = query(awkward_dir, "SELECT payload.*, event_ts FROM readings")
+    assert_same_rows(curated.select(*PAYLOAD, "event_ts"), readings)
     text = "SAT-1||1969-01-01T00:00:00+00:00||POWER||GS-ARVENNOC||{30.5, -70.0}"
     assert (hashlib.sha256(text.encode()).hexdigest(), START) in tuples(curated.select("record_hash", LINEAGE[0]))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.sources import files
-from skyledger.sources.scratch import scratch_folder
+from skyledger.sources.scratch import scratch_folder, scratch_scope
 from skyledger.sources.warehouse import MutableTable, Table, Warehouse, scratch_namespace
 from tests.support import Crash, assert_same_rows, crash_after, file_states
 
@@ -20,7 +20,8 @@ def _totals(warehouse: Warehouse) -> MutableTable:
 
 def _add(table: MutableTable, change: int, *rows: tuple) -> None:
     added = table.spark.createDataFrame(rows, SCHEMA)
-    table.fold(change, added, lambda parts: parts.groupBy("key", "part").agg(F.sum("amount").alias("amount")))
+    total = F.sum("amount").alias("amount")
+    table.upsert(change, added, ["key"], lambda parts: parts.groupBy("key", "part").agg(total))
 
 
 def test_a_folder_with_other_files_is_refused(spark, tmp_path):
@@ -86,6 +87,13 @@ def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
     assert Path(folder).parent == Path(files.qualified(spark, shared))
 
 
+def test_a_scope_removes_its_own_scratch_space_and_no_other(spark):
+    outer = scratch_folder(spark, "test")
+    with scratch_scope():
+        inner = scratch_folder(spark, "test")
+    assert files.exists(spark, outer) and not files.exists(spark, inner)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = mock.Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"
