@@ -55,7 +55,7 @@ def common_kind(kind: Column) -> Column:
 
 def fits(kind: Column, wanted: Column) -> Column:
     """Whether a value of `kind` is of the wanted kind; integers count as doubles."""
-    return kind.isin(wanted, F.when(wanted == "double", "bigint").otherwise(wanted))
+    return wanted.isin(kind, F.when(kind == "bigint", "double").otherwise(kind))
 
 
 def members(value: Column) -> Column:

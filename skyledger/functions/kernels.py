@@ -64,7 +64,10 @@ def hash_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def write_files(folder_uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write each file under a hidden name and then rename it, so a lost task leaves no half file."""
+    """Write each file under a hidden name and then rename it, so a lost task leaves no half file.
+
+    Nothing is overwritten: a file of the right size is a lost task's work, and any other is an error.
+    """
     if folder_uri.startswith("file:"):
         store, folder = fs.LocalFileSystem(), folder_uri.removeprefix("file:")
     else:
@@ -73,6 +76,11 @@ def write_files(folder_uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[
         if posixpath.isabs(path) or ".." in path.split("/"):
             raise ValueError(f"{path!r} points outside the target folder")
         target = posixpath.join(folder, path)
+        existing = store.get_file_info(target)
+        if existing.type != fs.FileType.NotFound:
+            if existing.size != sum(map(len, pieces)):
+                raise FileExistsError(target)
+            continue
         draft = posixpath.join(posixpath.dirname(target), f".{uuid.uuid4().hex}")
         store.create_dir(posixpath.dirname(target))
         with store.open_output_stream(draft, compression=None) as stream:

@@ -1,7 +1,8 @@
 """Bringing rows that stations sent again into tables that were built without them.
 
 Each class takes its first load and every later delivery through the same `add`. Only payloads that
-its ledger has not seen count, so adding the same rows again changes nothing.
+its ledger has not seen count, so adding the same rows again changes nothing. After a failure,
+repeat the call that failed before making any other.
 """
 
 from pyspark.sql import DataFrame

@@ -27,10 +27,11 @@ class SatelliteStore:
             quality="silver",
             partition_by=["bucket"],
             sort_by=["satellite_id", "event_ts"],
+            replaced_whole=True,
         )
 
     def write(self, readings: DataFrame) -> None:
-        """Store the whole history of readings."""
+        """Store the whole history of readings, in place of what was there."""
         self.table.write(readings.withColumn("bucket", hash_bucket("satellite_id", self.buckets)))
 
     def lookup(self, satellite_ids: Sequence[str]) -> DataFrame:

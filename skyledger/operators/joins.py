@@ -14,10 +14,9 @@ BROADCAST_BYTES_SETTING = "spark.skyledger.broadcastBytes"
 _BROADCAST_BYTES = 64 * 2**20
 _ROW_OVERHEAD_BYTES = 32
 
-# A key with more than this share of a sample of the facts is spread over several tasks.
-_HOT_SHARE = 0.001
+# The most frequent keys in a sample of the facts are salted. Any other holds under a thousandth of them.
+_HOT_KEYS = 1_000
 _HOT_SAMPLE = 0.01
-_MAX_SPREAD = 512
 
 _MAX_DISTINCT_VALUES = 1_000_000
 _REPEAT_BLOCK = 10_000
@@ -31,6 +30,10 @@ def distinct_values(rows: DataFrame, column: str, at_most: int = _MAX_DISTINCT_V
     return values
 
 
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _width(field: StructField) -> Column:
     value = F.col(quoted(field.name))
     if isinstance(field.dataType, (StringType, BinaryType)):
@@ -66,9 +69,9 @@ def lookup_join(
     if fits_broadcast(lookup) if small is None else small:
         return join_nulls_equal(facts, F.broadcast(lookup), keys, how)
     key_hash = F.xxhash64(*keys)
-    sample = facts.sample(_HOT_SAMPLE, seed=0).select(key_hash.alias("key"))
-    is_hot = key_hash.isin(sample.freqItems(["key"], _HOT_SHARE).first()[0])
-    spread = min(_MAX_SPREAD, int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    repeated = facts.sample(_HOT_SAMPLE, seed=0).groupBy(key_hash.alias("key")).count().where(F.col("count") > 1)
+    is_hot = key_hash.isin([row.key for row in repeated.orderBy(F.desc("count")).take(_HOT_KEYS)])
+    spread = _shuffle_partitions(facts)
     # The input partition is the salt: it survives task retries, and it separates identical rows.
     salt = F.when(is_hot, F.pmod(F.spark_partition_id(), F.lit(spread))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, spread - 1).otherwise(0)))
@@ -83,7 +86,6 @@ def repeat_rows(rows: DataFrame, times: str, copy_number: str = "copy_no") -> Da
     last = F.col(times) - 1
     blocks = rows.withColumn("_from", F.explode(F.sequence(F.lit(0), last, F.lit(_REPEAT_BLOCK))))
     # An explicit task count, because the blocks look tiny to Spark until they are expanded.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = blocks.repartition(_shuffle_partitions(rows), *blocks.columns)
     numbers = F.sequence("_from", F.least(F.col("_from") + (_REPEAT_BLOCK - 1), last))
-    spread = blocks.repartition(tasks, *blocks.columns)
     return spread.withColumn(copy_number, F.explode(numbers)).drop("_from", times)

@@ -85,6 +85,8 @@ class Table:
     compression: str = "snappy"
     # Whether rows come roughly in partition order, so that writing them needs no shuffle.
     arrives_in_order: bool = False
+    # Whether every write replaces all partitions, not just those that it has rows for.
+    replaced_whole: bool = False
 
     def __post_init__(self) -> None:
         self.spark = self.warehouse.spark
@@ -103,7 +105,7 @@ class Table:
         return [tuple(int(part.split("=")[1]) for part in name.split("/")) for (name,) in names]
 
     def write(self, rows: DataFrame) -> None:
-        """Replace the partitions that the rows fall in, or everything if the table has no partitions.
+        """Replace the partitions that the rows fall in, or all of a table that is not written in parts.
 
         Rebalancing lets Spark spread a large partition over many tasks and pack small ones together.
         """
@@ -125,9 +127,10 @@ class Table:
 
     def _declare(self) -> None:
         partitioning = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
+        overwrite_mode = "static" if self.replaced_whole else "dynamic"
         definition = (
             f"CREATE TABLE {self.full_name} ({self.schema.toNullable().toDDL()}) USING parquet "
-            f"OPTIONS (partitionOverwriteMode 'dynamic', compression {_sql_text(self.compression)}) "
+            f"OPTIONS (partitionOverwriteMode '{overwrite_mode}', compression {_sql_text(self.compression)}) "
             f"{partitioning} LOCATION {_sql_text(self.folder)} COMMENT {_sql_text(self.comment)}"
         )
         digest = hashlib.sha256(f"{definition} {self.quality}".encode()).hexdigest()

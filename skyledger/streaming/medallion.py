@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from skyledger.analytics.reports import ALERT_REPORT, SIGNAL_REPORT, VOLTAGE_REPORT, VOLUME_REPORT, Report
 from skyledger.operators.rules import Rule
+from skyledger.session import side_by_side
 from skyledger.sources import files
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.bronze import BronzeIngest, ingested_batches, ingested_fields
@@ -107,8 +108,8 @@ class Medallion:
         finally:
             alongside.stop()
         if self.refresh_reports:
-            for report, silver in _report_inputs(quarantine, curated):
-                report.refresh(ingest.warehouse, silver)
+            inputs = _report_inputs(quarantine, curated)
+            side_by_side(self.spark, lambda report: report.refresh(ingest.warehouse, inputs[report]), _REPORTS)
 
     def _silver(self, ingest: BronzeIngest) -> tuple[SilverStream, SilverStream]:
         return (
@@ -119,7 +120,8 @@ class Medallion:
     def _declared(self, warehouse: Warehouse) -> Warehouse:
         """Enter the tables in the catalog if they are new, or if it has not outlived the last session."""
         if not all(map(warehouse.has_table, TABLES)):
-            for report, silver in _report_inputs(*self._silver(BronzeIngest(warehouse, self.landing_folder))):
+            ingest = BronzeIngest(warehouse, self.landing_folder)
+            for report, silver in _report_inputs(*self._silver(ingest)).items():
                 report.declare(warehouse, silver)
         return warehouse
 
@@ -129,5 +131,5 @@ class Medallion:
         return Warehouse(self.spark, f"{self.folder}/{_GENERATION}{latest + generations_ahead}", self.namespace)
 
 
-def _report_inputs(quarantine: SilverStream, curated: SilverStream) -> list[tuple[Report, DataFrame]]:
-    return [(report, (quarantine if report is ALERT_REPORT else curated).table.read()) for report in _REPORTS]
+def _report_inputs(quarantine: SilverStream, curated: SilverStream) -> dict[Report, DataFrame]:
+    return {report: (quarantine if report is ALERT_REPORT else curated).table.read() for report in _REPORTS}

@@ -11,6 +11,7 @@ from skyledger.maintenance import retention, rollback
 from skyledger.maintenance.archive import LandingArchive
 from skyledger.maintenance.backfill import CuratedStore, MonitorStore, SignalStore
 from skyledger.maintenance.dead_letters import DeadLetters
+from skyledger.maintenance.satellite_store import SatelliteStore
 from skyledger.operators import curation
 from skyledger.plans import maintenance
 from skyledger.plans.catalog import statements
@@ -115,10 +116,25 @@ def test_the_archive_restores_every_byte_and_notices_damage(spark, warehouse, aw
         archive.verify()
 
 
-def test_restoring_never_writes_outside_its_folder(spark, tmp_path):
-    lines = spark.createDataFrame([("../escaped.json", 1, "{}")], "file_path string, line_no long, raw_line string")
+def test_restoring_can_be_repeated_but_neither_overwrites_nor_leaves_its_folder(spark, tmp_path):
+    def restore(path: str, line: str) -> None:
+        lines = spark.createDataFrame([(path, 1, line)], "file_path string, line_no long, raw_line string")
+        restore_files(lines, str(tmp_path))
+
+    restore("a.json", "{}")
+    restore("a.json", "{}")
+    with pytest.raises(Exception, match="FileExistsError"):
+        restore("a.json", "something else")
     with pytest.raises(Exception, match="outside the target folder"):
-        restore_files(lines, str(tmp_path / "restored"))
+        restore("../escaped.json", "{}")
+    assert (tmp_path / "a.json").read_text() == "{}\n"
+
+
+def test_rewriting_the_satellite_store_leaves_no_old_bucket(spark, warehouse):
+    store = SatelliteStore(warehouse)
+    for satellite in ("SAT-1", "SAT-2"):
+        store.write(curation.readings(bronze_frame(spark, [bronze_row(satellite_id=satellite)])))
+    assert tuples(store.lookup(["SAT-1", "SAT-2"]).select("satellite_id")) == [("SAT-2",)]
 
 
 def test_a_lookup_returns_whole_satellites_from_their_buckets_only(spark, awkward_dir, capsys):
