@@ -6,7 +6,8 @@ from collections.abc import Sequence
 from datetime import timedelta
 
 from skyledger.plans.catalog import jobs
-from skyledger.session import build_session
+from skyledger.plans.inputs import TABLES_SETTING
+from skyledger.session import build_session, overridden
 from skyledger.streaming.medallion import Medallion
 from skyledger.streaming.runner import finish
 
@@ -17,7 +18,9 @@ def _list(_: argparse.Namespace) -> None:
 
 
 def _run(options: argparse.Namespace) -> None:
-    result = jobs()[options.job](build_session(), options.data)
+    spark = build_session()
+    with overridden(spark, {TABLES_SETTING: options.tables} if options.tables else {}):
+        result = jobs()[options.job](spark, options.data)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -70,6 +73,7 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run one job")
     run.add_argument("job", choices=jobs(), metavar="job")
     run.add_argument("--data", required=True, help="folder of input tables")
+    run.add_argument("--tables", help="folder in which the job keeps its tables, and resumes next time")
     run.add_argument("--output", help="new Parquet folder for the result; without it the first rows are shown")
     run.set_defaults(action=_run)
     return parser

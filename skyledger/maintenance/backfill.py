@@ -12,8 +12,9 @@ from skyledger.analytics.reports import MONITOR_COLUMNS, present_signal, signal_
 from skyledger.operators import curation
 from skyledger.operators.joins import lookup_join
 from skyledger.operators.series import Series
+from skyledger.sources.mutable import MutableTable
 from skyledger.sources.scratch import stage
-from skyledger.sources.warehouse import MutableTable, Table, Warehouse
+from skyledger.sources.warehouse import Table, Warehouse
 from skyledger.streaming.ledger import Ledger, RollingLedger
 from skyledger.streaming.upserts import satellite_bucket
 from skyledger.telemetry import READING_ORDER
@@ -119,7 +120,7 @@ class MonitorStore:
         change = self.table.next_change()
         self.ledger.admit(rows, change)
         hours, readings = self.ledger.around(change, to_the_end=False)
-        series = Series.of(readings, ["satellite_id"], [*READING_ORDER, "batch_id"])
+        series = Series.of(stage(readings), ["satellite_id"], [*READING_ORDER, "is_new"])
         rolled = with_rolling_voltage(series, added_in_frame=F.count_if("is_new")).rows.where(~F.col("is_lead_in"))
         self.table.merge(change, lambda _: (hours, rolled))
         return rolled.where(F.col("added_in_frame") > 0).select(*MONITOR_COLUMNS, "added_in_frame")

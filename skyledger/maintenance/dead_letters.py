@@ -8,7 +8,8 @@ from skyledger.functions.values import once
 from skyledger.operators import curation
 from skyledger.operators.joins import distinct_values
 from skyledger.operators.rules import failed_codes
-from skyledger.sources.warehouse import MutableTable, Rewrite, Table, Warehouse
+from skyledger.sources.mutable import MutableTable, Rewrite
+from skyledger.sources.warehouse import Table, Warehouse
 from skyledger.telemetry import BRONZE_SCHEMA
 
 _RELEASED_AS = ("satellite_id", "subsystem", "ground_station_id", "battery_voltage", "signal_dbm")
@@ -36,10 +37,13 @@ class DeadLetters:
             partition_by=["replay_no"],
         )
 
+    def load(self, bronze: DataFrame) -> None:
+        """Start the quarantine with the invalid ones among these rows, unless it has been started."""
+        self.held.load(self._letters(bronze))
+
     def add(self, bronze: DataFrame) -> None:
-        """Quarantine the invalid ones among these rows."""
-        letters = curation.quarantined(bronze).withColumn("ingestion_date", utc_date("ingestion_timestamp"))
-        self.held.append(self.held.next_change(), letters.select(*self.held.schema.names))
+        """Quarantine the invalid ones among further rows."""
+        self.held.append(self.held.next_change(), self._letters(bronze))
 
     def replay(self) -> DataFrame:
         """Validate the stored records again, release those that qualify, and return all released so far.
@@ -65,6 +69,10 @@ class DeadLetters:
         self.held.rewrite(replay_no, without_released)
         return self.released.read().drop("replay_no")
 
+    def _letters(self, bronze: DataFrame) -> DataFrame:
+        letters = curation.quarantined(bronze).withColumn("ingestion_date", utc_date("ingestion_timestamp"))
+        return letters.select(*self.held.schema.names)
+
 
 def _revalidated(letters: DataFrame) -> DataFrame:
     """Rebuild each row from its JSON, and give it the `error_code` that it earns now."""

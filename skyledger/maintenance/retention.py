@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from skyledger.functions.times import utc_date
 from skyledger.operators import curation
 from skyledger.operators.joins import distinct_values
+from skyledger.sources.mutable import MutableTable, Rewrite
 from skyledger.sources.scratch import stage
-from skyledger.sources.warehouse import MutableTable, Rewrite, Warehouse
+from skyledger.sources.warehouse import Warehouse
 
 # How long each layer keeps a row.
 RETENTION = {"bronze": timedelta(days=30), "quarantine": timedelta(days=90), "curated": timedelta(days=90)}

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from skyledger.functions.times import epoch_hour
 from skyledger.operators import curation
 from skyledger.operators.joins import join_nulls_equal, lookup_join
+from skyledger.sources.mutable import MutableTable
 from skyledger.sources.scratch import stage
-from skyledger.sources.warehouse import MutableTable, Warehouse, publish
+from skyledger.sources.warehouse import Warehouse, publish
 from skyledger.telemetry import PAYLOAD, READING_COLUMNS
 
 

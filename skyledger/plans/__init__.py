@@ -1,5 +1,6 @@
 """Ready-to-run jobs. Each takes a session and a folder of input tables, and returns a DataFrame.
 
-A job that stores tables does so in a scratch warehouse. To keep them, call the same library classes
-with a `Warehouse` of your own. Where SQL can state what a job returns, `sql/` has that statement.
+Jobs keep their tables and saved progress in the folder that `spark.skyledger.tables` names. Without
+it they start afresh in scratch space, as those that replay recorded traffic always do. Where SQL can
+state what a job returns, `sql/` has that statement.
 """

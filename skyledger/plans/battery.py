@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.analytics import battery, levels
-from skyledger.plans.inputs import load_readings, load_timed_readings, load_voltages
-from skyledger.sources.warehouse import Warehouse, publish
+from skyledger.plans.inputs import job_warehouse, load_readings, load_timed_readings, load_voltages
+from skyledger.sources.warehouse import publish
 
 
 def health_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each satellite's periods of equal battery health, with the time each was valid."""
     periods = battery.health_periods(load_voltages(spark, data_dir))
     comment = "Periods of equal battery health; each satellite's current one has no valid_to."
-    return publish(Warehouse.scratch(spark), "health_status_history", periods, comment)
+    return publish(job_warehouse(spark), "health_status_history", periods, comment)
 
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:

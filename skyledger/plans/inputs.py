@@ -1,12 +1,24 @@
-"""The silver views of bronze that most jobs start from."""
+"""What the jobs start from: silver views of bronze, and a place for their tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import curation
 from skyledger.sources.dataset import read_bronze
 from skyledger.sources.scratch import stage
+from skyledger.sources.warehouse import Warehouse
 from skyledger.telemetry import READING_ORDER
 
+TABLES_SETTING = "spark.skyledger.tables"
+NAMESPACE_SETTING = "spark.skyledger.namespace"
+
+
+def job_warehouse(spark: SparkSession) -> Warehouse:
+    """The warehouse that the session names, in which a job resumes where it stopped; else a scratch one."""
+    folder = spark.conf.get(TABLES_SETTING, None)
+    if folder is None:
+        return Warehouse.scratch(spark)
+    return Warehouse(spark, folder, spark.conf.get(NAMESPACE_SETTING, "telemetry_jobs"))
+
 
 def load_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return curation.readings(read_bronze(spark, data_dir))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions.times import HOUR
+from skyledger.plans.inputs import job_warehouse
 from skyledger.sources.dataset import read_bronze, read_table, stream_bronze, stream_folder, stream_table
 from skyledger.sources.replay import deliver_rows
 from skyledger.sources.scratch import scratch_folder
@@ -16,44 +17,44 @@ from skyledger.streaming.windows import PlaneHealth, QuarantineRate, SlidingSign
 
 def stream_quarantine_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch each station's throughput and share of invalid rows every five minutes, with an alarm on bursts."""
-    return QuarantineRate(Warehouse.scratch(spark)).catch_up(stream_bronze(spark, data_dir))
+    return QuarantineRate(job_warehouse(spark)).catch_up(stream_bronze(spark, data_dir))
 
 
 def stream_signal_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each satellite's signal statistics over sliding 15-minute windows."""
-    return SlidingSignal(Warehouse.scratch(spark)).catch_up(stream_bronze(spark, data_dir))
+    return SlidingSignal(job_warehouse(spark)).catch_up(stream_bronze(spark, data_dir))
 
 
 def stream_plane_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep battery figures per orbit plane and quarter hour, using the fleet roster."""
-    planes = PlaneHealth(Warehouse.scratch(spark), read_table(spark, data_dir, "satellites"))
+    planes = PlaneHealth(job_warehouse(spark), read_table(spark, data_dir, "satellites"))
     return planes.catch_up(stream_bronze(spark, data_dir))
 
 
 def stream_contact_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group readings into unbroken contacts between a satellite and a station."""
-    return ContactSessions(Warehouse.scratch(spark)).catch_up(stream_bronze(spark, data_dir))
+    return ContactSessions(job_warehouse(spark)).catch_up(stream_bronze(spark, data_dir))
 
 
 def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert when nothing has arrived from a satellite for ten minutes, even if it never comes back."""
-    return SilenceAlerts(Warehouse.scratch(spark)).catch_up(stream_bronze(spark, data_dir))
+    return SilenceAlerts(job_warehouse(spark)).catch_up(stream_bronze(spark, data_dir))
 
 
 def stream_health_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise and clear battery alarms from the rolling voltage, with a margin against flapping."""
-    return BatteryAlarms(Warehouse.scratch(spark)).catch_up(stream_bronze(spark, data_dir))
+    return BatteryAlarms(job_warehouse(spark)).catch_up(stream_bronze(spark, data_dir))
 
 
 def stream_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the newest reading of every satellite and subsystem."""
-    return LatestState(Warehouse.scratch(spark)).catch_up(stream_bronze(spark, data_dir))
+    return LatestState(job_warehouse(spark)).catch_up(stream_bronze(spark, data_dir))
 
 
 def stream_retransmit_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which resent rows had already arrived live in the hour before, and so were sent for nothing."""
     streams = both_streams(stream_bronze(spark, data_dir), stream_table(spark, data_dir, "station_retransmits"))
-    return RetransmitMatches(Warehouse.scratch(spark)).catch_up(streams)
+    return RetransmitMatches(job_warehouse(spark)).catch_up(streams)
 
 
 def volume_report_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

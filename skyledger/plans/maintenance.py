@@ -9,9 +9,8 @@ from skyledger.maintenance.archive import LandingArchive
 from skyledger.maintenance.backfill import CuratedStore, MonitorStore, SignalStore
 from skyledger.maintenance.dead_letters import DeadLetters
 from skyledger.maintenance.satellite_store import SatelliteStore
-from skyledger.plans.inputs import load_readings
+from skyledger.plans.inputs import job_warehouse, load_readings
 from skyledger.sources.dataset import read_bronze, read_table
-from skyledger.sources.warehouse import Warehouse
 from skyledger.telemetry import PAYLOAD
 
 RETENTION_RUN_TIME = datetime(2025, 5, 1, tzinfo=UTC)
@@ -19,7 +18,7 @@ RETENTION_RUN_TIME = datetime(2025, 5, 1, tzinfo=UTC)
 
 def retransmit_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the rows that stations sent again into the curated table, adding only what it lacks."""
-    store = CuratedStore(Warehouse.scratch(spark))
+    store = CuratedStore(job_warehouse(spark))
     store.add(read_bronze(spark, data_dir))
     store.add_retransmits(read_table(spark, data_dir, "station_retransmits"))
     return store.read().select(*PAYLOAD, "event_ts", "origin", "ingestion_timestamp")
@@ -27,7 +26,7 @@ def retransmit_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def signal_report_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold resent readings into the stored signal report without reading the old ones' signals again."""
-    store = SignalStore(Warehouse.scratch(spark))
+    store = SignalStore(job_warehouse(spark))
     store.add(read_bronze(spark, data_dir))
     store.add(read_table(spark, data_dir, "station_retransmits"))
     return store.read()
@@ -35,39 +34,39 @@ def signal_report_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monitor_backfill_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair the stored voltage monitor around resent readings, and return the rows that changed."""
-    store = MonitorStore(Warehouse.scratch(spark))
+    store = MonitorStore(job_warehouse(spark))
     store.add(read_bronze(spark, data_dir))
     return store.add(read_table(spark, data_dir, "station_retransmits"))
 
 
 def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the dead-letter table from its JSON, and release the rows whose only fault was their time."""
-    letters = DeadLetters(Warehouse.scratch(spark))
-    letters.add(read_bronze(spark, data_dir))
+    letters = DeadLetters(job_warehouse(spark))
+    letters.load(read_bronze(spark, data_dir))
     return letters.replay()
 
 
 def source_file_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Withdraw corrupt files from the curated table, keeping the readings that a sound file also brought."""
     bronze = read_bronze(spark, data_dir)
-    return rollback.withdraw_corrupt_files(rollback.curated_with_lineage(Warehouse.scratch(spark), bronze), bronze)
+    return rollback.withdraw_corrupt_files(rollback.curated_with_lineage(job_warehouse(spark), bronze), bronze)
 
 
 def retention_expiry(spark: SparkSession, data_dir: str, now: datetime = RETENTION_RUN_TIME) -> DataFrame:
     """Expire stored copies of bronze after 30 days and of the silver tables after 90, and count what went."""
-    layers = retention.dated_layers(Warehouse.scratch(spark), read_bronze(spark, data_dir))
+    layers = retention.dated_layers(job_warehouse(spark), read_bronze(spark, data_dir))
     return retention.apply_retention(layers, now)
 
 
 def landing_archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the small landing files into a compressed archive, and return its verified manifest."""
-    archive = LandingArchive(Warehouse.scratch(spark))
+    archive = LandingArchive(job_warehouse(spark))
     archive.pack(read_table(spark, data_dir, "landing_lines"))
     return archive.verify()
 
 
 def satellite_partitioned_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all readings by satellite, then look up the busiest and the quietest one in the store."""
-    store = SatelliteStore(Warehouse.scratch(spark))
+    store = SatelliteStore(job_warehouse(spark))
     store.write(load_readings(spark, data_dir))
     return store.lookup(store.busiest_and_quietest())

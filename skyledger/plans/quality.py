@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.analytics import lateness, quality, sketches
 from skyledger.operators import curation
-from skyledger.plans.inputs import load_invalid_rows, load_timed_readings
+from skyledger.plans.inputs import job_warehouse, load_invalid_rows, load_timed_readings
 from skyledger.sources.dataset import read_bronze, read_table
-from skyledger.sources.warehouse import Warehouse, publish
+from skyledger.sources.warehouse import publish
 
 
 def fault_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def approx_affected_satellites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the satellites with rejected rows per hour, subsystem and fleet, from stored sketches."""
     hourly = sketches.satellite_sketches(load_invalid_rows(spark, data_dir))
     comment = "A mergeable sketch of the satellites with rejected rows, per subsystem and hour."
-    return sketches.affected_satellites(publish(Warehouse.scratch(spark), "satellite_sketches", hourly, comment))
+    return sketches.affected_satellites(publish(job_warehouse(spark), "satellite_sketches", hourly, comment))
 
 
 def approx_noisy_satellites(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def approx_noisy_satellites(spark: SparkSession, data_dir: str) -> DataFrame:
 def retransmit_prefilter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen resent payloads with a stored Bloom filter, so that surely new ones skip the history lookup."""
     known = sketches.known_payloads(read_bronze(spark, data_dir))
-    stored = publish(Warehouse.scratch(spark), "known_payloads", known, "A Bloom filter of all curated payloads.")
+    stored = publish(job_warehouse(spark), "known_payloads", known, "A Bloom filter of all curated payloads.")
     return sketches.screen_payloads(curation.readings(read_table(spark, data_dir, "station_retransmits")), stored)
 
 

@@ -5,10 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.analytics import dashboard, fleet, reports
-from skyledger.plans.inputs import load_invalid_rows, load_readings, load_voltages
+from skyledger.plans.inputs import job_warehouse, load_invalid_rows, load_readings, load_voltages
 from skyledger.sources.dataset import read_bronze, read_table
 from skyledger.sources.scratch import stage
-from skyledger.sources.warehouse import Warehouse
 
 # The stations that have a column of their own in the heatmap.
 HEATMAP_STATIONS = (
@@ -25,23 +24,23 @@ HEATMAP_STATIONS = (
 
 def telemetry_volume_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and serve how many readings each satellite delivered through each station, busiest first."""
-    return reports.VOLUME_REPORT.refresh(Warehouse.scratch(spark), load_readings(spark, data_dir))
+    return reports.VOLUME_REPORT.refresh(job_warehouse(spark), load_readings(spark, data_dir))
 
 
 def voltage_degradation_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and serve each reading's 50-reading mean voltage and health tier, to spot failing batteries."""
-    return reports.VOLTAGE_REPORT.refresh(Warehouse.scratch(spark), load_voltages(spark, data_dir))
+    return reports.VOLTAGE_REPORT.refresh(job_warehouse(spark), load_voltages(spark, data_dir))
 
 
 def signal_strength_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and serve each satellite's signal statistics and quality tier, weakest reading first."""
-    return reports.SIGNAL_REPORT.refresh(Warehouse.scratch(spark), load_readings(spark, data_dir))
+    return reports.SIGNAL_REPORT.refresh(job_warehouse(spark), load_readings(spark, data_dir))
 
 
 def subsystem_alert_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and serve how often each subsystem is rejected with each error code, most frequent first."""
     invalid = load_invalid_rows(spark, data_dir)
-    return reports.ALERT_REPORT.refresh(Warehouse.scratch(spark), invalid, clock="ingestion_timestamp")
+    return reports.ALERT_REPORT.refresh(job_warehouse(spark), invalid, clock="ingestion_timestamp")
 
 
 def fleet_heatmap(spark: SparkSession, data_dir: str, stations: Sequence[str] = HEATMAP_STATIONS) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from skyledger.analytics import quality
 from skyledger.functions.times import HOUR, floor_time
 from skyledger.operators import curation
-from skyledger.plans.inputs import load_readings
+from skyledger.plans.inputs import job_warehouse, load_readings
 from skyledger.sources.dataset import read_bronze, stream_bronze, stream_folder
 from skyledger.sources.replay import deliver_rows
 from skyledger.sources.scratch import scratch_folder
@@ -17,7 +17,7 @@ from skyledger.telemetry import LINEAGE, PAYLOAD
 
 def telemetry_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream invalid rows into the dead-letter table, each with all its faults and a JSON copy of itself."""
-    stream = quarantine_stream(Warehouse.scratch(spark), stream_bronze(spark, data_dir))
+    stream = quarantine_stream(job_warehouse(spark), stream_bronze(spark, data_dir))
     stream.catch_up()
     stored = curation.flattened(stream.table.read())
     return stored.select(*PAYLOAD, *LINEAGE, "error_code", "raw_payload", "quarantine_timestamp")
@@ -25,7 +25,7 @@ def telemetry_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def telemetry_curated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream valid rows into the curated table, keeping one copy of each payload fingerprint."""
-    stream = curated_stream(Warehouse.scratch(spark), stream_bronze(spark, data_dir))
+    stream = curated_stream(job_warehouse(spark), stream_bronze(spark, data_dir))
     stream.catch_up()
     return stream.table.read().select(*PAYLOAD, *LINEAGE, "event_ts", "record_hash")
 

@@ -41,17 +41,18 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(location)
 
 
-class TemporaryFolder:
-    """A new, uniquely named folder: the only kind of thing that this library ever deletes."""
+class OwnFolder:
+    """A uniquely named folder that this object makes: the only kind of path the library ever deletes."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         self._file_system, self._location = _locate(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
         self._file_system.mkdirs(self._location)
-        self._file_system.deleteOnExit(self._location)
         self.path = self._location.toString()
 
+    def remove_at_exit(self) -> None:
+        self._file_system.deleteOnExit(self._location)
+
     def remove(self) -> None:
-        """Remove the folder now, rather than when the application ends."""
         self._file_system.delete(self._location, True)
         self._file_system.cancelDeleteOnExit(self._location)
 

@@ -42,6 +42,7 @@ _RESERVED_NAMES = (
     "_metadata",
     "_clock",
 )
+_SCHEME = r"^[^/]*/+"
 _NESTED_KINDS = ("array", "struct")
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
@@ -55,8 +56,8 @@ def stream_lines(spark: SparkSession, folder: str, max_files_per_batch: int | No
     root = files.qualified(spark, folder)
     # Spark reports a URI, in which a plus sign stands for itself.
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    location = F.regexp_replace(path, r"^[^/]*/+", "")
-    relative = F.substr(location, F.lit(len(re.sub(r"^[^/]*/+", "", root).rstrip("/")) + 2))
+    root_length = len(re.sub(_SCHEME, "", root).rstrip("/") + "/")
+    relative = F.substr(F.regexp_replace(path, _SCHEME, ""), F.lit(root_length + 1))
     lines = reader.text(root).select(F.col("value").alias("raw_line"), relative.alias("_source_file"))
     return lines.where(~is_blank_line("raw_line"))
 
@@ -156,7 +157,7 @@ def _storable(data_type: T.DataType) -> T.DataType:
         return T.ArrayType(_storable(data_type.elementType))
     if isinstance(data_type, T.StructType):
         fields = _named_fields([(field.name, _storable(field.dataType)) for field in data_type], [])
-        return T.StructType(fields) if fields else T.MapType(T.StringType(), T.StringType())
+        return T.StructType(fields) if 0 < len(fields) <= MAX_COLUMNS else T.MapType(T.StringType(), T.StringType())
     if isinstance(data_type, T.FractionalType):
         return T.DoubleType()
     return data_type if isinstance(data_type, (T.LongType, T.BooleanType)) else T.StringType()

@@ -7,9 +7,9 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.sources.files import TemporaryFolder
+from skyledger.sources.files import OwnFolder
 
-_scope: ContextVar[list[TemporaryFolder]] = ContextVar("scratch_scope")
+_scope: ContextVar[list[OwnFolder]] = ContextVar("scratch_scope")
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -25,7 +25,8 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty shared folder. It lasts until the enclosing `scratch_scope` or the application ends."""
-    folder = TemporaryFolder(spark, _shared_folder(spark), f"skyledger-{label}")
+    folder = OwnFolder(spark, _shared_folder(spark), f"skyledger-{label}")
+    folder.remove_at_exit()
     _scope.get([]).append(folder)
     return folder.path
 
@@ -33,7 +34,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Give back the scratch space that a block takes, so that a long-running application does not pile it up."""
-    folders: list[TemporaryFolder] = []
+    folders: list[OwnFolder] = []
     token = _scope.set(folders)
     try:
         yield

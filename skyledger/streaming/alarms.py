@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from skyledger.analytics.reports import with_rolling_voltage
 from skyledger.operators.joins import lookup_join
 from skyledger.operators.series import Series, total
+from skyledger.sources.mutable import MutableTable
 from skyledger.sources.scratch import stage
-from skyledger.sources.warehouse import MutableTable, Warehouse
+from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.ledger import RollingLedger
 from skyledger.streaming.runner import LiveTable
 from skyledger.telemetry import CRITICAL_VOLTS, READING_ORDER
@@ -52,7 +53,7 @@ class BatteryAlarms(LiveTable):
         # Actions alternate from RAISED, so the number of earlier ones gives the alarm's state.
         carried_action = F.when(earlier_alerts.bitwiseAND(1) == 1, "RAISED").otherwise("CLEARED")
         alerts = (
-            with_rolling_voltage(Series.of(readings, ["satellite_id"], READING_ORDER))
+            with_rolling_voltage(Series.of(stage(readings), ["satellite_id"], READING_ORDER))
             .with_columns(action=action)
             .where(~F.col("is_lead_in") & F.col("action").isNotNull())
             .with_previous(previous_action="action")

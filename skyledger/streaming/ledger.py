@@ -16,7 +16,7 @@ from skyledger.operators.joins import distinct_values, join_nulls_equal, lookup_
 from skyledger.sources.scratch import stage
 from skyledger.sources.warehouse import Table, Warehouse
 from skyledger.streaming.runner import LiveTable
-from skyledger.telemetry import PAYLOAD, READING_COLUMNS, ROLLING_READINGS, WATERMARK_DELAY
+from skyledger.telemetry import PAYLOAD, READING_COLUMNS, READING_ORDER, ROLLING_READINGS, WATERMARK_DELAY
 
 
 def _arrivals(bronze: DataFrame, batch_id: int) -> DataFrame:
@@ -105,7 +105,8 @@ class RollingLedger(Ledger):
         stored = self.table.read().where(
             (F.col("batch_id") <= batch_id) & hour.isin(distinct_values(needed, "event_hour"))
         )
-        readings = lookup_join(stored, needed, ["satellite_id", "event_hour"]).withColumn("is_new", is_new)
+        voltages = stored.select("satellite_id", *READING_ORDER, "event_hour", is_new.alias("is_new"))
+        readings = lookup_join(voltages, needed, ["satellite_id", "event_hour"])
         return needed.where(~F.col("is_lead_in")).drop("is_lead_in"), readings
 
 

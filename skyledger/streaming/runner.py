@@ -10,6 +10,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from skyledger.sources.scratch import scratch_scope
 from skyledger.sources.warehouse import Table
 
+# Spark tells a stop from a failure by these words, with a pattern that overflows on a full stack trace.
+_STOPPED = "py4j.protocol.Py4JJavaError: An error occurred while calling Spark: java.lang.InterruptedException"
+
 
 def writer(stream: DataFrame, checkpoint: str, interval: timedelta | None = None) -> DataStreamWriter:
     """A writer that looks for input every `interval`, or without one takes what is there and stops."""
@@ -32,8 +35,7 @@ def for_each_batch(
         except Exception:
             if query is None or query.isActive:
                 raise
-            # Spark recognises a stop by this name in the message, with a pattern that overflows on long ones.
-            raise InterruptedError("java.lang.InterruptedException") from None
+            raise InterruptedError(_STOPPED) from None
 
     query = writer(stream, checkpoint, interval).foreachBatch(until_stopped).start()
     return query

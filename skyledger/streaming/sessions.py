@@ -10,8 +10,9 @@ from skyledger.functions.times import epoch_hour, shifted
 from skyledger.functions.values import is_blank
 from skyledger.operators.joins import join_nulls_equal
 from skyledger.operators.timeline import merge_spans, spans
+from skyledger.sources.mutable import MutableTable
 from skyledger.sources.scratch import stage
-from skyledger.sources.warehouse import MutableTable, Table, Warehouse
+from skyledger.sources.warehouse import Table, Warehouse
 from skyledger.streaming.ledger import Ledger
 from skyledger.streaming.runner import LiveTable
 from skyledger.telemetry import LINK

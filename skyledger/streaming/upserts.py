@@ -7,7 +7,8 @@ from skyledger.analytics.reports import volume_measures
 from skyledger.functions.times import HOUR, floor_time, micros, micros_between
 from skyledger.functions.values import hash_bucket
 from skyledger.operators import curation
-from skyledger.sources.warehouse import MutableTable, Warehouse
+from skyledger.sources.mutable import MutableTable
+from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.ledger import Ledger
 from skyledger.streaming.runner import LiveTable
 from skyledger.telemetry import CLOCK_TOLERANCE, LINK

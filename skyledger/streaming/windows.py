@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from skyledger.functions.times import epoch_hour, floor_time, shifted
 from skyledger.operators import curation
 from skyledger.operators.joins import distinct_values
-from skyledger.sources.warehouse import MutableTable, Table, Warehouse
+from skyledger.sources.mutable import MutableTable
+from skyledger.sources.warehouse import Table, Warehouse
 from skyledger.streaming.ledger import Ledger
 from skyledger.streaming.runner import LiveTable
 from skyledger.telemetry import CRITICAL_VOLTS

@@ -7,11 +7,9 @@ from pathlib import Path
 
 import pytest
 
-from skyledger.__main__ import main
 from skyledger.analytics import raw_lines
 from skyledger.analytics.reports import Report
 from skyledger.plans import ingestion
-from skyledger.session import overridden
 from skyledger.sources.landing import typed_rows
 from skyledger.sources.warehouse import Table, scratch_namespace
 from skyledger.streaming.bronze import BronzeIngest
@@ -180,11 +178,3 @@ def test_a_continuous_run_counts_every_alert_once_across_its_stop(spark, small_d
         report.drop("first_alert", "last_alert"), query(small_dir, f"{expected} WHERE NOT is_valid GROUP BY ALL")
     )
     assert not spark.streams.active
-
-
-def test_the_command_line_lists_and_runs_jobs(spark, small_dir, tmp_path, capsys):
-    main(["list"])
-    assert "dropout_gaps" in capsys.readouterr().out
-    with overridden(spark, {"spark.sql.session.timeZone": "UTC"}):
-        main(["run", "fleet_counters", "--data", small_dir, "--output", str(tmp_path / "counters")])
-    assert spark.read.parquet(str(tmp_path / "counters")).first().total_records > 0

@@ -66,7 +66,7 @@ def test_a_repaired_monitor_equals_a_rebuilt_one(warehouse, awkward_dir, bronze,
 
 def test_replays_release_each_row_once_and_hold_the_rest(warehouse, awkward_dir, bronze):
     letters = DeadLetters(warehouse)
-    letters.add(bronze.where("subsystem IS NULL"))
+    letters.load(bronze.where("subsystem IS NULL"))
     letters.add(bronze.where("subsystem IS NOT NULL"))
     with crash_after(Table, "write_partition"):
         letters.replay()

@@ -2,12 +2,15 @@
 
 import hashlib
 import random
+import threading
+import time
 from datetime import timedelta
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger.functions.kernels import thin_floods
 from skyledger.plans import silver
@@ -16,6 +19,7 @@ from skyledger.sources.dataset import read_table, stream_folder
 from skyledger.streaming.alarms import BatteryAlarms
 from skyledger.streaming.ledger import LateAcceptingCuration, RollingLedger
 from skyledger.streaming.retransmits import RetransmitMatches, both_streams
+from skyledger.streaming.runner import for_each_batch
 from skyledger.streaming.sessions import ContactSessions, SilenceAlerts
 from skyledger.streaming.silver import curated_stream, quarantine_stream
 from skyledger.streaming.upserts import LatestState, LiveVolume
@@ -158,6 +162,22 @@ def test_late_rows_can_be_accepted_instead(warehouse, inbox):
     assert _minutes(table.where("is_late")) == [0, 10, 11, 30]
 
 
+def test_a_stop_in_the_middle_of_a_batch_is_not_a_failure(spark, inbox, tmp_path):
+    under_way = threading.Event()
+
+    def endless(*_) -> None:
+        under_way.set()
+        spark.range(2**60).agg(F.max(F.xxhash64("id"))).collect()
+
+    inbox.deliver([_at(0)])
+    running = for_each_batch(inbox.stream, str(tmp_path / "checkpoint"), endless)
+    assert under_way.wait(60)
+    while not spark.sparkContext.statusTracker().getActiveJobsIds():
+        time.sleep(0.05)
+    running.stop()
+    assert running.exception() is None
+
+
 def test_quarantine_resumes_without_repeating_and_takes_any_lateness(warehouse, inbox):
     for minute in (500, 0):
         inbox.deliver([_at(minute), _at(minute, volts=None), _at(minute, volts=None)])

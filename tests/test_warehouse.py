@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.sources import files
+from skyledger.sources.mutable import MutableTable
 from skyledger.sources.scratch import scratch_folder, scratch_scope
-from skyledger.sources.warehouse import MutableTable, Table, Warehouse, scratch_namespace
+from skyledger.sources.warehouse import Table, Warehouse, scratch_namespace
 from tests.support import Crash, assert_same_rows, crash_after, file_states
 
 SCHEMA = "key string, amount long, part int"
@@ -61,7 +62,7 @@ def test_a_partition_lost_in_mid_overwrite_is_restored(warehouse):
     _add(table, 0, ("a", 1, 1), ("b", 1, 1))
     with mock.patch.object(Table, "write", side_effect=Crash), pytest.raises(Crash):
         _add(table, 1, ("a", 5, 1))
-    table.write_partition(1, table.spark.createDataFrame([], SCHEMA))
+    table.clear_partition(1)
 
     assert table.next_change() == 2
     assert_same_rows(table.read(), [("a", 6, 1), ("b", 1, 1)])
