@@ -151,7 +151,11 @@ def split_bias(readings: DataFrame, ground_stations: DataFrame) -> DataFrame:
 
 
 def _station_offsets(satellites: DataFrame, count: int) -> list[float]:
-    """Solve the stations' equations, for each group of stations that satellites connect."""
+    """Solve the stations' equations, for each group of stations that satellites connect.
+
+    A satellite has at most one link per listed station, so all that is summed and collected here is a
+    matrix of stations by stations, whatever the traffic.
+    """
     terms = (
         satellites.select("readings", "satellite_mean", F.inline("links"), "links")
         .withColumn("other", F.explode("links"))

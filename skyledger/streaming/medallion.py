@@ -17,7 +17,7 @@ from skyledger.sources import files
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.bronze import BronzeIngest, ingested_batches, ingested_fields
 from skyledger.streaming.runner import finish
-from skyledger.streaming.silver import SilverStream, curated_stream, quarantine_stream
+from skyledger.streaming.silver import SilverStream, curated_stream, late_rows, quarantine_stream
 from skyledger.telemetry import WATERMARK_DELAY
 
 _REPORTS = (VOLUME_REPORT, VOLTAGE_REPORT, SIGNAL_REPORT, ALERT_REPORT)
@@ -101,12 +101,14 @@ class Medallion:
     def _propagate(self, ingest: BronzeIngest) -> None:
         """Bring silver and gold level with bronze. The silver streams start anew, to see any new columns."""
         quarantine, curated = self._silver(ingest)
-        alongside = quarantine.start()
+        # Other threads start and stop them: a stop interrupts this one, which could leave them running unseen.
+        running = side_by_side(self.spark, SilverStream.start, [quarantine, curated])
         try:
-            self.late_rows += curated.catch_up()
-            alongside.awaitTermination()
+            for query in running:
+                query.awaitTermination()
+                self.late_rows += late_rows(query)
         finally:
-            alongside.stop()
+            side_by_side(self.spark, StreamingQuery.stop, running)
         if self.refresh_reports:
             inputs = _report_inputs(quarantine, curated)
             side_by_side(self.spark, lambda report: report.refresh(ingest.warehouse, inputs[report]), _REPORTS)

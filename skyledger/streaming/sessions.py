@@ -29,7 +29,8 @@ def _extend_sessions(
             shifted(F.min("span_start"), -max_gap).alias("reach_start"),
             shifted(F.max("span_end"), max_gap).alias("reach_end"),
         )
-        superseded = join_nulls_equal(stored, reach, keys).where(
+        recent = stored.where(F.col("end_hour") >= reach.agg(epoch_hour(F.min("reach_start"))).scalar())
+        superseded = join_nulls_equal(recent, reach, keys).where(
             (F.col("span_end") >= F.col("reach_start")) & (F.col("span_start") <= F.col("reach_end"))
         )
         sessions = merge_spans(new.unionByName(superseded.select(*new.columns)), keys, max_gap, *measures)

@@ -66,15 +66,16 @@ class SilverStream:
             return sink.start(self.table.folder)
 
     def catch_up(self) -> int:
-        """Process what has arrived since the last run, and return how many rows were dropped as late.
-
-        Copies that were thinned out of a flood count as duplicates, not as late.
-        """
-        batches = finish(self.start()).recentProgress
-        late = sum(state.numRowsDroppedByWatermark for batch in batches for state in batch.stateOperators)
-        if late:
-            _log.info("%s: %d rows were dropped as late", self.table.name, late)
-        return late
+        """Process what has arrived since the last run, and return how many rows were dropped as late."""
+        return late_rows(finish(self.start()))
+
+
+def late_rows(query: StreamingQuery) -> int:
+    """The rows that a run dropped at its watermark. Copies thinned out of a flood are not among them."""
+    late = sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
+    if late:
+        _log.info("%d rows were dropped as late", late)
+    return late
 
 
 def quarantine_stream(warehouse: Warehouse, bronze: DataFrame, extra_rules: Sequence[Rule] = ()) -> SilverStream:

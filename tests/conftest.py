@@ -19,6 +19,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # Far from UTC and not by whole hours, because no result may depend on it.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
+        # Without Hadoop's native library, the default manager starts a process for every local rename.
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        ),
     }
     with pytest.MonkeyPatch.context() as patch:
         # The data is tiny, so the optimising compiler would cost more time than it saves.

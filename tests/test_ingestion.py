@@ -12,9 +12,9 @@ from skyledger.analytics.reports import Report
 from skyledger.plans import ingestion
 from skyledger.sources.landing import typed_rows
 from skyledger.sources.warehouse import Table, scratch_namespace
+from skyledger.streaming import medallion as medallion_module
 from skyledger.streaming.bronze import BronzeIngest
 from skyledger.streaming.medallion import TABLES, Medallion
-from skyledger.streaming.silver import SilverStream
 from skyledger.telemetry import METRICS, PAYLOAD, RECORD_SCHEMA, TEXT_FIELDS
 from tests.awkward_fleet import START, bronze_row
 from tests.support import assert_same_rows, crash_after, file_states, query, records, tuples
@@ -156,9 +156,9 @@ def test_runs_resume_and_a_full_refresh_recovers_late_rows(spark, open_medallion
 
 def test_failures_at_each_step_reach_the_caller_and_lose_or_repeat_nothing(spark, open_medallion, landing):
     _land(landing, "1.json", _line(0, firmware="v2"), _line(0), _line(1), _line(2, metrics=None))
-    for step in [(Table, "write_partition"), (SilverStream, "catch_up"), (Report, "refresh")]:
+    for step in [(Table, "write_partition"), (medallion_module, "late_rows"), (Report, "refresh")]:
         with crash_after(*step):
-            open_medallion().start().awaitTermination()
+            open_medallion().start().awaitTermination(timeout=120)
         assert not spark.streams.active
     medallion = open_medallion()
     medallion.run_once()
