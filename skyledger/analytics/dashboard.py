@@ -27,6 +27,7 @@ def heatmap(volume: DataFrame, stations: Sequence[str]) -> DataFrame:
 
 
 def fleet_counters(volume: DataFrame) -> DataFrame:
+    """One row from the volume report: all readings, and the satellites and stations behind them."""
     return volume.agg(
         F.zeroifnull(F.sum("record_count")).alias("total_records"),
         F.count_distinct("satellite_id").alias("satellites"),
@@ -61,12 +62,14 @@ def voltage_trend(readings: DataFrame, resolution: timedelta = timedelta(minutes
 
 
 def health_counters(monitor: DataFrame) -> DataFrame:
+    """One row from the voltage monitor: the readings in each health tier."""
     return monitor.agg(
         *[F.count_if(F.col("health_status") == name).alias(f"{name.lower()}_readings") for name in HEALTH_TIERS]
     )
 
 
 def critical_readings(monitor: DataFrame) -> DataFrame:
+    """The monitor rows whose rolling voltage, not necessarily their own, is critical."""
     return monitor.where(F.col("health_status") == "CRITICAL").drop("health_status")
 
 

@@ -81,22 +81,38 @@ def reconcile_deliveries(
     )
 
 
+def _valid_arrivals(bronze: DataFrame) -> DataFrame:
+    """A stored table of how many `copies` of each valid payload came at each ingestion time."""
+    arrivals = curation.per_payload(bronze, F.count("*").alias("copies"), by=["ingestion_timestamp"])
+    return stage(arrivals.where(curation.is_valid()))
+
+
 def sweep_delays(bronze: DataFrame, delay_minutes: Sequence[int] = (1, 5, 10, 30, 60)) -> DataFrame:
-    """Replay recorded traffic under several watermark delays at once, each ingestion time being a batch.
+    """Replay recorded traffic under several watermark delays at once, each ingestion time being a batch."""
+    payloads = stage(_late_copies(_valid_arrivals(bronze), delay_minutes))
+    outcomes = [
+        F.struct(
+            F.lit(minutes).alias("delay_minutes"),
+            F.zeroifnull(F.sum(f"late_{minutes}")).alias("late_rows"),
+            (F.count("copies") - _kept(minutes)).alias("lost_readings"),
+            _kept(minutes).alias("kept_readings"),
+            F.zeroifnull(F.max(f"held_{minutes}")).alias("peak_remembered"),
+        )
+        for minutes in delay_minutes
+    ]
+    both = payloads.unionByName(_payloads_held(payloads, delay_minutes), allowMissingColumns=True)
+    return both.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
 
-    The peak of remembered payloads is a running sum along the path of the watermark: a kept payload
-    enters where the watermark stands after its batch, and leaves where it reaches its event time.
-    """
-    arrivals = curation.per_payload(bronze, F.count("*").alias("copies"), by=["ingestion_timestamp"])
-    arrivals = stage(arrivals.where(curation.is_valid()))
+
+def _late_copies(arrivals: DataFrame, delay_minutes: Sequence[int]) -> DataFrame:
+    """One row per payload: its `copies`, how many are `late_<delay>`, and the fleet's newest event once it came."""
     batches = arrivals.groupBy("ingestion_timestamp").agg(F.max("event_ts").alias("newest"))
-    batches = _with_newest_before(batches, "ingestion_timestamp")
 
     def is_late(minutes: int) -> Column:
         return F.col("event_ts") <= shifted("newest_before", -minutes * MINUTE)
 
-    payloads = stage(
-        lookup_join(arrivals, batches, ["ingestion_timestamp"])
+    return (
+        lookup_join(arrivals, _with_newest_before(batches, "ingestion_timestamp"), ["ingestion_timestamp"])
         .groupBy(*PAYLOAD, "event_ts")
         .agg(
             F.sum("copies").alias("copies"),
@@ -106,42 +122,38 @@ def sweep_delays(bronze: DataFrame, delay_minutes: Sequence[int] = (1, 5, 10, 30
         .drop(*PAYLOAD)
     )
 
-    def kept(minutes: int) -> Column:
-        return F.count_if(F.col(f"late_{minutes}") < F.col("copies"))
 
-    steps = payloads.groupBy(F.col("event_ts").alias("at"), F.lit(False).alias("enters")).agg(
-        *[(-kept(minutes)).alias(f"step_{minutes}") for minutes in delay_minutes]
-    )
-    entries = payloads.groupBy("newest_on_arrival").agg(
-        *[kept(minutes).alias(f"step_{minutes}") for minutes in delay_minutes]
-    )
-    entries = entries.withColumn("minutes", F.explode(F.lit(list(delay_minutes)))).select(
-        (F.col("newest_on_arrival") - F.col("minutes") * F.lit(MINUTE)).alias("at"),
-        F.lit(True).alias("enters"),
-        *[F.when(F.col("minutes") == minutes, F.col(f"step_{minutes}")) for minutes in delay_minutes],
-    )
-    remembered = Series.of(stage(steps.union(entries)), [], ["at", "enters"]).running(
-        {f"held_{minutes}": total(f"step_{minutes}") for minutes in delay_minutes}
-    )
+def _kept(minutes: int) -> Column:
+    """Aggregate: the payloads of which at least one copy is in time under this delay."""
+    return F.count_if(F.col(f"late_{minutes}") < F.col("copies"))
 
-    outcomes = [
-        F.struct(
-            F.lit(minutes).alias("delay_minutes"),
-            F.zeroifnull(F.sum(f"late_{minutes}")).alias("late_rows"),
-            (F.count("copies") - kept(minutes)).alias("lost_readings"),
-            kept(minutes).alias("kept_readings"),
-            F.zeroifnull(F.max(f"held_{minutes}")).alias("peak_remembered"),
+
+def _payloads_held(payloads: DataFrame, delay_minutes: Sequence[int]) -> DataFrame:
+    """How many payloads are `held_<delay>` in state, at every point along the path of the watermark.
+
+    It is a running sum: a kept payload enters where the watermark stands after its batch, and leaves
+    where the watermark reaches its event time.
+    """
+    exits = payloads.groupBy(F.unix_micros("event_ts").alias("at"), F.lit(False).alias("enters")).agg(
+        *[(-_kept(minutes)).alias(f"step_{minutes}") for minutes in delay_minutes]
+    )
+    entries = (
+        payloads.groupBy("newest_on_arrival")
+        .agg(*[_kept(minutes).alias(f"step_{minutes}") for minutes in delay_minutes])
+        .withColumn("delay", F.explode(F.lit(list(delay_minutes)).cast("array<long>")))
+        .select(
+            F.unix_micros("newest_on_arrival") - F.col("delay") * micros(MINUTE),
+            F.lit(True),
+            *[F.when(F.col("delay") == minutes, F.col(f"step_{minutes}")) for minutes in delay_minutes],
         )
-        for minutes in delay_minutes
-    ]
-    both = payloads.unionByName(remembered.rows, allowMissingColumns=True)
-    return both.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+    )
+    steps = Series.of(stage(exits.union(entries)), [], ["at", "enters"])
+    return steps.running({f"held_{minutes}": total(f"step_{minutes}") for minutes in delay_minutes}).rows
 
 
 def duplicate_delays(bronze: DataFrame, horizon_minutes: Sequence[int] = (0, 1, 10, 60)) -> DataFrame:
     """Per station: its repeated valid rows, and how many came within each horizon of the first copy."""
-    arrivals = curation.per_payload(bronze, F.count("*").alias("copies"), by=["ingestion_timestamp"])
-    arrivals = stage(arrivals.where(curation.is_valid()))
+    arrivals = _valid_arrivals(bronze)
     repeated = stage(
         arrivals.groupBy(*PAYLOAD)
         .agg(F.min("ingestion_timestamp").alias("first_arrival"), F.sum("copies").alias("all_copies"))

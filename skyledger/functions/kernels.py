@@ -63,18 +63,20 @@ def hash_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"file_path": [path], "content_sha256": [digest.hexdigest()]})
 
 
+def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
+    """PyArrow's file system and path for a folder that Hadoop has named."""
+    if uri.startswith("file:"):
+        return fs.LocalFileSystem(), uri.removeprefix("file:")
+    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
 def write_files(folder_uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Write each file under a hidden name and then rename it, so a lost task leaves no half file.
 
     Nothing is overwritten: a file of the right size is a lost task's work, and any other is an error.
     """
-    if folder_uri.startswith("file:"):
-        store, folder = fs.LocalFileSystem(), folder_uri.removeprefix("file:")
-    else:
-        store, folder = fs.FileSystem.from_uri(folder_uri.replace("s3a://", "s3://", 1))
+    store, folder = open_folder(folder_uri)
     for path, pieces in _files(batches):
-        if posixpath.isabs(path) or ".." in path.split("/"):
-            raise ValueError(f"{path!r} points outside the target folder")
         target = posixpath.join(folder, path)
         existing = store.get_file_info(target)
         if existing.type != fs.FileType.NotFound:

@@ -52,6 +52,7 @@ class LandingArchive:
         return rebuilt.drop("hour_no")
 
     def restore(self, folder: str) -> None:
+        """Write every archived file into the folder, as it landed."""
         restore_files(self.lines.read(), folder)
 
 

@@ -35,6 +35,7 @@ class CuratedStore:
         )
 
     def add(self, rows: DataFrame, origin: str = "live") -> None:
+        """Insert the valid payloads that the table lacks, marked with their `origin`."""
         self.ledger.admit(rows, _next_batch(self.ledger.table), origin)
 
     def add_retransmits(self, rows: DataFrame) -> None:
@@ -74,6 +75,7 @@ class SignalStore:
         )
 
     def add(self, rows: DataFrame) -> None:
+        """Update the rows of the satellites that gain readings from these bronze rows."""
         change = self.table.next_change()
         gains = signal_moments(self.ledger.admit(rows, change))
         gains = gains.withColumn("added_readings", F.col("reading_count") if change else F.lit(0).cast("long"))

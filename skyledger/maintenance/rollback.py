@@ -27,6 +27,7 @@ def curated_with_lineage(warehouse: Warehouse, bronze: DataFrame) -> MutableTabl
 
 
 def corrupt_files(bronze: DataFrame, max_invalid_percent: int) -> DataFrame:
+    """The source files in which more than the given share of rows, repeats included, is invalid."""
     files = curation.parsed(bronze).groupBy("_source_file")
     counts = files.agg(F.count("*").alias("row_count"), F.count_if(~curation.is_valid()).alias("invalid_rows"))
     return counts.where(F.col("invalid_rows") * 100 > F.col("row_count") * max_invalid_percent)

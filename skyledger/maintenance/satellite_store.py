@@ -35,6 +35,7 @@ class SatelliteStore:
         self.table.write(readings.withColumn("bucket", hash_bucket("satellite_id", self.buckets)))
 
     def lookup(self, satellite_ids: Sequence[str]) -> DataFrame:
+        """All readings of a few satellites, read from their buckets alone."""
         buckets = [hash_bucket(F.lit(satellite), self.buckets) for satellite in satellite_ids]
         is_wanted = F.col("bucket").isin(buckets) & F.col("satellite_id").isin(list(satellite_ids))
         return self.table.read().where(is_wanted).drop("bucket")

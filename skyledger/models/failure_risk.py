@@ -14,7 +14,7 @@ from skyledger.operators.curation import has_sound_clock
 from skyledger.session import side_by_side
 from skyledger.sources.scratch import stage
 from skyledger.sources.warehouse import Table, Warehouse
-from skyledger.telemetry import CRITICAL_VOLTS, HEALTH_TIERS
+from skyledger.telemetry import CRITICAL_VOLTS
 
 _FOLDS = 5
 _FEATURES = 4
@@ -33,7 +33,7 @@ def voltage_features(timed_readings: DataFrame) -> DataFrame:
     level = F.avg(volts) + slope * F.zeroifnull(F.max(hours) - F.avg(hours))
     features = F.array(
         F.least(slope, F.lit(0.0)),
-        level - HEALTH_TIERS["WARNING"],
+        level,
         F.greatest(CRITICAL_VOLTS - level, F.lit(0.0)),
         F.sqrt(F.greatest(F.var_pop(volts) - slope * covariance, F.lit(0.0))),
     )

@@ -46,6 +46,7 @@ def validation_rules() -> list[Rule]:
 
 
 def is_valid() -> Column:
+    """Whether a `parsed` row passes every rule. Never null."""
     return ~fails_any(validation_rules())
 
 
@@ -68,6 +69,7 @@ def parsed(bronze: DataFrame) -> DataFrame:
 
 
 def valid_rows(bronze: DataFrame, extra_rules: Sequence[Rule] = ()) -> DataFrame:
+    """The `parsed` rows that pass the standard rules and any further ones, copies included."""
     return parsed(bronze).where(~fails_any([*validation_rules(), *extra_rules]))
 
 

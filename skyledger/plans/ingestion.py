@@ -113,18 +113,24 @@ def station_folder_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every field of the landing lines with its kind, and how often it is present, null or mistyped."""
-    return raw_lines.field_census(_lines(spark, data_dir))
+    return raw_lines.field_census(_on_all_cores(_lines(spark, data_dir)))
 
 
 def malformed_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the landing lines that do not fit the pinned schema, whole, so that they can be recovered."""
-    return raw_lines.misfit_lines(_lines(spark, data_dir))
+    return raw_lines.misfit_lines(_on_all_cores(_lines(spark, data_dir)))
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "landing_lines")
 
 
+def _on_all_cores(lines: DataFrame) -> DataFrame:
+    """Parsing a line costs far more than moving it, so a table of a few splits is worth spreading out."""
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    return lines.repartition(cores, "file_path", "line_no") if 2 * lines.rdd.getNumPartitions() <= cores else lines
+
+
 def _deliveries(spark: SparkSession, data_dir: str, landing_folder: str) -> Iterator[datetime]:
     return land_files(_lines(spark, data_dir), landing_folder, _DELIVERY_PERIOD)
 

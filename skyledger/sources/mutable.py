@@ -35,6 +35,7 @@ class MutableTable(Table):
         self.rewrite(0, lambda _: Rewrite(rows))
 
     def append(self, change: int, rows: DataFrame) -> None:
+        """Add rows without looking for their keys."""
         self._add(change, rows, lambda stored, added: stored.unionByName(added))
 
     def upsert(

@@ -4,6 +4,8 @@ from collections.abc import Iterator
 from datetime import UTC, datetime, timedelta
 from functools import partial
 
+from pyarrow import ArrowException
+from pyarrow.fs import FileType
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from skyledger.sources import files
 from skyledger.sources.scratch import scratch_folder, stage
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+_LEAVES_FOLDER = r"^/|(^|/)\.\.(/|$)"
 
 
 def file_contents(lines: DataFrame) -> DataFrame:
@@ -26,9 +29,46 @@ def file_contents(lines: DataFrame) -> DataFrame:
 
 
 def restore_files(lines: DataFrame, folder: str) -> None:
-    """Write (file_path, line_no, raw_line) rows out as the files they were recorded from."""
-    write = partial(kernels.write_files, files.qualified(lines.sparkSession, folder))
-    file_contents(lines).mapInArrow(write, "file_path string").write.format("noop").mode("append").save()
+    """Write (file_path, line_no, raw_line) rows out as the files they were recorded from.
+
+    Spark cannot name its output files, so tasks write them through PyArrow where that can reach the folder.
+    """
+    spark, path = lines.sparkSession, F.col("file_path")
+    refusal = F.raise_error(F.concat(path, F.lit(" points outside the target folder")))
+    lines = lines.withColumn("file_path", F.when(path.rlike(_LEAVES_FOLDER), refusal).otherwise(path))
+    folder = files.qualified(spark, folder)
+    files.make_folder(spark, folder)
+    if _arrow_reaches(folder):
+        written = file_contents(lines).mapInArrow(partial(kernels.write_files, folder), "file_path string")
+        written.write.format("noop").mode("append").save()
+    else:
+        _restore_by_renaming(lines, folder)
+
+
+def _arrow_reaches(folder: str) -> bool:
+    try:
+        store, path = kernels.open_folder(folder)
+        return store.get_file_info(path).type == FileType.Directory
+    except (OSError, ArrowException):
+        return False
+
+
+def _restore_by_renaming(lines: DataFrame, folder: str) -> None:
+    """The way for any Hadoop file system: tasks write the contents, and the files are then renamed one by one."""
+    spark = lines.sparkSession
+    names = stage(lines.select("file_path").distinct().withColumn("file_no", F.monotonically_increasing_id()))
+    drafts = files.OwnFolder(spark, folder, ".drafts")
+    try:
+        ordered = lookup_join(lines, names, ["file_path"]).repartition("file_no")
+        contents = ordered.sortWithinPartitions("file_no", "line_no").select("file_no", "raw_line")
+        contents.write.partitionBy("file_no").option("maxRecordsPerFile", 0).mode("append").text(drafts.path)
+        for file_path, file_no in names.toLocalIterator():
+            draft, target = f"{drafts.path}/file_no={file_no}", f"{folder}/{file_path}"
+            if files.exists(spark, target):
+                raise FileExistsError(target)
+            files.move(spark, f"{draft}/{next(files.children(spark, draft))}", target)
+    finally:
+        drafts.remove()
 
 
 def land_files(lines: DataFrame, folder: str, period: timedelta) -> Iterator[datetime]:

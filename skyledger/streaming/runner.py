@@ -67,6 +67,7 @@ class LiveTable(ABC):
         return self.table.read().drop(*self.table.partition_by)
 
     def start(self, stream: DataFrame, interval: timedelta | None = None) -> StreamingQuery:
+        """Resume from the saved progress, looking for input every `interval` if one is given."""
         return for_each_batch(stream, self.table.warehouse.progress(self.table.name), self.apply, interval)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

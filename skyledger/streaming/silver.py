@@ -60,6 +60,7 @@ class SilverStream:
         self.table = Table(warehouse, name, rows.schema, comment, quality)
 
     def start(self, interval: timedelta | None = None) -> StreamingQuery:
+        """Resume from the saved progress, looking for input every `interval` if one is given."""
         spark = self.table.spark
         sink = writer(self.rows, self.table.warehouse.progress(self.table.name), interval).format("parquet")
         with overridden(spark, _state_settings(spark)):
@@ -79,6 +80,7 @@ def late_rows(query: StreamingQuery) -> int:
 
 
 def quarantine_stream(warehouse: Warehouse, bronze: DataFrame, extra_rules: Sequence[Rule] = ()) -> SilverStream:
+    """Every invalid row of a bronze stream, repeats included and however late. It keeps no state."""
     rows = curation.quarantined(bronze, extra_rules)
     comment = "Rows that failed validation, with their error codes and the whole record as JSON."
     return SilverStream(warehouse, "telemetry_quarantine", rows, comment, "silver_quarantine")
@@ -87,6 +89,7 @@ def quarantine_stream(warehouse: Warehouse, bronze: DataFrame, extra_rules: Sequ
 def curated_stream(
     warehouse: Warehouse, bronze: DataFrame, extra_rules: Sequence[Rule] = (), delay: timedelta = WATERMARK_DELAY
 ) -> SilverStream:
+    """The first copy of each valid payload of a bronze stream. `delay` bounds both lateness and state."""
     rows = deduplicated(curation.fingerprinted(curation.valid_rows(bronze, extra_rules)), delay)
     comment = "Each valid payload once, with its event time, flat metrics and fingerprint."
     return SilverStream(warehouse, "telemetry_curated", rows, comment, "silver")

@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from datetime import timedelta
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -99,16 +100,20 @@ def test_retention_cuts_at_the_instant_and_spares_newer_days(spark, warehouse):
     assert not file_states(f"{tables[0].folder}/ingestion_date=2025-03-29")
 
 
-def test_the_archive_restores_every_byte_and_notices_damage(spark, warehouse, awkward_dir, tmp_path):
+@pytest.mark.parametrize("through_arrow", [True, False])
+def test_the_archive_restores_every_byte_and_notices_damage(spark, warehouse, awkward_dir, tmp_path, through_arrow):
     lines = read_table(spark, awkward_dir, "landing_lines")
     archive = LandingArchive(warehouse)
     archive.pack(lines)
-    archive.restore(str(tmp_path / "restored"))
+    with mock.patch("skyledger.sources.replay._arrow_reaches", return_value=through_arrow):
+        archive.restore(str(tmp_path / "restored"))
 
     originals = defaultdict(bytes)
     for path, line in tuples(lines.orderBy("line_no").select("file_path", "raw_line")):
         originals[tmp_path / "restored" / path] += line.encode() + b"\n"
-    assert {path: path.read_bytes() for path in (tmp_path / "restored").rglob("*") if path.is_file()} == originals
+    # Hadoop's local file system keeps a checksum file beside each file that it writes.
+    restored = [path for path in (tmp_path / "restored").rglob("*") if path.is_file() and path.suffix != ".crc"]
+    assert {path: path.read_bytes() for path in restored} == originals
     assert len(file_states(archive.lines.folder)) < len(originals)
 
     archive.lines.write(archive.lines.read().withColumn("raw_line", F.translate("raw_line", "7", "8")))
