@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import HOUR, MINUTE, elapsed, floor_time, shifted, watermark
+from skyledger.functions.times import HOUR, MINUTE, elapsed, floor_time, micros, shifted, watermark
 from skyledger.functions.values import sum_if
 from skyledger.operators import curation
 from skyledger.operators.joins import lookup_join

@@ -27,6 +27,8 @@ _log = logging.getLogger(__name__)
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 # This many copies of a payload close together are thinned to one before the shuffle.
 _FLOOD_SIZE = 20
+# A run's late rows are counted from its progress reports, of which Spark would keep only a hundred.
+_KEEP_ALL_PROGRESS = {"spark.sql.streaming.numRecentProgressUpdates": "100000"}
 
 
 def deduplicated(rows: DataFrame, delay: timedelta = WATERMARK_DELAY) -> DataFrame:
@@ -63,7 +65,7 @@ class SilverStream:
         """Resume from the saved progress, looking for input every `interval` if one is given."""
         spark = self.table.spark
         sink = writer(self.rows, self.table.warehouse.progress(self.table.name), interval).format("parquet")
-        with overridden(spark, _state_settings(spark)):
+        with overridden(spark, _state_settings(spark) | ({} if interval else _KEEP_ALL_PROGRESS)):
             return sink.start(self.table.folder)
 
     def catch_up(self) -> int:
@@ -108,7 +110,5 @@ def _state_settings(spark: SparkSession) -> dict[str, str]:
     required = {
         # The empty batch that ends a run is what makes its watermark bind the next run.
         "spark.sql.streaming.noDataMicroBatches.enabled": "true",
-        # Late rows are counted from the progress reports, so none may be forgotten.
-        "spark.sql.streaming.numRecentProgressUpdates": "100000",
     }
     return {key: value for key, value in preferred.items() if spark.conf.get(key, None) is None} | required
