@@ -191,3 +191,32 @@ def clock_offsets(timed_readings: DataFrame, tolerance: timedelta = MINUTE) -> D
     limit = tolerance.total_seconds()
     verdict = F.when(offset > limit, "FAST").when(offset < -limit, "SLOW_OR_DELAYED").when(offset.isNotNull(), "OK")
     return satellites.withColumns({"offset_s": offset, "verdict": verdict})
+
+
+def watermark_poisoning(timed_readings: DataFrame, delay: timedelta = WATERMARK_DELAY) -> DataFrame:
+    """The readings lost only because an event time from the future had moved the watermark, by its sender.
+
+    Each ingestion time is a batch. The watermark is compared with an honest one, for which no event
+    counts as later than its own ingestion. Of equally new events, the greatest satellite id is blamed.
+    """
+    arrivals = stage(timed_readings.select("satellite_id", "event_ts", "ingestion_timestamp"))
+    batches = arrivals.groupBy("ingestion_timestamp").agg(
+        F.max(F.struct("event_ts", "satellite_id", "ingestion_timestamp")).alias("newest"),
+        F.max(F.least("event_ts", "ingestion_timestamp")).alias("newest_honest"),
+    )
+    marks = Series.of(stage(batches), [], ["ingestion_timestamp"]).running(
+        {"setter": highest("newest"), "honest": highest("newest_honest")}, inclusive=False
+    )
+    deadline = shifted("event_ts", delay)
+    return (
+        lookup_join(arrivals, stage(marks.rows), ["ingestion_timestamp"])
+        .where((deadline <= F.col("setter.event_ts")) & (deadline > F.col("honest")))
+        .groupBy(F.col("setter.satellite_id").alias("culprit_id"))
+        .agg(
+            F.count("*").alias("lost_readings"),
+            F.count_distinct("satellite_id").alias("affected_satellites"),
+            F.min("ingestion_timestamp").alias("first_loss"),
+            F.max("ingestion_timestamp").alias("last_loss"),
+            F.max(elapsed("setter.ingestion_timestamp", "setter.event_ts")).alias("max_lead_s"),
+        )
+    )

@@ -82,3 +82,8 @@ def duplicate_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def satellite_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find satellites whose clocks are off; a fast one makes the watermark drop other satellites' readings."""
     return lateness.clock_offsets(load_timed_readings(spark, data_dir))
+
+
+def watermark_poisoning_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the satellites whose future-dated rows moved the watermark, and count the readings that this cost."""
+    return lateness.watermark_poisoning(load_timed_readings(spark, data_dir))
