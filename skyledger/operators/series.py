@@ -13,6 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from skyledger.functions.values import once
 from skyledger.operators.joins import join_nulls_equal
 from skyledger.sources.scratch import stage
 
@@ -189,9 +190,10 @@ def _with_slices(rows: DataFrame, keys: Sequence[str], position: Column) -> Data
         sliced = positioned.withColumn("_cuts", cuts.scalar())
 
     # A binary search for the number of cuts at or before the row, unrolled to stay in generated code.
+    # Without `once`, Catalyst may inline each step into the next and triple the expression every time.
     sliced = sliced.withColumns({_SLICE: F.lit(0), _LAST_SLICE: F.zeroifnull(F.array_size("_cuts"))})
     for bit in reversed(range(min(cut_count, _MAX_CUTS).bit_length())):
         further = F.col(_SLICE) + 2**bit
         is_past = F.get("_cuts", further - 1) <= F.col("_position")
-        sliced = sliced.withColumn(_SLICE, F.when(is_past, further).otherwise(F.col(_SLICE)))
+        sliced = sliced.withColumn(_SLICE, once(F.when(is_past, further).otherwise(F.col(_SLICE))))
     return sliced.drop("_position", "_cuts")

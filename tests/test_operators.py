@@ -68,6 +68,14 @@ def test_slices_grow_once_their_number_is_at_its_bound(spark):
     assert 100_000 < _largest_window(series) < 250_000
 
 
+@pytest.mark.parametrize("keys", [["key"], []])
+def test_the_deepest_search_for_a_slice_still_plans_and_runs(spark, keys):
+    rows = stage(spark.range(40_000).withColumn("key", F.lit("hot")))
+    with overridden(spark, {SLICE_ROWS_SETTING: "1"}):
+        counted = Series.of(rows, keys, ["id"]).running({"number": total(F.lit(1))}).rows
+    assert counted.where("number = id + 1").count() == 40_000
+
+
 def test_small_keys_are_left_whole(skewed):
     assert not Series.of(skewed, ["key"], ["at"]).is_sliced
 
