@@ -1,19 +1,21 @@
 """Exact BPE encoding and decoding of whole texts, by the prefix dynamic program in `merges`.
 
 Rows are independent, so nothing is shuffled, and only the one column goes to Python. Repeated rows give
-repeated results, and a result column replaces an input column of its name.
+repeated results, an empty table gives an empty one, and a result column replaces an input column of its name.
 """
 
-import struct
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from skyledger.llm.arrays import bytes_and_offsets, text_batches
 from skyledger.llm.frames import map_values, named, text_of, with_fields
-from skyledger.llm.merges import Memo, PrefixEncoder
-from skyledger.llm.tokenizer import REMEMBERED_CHARS, WORD, Tokenizer
+from skyledger.llm.merges import PrefixProgram
+from skyledger.llm.tokenizer import Pieces, Tokenizer
 
 
 def encode(docs: DataFrame, tokenizer: Tokenizer, text: str = "text", output: str = "token_ids") -> DataFrame:
@@ -29,8 +31,10 @@ def decode(rows: DataFrame, tokenizer: Tokenizer, ids: str = "token_ids", output
     token_bytes = tokenizer.token_bytes
 
     def decoded(arrays: Iterator[list | None]) -> Iterator[str | None]:
-        known = set(range(len(token_bytes)))
-        return (None if array is None else _spell(token_bytes, filter(known.__contains__, array)) for array in arrays)
+        for array in arrays:
+            tokens = np.array(array or [], float)
+            known = tokens[(tokens >= 0) & (tokens < len(token_bytes))].astype(np.int32)
+            yield None if array is None else _spell(token_bytes, known)
 
     return rows.withColumn(output, map_values(named(ids), decoded, "string"))
 
@@ -43,28 +47,32 @@ def round_trip(docs: DataFrame, tokenizer: Tokenizer, text: str = "text") -> Dat
 
     def both_ways(texts: Iterator[str]) -> Iterator[tuple]:
         for ids in _encoded(tokenizer, texts):
-            yield len(ids), ids.tobytes(), _spell(tokenizer.token_bytes, ids.tolist())
+            yield len(ids), ids.astype("<u4").tobytes(), _spell(tokenizer.token_bytes, ids)
 
     return with_fields(docs, map_values(text_of(text), both_ways, "n_tokens long, packed_ids binary, decoded string"))
 
 
 def _encoded(tokenizer: Tokenizer, texts: Iterator[str]) -> Iterator[np.ndarray]:
-    encoder = PrefixEncoder(tokenizer.merges)
-
-    def packed_ids(word: str) -> bytes:
-        ids = []
-        for part in tokenizer.special_pattern.split(word):
-            if part in tokenizer.special_ids:
-                ids.append(tokenizer.special_ids[part])
-            else:
-                for piece in tokenizer.piece_pattern.findall(tokenizer.normalise(part)):
-                    ids += encoder.encode(piece.encode())
-        return struct.pack(f"<{len(ids)}i", *ids)
-
-    words = Memo(packed_ids, REMEMBERED_CHARS, len)
-    for text in texts:
-        yield np.frombuffer(b"".join(map(words.__getitem__, WORD.findall(text))), "<i4")
-
-
-def _spell(token_bytes: list[bytes], ids: Iterable[int]) -> str:
-    return b"".join([token_bytes[token] for token in ids]).decode(errors="replace")
+    program = PrefixProgram(tokenizer.merges)
+    for batch in text_batches(texts):
+        # Plain stretches and special tokens alternate in each of these lists.
+        split_texts = [tokenizer.special_pattern.split(text) for text in batch]
+        plain = [tokenizer.normalise(stretch) for parts in split_texts for stretch in parts[::2]]
+        stretch_ids = iter(_plain_ids(program, Pieces(tokenizer, plain)))
+        for parts in split_texts:
+            ids = [next(stretch_ids)]
+            for special in parts[1::2]:
+                ids += [[tokenizer.special_ids[special]], next(stretch_ids)]
+            yield np.concatenate(ids, dtype=np.int32)
+
+
+def _plain_ids(program: PrefixProgram, pieces: Pieces) -> list[np.ndarray]:
+    by_piece = program.encode(pieces.distinct).take(pieces.places[pieces.counted])
+    first_pieces = np.searchsorted(pieces.offsets[:-1][pieces.counted], pieces.bounds)
+    ids = by_piece.values.to_numpy()
+    return [ids[start:end] for start, end in pairwise(by_piece.offsets.to_numpy()[first_pieces])]
+
+
+def _spell(token_bytes: pa.Array, ids: np.ndarray) -> str:
+    data, _ = bytes_and_offsets(token_bytes.take(ids))
+    return data.tobytes().decode(errors="replace")

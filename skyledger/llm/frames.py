@@ -3,11 +3,11 @@
 A result column replaces an input column of the same name. Every other input column passes through.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -30,6 +30,12 @@ def text_of(name: str) -> Column:
     return F.coalesce(F.make_valid_utf8(named(name).cast("string")), F.lit(""))
 
 
+def small_table(spark: SparkSession, rows: Sequence[tuple], fields: str) -> DataFrame:
+    """A table of settings. Going through Arrow spares its readers a round through Python workers."""
+    schema = DataType.fromDDL(fields)
+    return spark.createDataFrame(pa.Table.from_struct_array(pa.array(rows, to_arrow_type(schema))), schema)
+
+
 def python_values(arrays: Iterator[pa.Array]) -> Iterator:
     """The values of Arrow arrays, converted a few at a time."""
     for array in arrays:

@@ -6,65 +6,59 @@ tokens ending there that is compatible with the last token of what comes before
 automaton lists those suffix matches, and the time is linear in the length of the input.
 """
 
-import math
 from collections import deque
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import lru_cache
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from skyledger.llm.arrays import bytes_and_offsets
 
 # Symbols 0 to 255 are bytes. Vocabularies that mark word ends use 256 to 511 for a word's last byte.
 _BYTES = 256
 _SYMBOLS = 512
-_MEMO_ENTRIES = 300_000
-
-
-class Memo(dict):
-    """A function's results by argument, forgotten whenever their total weight passes the capacity."""
-
-    def __init__(self, function: Callable, capacity: int = _MEMO_ENTRIES, weight: Callable = lambda _: 1):
-        self._function, self._capacity, self._weight, self._held = function, capacity, weight, 0
-
-    def __missing__(self, argument):
-        if self._held > self._capacity:
-            self.clear()
-            self._held = 0
-        self._held += self._weight(argument)
-        result = self[argument] = self._function(argument)
-        return result
+_NEVER = 2**31 - 1
+# Array operations pay off only while at least this many pieces advance together.
+_FEWEST_LANES = 64
+_REMEMBERED_PAIRS = 100_000
 
 
 class SuffixAutomaton:
     """Finds the tokens that end at a position: `longest[state]`, then `shorter[token]` again and again."""
 
     def __init__(self, spellings: Mapping[int, tuple[int, ...]]):
-        children: list[dict[int, int]] = [{}]
-        self.longest: list[int | None] = [None]
+        self.edges: dict[int, int] = {}
+        self.longest = [-1]
+        children: list[list[tuple[int, int]]] = [[]]
         for token, spelling in spellings.items():
             state = 0
             for symbol in spelling:
-                state = children[state].setdefault(symbol, len(children))
+                parent, state = state, self.edges.setdefault(state * _SYMBOLS + symbol, len(children))
                 if state == len(children):
-                    children.append({})
-                    self.longest.append(None)
+                    children[parent].append((symbol, state))
+                    children.append([])
+                    self.longest.append(-1)
             self.longest[state] = token
-        self._edges = {s * _SYMBOLS + symbol: to for s, edges in enumerate(children) for symbol, to in edges.items()}
-        self._fallback = [0] * len(children)
-        self.shorter: list[int | None] = [None] * (max(spellings) + 1)
-        waiting = deque(children[0].values())
+        self.fallback = [0] * len(children)
+        self.shorter = [-1] * (max(spellings) + 1)
+        waiting = deque(state for _, state in children[0])
         while waiting:
             parent = waiting.popleft()
-            for symbol, state in children[parent].items():
-                suffix = self._fallback[state] = self.step(self._fallback[parent] * _SYMBOLS + symbol)
-                if self.longest[state] is None:
+            for symbol, state in children[parent]:
+                suffix = self.fallback[state] = self.step(self.fallback[parent], symbol)
+                if self.longest[state] < 0:
                     self.longest[state] = self.longest[suffix]
                 else:
                     self.shorter[self.longest[state]] = self.longest[suffix]
                 waiting.append(state)
 
-    def step(self, move: int) -> int:
-        """The state that follows a state and a symbol, which come packed in one number."""
-        while move not in self._edges:
-            state, symbol = divmod(move, _SYMBOLS)
-            move = self._fallback[state] * _SYMBOLS + symbol
-        return self._edges[move]
+    def step(self, state: int, symbol: int) -> int:
+        while (reached := self.edges.get(state * _SYMBOLS + symbol)) is None:
+            state = self.fallback[state]
+        return reached
 
 
 class MergeTable:
@@ -74,84 +68,149 @@ class MergeTable:
     """
 
     def __init__(self, alphabet: Sequence[int], merges: Iterable[tuple[int, int, int]], vocabulary_size: int):
-        self.word_end = len(alphabet) - _BYTES
+        self.symbol_shifts = range(0, len(alphabet), _BYTES)
         # One more id, which merges with nothing, stands for the start of the input.
         self.start, self.size = vocabulary_size, vocabulary_size + 1
-        self._made_at = [-1] * self.size
-        self._halves: dict[int, tuple[int, int]] = {}
-        self._rank: dict[int, int] = {}
+        self.made_at = [-1] * self.size
+        self.halves = [(token, token) for token in range(self.size)]
+        self.rank: dict[int, int] = {}
         spellings = {token: (symbol,) for symbol, token in enumerate(alphabet)}
         used = set()
         for rank, (left, right, merged) in enumerate(merges):
             if merged in used:
                 raise ValueError("every token must be made before the merges that use it")
             used.update((left, right))
-            pair = left * self.size + right
-            if left in spellings and right in spellings and self.compatible(pair):
+            if left in spellings and right in spellings and self.compatible(left, right):
                 spellings[merged] = spellings[left] + spellings[right]
-                self._halves[merged] = left, right
-                self._rank[pair] = self._made_at[merged] = rank
+                self.halves[merged] = left, right
+                self.rank[left * self.size + right] = self.made_at[merged] = rank
         self.length = [len(spellings.get(token, ())) for token in range(self.size)]
         self.automaton = SuffixAutomaton(spellings)
 
-    def compatible(self, pair: int) -> bool:
+    def compatible(self, left: int, right: int) -> bool:
         """Undo both tokens' merges, latest first, and see whether one across their border would have come sooner."""
-        left, right = divmod(pair, self.size)
-        undone = math.inf
-        while self._rank.get(left * self.size + right, math.inf) >= undone:
-            if self._made_at[left] > self._made_at[right]:
-                undone, left = self._made_at[left], self._halves[left][1]
-            elif right in self._halves:
+        undone = _NEVER
+        while self.rank.get(left * self.size + right, _NEVER) >= undone:
+            if self.made_at[left] > self.made_at[right]:
+                undone, left = self.made_at[left], self.halves[left][1]
+            elif self.made_at[right] >= 0:
                 # Equal merges apply from the left, so one across the border wins a tie with this one.
-                undone, right = self._made_at[right] + 1, self._halves[right][0]
+                undone, right = self.made_at[right] + 1, self.halves[right][0]
             else:
                 return True
         return False
 
 
-class PrefixEncoder:
-    """Runs the dynamic program, and remembers a bounded number of automaton moves and pair tests."""
+class PrefixProgram:
+    """Solves the dynamic program for a batch of non-empty pieces, advancing all of them a byte at a time."""
 
     def __init__(self, table: MergeTable):
         automaton = table.automaton
         self._table = table
-        self._moves, self._compatible = Memo(automaton.step), Memo(table.compatible)
-        self._lookups = automaton.longest, automaton.shorter, table.length, table.size
-
-    def _last_tokens(self, symbols: Iterable[int]) -> tuple[list[int], list[int]]:
-        """The last token and the automaton's state for each prefix, from the empty one on."""
-        longest, shorter, length, size = self._lookups
-        moves, compatible = self._moves, self._compatible
-        last, states, state = [self._table.start], [0], 0
-        for symbol in symbols:
-            state = moves[state * _SYMBOLS + symbol]
-            token = longest[state]
-            while not compatible[last[-length[token]] * size + token]:
-                token = shorter[token]
-            last.append(token)
-            states.append(state)
-        return last, states
-
-    def encode(self, piece: bytes) -> list[int]:
-        """The ids of a piece: each last token points back to the prefix before it."""
-        last, _ = self._last_tokens((*piece[:-1], piece[-1] + self._table.word_end))
-        ids, end, length = [], len(piece), self._table.length
-        while end:
-            ids.append(last[end])
-            end -= length[last[end]]
-        return ids[::-1]
-
-    def prefix_counts(self, piece: bytes) -> list[int]:
-        """The number of tokens that each prefix, from the empty one on, has as a piece of its own."""
-        longest, shorter, length, size = self._lookups
-        moves, compatible, word_end = self._moves, self._compatible, self._table.word_end
-        last, states = self._last_tokens(piece[:-1])
-        inside, counts = [0], [0]
-        for token in last[1:]:
-            inside.append(inside[-length[token]] + 1)
+        self._compatible = lru_cache(_REMEMBERED_PAIRS)(table.compatible)
+        self._moves, self._targets = pd.Index(list(automaton.edges)), np.array([*automaton.edges.values(), -1])
+        self._pairs, self._ranks = pd.Index(list(table.rank), "int64"), np.array([*table.rank.values(), _NEVER])
+        self._longest, self._shorter = np.array(automaton.longest), np.array(automaton.shorter)
+        self._fallback, self._length = np.array(automaton.fallback), np.array(table.length)
+        self._made_at, self._halves = np.array(table.made_at), np.array(table.halves).T.copy()
+
+    def encode(self, pieces: pa.Array) -> pa.LargeListArray:
+        """Each piece's ids: its last token, which points back to a shorter prefix with its own, and so on."""
+        _, offsets = bytes_and_offsets(pieces)
+        inside, closing = self._last_tokens(pieces)
+        starts, at = offsets[:-1], offsets[1:] - 1
+        inside[at] = closing[at]
+        is_token_end = np.zeros(len(inside), bool)
+        while len(at):
+            is_token_end[at] = True
+            at = at - self._length[inside[at]]
+            starts, at = starts[at >= starts], at[at >= starts]
+        token_ends = np.flatnonzero(is_token_end)
+        return pa.LargeListArray.from_arrays(np.searchsorted(token_ends, offsets), inside[token_ends])
+
+    def prefix_counts(self, pieces: pa.Array) -> np.ndarray:
+        """For every byte, the number of tokens that its piece would have if it ended there."""
+        _, offsets = bytes_and_offsets(pieces)
+        inside, closing = self._last_tokens(pieces)
+        positions, starts = np.arange(len(inside)), np.repeat(offsets[:-1], np.diff(offsets))
+
+        def back_pointers(last: np.ndarray) -> np.ndarray:
+            earlier = positions - self._length[last]
+            return np.where(earlier < starts, -1, earlier)
+
+        # The count is the length of the chain of back-pointers, which doubling adds up. Index -1 ends chains.
+        counts, pointers = np.append(np.ones(len(inside), np.int32), np.int32(0)), np.append(back_pointers(inside), -1)
+        while pointers.max() >= 0:
+            counts, pointers = counts + counts[pointers], pointers[pointers]
+        return counts[back_pointers(closing)] + 1
+
+    def _last_tokens(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """For every byte, the last token of the prefix up to it: if the piece goes on, and if it ends there."""
+        data, offsets = bytes_and_offsets(pieces)
+        lengths, shifts = np.diff(offsets), self._table.symbol_shifts
+        last = np.empty((len(shifts), len(data)), np.int32)
+        deepest = np.sort(lengths)[-_FEWEST_LANES] if len(lengths) >= _FEWEST_LANES else 0
+        for piece in np.flatnonzero(lengths > deepest):
+            span = slice(offsets[piece], offsets[piece + 1])
+            last[:, span] = self._solve_alone(data[span].tobytes())
+
+        # Sorting puts equal prefixes side by side, so that each is solved once.
+        order = pc.sort_indices(pieces).to_numpy().astype(np.int64)
+        order = order[lengths[order] <= deepest]
+        at, ends = offsets[order], offsets[order + 1]
+        states = prefixes = np.zeros(len(order), np.int64)
+        for depth in range(1, deepest + 1):
+            is_new = np.diff(prefixes * _BYTES + data[at], prepend=-1) != 0
+            prefixes, new_at, new_states = is_new.cumsum() - 1, at[is_new], states[is_new]
+            reached = [self._step(new_states, data[new_at].astype(np.int64) + shift) for shift in shifts]
+            for row, matches in zip(last, reached, strict=True):
+                row[at] = self._first_compatible(matches, new_at, depth, last[0])[prefixes]
+            going_on = at + 1 < ends
+            at, ends, prefixes = at[going_on] + 1, ends[going_on], prefixes[going_on]
+            states = reached[0][prefixes]
+        return last[0], last[-1]
+
+    def _solve_alone(self, piece: bytes) -> list[list[int]]:
+        """The program for one piece that is longer than nearly all the others."""
+        table, automaton = self._table, self._table.automaton
+        last, state = [[table.start] for _ in table.symbol_shifts], 0
         for end, byte in enumerate(piece, 1):
-            token = longest[moves[states[end - 1] * _SYMBOLS + byte + word_end]]
-            while not compatible[last[end - length[token]] * size + token]:
-                token = shorter[token]
-            counts.append(inside[end - length[token]] + 1)
-        return counts
+            reached = [automaton.step(state, byte + shift) for shift in table.symbol_shifts]
+            for row, matches in zip(last, reached, strict=True):
+                token = automaton.longest[matches]
+                while not self._compatible(last[0][end - table.length[token]], token):
+                    token = automaton.shorter[token]
+                row.append(token)
+            state = reached[0]
+        return [row[1:] for row in last]
+
+    def _step(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        reached, lanes = np.empty_like(states), np.arange(len(states))
+        while len(lanes):
+            reached[lanes] = found = self._targets[self._moves.get_indexer(states * _SYMBOLS + symbols[lanes])]
+            lanes, states = lanes[found < 0], self._fallback[states[found < 0]]
+        return reached
+
+    def _first_compatible(self, states: np.ndarray, at: np.ndarray, depth: int, inside: np.ndarray) -> np.ndarray:
+        tokens = self._longest[states]
+        lanes = np.flatnonzero(self._length[tokens] < depth)
+        while len(lanes):
+            before = inside[at[lanes] - self._length[tokens[lanes]]].astype(np.int64)
+            places, pairs = pd.factorize(before * self._table.size + tokens[lanes])
+            lanes = lanes[self._clashing(*np.divmod(pairs, self._table.size))[places]]
+            tokens[lanes] = self._shorter[tokens[lanes]]
+        return tokens
+
+    def _clashing(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The opposite of `MergeTable.compatible`, for many pairs."""
+        clashing, lanes, undone = np.empty(len(left), bool), np.arange(len(left)), _NEVER
+        while len(lanes):
+            clashing[lanes] = crossed = self._ranks[self._pairs.get_indexer(left * self._table.size + right)] < undone
+            undone = np.maximum(self._made_at[left], self._made_at[right])
+            open_lanes = ~crossed & (undone >= 0)
+            lanes, left, right, undone = lanes[open_lanes], left[open_lanes], right[open_lanes], undone[open_lanes]
+            on_right = self._made_at[right] == undone
+            undone += on_right
+            left = np.where(on_right, left, self._halves[1][left])
+            right = np.where(on_right, self._halves[0][right], right)
+        return clashing

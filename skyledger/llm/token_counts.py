@@ -2,33 +2,34 @@
 
 Entry `i` of a text's table is the number of tokens that `text[:i]` has when it is encoded on its own. That
 is not the number of the whole text's tokens that end by `i`: a cut word merges differently, so the table
-can even fall. A cut inside a character and the accents that the tokenizer composes with it counts as after
-them. A null text is empty, repeated rows give repeated results, and nothing is shuffled. A result column
-replaces an input column of its name.
+can even fall. A cut between a letter and accents that the tokenizer composes with it counts as after them.
+
+A null text is empty, repeated rows give repeated results, an empty table gives an empty one, and a result
+column replaces an input column of its name. Texts of any length are taken whole, and nothing is shuffled.
 """
 
 import unicodedata
-from array import array
 from collections.abc import Iterator
-from itertools import accumulate
-from operator import sub
+from functools import partial
+from itertools import pairwise, zip_longest
 
 import numpy as np
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.llm.arrays import bytes_and_offsets, cut_at, text_batches
 from skyledger.llm.frames import map_values, text_of, with_fields
-from skyledger.llm.merges import Memo, PrefixEncoder
-from skyledger.llm.tokenizer import REMEMBERED_CHARS, WORD, Tokenizer
+from skyledger.llm.merges import PrefixProgram
+from skyledger.llm.tokenizer import Pieces, Tokenizer
 
 
 def prefix_counts(
     docs: DataFrame, tokenizer: Tokenizer, text: str = "text", output: str = "prefix_tokens"
 ) -> DataFrame:
     """Add each text's table as an array, to be stored and asked with `longest_prefix` for any budget."""
-    tables = map_values(text_of(text), lambda texts: _PrefixCounter(tokenizer).tables(texts), "array<int>")
-    return docs.withColumn(output, tables)
+    return docs.withColumn(output, map_values(text_of(text), partial(_tables, tokenizer), "array<int>"))
 
 
 def longest_prefix(table: Column, budget: Column) -> Column:
@@ -45,7 +46,7 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer, budget: int, text: str =
         raise ValueError("the budget may not be negative")
 
     def answers(texts: Iterator[str]) -> Iterator[tuple]:
-        for table in _PrefixCounter(tokenizer).tables(texts):
+        for table in _tables(tokenizer, texts):
             fitting = np.flatnonzero(table <= budget)[-1]
             yield table[-1], fitting, table[fitting]
 
@@ -53,64 +54,57 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer, budget: int, text: str =
     return with_fields(docs, map_values(text_of(text), answers, fields))
 
 
-class _PrefixCounter:
-    """Builds a text's table from its words' tables, and those from the dynamic program over their pieces."""
-
-    def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer = tokenizer
-        self._byte_table = PrefixEncoder(tokenizer.merges).prefix_counts
-
-    def tables(self, texts: Iterator[str]) -> Iterator[np.ndarray]:
-        steps = Memo(self._word_steps, REMEMBERED_CHARS, len)
-        empty_prefix = array("i", [0]).tobytes()
-        for text in texts:
-            joined = b"".join([empty_prefix, *map(steps.__getitem__, WORD.findall(text))])
-            yield np.frombuffer(joined, np.intc).cumsum(dtype=np.int32)
-
-    def _word_steps(self, word: str) -> bytes:
-        """What each character of a word adds to the count. A special token is plain text until it is complete."""
-        *parts, rest = self._tokenizer.special_pattern.split(word)
-        steps = array("i")
-        for plain, special in zip(parts[::2], parts[1::2], strict=True):
-            table = self._plain_table(plain + special[:-1])
-            table.append(table[len(plain)] + 1)
-            steps.extend(map(sub, table[1:], table))
-        table = self._plain_table(rest)
-        steps.extend(map(sub, table[1:], table))
-        return steps.tobytes()
-
-    def _plain_table(self, text: str) -> list[int]:
-        """The table of the normalised text, read at the positions that the original characters end at."""
-        normalise = self._tokenizer.normalise
-        table = self._normal_table(normalise(text))
-        if len(table) == len(text) + 1 and self._is_composed(text):
-            return table
-        ends = [0]
-        for cluster in regex.findall(r"\X", text):
-            for unit in cluster if self._is_composed(cluster) else [cluster]:
-                ends += [min(ends[-1] + len(normalise(unit)), len(table) - 1)] * len(unit)
-        return [table[end] for end in ends]
-
-    def _is_composed(self, text: str) -> bool:
-        return not self._tokenizer.composes or unicodedata.is_normalized("NFC", text)
-
-    def _normal_table(self, text: str) -> list[int]:
-        split = self._tokenizer.piece_pattern.findall
-        table, total, previous, previous_tokens = [0], 0, "", 0
-        for piece in split(text):
-            start = text.index(piece, len(table) - 1)
-            own = self._piece_table(piece)
-            table += [total] * (start + 1 - len(table)) + [total + tokens for tokens in own[1:]]
-            # Two cuts change the split: half a contraction falls apart, and a space rejoins the spaces before it.
-            if piece[0] == "'" or previous.isspace():
-                for cut in range(1, min(len(piece), 2) + 1):
-                    regrouped = sum(self._piece_table(part)[-1] for part in split(previous + piece[:cut]))
-                    table[start + cut] = total - previous_tokens + regrouped
-            total, previous, previous_tokens = total + own[-1], piece, own[-1]
-        return table + [total] * (len(text) + 1 - len(table))
-
-    def _piece_table(self, piece: str) -> list[int]:
-        table = self._byte_table(piece.encode())
-        if piece.isascii():
-            return table
-        return [table[end] for end in accumulate(map(len, map(str.encode, piece)), initial=0)]
+def _tables(tokenizer: Tokenizer, texts: Iterator[str]) -> Iterator[np.ndarray]:
+    program = PrefixProgram(tokenizer.merges)
+    for batch in text_batches(texts):
+        split_texts = (tokenizer.special_pattern.split(text) for text in batch)
+        sections = [list(zip_longest(parts[::2], parts[1::2], fillvalue="")) for parts in split_texts]
+        # A special token is plain text until its last character has come.
+        stretches = [plain + special[:-1] for pairs in sections for plain, special in pairs]
+        normal_tables = _normal_tables(program, Pieces(tokenizer, list(map(tokenizer.normalise, stretches))))
+        stretch_tables = map(partial(_in_original_positions, tokenizer), stretches, normal_tables)
+        for pairs in sections:
+            parts, before = [], 0
+            for (plain, _), table in zip(pairs, stretch_tables, strict=False):
+                parts.append(before + table)
+                before += table[len(plain)] + 1
+            yield np.concatenate(parts, dtype=np.int32)
+
+
+def _normal_tables(program: PrefixProgram, pieces: Pieces) -> list[np.ndarray]:
+    """The tables of normalised texts without special tokens: the sums of what each byte adds to its piece."""
+    _, offsets = bytes_and_offsets(pieces.distinct)
+    counts = program.prefix_counts(pieces.distinct)
+    steps = np.diff(counts, prepend=np.int32(0))
+    steps[offsets[:-1]] = counts[offsets[:-1]]
+    is_counted = np.empty(len(pieces.distinct), bool)
+    is_counted[pieces.places] = pieces.counted
+    by_piece = pa.LargeListArray.from_arrays(offsets, steps * np.repeat(is_counted, np.diff(offsets)))
+    running = np.zeros(len(pieces.data) + 1, np.int32)
+    np.cumsum(by_piece.take(pieces.places).values.to_numpy(), out=running[1:], dtype=np.int32)
+
+    # Two cuts change the split: half a contraction is two pieces, and parted white space is one again.
+    for contraction, starts in pieces.contractions.items():
+        if len(contraction) > 2:
+            running[starts + 2] = running[starts] + 2
+    if len(pieces.parted_spaces):
+        starts, ends = pieces.parted_spaces.T
+        rejoined = cut_at(pieces.data, pieces.parted_spaces.ravel())[::2]
+        running[ends] = running[starts] + program.prefix_counts(rejoined)[np.cumsum(ends - starts) - 1]
+    spans = (slice(start, end + 1) for start, end in pairwise(pieces.bounds))
+    return [running[span][pieces.starts_character[span]] - running[span.start] for span in spans]
+
+
+def _in_original_positions(tokenizer: Tokenizer, text: str, table: np.ndarray) -> np.ndarray:
+    """Read the table of a normalised text at the positions where the original characters end."""
+
+    def is_composed(part: str) -> bool:
+        return not tokenizer.composes or unicodedata.is_normalized("NFC", part)
+
+    if len(table) == len(text) + 1 and is_composed(text):
+        return table
+    ends = [0]
+    for cluster in regex.findall(r"\X", text):
+        for unit in cluster if is_composed(cluster) else [cluster]:
+            ends += [ends[-1] + len(tokenizer.normalise(unit))] * len(unit)
+    return table.take(ends, mode="clip")

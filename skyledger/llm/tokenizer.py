@@ -4,25 +4,23 @@ import json
 import os
 import re
 import unicodedata
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
 
-import regex
+import numpy as np
+import pyarrow as pa
 
+from skyledger.llm.arrays import bytes_and_offsets, character_classes, code_points, cut_at
 from skyledger.llm.merges import MergeTable
 
-# The two public split patterns that are supported: GPT-2's, which keeps white space, and CLIP's, which drops it.
-_BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# CLIP's public split pattern. GPT-2's differs in keeping white space and runs of digits.
 _WORD_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_CONTRACTIONS = (b"'s", b"'t", b"'re", b"'ve", b"'m", b"'ll", b"'d")
 _SQUEEZE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
-
-# Unicode's White_Space characters.
-_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-# A word with the white space before it. Under both patterns its tokens do not depend on the text around it.
-WORD = re.compile(f"[{_SPACE}]*+[^{_SPACE}]+|[{_SPACE}]+")
-# Characters of distinct words whose results a task remembers.
-REMEMBERED_CHARS = 3_000_000
+_CLASS_PATTERNS = (r"\s", r"\p{N}", r"\p{L}")
+_SPACE, _NUMBER = 1, 2
 
 
 @dataclass(frozen=True)
@@ -30,10 +28,11 @@ class Tokenizer:
     """A byte-level BPE vocabulary of a few megabytes, which is sent to every task."""
 
     merges: MergeTable
-    token_bytes: list[bytes]
+    token_bytes: pa.Array
     special_ids: dict[str, int]
     special_pattern: re.Pattern
-    piece_pattern: regex.Pattern
+    classes: np.ndarray
+    keeps_spaces: bool
     composes: bool
     lowers: bool
 
@@ -44,10 +43,66 @@ class Tokenizer:
         return text.replace("Σ", "σ").lower() if self.lowers else text
 
 
+class Pieces:
+    """Normalised texts cut where the tokenizer's split pattern cuts them, by the classes of their bytes.
+
+    `data` holds the texts end to end, with `bounds` between texts and `offsets` between pieces. Piece `i` is
+    `distinct[places[i]]`, and `counted[i]` is false if it is white space that the tokenizer drops.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, texts: Sequence[str]):
+        self.data, self.bounds = bytes_and_offsets(pa.array([text.encode() for text in texts], pa.large_binary()))
+        self.starts_character = np.append(self.data & 0xC0 != 0x80, True)
+        classes = self._byte_classes(tokenizer.classes)
+        is_bound = np.zeros(len(self.data) + 1, bool)
+        is_bound[self.bounds] = True
+        is_cut = is_bound.copy()
+        is_cut[1:-1] |= classes[1:] != classes[:-1]
+
+        last_spaces = space_ends = np.empty(0, np.int64)
+        if tokenizer.keeps_spaces:
+            # The last of some white space before a word leaves the rest, and joins the word if it is U+0020.
+            space_ends = np.flatnonzero((classes == _SPACE) & is_cut[1:] & ~is_bound[1:]) + 1
+            last_spaces = space_ends - 1
+            while not (is_whole := self.starts_character[last_spaces]).all():
+                last_spaces -= ~is_whole
+            is_cut[space_ends[self.data[last_spaces] == ord(" ")]] = False
+            last_spaces, space_ends = last_spaces[~is_cut[last_spaces]], space_ends[~is_cut[last_spaces]]
+            is_cut[last_spaces] = True
+        else:
+            is_cut[:-1] |= (classes == _NUMBER) & self.starts_character[:-1]
+        self.contractions = self._join_contractions(is_cut, is_bound)
+
+        self.offsets = np.flatnonzero(is_cut)
+        self.parted_spaces = np.column_stack([self.offsets[np.searchsorted(self.offsets, last_spaces) - 1], space_ends])
+        self.counted = tokenizer.keeps_spaces | (classes[self.offsets[:-1]] != _SPACE)
+        encoded = cut_at(self.data, self.offsets).dictionary_encode()
+        self.distinct, self.places = encoded.dictionary, encoded.indices.to_numpy()
+
+    def _byte_classes(self, class_of: np.ndarray) -> np.ndarray:
+        classes, is_wide = class_of[self.data], self.data >= 0x80
+        wide = code_points(self.data[is_wide].tobytes().decode())
+        classes[is_wide] = np.repeat(class_of[wide], 2 + (wide >= 0x800) + (wide >= 0x10000))
+        return classes
+
+    def _join_contractions(self, is_cut: np.ndarray, is_bound: np.ndarray) -> dict[bytes, np.ndarray]:
+        """Make a piece of each contraction whose apostrophe starts a piece, and return where they start."""
+        apostrophes, found = np.flatnonzero(is_cut[:-1] & (self.data == ord("'"))), {}
+        for contraction in _CONTRACTIONS:
+            starts = apostrophes
+            for distance in range(1, len(contraction)):
+                starts = starts[~is_bound[starts + distance]]
+                starts = starts[self.data[starts + distance] == contraction[distance]]
+            is_cut[starts + 1], is_cut[starts + len(contraction)] = False, True
+            found[contraction] = starts
+        return found
+
+
 def load_tokenizer(name: str, folder: str | None = None) -> Tokenizer:
     """Read a tokenizer file on the submitting machine, from `folder` or else from `$TOKENIZER_DIR`.
 
-    Raises ValueError for a file with options under which the ids would not be exact.
+    Files that split text as GPT-2 or CLIP do are supported. Options under which the ids would not be exact
+    raise ValueError.
     """
     return _read(Path(folder or os.environ["TOKENIZER_DIR"], name))
 
@@ -56,9 +111,9 @@ def load_tokenizer(name: str, folder: str | None = None) -> Tokenizer:
 def _read(path: Path) -> Tokenizer:
     config = json.loads(path.read_text(encoding="utf-8"))
     model, vocabulary = config["model"], config["model"]["vocab"]
-    pattern = _piece_pattern(_steps(config["pre_tokenizer"], "pretokenizers"))
+    keeps_spaces = _keeps_spaces(_steps(config["pre_tokenizer"], "pretokenizers"))
     steps = _steps(config["normalizer"], "normalizers")
-    normalisers = [step["type"] for step in steps if (step, pattern) != (_SQUEEZE_SPACES, _WORD_LEVEL_PATTERN)]
+    normalisers = [step["type"] for step in steps if keeps_spaces or step != _SQUEEZE_SPACES]
     _check_supported(config, normalisers)
 
     letters, suffix = _byte_letters(), model.get("end_of_word_suffix") or ""
@@ -77,10 +132,11 @@ def _read(path: Path) -> Tokenizer:
     specials = "|".join(map(re.escape, sorted(special_ids, key=len, reverse=True)))
     return Tokenizer(
         merges=MergeTable(alphabet, merges, size),
-        token_bytes=[spelled.get(token, b"") for token in range(size)],
+        token_bytes=pa.array([spelled.get(token, b"") for token in range(size)], pa.large_binary()),
         special_ids=special_ids,
         special_pattern=re.compile(f"({specials or '(?!)'})"),
-        piece_pattern=regex.compile(pattern),
+        classes=character_classes(*_CLASS_PATTERNS),
+        keeps_spaces=keeps_spaces,
         composes="NFC" in normalisers,
         lowers="Lowercase" in normalisers,
     )
@@ -90,15 +146,15 @@ def _steps(section: dict | None, plural: str) -> list[dict]:
     return section.get(plural, [section]) if section else []
 
 
-def _piece_pattern(steps: list[dict]) -> str:
+def _keeps_spaces(steps: list[dict]) -> bool:
     match steps:
         case [{"type": "ByteLevel", "add_prefix_space": False} as step] if step.get("use_regex", True):
-            return _BYTE_LEVEL_PATTERN
+            return True
         case [
             {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
             {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
         ] if pattern == _WORD_LEVEL_PATTERN:
-            return pattern
+            return False
     raise ValueError(f"unsupported pre-tokenizer: {steps}")
 
 
@@ -109,8 +165,7 @@ def _check_supported(config: dict, normalisers: list[str]) -> None:
     if normalisers not in ([], ["NFC"], ["Lowercase"], ["NFC", "Lowercase"]):
         raise ValueError(f"unsupported normalisers: {normalisers}")
     for token in config["added_tokens"]:
-        loosely_matched = any(map(token.get, ("single_word", "lstrip", "rstrip")))
-        if loosely_matched or (token["normalized"] and normalisers) or re.search(f"[{_SPACE}]", token["content"]):
+        if any(map(token.get, ("single_word", "lstrip", "rstrip"))) or (token["normalized"] and normalisers):
             raise ValueError(f"unsupported added token: {token}")
 
 
