@@ -56,28 +56,30 @@ def map_values(column: Column, routine: Callable[[Iterator], Iterator], result_t
     return F.arrow_udf(apply, spark_type)(column)
 
 
-def _packed(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Fold the caller's columns into `row`, where their names cannot meet working columns."""
-    return rows.select(F.struct("*").alias("row"), *(value.alias(name) for name, value in columns.items()))
+def set_aside(rows: DataFrame, working: Mapping[str, Column]) -> DataFrame:
+    """Add working columns, with the caller's columns numbered so that their names cannot meet."""
+    own = (named(name).alias(f"input_{place}") for place, name in enumerate(rows.columns))
+    return rows.select(*own, *(value.alias(name) for name, value in working.items()))
 
 
-def _unpacked(packed: DataFrame, results: Mapping[str, Column]) -> DataFrame:
+def restored(rows: DataFrame, results: Mapping[str, Column]) -> list[Column]:
+    """The columns that were set aside under their own names again, and then the results."""
     replaced = {name.lower() for name in results}
-    kept = [name for name in packed.schema["row"].dataType.names if name.lower() not in replaced]
-    columns = {name: F.col("row")[name] for name in kept} | dict(results)
-    return packed.select(*(value.alias(name) for name, value in columns.items()))
+    own = {name: F.col(f"input_{place}") for place, name in enumerate(rows.columns) if name.lower() not in replaced}
+    return [value.alias(name) for name, value in {**own, **results}.items()]
 
 
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     """Add each field of a struct, which is computed once, as a column."""
-    packed = _packed(rows, {"record": record})
-    return _unpacked(packed, {name: F.col("record")[name] for name in packed.schema["record"].dataType.names})
+    computed = set_aside(rows, {"record": record})
+    fields = {name: F.col("record")[name] for name in computed.schema["record"].dataType.names}
+    return computed.select(restored(rows, fields))
 
 
 def attach(rows: DataFrame, keys: Mapping[str, Column], lookup: DataFrame) -> DataFrame:
     """Add the other columns of a stored lookup that has one row per key at most. Null keys match each other."""
-    joined = lookup_join(_packed(rows, keys), lookup, list(keys), "left")
-    return _unpacked(joined, {name: named(name) for name in lookup.columns if name not in keys})
+    joined = lookup_join(set_aside(rows, keys), lookup, list(keys), "left")
+    return joined.select(restored(rows, {name: named(name) for name in lookup.columns if name not in keys}))
 
 
 def resample(rows: DataFrame, keys: Mapping[str, Column], plan: DataFrame) -> DataFrame:
@@ -86,12 +88,11 @@ def resample(rows: DataFrame, keys: Mapping[str, Column], plan: DataFrame) -> Da
     Only keys whose number changes are looked up, and only rows that share a key are ever grouped.
     """
     changes = stage(plan.where(F.col("present") != F.col("wanted")).select(*keys, "present", "wanted"))
-    joined = lookup_join(_packed(rows, keys), changes, list(keys), "left").fillna(1, ["present", "wanted"])
-    shares_key = F.col("present") > 1
-    surviving = joined.where(F.col("wanted") > 0)
-    result = surviving.where(~shares_key).select("row", F.explode(F.sequence(F.lit(1), "wanted"))).select("row")
-    if not changes.where(shares_key & (F.col("wanted") > 0)).isEmpty():
-        one_each = surviving.where(shares_key).dropDuplicates(list(keys)).select(*keys, "row")
-        copies = repeat_rows(changes.where(shares_key & (F.col("wanted") > 0)), "wanted")
-        result = result.union(lookup_join(copies, stage(one_each), list(keys)).select("row"))
-    return _unpacked(result, {})
+    joined = lookup_join(set_aside(rows, keys), changes, list(keys), "left").fillna(1, ["present", "wanted"])
+    alone, several = ((F.col("wanted") > 0) & test for test in (F.col("present") == 1, F.col("present") > 1))
+    result = joined.where(alone).withColumn("copy_no", F.explode(F.sequence(F.lit(1), "wanted")))
+    if changes.where(several).isEmpty():
+        return result.select(restored(rows, {}))
+    one_each = stage(joined.where(several).dropDuplicates(list(keys)))
+    copies = lookup_join(repeat_rows(changes.where(several), "wanted"), one_each, list(keys))
+    return result.select(restored(rows, {})).union(copies.select(restored(rows, {})))

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm import bpe, language, simhash, token_counts
+from skyledger.llm.embedding_dedup import near_duplicate_vectors
 from skyledger.llm.licence_catalogue import known_licences
 from skyledger.llm.licences import scan_licences
 from skyledger.llm.mixing import Mixture, Recipe
+from skyledger.llm.neighbours import NeighbourGraph
+from skyledger.llm.style_tree import extract_main_text
 from skyledger.llm.tokenizer import load_tokenizer
 from skyledger.operators.joins import distinct_values
 from skyledger.sources.dataset import read_table
@@ -19,6 +22,9 @@ CONTEXT_TOKENS = 2048
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 2
 SOURCE_WEIGHT_CYCLE = (3, 1, 2)
+DUPLICATE_COSINE = 0.95
+NEIGHBOURS = 20
+QUERY_EVERY = 20
 
 
 def encoding_digests(docs: DataFrame) -> DataFrame:
@@ -76,3 +82,20 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
     predicted = language.classify(docs, language.fit_languages(docs.where(~held_out)))
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link all embeddings that point nearly the same way, and keep the least id of each group."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), DUPLICATE_COSINE)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract every page's article, without what its site puts around it."""
+    extracted = extract_main_text(read_table(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all embeddings, and find the twenty of largest inner product for every twentieth id."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return NeighbourGraph(vectors).search(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
