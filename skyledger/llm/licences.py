@@ -18,7 +18,7 @@ _COPYRIGHT = (
     r"(?:copyright\b(?!\W+(?:notice|holder|owner|law|and|licen))|©|\(c\) *\d{4})"
     r".*?(?=all rights reserved|(?:licen[cs]ed|released) under|$)"
 )
-_LIST_NUMBER = r"\(?(?:\d{1,2}|[a-z])[.)](?= +\p{L})"
+_LIST_NUMBER = r"\(?(?:\d{1,2}|[a-z])[.)](?=\s+\p{L})"
 _RESERVATION = "allrightsreserved"
 # Spellings that mean the same in a licence, as they look once spaces and punctuation are gone.
 _EQUIVALENTS = {
@@ -44,7 +44,7 @@ _EQUIVALENTS = {
 
 
 def scan_licences(docs: DataFrame, known: DataFrame, text: str = "text") -> DataFrame:
-    """Add the sorted `licences` found in each text, and `is_licence_text` if the whole of it is one.
+    """Add the sorted `licences` found in each text, or only the one that it is as a whole: `is_licence_text`.
 
     `known` has the columns `licence` and `text`; a text that it lists under several names gives them all.
     Null and empty texts match nothing, repeated rows each get their result, and result columns replace input
@@ -59,11 +59,10 @@ def scan_licences(docs: DataFrame, known: DataFrame, text: str = "text") -> Data
     parts = F.concat(F.array("lines"), F.split("lines", r"\n\n+"), F.split("lines", r"\n"))
     units = bare.select("text_key", F.posexplode(F.array_distinct(parts)).alias("place", "part"))
     hashed = units.select("text_key", "place", once(_digest(_unit(F.col("part")))).alias("digest"))
-    found = (
-        lookup_join(hashed, digests, ["digest"])
-        .groupBy("text_key")
-        .agg(F.sort_array(F.collect_set("licence")).alias("licences"), (F.min("place") == 0).alias("is_licence_text"))
-    )
+    is_whole, of_whole = F.min("place") == 0, F.collect_set(F.when(F.col("place") == 0, F.col("licence")))
+    licences = F.sort_array(F.when(is_whole, of_whole).otherwise(F.collect_set("licence")))
+    matches = lookup_join(hashed, digests, ["digest"]).groupBy("text_key")
+    found = matches.agg(licences.alias("licences"), is_whole.alias("is_licence_text"))
     scanned = attach(docs, {"text_key": text_key}, stage(found))
     none = {"licences": F.array().cast("array<string>"), "is_licence_text": F.lit(False)}
     return scanned.withColumns({name: F.coalesce(name, default) for name, default in none.items()})
@@ -72,7 +71,7 @@ def scan_licences(docs: DataFrame, known: DataFrame, text: str = "text") -> Data
 def _bare_lines(text: Column) -> Column:
     """Lower-case letters and digits, line by line, without copyright statements and list numbers."""
     lowered = F.replace(F.lower(text), F.lit("&"), F.lit("and"))
-    terms = F.regexp_replace(lowered, f"{_LINE_START}(?:{_COPYRIGHT}|{_LIST_NUMBER})", "")
+    terms = F.regexp_replace(lowered, f"{_LINE_START}(?:{_COPYRIGHT}|{_LIST_NUMBER})|[.:;] +{_LIST_NUMBER}", "")
     return F.regexp_replace(terms, r"[^\p{L}\p{N}\n]+", "")
 
 
