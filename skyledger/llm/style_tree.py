@@ -103,7 +103,8 @@ def extract_main_text(
     read = partial(map, partial(_placed_blocks, markup_cues))
     parsed = joined.withColumn("blocks", map_values(F.col("html"), read, "array<struct<node: long, text: string>>"))
     kept = F.filter("blocks", lambda block: ~F.array_contains("noise", block["node"]).eqNullSafe(True))
-    return parsed.select(restored(pages, {"text": F.array_join(kept["text"], "\n\n")}))
+    extracted = parsed.withColumn("text", F.array_join(kept["text"], "\n\n"))
+    return extracted.select(restored(pages, {"text": F.col("text")}))
 
 
 def _digest(text: str, seed: int = 0) -> int:
