@@ -141,7 +141,8 @@ class Mixture:
 
         A source that the recipe does not weigh has 0 for all three.
         """
-        return self._with_taken().select("doc_id", "size", "source_size", "target", "taken", "source")
+        taken = _times_drawn(F.col("offset"), F.col("size")).alias("taken")
+        return self._placed.select("doc_id", "size", "source_size", "target", taken, "source")
 
     def spans(self) -> DataFrame:
         """The mix to the token: each `shard` takes `tokens` of a document from its `first_token` on, from 0."""
@@ -160,17 +161,18 @@ class Mixture:
     def documents(self) -> DataFrame:
         """The mix in whole input rows, each as often as it is taken.
 
-        At most two documents of a source are taken in part, and those are rounded.
+        At most two documents of a source are taken in part, and those follow their middle token.
         """
-        times = F.zeroifnull(F.round(F.try_divide(F.col("taken"), F.col("size")))).cast("long")
-        plan = self._with_taken().groupBy(*self._keys).agg(F.count("*").alias("present"), F.sum(times).alias("wanted"))
+        times = _times_drawn(F.expr("offset + size div 2"), F.least("size", F.lit(1)))
+        plan = self._placed.groupBy(*self._keys).agg(F.count("*").alias("present"), F.sum(times).alias("wanted"))
         return resample(self._docs, self._keys, plan)
 
-    def _with_taken(self) -> DataFrame:
-        laps, part_lap = F.expr("drawn div ring"), F.col("drawn") % F.col("ring")
 
-        def in_part_lap(position: Column) -> Column:
-            return F.least(position, part_lap) + F.least(F.greatest(position - F.col("ring"), F.lit(0)), part_lap)
+def _times_drawn(start: Column, tokens: Column) -> Column:
+    """How often the tokens from a place on the ring are drawn in all: once per whole lap, and in the last, part lap."""
+    part_lap = F.col("drawn") % F.col("ring")
 
-        taken = laps * F.col("size") + in_part_lap(F.col("offset") + F.col("size")) - in_part_lap(F.col("offset"))
-        return self._placed.withColumn("taken", taken)
+    def in_part_lap(end: Column) -> Column:
+        return F.least(end, part_lap) + F.least(F.greatest(end - F.col("ring"), F.lit(0)), part_lap)
+
+    return F.expr("drawn div ring") * tokens + in_part_lap(start + tokens) - in_part_lap(start)
