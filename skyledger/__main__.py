@@ -3,10 +3,11 @@
 import argparse
 import inspect
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from skyledger.plans.catalog import jobs
 from skyledger.plans.inputs import TABLES_SETTING
+from skyledger.plans.reports import HEATMAP_STATIONS
 from skyledger.session import build_session, overridden
 from skyledger.streaming.medallion import Medallion
 from skyledger.streaming.runner import finish
@@ -52,13 +53,23 @@ def _watch(options: argparse.Namespace) -> None:
     finish(_medallion(options).start(timedelta(seconds=options.interval_seconds)))
 
 
+def _expire(options: argparse.Namespace) -> None:
+    for layer, days in _medallion(options).expire(datetime.now(UTC)).items():
+        print(f"{len(days)} days of {layer} expired")
+
+
+def _dashboard(options: argparse.Namespace) -> None:
+    for name, dataset in _medallion(options).dashboard(options.stations).items():
+        dataset.write.parquet(f"{options.output}/{name}")
+
+
 def _parser() -> argparse.ArgumentParser:
     tables = argparse.ArgumentParser(add_help=False)
     tables.add_argument("--landing", required=True, help="folder in which JSON-lines files land")
     tables.add_argument("--tables", required=True, help="folder for the tables and their saved progress")
     tables.add_argument("--namespace", default="telemetry", help="catalog namespace of the tables")
     tables.add_argument("--watermark-minutes", type=float, default=10, help="how late a reading may be")
-    tables.add_argument("--max-files", type=int, help="most files in one batch; a refresh takes all")
+    tables.add_argument("--max-files", type=int, help="most landing files in one batch")
 
     parser = argparse.ArgumentParser(prog="skyledger", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -69,6 +80,12 @@ def _parser() -> argparse.ArgumentParser:
     watch = commands.add_parser("watch", parents=[tables], help="take in landing files until interrupted")
     watch.add_argument("--interval-seconds", type=float, default=5, help="how often to look for files")
     watch.set_defaults(action=_watch)
+    expire = commands.add_parser("expire", parents=[tables], help="update, then empty the days past retention")
+    expire.set_defaults(action=_expire)
+    dashboard = commands.add_parser("dashboard", parents=[tables], help="export the dashboard's datasets")
+    dashboard.add_argument("--output", required=True, help="new folder for one Parquet table per dataset")
+    dashboard.add_argument("--stations", nargs="+", default=HEATMAP_STATIONS, help="columns of the heatmap")
+    dashboard.set_defaults(action=_dashboard)
     commands.add_parser("list", help="show the jobs and what they are for").set_defaults(action=_list)
     run = commands.add_parser("run", help="run one job")
     run.add_argument("job", choices=jobs(), metavar="job")

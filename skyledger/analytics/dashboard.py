@@ -7,7 +7,6 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.analytics.reports import voltage_series, with_rolling_voltage
 from skyledger.functions.times import floor_time
 from skyledger.functions.values import sum_if
 from skyledger.operators.joins import lookup_join
@@ -49,9 +48,8 @@ def top_satellites(volume: DataFrame, places: int = 10) -> DataFrame:
     )
 
 
-def voltage_trend(readings: DataFrame, resolution: timedelta = timedelta(minutes=10)) -> DataFrame:
-    """The rolling voltage thinned to one row per satellite and period: its low, its high and its close."""
-    monitor = with_rolling_voltage(voltage_series(readings)).rows
+def voltage_trend(monitor: DataFrame, resolution: timedelta = timedelta(minutes=10)) -> DataFrame:
+    """A monitor with its `tie_break`, thinned to one row per satellite and period: low, high and close."""
     close = F.max(F.struct(*READING_ORDER, "tie_break", "rolling_avg_voltage"))["rolling_avg_voltage"]
     return monitor.groupBy("satellite_id", floor_time("event_ts", resolution).alias("bucket_start")).agg(
         F.count("*").alias("readings"),
@@ -102,11 +100,10 @@ def error_breakdown(alerts: DataFrame) -> DataFrame:
     )
 
 
-def quality_counters(quarantine: DataFrame) -> DataFrame:
-    """Taken from the quarantine itself, because the report's satellite counts cannot be added up."""
-    groups = quarantine.groupBy("subsystem", "error_code", "satellite_id").count()
-    return groups.agg(
-        F.zeroifnull(F.sum("count")).alias("total_alerts"),
+def quality_counters(alerts_by_satellite: DataFrame) -> DataFrame:
+    """From alert counts per subsystem, code and satellite, since the report's satellite counts cannot be added up."""
+    return alerts_by_satellite.agg(
+        F.zeroifnull(F.sum("alert_count")).alias("total_alerts"),
         F.count_distinct("subsystem").alias("subsystems"),
         F.count_distinct("error_code").alias("error_codes"),
         F.count_distinct("satellite_id").alias("affected_satellites"),

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,11 +24,19 @@ def _pinned_paths() -> Iterator[tuple[tuple[str, ...], str]]:
 
 def field_census(lines: DataFrame) -> DataFrame:
     """Every field of the lines, down to the second level: its kind, and how it is filled."""
-    top = with_json_object(lines, "raw_line").select(F.explode(members(F.col("json"))).alias("key", "value"))
-    nested = F.transform_keys(members(F.col("value")), lambda key, _: F.concat_ws(".", "key", key))
-    itself = F.create_map("key", "value")
-    paths = top.select(F.explode(F.coalesce(F.map_concat(itself, nested), itself)).alias("field_path", "value"))
-    kinds = paths.groupBy("field_path", kind_of_value(F.col("value")).alias("kind")).count()
+
+    def with_members(key: Column, value: Column) -> Column:
+        itself = F.create_map(key, value)
+        nested = F.transform_keys(members(value), lambda inner, _: F.concat_ws(".", key, inner))
+        return F.map_entries(F.coalesce(F.map_concat(itself, nested), itself))
+
+    entries = F.flatten(F.map_values(F.transform_values(members(F.col("json")), with_members)))
+    fields = with_json_object(lines, "raw_line").select(once(entries).alias("entries"))
+    fields = fields.select(F.col("entries.key").alias("paths"), F.posexplode("entries").alias("place", "entry"))
+    # A key with a dot in it can have the path of a nested field, and the line still counts once.
+    is_first = F.array_position("paths", F.col("entry.key")) == F.col("place") + 1
+    kinds = fields.groupBy(F.col("entry.key").alias("field_path"), kind_of_value(F.col("entry.value")).alias("kind"))
+    kinds = kinds.agg(F.count_if(is_first).alias("count"))
 
     pins = [F.lit(text) for path, kind in _pinned_paths() for text in (".".join(path), kind)]
     pinned = F.try_element_at(F.create_map(*pins), F.col("field_path"))

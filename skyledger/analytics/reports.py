@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.values import fixed_point, fixed_point_mean, round_half_up, tier
 from skyledger.operators.series import Series
-from skyledger.sources.warehouse import Table, Warehouse, publish
+from skyledger.sources.warehouse import Warehouse, publish
 from skyledger.telemetry import HEALTH_TIERS, LINK, READING_ORDER, ROLLING_READINGS, SIGNAL_TIERS
 
 VOLTAGE_PLACES = 3
 SIGNAL_PLACES = 2
+SIGNAL_MOMENTS = ("signal_count", "signal_mean", "signal_squares")
 MONITOR_COLUMNS = (
     "satellite_id",
     "event_ts",
@@ -36,6 +37,16 @@ def volume_measures() -> list[Column]:
     ]
 
 
+def pool_volume(parts: DataFrame, *further: Column) -> DataFrame:
+    """Add up the volume rows of each link in a table that is stored by `bucket`."""
+    return parts.groupBy(*LINK, "bucket").agg(
+        F.sum("record_count").alias("record_count"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        *further,
+    )
+
+
 def voltage_series(readings: DataFrame) -> Series:
     """Each satellite's stored readings in the order that all rolling figures use."""
     return Series.of(readings.select("satellite_id", *READING_ORDER), ["satellite_id"], READING_ORDER)
@@ -79,6 +90,22 @@ def signal_moments(readings: DataFrame) -> DataFrame:
     )
 
 
+def pool_signal_moments(parts: DataFrame, *further: Column) -> DataFrame:
+    """Pool up to two rows of `signal_moments` per satellite by the formula of Chan, Golub and LeVeque."""
+    count, mean = F.col("signal_count"), F.col("signal_mean")
+    mean_shift = F.max(mean) - F.min(mean)
+    between_parts = F.try_divide(F.min(count), F.sum(count)) * F.max(count) * mean_shift * mean_shift
+    return parts.groupBy("satellite_id").agg(
+        F.sum(count).alias("signal_count"),
+        F.try_divide(F.sum(count * mean), F.sum(count)).alias("signal_mean"),
+        (F.sum("signal_squares") + between_parts).alias("signal_squares"),
+        *[F.min(name).alias(name) for name in ("min_signal_dbm", "window_start")],
+        *[F.max(name).alias(name) for name in ("max_signal_dbm", "window_end")],
+        F.sum("reading_count").alias("reading_count"),
+        *further,
+    )
+
+
 def present_signal(moments: DataFrame, *further: str) -> DataFrame:
     """Turn `signal_moments` into report rows, keeping any `further` columns."""
     mean = round_half_up(F.col("signal_mean"), SIGNAL_PLACES)
@@ -122,10 +149,6 @@ class Report:
     order_by: str | None = None
     ascending: bool = True
 
-    def declare(self, warehouse: Warehouse, silver: DataFrame) -> None:
-        """Enter the report in the catalog as it is stored, without computing it."""
-        Table(warehouse, self.name, self.build(silver.limit(0)).schema, self.comment)
-
     def refresh(self, warehouse: Warehouse, silver: DataFrame, **options: str) -> DataFrame:
         """Replace the stored report and return it. Stored files have no order, so sorting happens on read."""
         stored = publish(warehouse, self.name, self.build(silver, **options), self.comment)

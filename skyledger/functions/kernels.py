@@ -25,21 +25,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 TIE = 1e-9
 
 
-def thin_floods(key: str, flood_size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pass rows on, but only one for each key that comes at least `flood_size` times in successive batches."""
-    passed_on = pa.array([], pa.string())
-    for batch in batches:
-        counts = pc.value_counts(batch[key])
-        floods = counts.field("values").filter(pc.greater_equal(counts.field("counts"), flood_size))
-        if len(floods):
-            new_floods = floods.filter(pc.invert(pc.is_in(floods, passed_on)))
-            yield batch.take(pc.index_in(new_floods, batch[key]))
-            yield batch.filter(pc.invert(pc.is_in(batch[key], floods)))
-        else:
-            yield batch
-        passed_on = floods
-
-
 def _files(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, Iterator[bytes]]]:
     """Turn sorted (file_path, content) rows into files, each a stream of pieces of one batch at most."""
 

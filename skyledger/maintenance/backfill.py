@@ -8,13 +8,22 @@ repeat the call that failed before making any other.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.analytics.reports import MONITOR_COLUMNS, present_signal, signal_moments, with_rolling_voltage
+from skyledger.analytics.reports import (
+    MONITOR_COLUMNS,
+    SIGNAL_MOMENTS,
+    pool_signal_moments,
+    present_signal,
+    signal_moments,
+    with_rolling_voltage,
+)
+from skyledger.functions.times import utc_date
 from skyledger.operators import curation
 from skyledger.operators.joins import lookup_join
 from skyledger.operators.series import Series
+from skyledger.sources.appending import AppendTable
 from skyledger.sources.mutable import MutableTable
 from skyledger.sources.scratch import stage
-from skyledger.sources.warehouse import Table, Warehouse
+from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.ledger import Ledger, RollingLedger
 from skyledger.streaming.upserts import satellite_bucket
 from skyledger.telemetry import READING_ORDER
@@ -25,43 +34,38 @@ class CuratedStore:
 
     def __init__(self, warehouse: Warehouse):
         self.ledger = Ledger(warehouse, "merged_readings")
-        self.quarantine = Table(
+        self.quarantine = AppendTable(
             warehouse,
             "retransmit_quarantine",
-            "error_code string, raw_payload string, quarantine_timestamp timestamp, batch_id bigint",
+            "error_code string, raw_payload string, quarantine_timestamp timestamp, ingestion_date date",
             "Resent rows that failed validation.",
             quality="silver_quarantine",
-            partition_by=["batch_id"],
+            partition_by=["ingestion_date"],
         )
 
     def add(self, rows: DataFrame, origin: str = "live") -> None:
         """Insert the valid payloads that the table lacks, marked with their `origin`."""
-        self.ledger.admit(rows, _next_batch(self.ledger.table), origin)
+        self.ledger.admit(rows, self.ledger.table.next_batch(), origin)
 
     def add_retransmits(self, rows: DataFrame) -> None:
         """Insert the missing payloads, and quarantine the invalid rows that no earlier merge has."""
         self.add(rows, origin="retransmit")
-        rejected = curation.quarantined(rows)
-        if self.quarantine.partitions():
+        rejected, batch = curation.quarantined(rows), self.quarantine.next_batch()
+        if batch:
             # The JSON includes the lineage, so it tells a repeated merge from a repeated transmission.
             known = stage(self.quarantine.read().select("raw_payload").distinct())
             rejected = lookup_join(rejected, known, ["raw_payload"], "left_anti")
-        self.quarantine.write(rejected.withColumn("batch_id", F.lit(_next_batch(self.quarantine))))
+        self.quarantine.append(batch, rejected.withColumn("ingestion_date", utc_date("ingestion_timestamp")))
 
     def read(self) -> DataFrame:
         return self.ledger.table.read()
 
 
-def _next_batch(table: Table) -> int:
-    return max((batch_id for batch_id, *_ in table.partitions()), default=-1) + 1
-
-
 class SignalStore:
     """The signal report, stored with the unrounded moments that let new readings be folded in."""
 
-    _MOMENTS = ("signal_count", "signal_mean", "signal_squares")
-
     def __init__(self, warehouse: Warehouse):
+        self._bucket = satellite_bucket(warehouse)
         self.ledger = Ledger(warehouse, "signal_readings")
         self.table = MutableTable(
             warehouse,
@@ -82,25 +86,13 @@ class SignalStore:
         self.table.upsert(change, self._present(gains), ["satellite_id"], self._combine)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop(*self._MOMENTS, "bucket")
+        return self.table.read().drop(*SIGNAL_MOMENTS, "bucket")
 
     def _present(self, moments: DataFrame) -> DataFrame:
-        return present_signal(moments, "added_readings", *self._MOMENTS).withColumn("bucket", satellite_bucket())
+        return present_signal(moments, "added_readings", *SIGNAL_MOMENTS).withColumn("bucket", self._bucket)
 
     def _combine(self, parts: DataFrame) -> DataFrame:
-        """Pool a satellite's stored and new moments by the formula of Chan, Golub and LeVeque."""
-        count, mean = F.col("signal_count"), F.col("signal_mean")
-        mean_shift = F.max(mean) - F.min(mean)
-        between_parts = F.try_divide(F.min(count), F.sum(count)) * F.max(count) * mean_shift * mean_shift
-        pooled = parts.groupBy("satellite_id").agg(
-            F.sum(count).alias("signal_count"),
-            F.try_divide(F.sum(count * mean), F.sum(count)).alias("signal_mean"),
-            (F.sum("signal_squares") + between_parts).alias("signal_squares"),
-            *[F.min(name).alias(name) for name in ("min_signal_dbm", "window_start")],
-            *[F.max(name).alias(name) for name in ("max_signal_dbm", "window_end")],
-            *[F.sum(name).alias(name) for name in ("reading_count", "added_readings")],
-        )
-        return self._present(pooled)
+        return self._present(pool_signal_moments(parts, F.sum("added_readings").alias("added_readings")))
 
 
 class MonitorStore:

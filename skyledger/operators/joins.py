@@ -19,6 +19,7 @@ _HOT_KEYS = 1_000
 _HOT_SAMPLE = 0.01
 
 _MAX_DISTINCT_VALUES = 1_000_000
+_MAX_LISTED_VALUES = 1_000
 _REPEAT_BLOCK = 10_000
 
 
@@ -30,6 +31,14 @@ def distinct_values(rows: DataFrame, column: str, at_most: int = _MAX_DISTINCT_V
     return values
 
 
+def covering(rows: DataFrame, column: str) -> Column:
+    """A filter that prunes partitions and passes all values that the rows have: a short list, or else their range."""
+    values = [row[0] for row in rows.select(column).distinct().limit(_MAX_LISTED_VALUES + 1).collect()]
+    if len(values) <= _MAX_LISTED_VALUES:
+        return F.col(column).isin(values)
+    return F.col(column).between(*rows.agg(F.min(column), F.max(column)).first())
+
+
 def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

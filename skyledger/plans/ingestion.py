@@ -6,7 +6,6 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.analytics import raw_lines
 from skyledger.analytics.reports import ALERT_REPORT, VOLTAGE_REPORT
@@ -14,10 +13,12 @@ from skyledger.functions.json_values import json_key, kind_of_type
 from skyledger.functions.values import quoted
 from skyledger.operators import curation
 from skyledger.sources.dataset import read_table
+from skyledger.sources.landing import unhidden
 from skyledger.sources.replay import land_files, restore_files
 from skyledger.sources.scratch import scratch_folder
 from skyledger.sources.warehouse import Warehouse, scratch_namespace
 from skyledger.streaming.bronze import BronzeIngest
+from skyledger.streaming.flow import RunningFlow
 from skyledger.streaming.medallion import Medallion
 from skyledger.telemetry import LINEAGE, PAYLOAD, RECORD_SCHEMA
 
@@ -28,13 +29,13 @@ _POLL_INTERVAL = timedelta(milliseconds=200)
 def medallion_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all seven tables from the landing files, and list what each then holds."""
     medallion = _medallion(spark)
-    restore_files(_lines(spark, data_dir), medallion.landing_folder)
+    restore_files(_landing_lines(spark, data_dir), medallion.landing_folder)
     medallion.full_refresh()
     return medallion.inventory()
 
 
 def medallion_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Update the seven tables once after each half hour of files, and return the final voltage monitor."""
+    """Update the seven tables once after each half hour of files, logging late rows; return the voltage monitor."""
     medallion = _medallion(spark)
     for _ in _deliveries(spark, data_dir, medallion.landing_folder):
         medallion.run_once()
@@ -64,7 +65,7 @@ def medallion_continuous_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landing files into bronze, and return each line's pinned fields and lineage."""
     ingest = _ingest(spark)
-    restore_files(_lines(spark, data_dir), ingest.landing_folder)
+    restore_files(_landing_lines(spark, data_dir), ingest.landing_folder)
     return curation.flattened(ingest.catch_up()).select(*PAYLOAD, *LINEAGE)
 
 
@@ -125,6 +126,10 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "landing_lines")
 
 
+def _landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _lines(spark, data_dir).withColumn("file_path", unhidden("file_path"))
+
+
 def _on_all_cores(lines: DataFrame) -> DataFrame:
     """Parsing a line costs far more than moving it, so a table of a few splits is worth spreading out."""
     cores = lines.sparkSession.sparkContext.defaultParallelism
@@ -132,7 +137,7 @@ def _on_all_cores(lines: DataFrame) -> DataFrame:
 
 
 def _deliveries(spark: SparkSession, data_dir: str, landing_folder: str) -> Iterator[datetime]:
-    return land_files(_lines(spark, data_dir), landing_folder, _DELIVERY_PERIOD)
+    return land_files(_landing_lines(spark, data_dir), landing_folder, _DELIVERY_PERIOD)
 
 
 def _ingest(spark: SparkSession) -> BronzeIngest:
@@ -145,7 +150,7 @@ def _medallion(spark: SparkSession, **options: bool) -> Medallion:
     )
 
 
-def _wait_until_under_way(query: StreamingQuery, medallion: Medallion) -> None:
+def _wait_until_under_way(query: RunningFlow, medallion: Medallion) -> None:
     """Return as soon as bronze has a batch, which is before silver and gold have caught up with it."""
     while query.isActive and not medallion.has_ingested():
         time.sleep(_POLL_INTERVAL.total_seconds())

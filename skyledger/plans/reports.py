@@ -60,7 +60,8 @@ def top_satellites_per_station(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def battery_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thin each satellite's rolling voltage to ten-minute lows, highs and closes, for charting."""
-    return dashboard.voltage_trend(load_voltages(spark, data_dir))
+    series = reports.voltage_series(load_voltages(spark, data_dir))
+    return dashboard.voltage_trend(reports.with_rolling_voltage(series).rows)
 
 
 def battery_counters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +86,8 @@ def quality_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rejected rows, and the subsystems, error codes and satellites among them."""
-    return dashboard.quality_counters(load_invalid_rows(spark, data_dir))
+    alerts = load_invalid_rows(spark, data_dir).groupBy("subsystem", "error_code", "satellite_id").count()
+    return dashboard.quality_counters(alerts.withColumnRenamed("count", "alert_count"))
 
 
 def fleet_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

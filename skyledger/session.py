@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -48,5 +49,5 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run a few independent Spark jobs at once, in the caller's job group, and return their results in order."""
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]

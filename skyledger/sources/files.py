@@ -2,6 +2,7 @@
 
 import posixpath
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
 
 from py4j.java_gateway import JavaObject
@@ -36,6 +37,14 @@ def is_empty(spark: SparkSession, folder: str) -> bool:
     return next(children(spark, folder), None) is None
 
 
+def count_numbered(spark: SparkSession, folder: str) -> int:
+    """How many files named 0, 1, 2 and so on a folder has, found by a few probes instead of a listing."""
+    beyond = 0
+    while exists(spark, f"{folder}/{beyond}"):
+        beyond = 2 * beyond + 1
+    return bisect_left(range(beyond), True, beyond // 2, key=lambda number: not exists(spark, f"{folder}/{number}"))
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)
@@ -64,6 +73,14 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def move_into(spark: SparkSession, source: str, target: str) -> None:
+    """Move what is left of a folder's files into another folder, which need not exist."""
+    if exists(spark, source) and not exists(spark, target):
+        move(spark, source, target)
+    for name in children(spark, source):
+        move(spark, f"{source}/{name}", f"{target}/{name}")
+
+
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small file that appears whole or not at all."""
     draft = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}"

@@ -6,6 +6,7 @@ ignore whatever follows the first value, so a line is wrapped and *sealed*: foll
 which it cannot contain, and which the parser finds in its place only if the line was one whole value.
 """
 
+import logging
 import re
 from collections.abc import Iterable
 
@@ -27,11 +28,15 @@ from skyledger.functions.values import once
 from skyledger.sources import files
 from skyledger.telemetry import LINEAGE
 
+_log = logging.getLogger(__name__)
+
+# Wider tables make Spark's planning and Parquet's writers unusable. Further fields are kept as JSON in one column.
 MAX_COLUMNS = 2_000
+OVERFLOW = "_overflow"
 
 # Names that bronze and the silver tables use themselves. A field with such a name gets a suffix.
 _RESERVED_NAMES = (
-    "batch_id",
+    "ingestion_date",
     "battery_voltage",
     "signal_dbm",
     "event_ts",
@@ -41,8 +46,13 @@ _RESERVED_NAMES = (
     "quarantine_timestamp",
     "_metadata",
     "_clock",
+    "_salt",
+    OVERFLOW,
 )
 _SCHEME = r"^[^/]*/+"
+# Spark's file sources pass over such parts of a path, unless they are wrapped like the second pattern.
+_HIDDEN_PART = r"(?<![^/])((?:[_.]|unhidden~)[^/]*|[^/]*\._COPYING_)(?![^/])"
+_UNHIDDEN_PART = r"(?<![^/])unhidden~([^/]*)~(?![^/])"
 _NESTED_KINDS = ("array", "struct")
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
@@ -58,10 +68,16 @@ def stream_lines(spark: SparkSession, folder: str, max_files_per_batch: int | No
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     root_length = len(re.sub(_SCHEME, "", root).rstrip("/") + "/")
     relative = F.substr(F.regexp_replace(path, _SCHEME, ""), F.lit(root_length + 1))
-    lines = reader.text(root).select(F.col("value").alias("raw_line"), relative.alias("_source_file"))
+    original = F.regexp_replace(relative, _UNHIDDEN_PART, "$1")
+    lines = reader.text(root).select(F.col("value").alias("raw_line"), original.alias("_source_file"))
     return lines.where(~is_blank_line("raw_line"))
 
 
+def unhidden(path: Column | str) -> Column:
+    """The path under which to land a file so that it is read, even if a part of it starts with `_` or a dot."""
+    return F.regexp_replace(path, _HIDDEN_PART, "unhidden~$1~")
+
+
 def is_blank_line(line: str) -> Column:
     return F.btrim(line, F.lit(" \t")) == ""
 
@@ -86,11 +102,18 @@ def typed_rows(lines: DataFrame, schema: T.StructType) -> DataFrame:
     Lines that fit the schema take one pass of the JSON reader. It gives up on whole arrays and objects
     when one value is wrong, so the other lines are read again as variants, value by value.
     """
-    fitting = _with_fitting_record(lines, schema)
-    parsed = with_json_object(fitting, F.when(F.col("record").isNull(), F.col("raw_line")))
+    fitting = _with_fitting_record(lines, T.StructType([field for field in schema if field.name != OVERFLOW]))
+    is_misfit = F.col("record").isNull()
+    if OVERFLOW in schema.names:
+        is_misfit |= F.array_size(_unknown_keys(schema)) > 0
+    parsed = with_json_object(fitting, F.when(is_misfit, F.col("raw_line")))
 
     def column(field: T.StructField) -> Column:
         key = json_key(field)
+        if field.name == OVERFLOW:
+            known = _known_keys(schema)
+            rest = F.map_filter(members(F.col("json")), lambda name, own: ~name.isin(known) & ~F.is_variant_null(own))
+            return F.nullif(F.to_json(rest), F.lit("{}"))
         if isinstance(field.dataType, T.StringType):
             # A variant forgets how numbers and objects were spelt.
             salvaged = F.from_json("raw_line", T.StructType().add(key, "string"))[key]
@@ -120,29 +143,46 @@ def _with_fitting_record(lines: DataFrame, schema: T.StructType) -> DataFrame:
     )
 
 
+def _known_keys(schema: T.StructType) -> list[str]:
+    return [*(json_key(field) for field in schema if field.name != OVERFLOW), *LINEAGE]
+
+
+def _unknown_keys(schema: T.StructType) -> Column:
+    """Listing keys is far cheaper than building variants, and most lines bring nothing new."""
+    return F.array_except(F.json_object_keys("raw_line"), F.lit(_known_keys(schema)))
+
+
 def evolve_schema(lines: DataFrame, schema: T.StructType) -> T.StructType:
-    """Append a column for each top-level field that has a value in these lines and none in the schema."""
-    known = [*map(json_key, schema), *LINEAGE]
-    # Listing keys is far cheaper than building variants, and most lines bring nothing new.
-    novel = lines.where(F.array_size(F.array_except(F.json_object_keys("raw_line"), F.lit(known))) > 0)
-    fields = with_json_object(novel, "raw_line").select(F.explode(members(F.col("json"))).alias("key", "value"))
+    """Append a column for each top-level field that has a value in these lines and none in the schema.
+
+    If they do not all fit, the most frequent get columns and the rest share the overflow column. A line that has
+    more new fields than there is room for earns no columns, so it cannot use up the room of later fields.
+    """
+    known, room = _known_keys(schema), max(0, MAX_COLUMNS - len(schema))
+    novel = lines.withColumn("unknown", once(F.array_size(_unknown_keys(schema)))).where(F.col("unknown") > 0)
+    fields = with_json_object(novel, "raw_line").select("unknown", F.explode(members(F.col("json"))))
     value, kind = F.col("value"), F.col("kind")
+    has_room = F.col("unknown") <= room
     found = (
         fields.where(~F.col("key").isin(known))
         .withColumn("kind", once(kind_of_value(value)))
         .where(kind.isNotNull())
-        .groupBy("key")
+        .groupBy(F.when(has_room, F.col("key")).alias("key"))
         .agg(
+            F.count("*").alias("lines"),
             common_kind(kind).alias("kind"),
-            F.schema_of_variant_agg(F.when(kind.isin(*_NESTED_KINDS), value)).alias("shape"),
+            F.schema_of_variant_agg(F.when(has_room & kind.isin(*_NESTED_KINDS), value)).alias("shape"),
         )
-        .orderBy("key")
-        .take(MAX_COLUMNS + 1)
+        .orderBy(F.desc("lines"), "key")
+        .take(room + 1)
     )
-    if len(schema) + len(found) > MAX_COLUMNS:
-        raise ValueError(f"the landing files have more than {MAX_COLUMNS} different fields")
-    types = [(row.key, _column_type(row.shape if row.kind in _NESTED_KINDS else row.kind)) for row in found]
-    return T.StructType([*schema, *_named_fields(types, [*schema.names, *known, *_RESERVED_NAMES])])
+    admitted = sorted([row for row in found if row.key is not None][:room])
+    types = [(row.key, _column_type(row.shape if row.kind in _NESTED_KINDS else row.kind)) for row in admitted]
+    evolved = T.StructType([*schema, *_named_fields(types, [*schema.names, *known, *_RESERVED_NAMES])])
+    if len(admitted) == len(found):
+        return evolved
+    _log.warning("some landing fields get no column of their own and are kept in %s", OVERFLOW)
+    return evolved if OVERFLOW in schema.names else evolved.add(OVERFLOW, T.StringType())
 
 
 def _column_type(variant_type: str) -> T.DataType:
@@ -157,6 +197,8 @@ def _storable(data_type: T.DataType) -> T.DataType:
         return T.ArrayType(_storable(data_type.elementType))
     if isinstance(data_type, T.StructType):
         fields = _named_fields([(field.name, _storable(field.dataType)) for field in data_type], [])
+        if len(fields) > MAX_COLUMNS:
+            _log.warning("an object with %d different members is kept as a map of texts", len(fields))
         return T.StructType(fields) if 0 < len(fields) <= MAX_COLUMNS else T.MapType(T.StringType(), T.StringType())
     if isinstance(data_type, T.FractionalType):
         return T.DoubleType()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.values import quoted
-from skyledger.operators.joins import distinct_values, lookup_join
+from skyledger.operators.joins import covering, distinct_values, lookup_join
 from skyledger.sources import files
 from skyledger.sources.scratch import stage
 from skyledger.sources.warehouse import Table
@@ -23,7 +23,7 @@ class Rewrite:
 
 
 class MutableTable(Table):
-    """A table with one partition column whose rows are changed in place, by numbered changes.
+    """A table with one partition column whose rows are changed in place, by changes numbered from 0.
 
     Parquet has no MERGE, so a change rewrites the partitions it touches. Their new content is first
     saved beside the table: a change that was interrupted is finished from there, and one that was
@@ -34,6 +34,18 @@ class MutableTable(Table):
         """Give the table its first content as change 0, unless it has had it."""
         self.rewrite(0, lambda _: Rewrite(rows))
 
+    def level_with(self, rows: DataFrame) -> None:
+        """Make the table hold exactly these rows, rewriting only the partitions in which it differs from them."""
+
+        def plan(stored: DataFrame) -> Rewrite:
+            if self._is_new():
+                return Rewrite(rows)
+            wanted = stage(rows.select(*stored.columns))
+            differing = distinct_values(wanted.exceptAll(stored).union(stored.exceptAll(wanted)), self._partition)
+            return Rewrite(wanted.where(F.col(self._partition).isin(differing)), may_empty=differing)
+
+        self.rewrite(self.next_change(), plan)
+
     def append(self, change: int, rows: DataFrame) -> None:
         """Add rows without looking for their keys."""
         self._add(change, rows, lambda stored, added: stored.unionByName(added))
@@ -72,6 +84,8 @@ class MutableTable(Table):
         self._finish_pending()
         if files.exists(self.spark, f"{self._notes}/applied/{change}"):
             return
+        if change and not files.exists(self.spark, f"{self._notes}/applied/{change - 1}"):
+            raise ValueError(f"{self.name} cannot take change {change} before the one that precedes it")
         if self._is_new():
             # Nothing can be lost yet, so the first change goes straight to the table, over any failed attempt.
             self.write(plan(self.read().limit(0)).rows)
@@ -90,7 +104,7 @@ class MutableTable(Table):
     def next_change(self) -> int:
         """The number after the last change, once any interrupted one is finished."""
         self._finish_pending()
-        return max(map(int, files.children(self.spark, f"{self._notes}/applied")), default=-1) + 1
+        return files.count_numbered(self.spark, f"{self._notes}/applied")
 
     @property
     def _partition(self) -> str:
@@ -108,13 +122,12 @@ class MutableTable(Table):
             if self._is_new():
                 return Rewrite(rows)
             added = stage(rows)
-            touched = F.col(self._partition).isin(distinct_values(added, self._partition))
-            return Rewrite(together(stored.where(touched), added))
+            return Rewrite(together(stored.where(covering(added, self._partition)), added))
 
         self.rewrite(change, plan)
 
     def _is_new(self) -> bool:
-        return files.is_empty(self.spark, f"{self._notes}/applied")
+        return not files.exists(self.spark, f"{self._notes}/applied/0")
 
     def _saved_rows(self, folder: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(folder)

@@ -22,6 +22,8 @@ _FOLDER = "skyledger.folder"
 
 
 def _sql_text(value: object) -> str:
+    if value is None:
+        return "NULL"
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
@@ -47,6 +49,13 @@ class Warehouse:
         """Where a job keeps its checkpoint or its notes."""
         return f"{self.folder}/progress/{name}"
 
+    def pinned(self, name: str, proposed: int) -> int:
+        """A number that the stored layout depends on: the first one ever proposed under this name."""
+        note = self.progress(name)
+        if not files.exists(self.spark, note):
+            files.write_text(self.spark, note, str(proposed))
+        return int(files.read_text(self.spark, note))
+
     def full_name(self, table: str) -> str:
         return f"{quoted(self.namespace)}.{quoted(table)}"
 
@@ -96,22 +105,25 @@ class Table:
     def read(self) -> DataFrame:
         return self.warehouse.read(self.name)
 
-    def partitions(self) -> list[tuple[int, ...]]:
-        """The values of a table's whole-number partition columns, from the catalog and without a scan."""
-        names = self.spark.sql(f"SHOW PARTITIONS {self.full_name}").collect()
-        return [tuple(int(part.split("=")[1]) for part in name.split("/")) for (name,) in names]
+    def partitions(self) -> list[str]:
+        """The values of the partition column, from the catalog and without a scan."""
+        return [name.partition("=")[2] for (name,) in self.spark.sql(f"SHOW PARTITIONS {self.full_name}").collect()]
 
-    def write(self, rows: DataFrame) -> None:
-        """Replace the partitions that the rows fall in, or all of a table that is not written in parts.
+    def add_partitions(self, values: Sequence[object]) -> None:
+        if values:
+            self.spark.sql(f"ALTER TABLE {self.full_name} ADD IF NOT EXISTS {' '.join(map(self._spec, values))}")
 
-        Rebalancing lets Spark spread a large partition over many tasks and pack small ones together.
-        """
-        rows = rows.select(*map(quoted, self.spark.table(self.full_name).columns))
+    def arranged(self, rows: DataFrame) -> DataFrame:
+        """Rows as they are written. Rebalancing spreads a large partition over many tasks and packs small ones."""
+        own = [name for name in self.schema.names if name not in self.partition_by]
+        rows = rows.select(*map(quoted, [*own, *self.partition_by]))
         if self.partition_by and not self.arrives_in_order:
             rows = rows.hint("rebalance", *self.partition_by)
-        if self.sort_by:
-            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        rows.write.insertInto(self.full_name, overwrite=True)
+        return rows.sortWithinPartitions(*self.partition_by, *self.sort_by) if self.sort_by else rows
+
+    def write(self, rows: DataFrame) -> None:
+        """Replace the partitions that the rows fall in, or all of a table that is not written in parts."""
+        self.arranged(rows).write.insertInto(self.full_name, overwrite=True)
 
     def write_partition(self, value: object, rows: DataFrame) -> None:
         """Make `rows` the content of one partition, without a shuffle."""

@@ -40,7 +40,8 @@ class BatteryAlarms(LiveTable):
 
         def difference(stored: DataFrame) -> tuple[DataFrame, DataFrame]:
             hours, readings = self.ledger.around(batch_id, to_the_end=True)
-            standing = lookup_join(stored, hours, hours.columns, "left_anti")
+            theirs = lookup_join(stored, hours.select("satellite_id").distinct(), ["satellite_id"], "left_semi")
+            standing = lookup_join(theirs, hours, hours.columns, "left_anti")
             earlier = stage(standing.groupBy("satellite_id").agg(F.max("alert_no").alias("earlier_alerts")))
             return hours, self._walk(lookup_join(readings, earlier, ["satellite_id"], "left"))
 

@@ -1,6 +1,5 @@
 """Landing files to bronze: every line once, typed but unchecked, with its lineage."""
 
-import json
 from collections.abc import Callable
 from datetime import timedelta
 
@@ -8,34 +7,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from skyledger.sources import files, landing
+from skyledger.functions.times import utc_date
+from skyledger.sources import landing
+from skyledger.sources.appending import AppendTable, BatchNotes
 from skyledger.sources.dataset import stream_folder
-from skyledger.sources.warehouse import Table, Warehouse
+from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.runner import finish, for_each_batch
 from skyledger.telemetry import LINEAGE_SCHEMA, RECORD_SCHEMA
 
-_SCHEMAS = "bronze_schemas"
-
-
-def ingested_batches(warehouse: Warehouse) -> list[int]:
-    """The batches that bronze holds completely."""
-    return [int(name) for name in files.children(warehouse.spark, warehouse.progress(_SCHEMAS))]
-
-
-def ingested_fields(warehouse: Warehouse) -> StructType:
-    """The pinned fields, followed by those that have appeared in landing files so far."""
-    batches = ingested_batches(warehouse)
-    if not batches:
-        return RECORD_SCHEMA
-    saved = files.read_text(warehouse.spark, f"{warehouse.progress(_SCHEMAS)}/{max(batches)}")
-    return StructType.fromJson(json.loads(saved))
+_NAME = "bronze_telemetry"
 
 
 class BronzeIngest:
     """Appends each new landing file to the bronze table, adding columns as new fields appear.
 
     A batch's fields are inferred from that very batch, so no file can slip in between inference and
-    parsing. The schema is saved after the rows, and so also marks the batch as complete.
+    parsing. `fields` are the pinned ones followed by those seen so far, and are saved with each batch.
     """
 
     def __init__(self, warehouse: Warehouse, landing_folder: str, max_files_per_batch: int | None = None):
@@ -43,18 +30,28 @@ class BronzeIngest:
         self.warehouse = warehouse
         self.landing_folder = landing_folder
         self.max_files_per_batch = max_files_per_batch
-        self._declare(ingested_fields(warehouse))
+        self._declare(self.saved_fields(warehouse))
+
+    @staticmethod
+    def saved_fields(warehouse: Warehouse) -> StructType:
+        notes = BatchNotes(warehouse, _NAME)
+        last = notes.read(notes.count() - 1)
+        return StructType.fromJson(last["fields"]) if last else RECORD_SCHEMA
 
-    def start(self, interval: timedelta | None = None, then: Callable[[], None] | None = None) -> StreamingQuery:
-        """Start ingesting. `then` runs after each batch is stored, and again if that batch is repeated."""
+    def start(
+        self, interval: timedelta | None = None, before_showing: Callable[[], None] = lambda: None
+    ) -> StreamingQuery:
+        """Start ingesting. `before_showing` runs when a batch's fields are known and its rows not yet visible."""
 
         def apply(lines: DataFrame, batch_id: int) -> None:
-            self._append(lines, batch_id)
-            if then:
-                then()
+            fields = landing.evolve_schema(lines, self.fields)
+            if fields != self.fields:
+                self._declare(fields)
+            rows = landing.typed_rows(lines, fields).withColumn("ingestion_date", utc_date("ingestion_timestamp"))
+            self.table.append(batch_id, rows, before_showing, fields=fields.jsonValue())
 
         lines = landing.stream_lines(self.spark, self.landing_folder, self.max_files_per_batch)
-        return for_each_batch(lines, self.warehouse.progress(self.table.name), apply, interval)
+        return for_each_batch(lines, self.warehouse.progress(_NAME), apply, interval)
 
     def catch_up(self) -> DataFrame:
         """Ingest the files that have landed since the last run, and return the table."""
@@ -62,28 +59,20 @@ class BronzeIngest:
         return self.read()
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("batch_id")
+        return self.table.read().drop("ingestion_date")
 
     def stream(self) -> DataFrame:
         """The stored table as a stream, with the columns it has now."""
         return stream_folder(self.spark, self.table.folder, StructType([*self.fields, *LINEAGE_SCHEMA]))
 
-    def _append(self, lines: DataFrame, batch_id: int) -> None:
-        saved_schema = f"{self.warehouse.progress(_SCHEMAS)}/{batch_id}"
-        # Writing a complete batch again would rename its files, and readers would take them for new.
-        if files.exists(self.spark, saved_schema):
-            return
-        self._declare(landing.evolve_schema(lines, self.fields))
-        self.table.write_partition(batch_id, landing.typed_rows(lines, self.fields))
-        files.write_text(self.spark, saved_schema, self.fields.json())
-
     def _declare(self, fields: StructType) -> None:
         self.fields = fields
-        self.table = Table(
+        self.table = AppendTable(
             self.warehouse,
-            "bronze_telemetry",
-            StructType([*fields, *LINEAGE_SCHEMA]).add("batch_id", "long"),
+            _NAME,
+            StructType([*fields, *LINEAGE_SCHEMA]).add("ingestion_date", "date"),
             "Every landed line, typed but unchecked, with its ingestion time and source file.",
             quality="bronze",
-            partition_by=["batch_id"],
+            partition_by=["ingestion_date"],
+            arrives_in_order=True,
         )

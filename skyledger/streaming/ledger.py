@@ -1,8 +1,7 @@
 """Deduplication across batches that loses no late reading.
 
 Copies of a payload share its event time. Readings are therefore stored by event hour, and a batch
-is compared only with the hours it touches. Each batch owns its partitions, so repeating a batch
-rewrites them with the same rows.
+is compared only with the hours it touches. A repeated batch adds nothing.
 """
 
 from datetime import timedelta
@@ -12,16 +11,18 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.times import epoch_hour, watermark
 from skyledger.operators import curation
-from skyledger.operators.joins import distinct_values, join_nulls_equal, lookup_join
+from skyledger.operators.joins import covering, join_nulls_equal, lookup_join
+from skyledger.sources.appending import AppendTable
+from skyledger.sources.mutable import MutableTable
 from skyledger.sources.scratch import stage
-from skyledger.sources.warehouse import Table, Warehouse
+from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.runner import LiveTable
 from skyledger.telemetry import PAYLOAD, READING_COLUMNS, READING_ORDER, ROLLING_READINGS, WATERMARK_DELAY
 
 
 def _arrivals(bronze: DataFrame, batch_id: int) -> DataFrame:
     return curation.first_arrivals(bronze).withColumns(
-        {"batch_id": F.lit(batch_id), "event_hour": epoch_hour("event_ts")}
+        {"batch_id": F.lit(batch_id).cast("long"), "event_hour": epoch_hour("event_ts")}
     )
 
 
@@ -29,25 +30,27 @@ class Ledger:
     """A curated table that holds each valid payload exactly once, however late its copies come."""
 
     def __init__(self, warehouse: Warehouse, name: str):
-        self.table = Table(
+        self.table = AppendTable(
             warehouse,
             name,
             f"{READING_COLUMNS}, origin string, batch_id bigint, event_hour int",
             "Each valid payload once, under the batch that first brought it.",
             quality="silver",
-            partition_by=["batch_id", "event_hour"],
+            partition_by=["event_hour"],
         )
 
     def admit(self, bronze: DataFrame, batch_id: int, origin: str = "live") -> DataFrame:
         """Store the readings in `bronze` that no earlier batch had, and return them as stored."""
         new = _arrivals(bronze, batch_id)
-        if self.table.partitions():
+        if batch_id:
             new = stage(new)
-            same_hours = F.col("event_hour").isin(distinct_values(new, "event_hour"))
-            known = self.table.read().where((F.col("batch_id") < batch_id) & same_hours)
+            known = self.table.read().where(covering(new, "event_hour"))
             new = join_nulls_equal(new, known.select(*PAYLOAD), PAYLOAD, "left_anti")
-        self.table.write(new.withColumn("origin", F.lit(origin)))
-        return self.table.read().where(F.col("batch_id") == batch_id)
+        self.table.append(batch_id, new.withColumn("origin", F.lit(origin)))
+        return self.brought_by(batch_id)
+
+    def brought_by(self, batch_id: int) -> DataFrame:
+        return self.table.read_touched(batch_id).where(F.col("batch_id") == batch_id)
 
 
 class RollingLedger(Ledger):
@@ -55,34 +58,34 @@ class RollingLedger(Ledger):
 
     def __init__(self, warehouse: Warehouse, name: str):
         super().__init__(warehouse, name)
-        self.hours = Table(
+        self.hours = MutableTable(
             warehouse,
             f"{name}_hours",
             "satellite_id string, event_hour int, readings bigint, batch_id bigint",
-            "How many readings each batch added to each satellite and hour.",
+            "The readings of each satellite and hour, and the last batch that added one.",
             quality="silver",
-            partition_by=["batch_id"],
+            partition_by=["event_hour"],
         )
 
     def admit(self, bronze: DataFrame, batch_id: int, origin: str = "live") -> DataFrame:
         new = super().admit(bronze, batch_id, origin)
-        counts = new.groupBy("satellite_id", "event_hour").agg(F.count("*").alias("readings"))
-        self.hours.write_partition(batch_id, counts)
+        keys = ["satellite_id", "event_hour"]
+
+        def counted(parts: DataFrame) -> DataFrame:
+            return parts.groupBy(keys).agg(F.sum("readings").alias("readings"), F.max("batch_id").alias("batch_id"))
+
+        self.hours.upsert(batch_id, counted(new.withColumn("readings", F.lit(1))), keys, counted)
         return new
 
     def around(self, batch_id: int, to_the_end: bool) -> tuple[DataFrame, DataFrame]:
-        """The (satellite, hour) pairs whose rolling means the batch can have changed, and the readings for them.
+        """The (satellite, hour) pairs whose rolling means the latest batch can have changed, and their readings.
 
         Hours run from a satellite's first new reading until a frame past its last, or `to_the_end`.
         The readings also cover a frame's worth of earlier hours, marked `is_lead_in`.
         """
         is_new = F.col("batch_id") == batch_id
-        hours = (
-            self.hours.read()
-            .where(F.col("batch_id") <= batch_id)
-            .groupBy("satellite_id", "event_hour")
-            .agg(F.sum("readings").alias("readings"), F.bool_or(is_new).alias("gained"))
-        )
+        heard = stage(self.brought_by(batch_id).select("satellite_id").distinct())
+        hours = lookup_join(self.hours.read(), heard, ["satellite_id"], "left_semi").withColumn("gained", is_new)
         satellite, hour = Window.partitionBy("satellite_id"), F.col("event_hour")
         gaining_hour = F.when(F.col("gained"), hour)
         hours = hours.withColumns(
@@ -102,9 +105,7 @@ class RollingLedger(Ledger):
             .select("satellite_id", "event_hour", "is_lead_in")
         )
 
-        stored = self.table.read().where(
-            (F.col("batch_id") <= batch_id) & hour.isin(distinct_values(needed, "event_hour"))
-        )
+        stored = self.table.read().where(covering(needed, "event_hour"))
         voltages = stored.select("satellite_id", *READING_ORDER, "event_hour", is_new.alias("is_new"))
         readings = lookup_join(voltages, needed, ["satellite_id", "event_hour"])
         return needed.where(~F.col("is_lead_in")).drop("is_lead_in"), readings
@@ -118,24 +119,25 @@ class LateAcceptingCuration(LiveTable):
 
     def __init__(self, warehouse: Warehouse, horizon: timedelta = WATERMARK_DELAY):
         self.horizon = horizon
-        self.table = Table(
+        self.table = AppendTable(
             warehouse,
             "telemetry_accepted",
             f"{READING_COLUMNS}, is_late boolean, batch_id bigint, event_hour int",
             "Valid payloads, deduplicated within the horizon; later ones are kept and marked.",
             quality="silver",
-            partition_by=["batch_id", "event_hour"],
+            partition_by=["event_hour"],
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        accepted = _arrivals(batch, batch_id)
-        earlier = self.table.read().where(F.col("batch_id") < batch_id)
-        hours = [hour for stored_batch, hour in self.table.partitions() if stored_batch < batch_id]
-        if not hours:
-            self.table.write(accepted.withColumn("is_late", F.lit(False)))
-            return
-        newest = earlier.where(F.col("event_hour") == max(hours)).agg(F.max(F.unix_micros("event_ts"))).first()[0]
-        mark = watermark(F.timestamp_micros(F.lit(newest)), self.horizon)
-        remembered = earlier.where((F.col("event_hour") >= epoch_hour(mark)) & (F.col("event_ts") > mark))
+        accepted = stage(_arrivals(batch, batch_id))
+        # Each batch's note holds the newest event time so far, in microseconds.
+        before = F.lit(self.table.notes.read(batch_id - 1)["newest"] if batch_id else None).cast("long")
+        newest = accepted.agg(F.greatest(F.max(F.unix_micros("event_ts")), before)).first()[0]
+        mark = watermark(F.timestamp_micros(before), self.horizon)
+        remembered = self.table.read().where((F.col("event_hour") >= epoch_hour(mark)) & (F.col("event_ts") > mark))
         accepted = join_nulls_equal(accepted, remembered.select(*PAYLOAD), PAYLOAD, "left_anti")
-        self.table.write(accepted.withColumn("is_late", F.col("event_ts") <= mark))
+        is_late = F.coalesce(F.col("event_ts") <= mark, F.lit(False))
+        self.table.append(batch_id, accepted.withColumn("is_late", is_late), newest=newest)
+
+    def read(self) -> DataFrame:
+        return super().read().drop("batch_id")

@@ -1,39 +1,41 @@
-"""The whole flow: landing files, bronze, quarantine and curated, and the four gold reports."""
+"""The seven tables of a fleet: keeping them current, rebuilding them, trimming them and serving from them."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass, field
-from datetime import timedelta
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from datetime import UTC, datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from skyledger.analytics.reports import ALERT_REPORT, SIGNAL_REPORT, VOLTAGE_REPORT, VOLUME_REPORT, Report
+from skyledger.analytics import dashboard
+from skyledger.analytics.reports import ALERT_REPORT, SIGNAL_REPORT, VOLTAGE_REPORT, VOLUME_REPORT
 from skyledger.operators.rules import Rule
-from skyledger.session import side_by_side
 from skyledger.sources import files
+from skyledger.sources.appending import BatchNotes
 from skyledger.sources.warehouse import Warehouse
-from skyledger.streaming.bronze import BronzeIngest, ingested_batches, ingested_fields
-from skyledger.streaming.runner import finish
-from skyledger.streaming.silver import SilverStream, curated_stream, late_rows, quarantine_stream
-from skyledger.telemetry import WATERMARK_DELAY
+from skyledger.streaming.bronze import BronzeIngest
+from skyledger.streaming.flow import Flow, RunningFlow
+from skyledger.streaming.gold import BOOKKEEPING
+from skyledger.streaming.silver import late_row_log
+from skyledger.telemetry import RETENTION, WATERMARK_DELAY
 
-_REPORTS = (VOLUME_REPORT, VOLTAGE_REPORT, SIGNAL_REPORT, ALERT_REPORT)
-TABLES = ("bronze_telemetry", "telemetry_quarantine", "telemetry_curated", *(report.name for report in _REPORTS))
+_LAYERS = ("bronze_telemetry", "telemetry_quarantine", "telemetry_curated")
+_REPORTS = tuple(report.name for report in (VOLUME_REPORT, VOLTAGE_REPORT, SIGNAL_REPORT, ALERT_REPORT))
+TABLES = (*_LAYERS, *_REPORTS)
 
 _COUNT_COLUMNS = ("record_count", "reading_count", "alert_count")
 _GENERATION = "generation-"
+_COMPLETE = "_complete"
 
 
 @dataclass
 class Medallion:
     """Keeps the seven tables of `namespace`, stored under `folder`, up to date with a landing folder.
 
-    A batch of landing files is committed only once all seven tables have it. After a stop at any
-    point the batch is repeated, and each step skips what it had already done. Run one at a time per
-    folder. Without `refresh_reports`, only bronze and silver are kept current.
+    After a stop at any point each step resumes, and skips what it had already done. Run one writer at a time
+    per folder. Without `refresh_reports`, the reports fall behind until a run with it catches them up.
     """
 
     spark: SparkSession
@@ -44,94 +46,112 @@ class Medallion:
     extra_rules: Sequence[Rule] = ()
     max_files_per_batch: int | None = None
     refresh_reports: bool = True
-    late_rows: int = field(default=0, init=False)
 
     def run_once(self) -> int:
         """Take the files that have landed since the last run; return how many rows were dropped as late."""
-        late_before = self.late_rows
-        finish(self._start(self._warehouse(), self.max_files_per_batch))
-        return self.late_rows - late_before
+        return self._flow(self._warehouse()).catch_up(self.refresh_reports)
+
+    def start(self, interval: timedelta = timedelta(seconds=5)) -> RunningFlow:
+        """Keep running until the result is stopped. A failure in any table reaches whoever waits on it."""
+        return RunningFlow(self._flow(self._warehouse()), interval, self.refresh_reports)
 
     def full_refresh(self) -> None:
         """Rebuild every table from all landing files as one backlog, so that nothing is late.
 
-        The rebuild starts a new generation folder with empty tables and no saved progress. Earlier
-        generations are no longer read, and are left for their owner to remove.
+        The rebuild fills a new generation folder, and the catalog turns to that only once it is complete. Until
+        then, or if it fails, readers keep the earlier tables. Older generations are left for their owner to remove.
         """
-        finish(self._start(self._warehouse(generations_ahead=1), max_files_per_batch=None))
+        generations = self._generations()
+        folder = self._generation_folder(max(generations, default=-1) + 1)
+        namespace = f"{self.namespace}_rebuild" if generations else self.namespace
+        self._flow(Warehouse(self.spark, folder, namespace)).catch_up(self.refresh_reports)
+        files.write_text(self.spark, f"{folder}/{_COMPLETE}")
+        self._declared()
+
+    def expire(self, now: datetime, retention: Mapping[str, timedelta] = RETENTION) -> dict[str, list[str]]:
+        """Empty the ingestion days of bronze and silver that are wholly past retention, and return them by layer.
 
-    def start(self, interval: timedelta = timedelta(seconds=5)) -> StreamingQuery:
-        """Keep running until the returned query is stopped. A failure in any table fails that query."""
-        return self._start(self._warehouse(), self.max_files_per_batch, interval)
+        The tables are first brought up to date, so that no row goes unread. Reports keep their whole history.
+        """
+        if now.tzinfo is None:
+            raise ValueError("the expiry time needs a time zone")
+        flow = self._flow(self._warehouse())
+        flow.catch_up(with_reports=True)
+        expired = {}
+        for layer, stream in {"bronze": flow.ingest, "quarantine": flow.quarantine, "curated": flow.curated}.items():
+            oldest_kept = (now - retention[layer]).astimezone(UTC).date().isoformat()
+            expired[layer] = [day for day in stream.table.partitions() if day < oldest_kept]
+            for day in expired[layer]:
+                stream.table.clear_partition(day)
+        return expired
 
     def read(self, table: str) -> DataFrame:
-        return self._declared(self._warehouse()).read(table)
+        return self._declared().read(table).drop(*(["ingestion_date"] if table in _LAYERS else BOOKKEEPING))
 
     def fields(self) -> StructType:
         """The landing fields that bronze has columns for."""
-        return ingested_fields(self._warehouse())
+        return BronzeIngest.saved_fields(self._warehouse())
 
     def has_ingested(self) -> bool:
-        return bool(ingested_batches(self._warehouse()))
+        return BatchNotes(self._warehouse(), _LAYERS[0]).read(0) is not None
+
+    def late_rows(self) -> DataFrame:
+        """How many rows each run left in bronze for being late."""
+        return late_row_log(self._warehouse())
+
+    def dashboard(self, stations: Sequence[str]) -> dict[str, DataFrame]:
+        """The dashboard's eight datasets, read from gold alone. `stations` get heatmap columns of their own."""
+        warehouse = self._declared()
+        volume, monitor, signal, alerts = map(warehouse.read, _REPORTS)
+        return {
+            "fleet_heatmap": dashboard.heatmap(volume, stations),
+            "fleet_counters": dashboard.fleet_counters(volume),
+            "battery_trend": dashboard.voltage_trend(monitor),
+            "battery_counters": dashboard.health_counters(monitor),
+            "battery_critical": dashboard.critical_readings(monitor.drop(*BOOKKEEPING)),
+            "signal_ranking": dashboard.weakness_ranking(signal),
+            "quality_breakdown": dashboard.error_breakdown(alerts),
+            "quality_counters": dashboard.quality_counters(warehouse.read("alerts_by_satellite")),
+        }
 
     def inventory(self) -> DataFrame:
         """One row per table as it is stored: its quality tag, rows, the records they stand for, and satellites."""
-        warehouse = self._declared(self._warehouse())
+        warehouse = self._declared()
 
         def summary(table: str) -> DataFrame:
             rows = warehouse.read(table)
-            weight = next((F.col(name) for name in _COUNT_COLUMNS if name in rows.columns), F.lit(1))
+            counts = [F.col(name) for name in _COUNT_COLUMNS if table in _REPORTS and name in rows.columns]
             satellites = F.count_distinct("satellite_id") if "satellite_id" in rows.columns else F.lit(None)
             return rows.agg(
                 F.lit(table).alias("table_name"),
                 F.lit(warehouse.properties(table)["quality"]).alias("quality"),
                 F.count("*").alias("row_count"),
-                F.zeroifnull(F.sum(weight)).alias("records"),
+                F.zeroifnull(F.sum(counts[0] if counts else F.lit(1))).alias("records"),
                 satellites.cast("long").alias("satellites"),
             )
 
         return reduce(DataFrame.union, map(summary, TABLES))
 
-    def _start(
-        self, warehouse: Warehouse, max_files_per_batch: int | None, interval: timedelta | None = None
-    ) -> StreamingQuery:
-        ingest = BronzeIngest(self._declared(warehouse), self.landing_folder, max_files_per_batch)
-        return ingest.start(interval, then=lambda: self._propagate(ingest))
-
-    def _propagate(self, ingest: BronzeIngest) -> None:
-        """Bring silver and gold level with bronze. The silver streams start anew, to see any new columns."""
-        quarantine, curated = self._silver(ingest)
-        # Other threads start and stop them: a stop interrupts this one, which could leave them running unseen.
-        running = side_by_side(self.spark, SilverStream.start, [quarantine, curated])
-        try:
-            for query in running:
-                query.awaitTermination()
-                self.late_rows += late_rows(query)
-        finally:
-            side_by_side(self.spark, StreamingQuery.stop, running)
-        if self.refresh_reports:
-            inputs = _report_inputs(quarantine, curated)
-            side_by_side(self.spark, lambda report: report.refresh(ingest.warehouse, inputs[report]), _REPORTS)
-
-    def _silver(self, ingest: BronzeIngest) -> tuple[SilverStream, SilverStream]:
-        return (
-            quarantine_stream(ingest.warehouse, ingest.stream(), self.extra_rules),
-            curated_stream(ingest.warehouse, ingest.stream(), self.extra_rules, self.watermark_delay),
-        )
-
-    def _declared(self, warehouse: Warehouse) -> Warehouse:
-        """Enter the tables in the catalog if they are new, or if it has not outlived the last session."""
+    def _flow(self, warehouse: Warehouse) -> Flow:
+        ingest = BronzeIngest(warehouse, self.landing_folder, self.max_files_per_batch)
+        return Flow(ingest, self.extra_rules, self.watermark_delay)
+
+    def _declared(self) -> Warehouse:
+        """Enter the current tables in the catalog if they are new, or if it has not outlived the last session."""
+        warehouse = self._warehouse()
         if not all(map(warehouse.has_table, TABLES)):
-            ingest = BronzeIngest(warehouse, self.landing_folder)
-            for report, silver in _report_inputs(*self._silver(ingest)).items():
-                report.declare(warehouse, silver)
+            self._flow(warehouse)
         return warehouse
 
-    def _warehouse(self, generations_ahead: int = 0) -> Warehouse:
-        names = [name for name in files.children(self.spark, self.folder) if name.startswith(_GENERATION)]
-        latest = max((int(name.removeprefix(_GENERATION)) for name in names), default=0)
-        return Warehouse(self.spark, f"{self.folder}/{_GENERATION}{latest + generations_ahead}", self.namespace)
+    def _warehouse(self) -> Warehouse:
+        """The latest generation that was completed, or else the first."""
+        folders = map(self._generation_folder, sorted(self._generations(), reverse=True))
+        complete = (folder for folder in folders if files.exists(self.spark, f"{folder}/{_COMPLETE}"))
+        return Warehouse(self.spark, next(complete, self._generation_folder(0)), self.namespace)
 
+    def _generations(self) -> list[int]:
+        names = files.children(self.spark, self.folder)
+        return [int(name.removeprefix(_GENERATION)) for name in names if name.startswith(_GENERATION)]
 
-def _report_inputs(quarantine: SilverStream, curated: SilverStream) -> dict[Report, DataFrame]:
-    return {report: (quarantine if report is ALERT_REPORT else curated).table.read() for report in _REPORTS}
+    def _generation_folder(self, number: int) -> str:
+        return f"{self.folder}/{_GENERATION}{number}"

@@ -10,6 +10,7 @@ from skyledger.operators import curation
 from skyledger.operators.joins import lookup_join, repeat_rows
 from skyledger.operators.series import lowest, total
 from skyledger.operators.timeline import trailing_window
+from skyledger.sources.appending import AppendTable
 from skyledger.sources.scratch import stage
 from skyledger.sources.warehouse import Table, Warehouse
 from skyledger.streaming.runner import LiveTable
@@ -34,14 +35,13 @@ class RetransmitMatches(LiveTable):
     LOOK_BACK = timedelta(minutes=60)
 
     def __init__(self, warehouse: Warehouse):
-        self.arrivals = Table(
+        self.arrivals = AppendTable(
             warehouse,
             "payload_arrivals",
-            f"{PAYLOAD_COLUMNS}, ingestion_timestamp timestamp, live bigint, resends bigint, "
-            "batch_id bigint, event_hour int",
+            f"{PAYLOAD_COLUMNS}, ingestion_timestamp timestamp, live bigint, resends bigint, event_hour int",
             "How often each valid payload arrived live and resent at each ingestion time.",
             quality="silver",
-            partition_by=["batch_id", "event_hour"],
+            partition_by=["event_hour"],
         )
         self.table = Table(
             warehouse,
@@ -58,11 +58,10 @@ class RetransmitMatches(LiveTable):
             F.count_if("is_resent").alias("resends"),
             by=["ingestion_timestamp"],
         )
-        partitions = {"batch_id": F.lit(batch_id), "event_hour": epoch_hour("event_ts")}
-        self.arrivals.write(counts.where(curation.is_valid()).withColumns(partitions))
+        valid = counts.where(curation.is_valid())
+        self.arrivals.append(batch_id, valid.withColumn("event_hour", epoch_hour("event_ts")))
 
-        hours = [hour for stored_batch, hour in self.arrivals.partitions() if stored_batch == batch_id]
-        touched = self.arrivals.read().where(F.col("event_hour").isin(hours))
+        touched = self.arrivals.read_touched(batch_id)
         resent = stage(touched.where(F.col("resends") > 0).select(*PAYLOAD).distinct())
         points = (
             lookup_join(touched, resent, PAYLOAD, "left_semi")

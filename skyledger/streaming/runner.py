@@ -14,7 +14,7 @@ from skyledger.sources.warehouse import Table
 _STOPPED = "py4j.protocol.Py4JJavaError: An error occurred while calling Spark: java.lang.InterruptedException"
 
 
-def writer(stream: DataFrame, checkpoint: str, interval: timedelta | None = None) -> DataStreamWriter:
+def _writer(stream: DataFrame, checkpoint: str, interval: timedelta | None = None) -> DataStreamWriter:
     """A writer that looks for input every `interval`, or without one takes what is there and stops."""
     resumable = stream.writeStream.option("checkpointLocation", checkpoint)
     if interval is None:
@@ -37,7 +37,7 @@ def for_each_batch(
                 raise
             raise InterruptedError(_STOPPED) from None
 
-    query = writer(stream, checkpoint, interval).foreachBatch(until_stopped).start()
+    query = _writer(stream, checkpoint, interval).foreachBatch(until_stopped).start()
     return query
 
 

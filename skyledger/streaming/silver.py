@@ -4,81 +4,133 @@ Both are independent streams over bronze with their own checkpoints, and both va
 invalid row is never lost to lateness and never moves the watermark.
 """
 
+import json
 import logging
 from collections.abc import Sequence
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.functions import kernels
-from skyledger.functions.times import micros
+from skyledger.functions.times import micros, shifted, utc_date
 from skyledger.operators import curation
 from skyledger.operators.rules import Rule
 from skyledger.session import overridden
-from skyledger.sources.warehouse import Table, Warehouse
-from skyledger.streaming.runner import finish, writer
+from skyledger.sources import files
+from skyledger.sources.appending import AppendTable
+from skyledger.sources.dataset import stream_folder
+from skyledger.sources.warehouse import Warehouse
+from skyledger.streaming.runner import finish, for_each_batch
 from skyledger.telemetry import WATERMARK_DELAY
 
 _log = logging.getLogger(__name__)
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-# This many copies of a payload close together are thinned to one before the shuffle.
-_FLOOD_SIZE = 20
-# A run's late rows are counted from its progress reports, of which Spark would keep only a hundred.
-_KEEP_ALL_PROGRESS = {"spark.sql.streaming.numRecentProgressUpdates": "100000"}
-
-
-def deduplicated(rows: DataFrame, delay: timedelta = WATERMARK_DELAY) -> DataFrame:
-    """Keep the first copy of each `record_hash` in a stream, and drop rows at or behind the watermark."""
-    # Spark's first watermark is the start of 1970; earlier times must not be late before anything arrived.
-    clock = F.greatest("event_ts", F.timestamp_millis(F.lit(1)))
-    return (
-        _without_floods(rows)
-        .withColumn("_clock", clock)
-        .withWatermark("_clock", f"{micros(delay)} microseconds")
-        .dropDuplicatesWithinWatermark(["record_hash"])
-        .drop("_clock")
-    )
-
-
-def _without_floods(rows: DataFrame) -> DataFrame:
-    """The map-side step that streaming deduplication lacks, without which all copies meet in one task.
-
-    A salted second stateful pass would do the same in the JVM, but costs a shuffle and doubles the state.
+STATE_PARTITIONS_SETTING = "spark.skyledger.statePartitions"
+# Up to this many tasks, one payload with a third of all rows delays a batch less than a second shuffle would.
+_FEW_PARTITIONS = 16
+# Spark's first watermark is the start of 1970. On this clock, every four-digit year is after it.
+_CLOCK_SHIFT = timedelta(days=2_000 * 365)
+_LOSSES = "telemetry_late_rows"
+_PREFERRED_SETTINGS = {
+    # A backlog puts all its fingerprints into state at once, so state has to spill to disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the keys in state costs a second lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+def deduplicated(rows: DataFrame, delay: timedelta = WATERMARK_DELAY, spread_floods: bool = True) -> DataFrame:
+    """Keep the first copy of each `record_hash` in a stream, and drop rows at or behind the watermark.
+
+    Streaming deduplication has no map-side step, so all copies of a payload would meet in one task. With
+    `spread_floods` they are first reduced to one for each input partition, in as many tasks.
     """
-    packed = rows.select("record_hash", F.struct("*").alias("row"))
-    thin = partial(kernels.thin_floods, "record_hash", _FLOOD_SIZE)
-    return packed.mapInArrow(thin, packed.schema).select("row.*")
+    timed = rows.withColumn("_clock", shifted("event_ts", _CLOCK_SHIFT))
+    timed = timed.withWatermark("_clock", f"{micros(delay)} microseconds")
+    if spread_floods:
+        salted = timed.withColumn("_salt", F.spark_partition_id())
+        timed = salted.dropDuplicatesWithinWatermark(["record_hash", "_salt"])
+    return timed.dropDuplicatesWithinWatermark(["record_hash"]).drop("_clock", "_salt")
 
 
 class SilverStream:
-    """A stream of rows appended exactly once to a table, through Spark's file sink."""
+    """A stream of rows appended exactly once to a table that is laid out by ingestion date."""
 
     def __init__(self, warehouse: Warehouse, name: str, rows: DataFrame, comment: str, quality: str):
-        self.rows = rows
-        self.table = Table(warehouse, name, rows.schema, comment, quality)
+        self.rows = rows.withColumn("ingestion_date", utc_date("ingestion_timestamp"))
+        self._stored_schema = rows.schema
+        self.table = AppendTable(
+            warehouse, name, self.rows.schema, comment, quality, partition_by=["ingestion_date"], arrives_in_order=True
+        )
 
     def start(self, interval: timedelta | None = None) -> StreamingQuery:
         """Resume from the saved progress, looking for input every `interval` if one is given."""
-        spark = self.table.spark
-        sink = writer(self.rows, self.table.warehouse.progress(self.table.name), interval).format("parquet")
-        with overridden(spark, _state_settings(spark) | ({} if interval else _KEEP_ALL_PROGRESS)):
-            return sink.start(self.table.folder)
+        return for_each_batch(self.rows, self.table.warehouse.progress(self.table.name), self.apply, interval)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.append(batch_id, batch)
 
     def catch_up(self) -> int:
         """Process what has arrived since the last run, and return how many rows were dropped as late."""
-        return late_rows(finish(self.start()))
+        return self.record_losses(finish(self.start()))
+
+    def record_losses(self, query: StreamingQuery) -> int:
+        """A stream without a watermark loses nothing."""
+        return 0
+
+    def stream(self) -> DataFrame:
+        """The stored table as a stream."""
+        return stream_folder(self.table.spark, self.table.folder, self._stored_schema)
 
 
-def late_rows(query: StreamingQuery) -> int:
-    """The rows that a run dropped at its watermark. Copies thinned out of a flood are not among them."""
-    late = sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
-    if late:
-        _log.info("%d rows were dropped as late", late)
-    return late
+class CuratedStream(SilverStream):
+    """The first copy of each valid payload, and a log of how many rows the watermark dropped."""
+
+    def __init__(self, warehouse: Warehouse, valid: DataFrame, delay: timedelta):
+        self._partitions = warehouse.pinned("state_partitions", _state_partitions(warehouse.spark))
+        self._losses = f"{warehouse.folder}/{_LOSSES}"
+        self._recorded_up_to = -1
+        rows = deduplicated(curation.fingerprinted(valid), delay, spread_floods=self._partitions > _FEW_PARTITIONS)
+        comment = "Each valid payload once, with its event time, flat metrics and fingerprint."
+        super().__init__(warehouse, "telemetry_curated", rows, comment, "silver")
+
+    def start(self, interval: timedelta | None = None) -> StreamingQuery:
+        spark = self.table.spark
+        settings = {key: value for key, value in _PREFERRED_SETTINGS.items() if spark.conf.get(key, None) is None}
+        settings["spark.sql.shuffle.partitions"] = str(self._partitions)
+        # The empty batch that ends a run is what makes its watermark bind the next run.
+        settings["spark.sql.streaming.noDataMicroBatches.enabled"] = "true"
+        with overridden(spark, settings):
+            return super().start(interval)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        if self.table.notes.read(batch_id):
+            # The rows are stored already, but the state advances only if the batch is computed.
+            batch.write.format("noop").mode("append").save()
+        super().apply(batch, batch_id)
+
+    def record_losses(self, query: StreamingQuery) -> int:
+        """Log the rows, copies included, that the query has dropped since the last call, and return their number."""
+        batches = [p for p in query.recentProgress if p.batchId > self._recorded_up_to and "addBatch" in p.durationMs]
+        late = sum(state.numRowsDroppedByWatermark for batch in batches for state in batch.stateOperators)
+        if batches:
+            last = batches[-1]
+            entry = {"run_id": query.runId, "batch_id": last.batchId, "started_at": last.timestamp, "late_rows": late}
+            files.write_text(self.table.spark, f"{self._losses}/{last.batchId}.json", json.dumps(entry))
+            self._recorded_up_to = last.batchId
+            _log.info("%d rows were dropped as late", late)
+        return late
+
+
+def late_row_log(warehouse: Warehouse) -> DataFrame:
+    """The rows dropped as late by each run of the curated stream that had input, or each stretch of a long one."""
+    folder = f"{warehouse.folder}/{_LOSSES}"
+    files.make_folder(warehouse.spark, folder)
+    return warehouse.spark.read.json(folder, "run_id string, batch_id bigint, started_at timestamp, late_rows bigint")
 
 
 def quarantine_stream(warehouse: Warehouse, bronze: DataFrame, extra_rules: Sequence[Rule] = ()) -> SilverStream:
@@ -90,25 +142,14 @@ def quarantine_stream(warehouse: Warehouse, bronze: DataFrame, extra_rules: Sequ
 
 def curated_stream(
     warehouse: Warehouse, bronze: DataFrame, extra_rules: Sequence[Rule] = (), delay: timedelta = WATERMARK_DELAY
-) -> SilverStream:
+) -> CuratedStream:
     """The first copy of each valid payload of a bronze stream. `delay` bounds both lateness and state."""
-    rows = deduplicated(curation.fingerprinted(curation.valid_rows(bronze, extra_rules)), delay)
-    comment = "Each valid payload once, with its event time, flat metrics and fingerprint."
-    return SilverStream(warehouse, "telemetry_curated", rows, comment, "silver")
-
-
-def _state_settings(spark: SparkSession) -> dict[str, str]:
-    """What a stateful stream needs, and what suits it unless the session has chosen otherwise."""
-    preferred = {
-        # A backlog puts all its fingerprints into state at once, so state has to spill to disk.
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        # Counting the keys in state costs a second lookup for every write.
-        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-    }
-    required = {
-        # The empty batch that ends a run is what makes its watermark bind the next run.
-        "spark.sql.streaming.noDataMicroBatches.enabled": "true",
-    }
-    return {key: value for key, value in preferred.items() if spark.conf.get(key, None) is None} | required
+    return CuratedStream(warehouse, curation.valid_rows(bronze, extra_rules), delay)
+
+
+def _state_partitions(spark: SparkSession) -> int:
+    """On a cluster the cores at start-up say little about later, so only a single machine goes by them."""
+    chosen = spark.conf.get(STATE_PARTITIONS_SETTING, None) or spark.conf.get("spark.sql.shuffle.partitions", None)
+    if chosen is None and spark.sparkContext.master.partition("[")[0] == "local":
+        return spark.sparkContext.defaultParallelism
+    return int(chosen or spark.conf.get("spark.sql.shuffle.partitions"))

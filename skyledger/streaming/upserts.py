@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.analytics.reports import volume_measures
+from skyledger.analytics.reports import pool_volume, volume_measures
 from skyledger.functions.times import HOUR, floor_time, micros, micros_between
 from skyledger.functions.values import hash_bucket
 from skyledger.operators import curation
@@ -13,11 +13,14 @@ from skyledger.streaming.ledger import Ledger
 from skyledger.streaming.runner import LiveTable
 from skyledger.telemetry import CLOCK_TOLERANCE, LINK
 
+BUCKETS_SETTING = "spark.skyledger.satelliteBuckets"
 _BUCKETS = 16
 
 
-def satellite_bucket() -> Column:
-    return hash_bucket("satellite_id", _BUCKETS).alias("bucket")
+def satellite_bucket(warehouse: Warehouse) -> Column:
+    """A change rewrites whole buckets, so a large fleet wants many. A warehouse keeps the number it began with."""
+    buckets = warehouse.pinned("satellite_buckets", int(warehouse.spark.conf.get(BUCKETS_SETTING, str(_BUCKETS))))
+    return hash_bucket("satellite_id", buckets).alias("bucket")
 
 
 class LatestState(LiveTable):
@@ -30,6 +33,7 @@ class LatestState(LiveTable):
     KEY = ("satellite_id", "subsystem")
 
     def __init__(self, warehouse: Warehouse):
+        self._bucket = satellite_bucket(warehouse)
         self.table = MutableTable(
             warehouse,
             "latest_state",
@@ -47,13 +51,14 @@ class LatestState(LiveTable):
     def _newest(self, rows: DataFrame) -> DataFrame:
         newest = F.max(F.struct("event_ts", "battery_voltage", "signal_dbm", "ground_station_id"))
         states = rows.groupBy(*self.KEY).agg(newest.alias("newest"))
-        return states.select(*self.KEY, "newest.*", satellite_bucket())
+        return states.select(*self.KEY, "newest.*", self._bucket)
 
 
 class LiveVolume(LiveTable):
     """The volume report, kept current from each batch's new readings instead of the whole history."""
 
     def __init__(self, warehouse: Warehouse):
+        self._bucket = satellite_bucket(warehouse)
         self.ledger = Ledger(warehouse, "live_volume_readings")
         self.table = MutableTable(
             warehouse,
@@ -67,14 +72,9 @@ class LiveVolume(LiveTable):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         last_changed = floor_time(F.max("ingestion_timestamp"), HOUR).alias("last_changed")
         new = self.ledger.admit(batch, batch_id)
-        gains = new.groupBy(*LINK).agg(*volume_measures(), last_changed, satellite_bucket())
+        gains = new.groupBy(*LINK).agg(*volume_measures(), last_changed, self._bucket)
         self.table.upsert(batch_id, gains, LINK, self._add_up)
 
     @staticmethod
     def _add_up(parts: DataFrame) -> DataFrame:
-        return parts.groupBy(*LINK, "bucket").agg(
-            F.sum("record_count").alias("record_count"),
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-            F.max("last_changed").alias("last_changed"),
-        )
+        return pool_volume(parts, F.max("last_changed").alias("last_changed"))

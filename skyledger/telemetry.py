@@ -60,3 +60,6 @@ WATERMARK_DELAY = timedelta(minutes=10)
 CLOCK_TOLERANCE = timedelta(minutes=10)
 # A distance this long, either way, means a broken clock rather than a delay or a silence.
 CLOCK_FAULT = timedelta(hours=24)
+
+# How long each layer keeps a row after its ingestion.
+RETENTION = {"bronze": timedelta(days=30), "quarantine": timedelta(days=90), "curated": timedelta(days=90)}

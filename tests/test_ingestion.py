@@ -1,24 +1,32 @@
 """From landing files to the seven tables. The lines here, the broken ones too, are made up for the tests."""
 
 import json
+import threading
 from collections import Counter
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
-from skyledger.analytics import raw_lines
-from skyledger.analytics.reports import Report
+from skyledger.analytics import raw_lines, reports
 from skyledger.plans import ingestion
-from skyledger.sources.landing import typed_rows
+from skyledger.plans.catalog import jobs
+from skyledger.plans.reports import HEATMAP_STATIONS
+from skyledger.sources import files
+from skyledger.sources import landing as landing_module
+from skyledger.sources.appending import BatchNotes
+from skyledger.sources.landing import OVERFLOW, typed_rows
 from skyledger.sources.warehouse import Table, scratch_namespace
-from skyledger.streaming import medallion as medallion_module
 from skyledger.streaming.bronze import BronzeIngest
+from skyledger.streaming.gold import ReadingReports
 from skyledger.streaming.medallion import TABLES, Medallion
 from skyledger.telemetry import METRICS, PAYLOAD, RECORD_SCHEMA, TEXT_FIELDS
 from tests.awkward_fleet import START, bronze_row
 from tests.support import assert_same_rows, crash_after, file_states, query, records, tuples
 
+_SOON = timedelta(milliseconds=300)
+
 
 def _line(minute: int = 0, **changes) -> str:
     row = bronze_row(START + timedelta(minutes=minute))
@@ -148,6 +156,12 @@ def test_runs_resume_and_a_full_refresh_recovers_late_rows(spark, open_medallion
     assert medallion.run_once() == 0
     assert file_states(tmp_path / "out") == stored
     assert [medallion.read(table).count() for table in TABLES] == [8, 1, 3, 1, 3, 1, 1]
+    assert tuples(medallion.late_rows().orderBy("batch_id").select("late_rows")) == [(0,), (2,)]
+
+    with crash_after(BatchNotes, "write"):
+        medallion.full_refresh()
+    assert [spark.table(f"{medallion.namespace}.{table}").count() for table in TABLES] == [8, 1, 3, 1, 3, 1, 1]
+    assert open_medallion().read("telemetry_curated").count() == 3
 
     medallion.full_refresh()
     assert [medallion.read(table).count() for table in TABLES] == [8, 1, 5, 1, 5, 1, 1]
@@ -156,9 +170,10 @@ def test_runs_resume_and_a_full_refresh_recovers_late_rows(spark, open_medallion
 
 def test_failures_at_each_step_reach_the_caller_and_lose_or_repeat_nothing(spark, open_medallion, landing):
     _land(landing, "1.json", _line(0, firmware="v2"), _line(0), _line(1), _line(2, metrics=None))
-    for step in [(Table, "write_partition"), (medallion_module, "late_rows"), (Report, "refresh")]:
+    in_curated = (files, "move_into", lambda *arguments: "telemetry_curated" in arguments[-1])
+    for step in [(BatchNotes, "write"), in_curated, (Table, "write", lambda table, _: "monitor" in table.name)]:
         with crash_after(*step):
-            open_medallion().start().awaitTermination(timeout=120)
+            open_medallion(refresh_reports=step is not in_curated).start(_SOON).awaitTermination(timeout=300)
         assert not spark.streams.active
     medallion = open_medallion()
     medallion.run_once()
@@ -178,3 +193,87 @@ def test_a_continuous_run_counts_every_alert_once_across_its_stop(spark, small_d
         report.drop("first_alert", "last_alert"), query(small_dir, f"{expected} WHERE NOT is_valid GROUP BY ALL")
     )
     assert not spark.streams.active
+
+
+def test_a_very_wide_line_is_kept_and_stops_nothing(warehouse, landing):
+    wide = {f"k{number}": number for number in range(2_500)}
+    _land(landing, "1.json", _line(0, **wide), _line(1, firmware="v2"))
+    BronzeIngest(warehouse, str(landing)).catch_up()
+    _land(landing, "2.json", _line(2, later=True, _overflow="its own"))
+    rows = records(BronzeIngest(warehouse, str(landing)).catch_up().orderBy("event_timestamp"))
+    assert [json.loads(row[OVERFLOW] or "null") for row in rows] == [wide, None, None]
+    found = [(row["satellite_id"], row["firmware"], row["later"], row["_overflow_"]) for row in rows]
+    assert found == [("SAT-1", None, None, None), ("SAT-1", "v2", None, None), ("SAT-1", None, True, "its own")]
+
+
+def test_the_most_frequent_fields_get_the_last_columns(warehouse, landing, monkeypatch):
+    monkeypatch.setattr(landing_module, "MAX_COLUMNS", len(RECORD_SCHEMA) + 1)
+    _land(landing, "1.json", '{"a": [1]}', '{"b": 2}', '{"b": 3}')
+    bronze = BronzeIngest(warehouse, str(landing)).catch_up()
+    assert_same_rows(bronze.select("b", OVERFLOW), [(None, '{"a":[1]}'), (2, None), (3, None)])
+
+
+def test_files_with_hidden_names_are_ingested_under_those_names(spark, tmp_path):
+    paths = ["_b.json", ".c.json", "_GS/d.json", "GS/e._COPYING_", "unhidden~f~", "plain.json"]
+    columns = "file_path string, line_no long, landed_at timestamp, raw_line string"
+    lines = spark.createDataFrame([(path, 1, START, "{}") for path in paths], columns)
+    lines.write.parquet(str(tmp_path / "landing_lines.parquet"))
+    assert_same_rows(ingestion.bronze_ingest(spark, str(tmp_path)).select("_source_file"), zip(paths))
+
+
+def test_a_line_counts_once_for_a_path_that_it_spells_twice(spark):
+    census = raw_lines.field_census(spark.createDataFrame([('{"a.b": 1, "a": {"b": 2}}',)], "raw_line string"))
+    assert_same_rows(census.select("field_path", "kind", "present_lines"), [("a", "struct", 1), ("a.b", "bigint", 1)])
+
+
+def _reading(minute: int, satellite: str) -> str:
+    metrics = {"battery_voltage": 20.0 + minute * 7 % 11, "signal_dbm": -60.0 - minute % 37}
+    return _line(minute, satellite_id=satellite, metrics=metrics)
+
+
+def test_reports_follow_small_deliveries_and_outlive_expired_rows(spark, open_medallion, landing, tmp_path):
+    # Frames that fill within two hours, within days, only from all history, and not at all.
+    minutes = {"steady": range(9_700, 10_000), "sparse": range(7_000, 10_000, 45), "returning": range(60), "new": []}
+    _land(landing, "1.json", *(_reading(m, name) for name, own in minutes.items() for m in own), _line(metrics=None))
+    medallion = open_medallion()
+    medallion.run_once()
+    monitor_files = file_states(tmp_path / "out" / "generation-0" / reports.VOLTAGE_REPORT.name)
+    invalid = [_line(metrics=None), _line(metrics=None, satellite_id="new")]
+    _land(landing, "2.json", *(_reading(m, name) for name in minutes for m in (9_995, 10_030)), *invalid)
+    medallion.run_once()
+
+    assert len(monitor_files.items() - file_states(tmp_path / "out").items()) == 1 < len(monitor_files)
+    for report in (reports.VOLUME_REPORT, reports.VOLTAGE_REPORT, reports.SIGNAL_REPORT, reports.ALERT_REPORT):
+        silver = medallion.read("telemetry_quarantine" if report is reports.ALERT_REPORT else "telemetry_curated")
+        assert_same_rows(medallion.read(report.name), report.build(silver))
+    medallion.read("bronze_telemetry").write.parquet(str(tmp_path / "bronze_telemetry.parquet"))
+    for name, dataset in medallion.dashboard(HEATMAP_STATIONS).items():
+        assert_same_rows(dataset, jobs()[name](spark, str(tmp_path)))
+
+    readings = medallion.read("telemetry_curated").count()
+    expired = medallion.expire(datetime.now(UTC) + timedelta(days=32))
+    assert [layer for layer, days in expired.items() if days] == ["bronze"]
+    medallion.expire(datetime.now(UTC) + timedelta(days=92))
+    _land(landing, "3.json", _reading(10_031, "steady"), _reading(10_030, "steady"))
+    medallion.run_once()
+    assert [medallion.read(table).count() for table in TABLES] == [2, 0, 1, 4, readings + 1, 4, 1]
+
+
+def test_streams_stay_up_until_a_field_appears_and_never_wait_for_reports(open_medallion, landing):
+    medallion, may_report, silver_runs = open_medallion(), threading.Event(), []
+    with mock.patch.object(ReadingReports, "apply", lambda *_: may_report.wait(600)):
+        running = medallion.start(_SOON)
+        try:
+            for minute, fields in enumerate([{}, {}, {"firmware": "v2"}]):
+                _land(landing, "_upload", _line(minute, **fields))
+                (landing / "_upload").rename(landing / f"{minute}.json")
+                for upstream in range(3):
+                    running.queries[upstream].processAllAvailable()
+                silver_runs.append(running.queries[2].runId)
+            may_report.set()
+            running.processAllAvailable()
+        finally:
+            may_report.set()
+            running.stop()
+    assert silver_runs[0] == silver_runs[1] != silver_runs[2]
+    assert_same_rows(medallion.read("telemetry_curated").select("firmware"), [(None,), (None,), ("v2",)])

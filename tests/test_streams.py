@@ -12,21 +12,22 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.functions.kernels import thin_floods
 from skyledger.plans import silver
 from skyledger.plans.catalog import statements
+from skyledger.session import overridden
 from skyledger.sources.dataset import read_table, stream_folder
+from skyledger.streaming import silver as silver_streams
 from skyledger.streaming.alarms import BatteryAlarms
 from skyledger.streaming.ledger import LateAcceptingCuration, RollingLedger
 from skyledger.streaming.retransmits import RetransmitMatches, both_streams
 from skyledger.streaming.runner import for_each_batch
 from skyledger.streaming.sessions import ContactSessions, SilenceAlerts
-from skyledger.streaming.silver import curated_stream, quarantine_stream
-from skyledger.streaming.upserts import LatestState, LiveVolume
+from skyledger.streaming.silver import STATE_PARTITIONS_SETTING, curated_stream, late_row_log, quarantine_stream
+from skyledger.streaming.upserts import BUCKETS_SETTING, LatestState, LiveVolume
 from skyledger.streaming.windows import PlaneHealth, QuarantineRate, SlidingSignal
 from skyledger.telemetry import BRONZE_SCHEMA, LINEAGE, PAYLOAD
 from tests.awkward_fleet import SCHEMAS, START, bronze_row
-from tests.support import assert_same_rows, bronze_frame, crash_after, query, records, run_sql, tuples
+from tests.support import assert_same_rows, bronze_frame, crash_after, file_states, query, records, run_sql, tuples
 
 
 class Inbox:
@@ -147,9 +148,56 @@ def test_rows_at_or_behind_the_watermark_are_dropped_and_counted(warehouse, inbo
     assert _minutes(stream.table.read()) == [-2, 0, 5, 31, 40, 41]
 
 
-def test_a_flood_of_copies_is_thinned_to_one_and_other_rows_pass():
-    batches = [pa.record_batch({"key": list(keys)}) for keys in ("abaaca", "aaabbd", "ef", "eee")]
-    assert "".join(key for batch in thin_floods("key", 3, batches) for key in batch["key"].to_pylist()) == "abcbbdefe"
+@pytest.mark.parametrize("spread_floods", [False, True])
+def test_every_late_copy_of_a_flood_is_counted_and_logged(spark, warehouse, inbox, monkeypatch, spread_floods):
+    monkeypatch.setattr(silver_streams, "_FEW_PARTITIONS", 2 if spread_floods else 3)
+    with overridden(spark, {STATE_PARTITIONS_SETTING: "3"}):
+        stream = curated_stream(warehouse, inbox.stream)
+    settings = spark.conf.getAll
+    for minutes in ([40] * 500, [0] * 500 + [40] * 500 + [41]):
+        inbox.deliver([*map(_at, minutes)])
+        stream.catch_up()
+    assert tuples(late_row_log(warehouse).orderBy("batch_id").select("late_rows")) == [(0,), (500,)]
+    assert _minutes(stream.table.read()) == [40, 41]
+    assert spark.conf.getAll == settings
+    saved = Path(warehouse.progress("telemetry_curated").removeprefix("file:"), "offsets", "0").read_text()
+    assert "RocksDBStateStoreProvider" in saved and '"spark.sql.shuffle.partitions":"3"' in saved
+
+
+def test_a_flood_is_spread_over_tasks_without_python(spark, warehouse, inbox, monkeypatch, capsys):
+    monkeypatch.setattr(silver_streams, "_FEW_PARTITIONS", 1)
+    for _ in range(4):
+        inbox.deliver([_at(0)] * 100)
+    running = curated_stream(warehouse, inbox.stream).start()
+    running.awaitTermination()
+    final, salted = (state.numRowsUpdated for state in running.recentProgress[0].stateOperators)
+    assert final == 1 < salted
+    running.explain()
+    plan = capsys.readouterr().out
+    assert "_salt" in plan and "Arrow" not in plan and "Python" not in plan
+
+
+def test_the_watermark_also_holds_before_1970(warehouse, inbox):
+    for year, late in [(1960, 0), (1950, 1)]:
+        inbox.deliver([_at(0, event_timestamp=f"{year}-01-01T00:00:00Z")])
+        assert curated_stream(warehouse, inbox.stream).catch_up() == late
+
+
+def test_partitions_follow_event_hours_and_not_batches(spark, warehouse):
+    accepting = LateAcceptingCuration(warehouse)
+    for batch_id in range(8):
+        accepting.apply(bronze_frame(spark, [_at(12 * batch_id)]), batch_id)
+    assert (len(accepting.table.partitions()), accepting.table.notes.count(), accepting.read().count()) == (2, 8, 8)
+
+
+def test_a_small_delivery_leaves_most_buckets_untouched(spark, warehouse):
+    with overridden(spark, {BUCKETS_SETTING: "40"}):
+        LatestState(warehouse).apply(bronze_frame(spark, [_at(0, satellite_id=f"SAT-{n}") for n in range(300)]), 0)
+    state = LatestState(warehouse)
+    before = file_states(state.table.folder)
+    state.apply(bronze_frame(spark, [_at(n, satellite_id=f"SAT-{n % 4}") for n in range(100)]), 1)
+    assert len(before.items() & file_states(state.table.folder).items()) >= 35
+    assert state.read().count() == 300
 
 
 def test_late_rows_can_be_accepted_instead(warehouse, inbox):
