@@ -6,16 +6,17 @@ from pyspark.sql import functions as F
 from skyledger.functions import kernels
 from skyledger.functions.times import HOUR, epoch_hour, period_start
 from skyledger.operators.joins import lookup_join
+from skyledger.sources.mutable import MutableTable
 from skyledger.sources.replay import file_contents, restore_files
 from skyledger.sources.scratch import stage
-from skyledger.sources.warehouse import Table, Warehouse
+from skyledger.sources.warehouse import Warehouse
 
 
 class LandingArchive:
     """Raw lines in a few large, compressed files per landing hour, and a manifest of the original files."""
 
     def __init__(self, warehouse: Warehouse):
-        self.lines = Table(
+        self.lines = MutableTable(
             warehouse,
             "landing_archive",
             "file_path string, line_no bigint, landed_at timestamp, raw_line string, hour_no int",
@@ -25,7 +26,7 @@ class LandingArchive:
             sort_by=["file_path", "line_no"],
             compression="zstd",
         )
-        self.manifest = Table(
+        self.manifest = MutableTable(
             warehouse,
             "landing_manifest",
             "file_path string, landed_hour timestamp, line_count bigint, byte_count bigint, "
@@ -36,11 +37,16 @@ class LandingArchive:
         )
 
     def pack(self, lines: DataFrame) -> None:
-        """Archive whole landing hours: an hour that is packed again is replaced."""
+        """Add whole files to the archive. Every other file stays, and one that is packed again is held once.
+
+        After a failure, pack the same files again.
+        """
         hours = stage(lines.groupBy("file_path").agg(epoch_hour(F.min("landed_at")).alias("hour_no")))
         placed = lookup_join(lines, hours, ["file_path"])
-        self.lines.write(placed)
-        self.manifest.write(_describe_files(placed))
+        packed_before = self.manifest.read().select(*hours.columns).join(hours, "file_path", "left_semi")
+        replaced = stage(hours.union(packed_before).distinct())
+        self.lines.merge(self.lines.next_change(), lambda _: (replaced, placed))
+        self.manifest.merge(self.manifest.next_change(), lambda _: (replaced, _describe_files(placed)))
 
     def verify(self) -> DataFrame:
         """Rebuild the manifest from the archived lines alone, and fail unless it equals the stored one."""

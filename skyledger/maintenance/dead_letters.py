@@ -31,19 +31,25 @@ class DeadLetters:
             warehouse,
             "released_readings",
             "satellite_id string, subsystem string, ground_station_id string, battery_voltage double, "
-            "signal_dbm double, estimated_ts timestamp, error_code string, copies bigint, replay_no bigint",
+            "signal_dbm double, estimated_ts timestamp, error_code string, raw_payload string, replay_no bigint",
             "Rows released from quarantine, timed by their ingestion.",
             quality="silver",
             partition_by=["replay_no"],
         )
 
     def load(self, bronze: DataFrame) -> None:
-        """Start the quarantine with the invalid ones among these rows, unless it has been started."""
-        self.held.load(self._letters(bronze))
+        """Quarantine those invalid rows of a whole bronze table that are neither held nor released already."""
+        change, letters = self._next_change(), self._dated(curation.quarantined(bronze))
+        if change:
+            # The JSON has the lineage, so equal texts are the same row, or its repeats within one file.
+            seen = self.held.read().select("raw_payload").union(self.released.read().select("raw_payload"))
+            unseen = _revalidated(letters.select("raw_payload").exceptAll(seen))
+            letters = self._dated(unseen.withColumn("quarantine_timestamp", F.current_timestamp()))
+        self.held.append(change, letters)
 
     def add(self, bronze: DataFrame) -> None:
         """Quarantine the invalid ones among further rows."""
-        self.held.append(self.held.next_change(), self._letters(bronze))
+        self.held.append(self._next_change(), self._dated(curation.quarantined(bronze)))
 
     def replay(self) -> DataFrame:
         """Validate the stored records again, release those that qualify, and return all released so far.
@@ -54,10 +60,7 @@ class DeadLetters:
         replay_no = self.held.next_change()
         freed = _revalidated(self.held.read()).where(_is_releasable())
         self.released.write_partition(
-            replay_no,
-            freed.groupBy(
-                *_RELEASED_AS, floor_time("ingestion_timestamp", SECOND).alias("estimated_ts"), "error_code"
-            ).agg(F.count("*").alias("copies")),
+            replay_no, freed.withColumn("estimated_ts", floor_time("ingestion_timestamp", SECOND))
         )
 
         def without_released(stored: DataFrame) -> Rewrite:
@@ -67,11 +70,18 @@ class DeadLetters:
             return Rewrite(still_held, may_empty=dates)
 
         self.held.rewrite(replay_no, without_released)
-        return self.released.read().drop("replay_no")
-
-    def _letters(self, bronze: DataFrame) -> DataFrame:
-        letters = curation.quarantined(bronze).withColumn("ingestion_date", utc_date("ingestion_timestamp"))
-        return letters.select(*self.held.schema.names)
+        alike = self.released.read().groupBy(*_RELEASED_AS, "estimated_ts", "error_code")
+        return alike.agg(F.count("*").alias("copies"))
+
+    def _next_change(self) -> int:
+        """The number for adding rows. What an unfinished replay released under it is still held, and is taken back."""
+        change = self.held.next_change()
+        if not self.released.read().where(F.col("replay_no") == change).isEmpty():
+            self.released.clear_partition(change)
+        return change
+
+    def _dated(self, letters: DataFrame) -> DataFrame:
+        return letters.withColumn("ingestion_date", utc_date("ingestion_timestamp")).select(*self.held.schema.names)
 
 
 def _revalidated(letters: DataFrame) -> DataFrame:

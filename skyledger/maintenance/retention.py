@@ -1,7 +1,7 @@
 """Expiring rows by the time they were ingested."""
 
 from collections.abc import Mapping
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -10,31 +10,46 @@ from pyspark.sql import functions as F
 from skyledger.functions.times import utc_date
 from skyledger.operators import curation
 from skyledger.operators.joins import distinct_values
+from skyledger.sources import files
 from skyledger.sources.mutable import MutableTable, Rewrite
 from skyledger.sources.scratch import stage
 from skyledger.sources.warehouse import Warehouse
+from skyledger.telemetry import PAYLOAD, RETENTION
 
-# How long each layer keeps a row.
-RETENTION = {"bronze": timedelta(days=30), "quarantine": timedelta(days=90), "curated": timedelta(days=90)}
+_REJECTION_TIME = "quarantine_timestamp"
 
 
 def dated_layers(warehouse: Warehouse, bronze: DataFrame) -> list[MutableTable]:
-    """Store bronze, its quarantine and its readings by ingestion date, unless they already are."""
+    """Store bronze, its quarantine and its readings by ingestion date, adding what they lack and have not expired."""
 
-    def stored(name: str, quality: str, rows: DataFrame, in_order: bool) -> MutableTable:
+    def layer(name: str, quality: str, rows: DataFrame, in_order: bool) -> tuple[MutableTable, DataFrame]:
         dated = rows.withColumn("ingestion_date", utc_date("ingestion_timestamp"))
         comment = f"The {name} layer by ingestion date."
         table = MutableTable(
             warehouse, name, dated.schema, comment, quality, partition_by=["ingestion_date"], arrives_in_order=in_order
         )
-        table.load(dated)
-        return table
+        cutoff = max(map(datetime.fromisoformat, files.children(table.spark, _cutoffs(table))), default=None)
+        return table, dated.where(F.col("ingestion_timestamp") >= F.lit(cutoff)) if cutoff else dated
 
-    return [
-        stored("bronze", "bronze", bronze, in_order=True),
-        stored("quarantine", "silver_quarantine", curation.quarantined(bronze), in_order=True),
-        stored("curated", "silver", curation.timed_readings(bronze), in_order=False),
-    ]
+    every_row = [layer("bronze", "bronze", bronze, in_order=True)]
+    every_row.append(layer("quarantine", "silver_quarantine", curation.quarantined(bronze), in_order=True))
+    for table, rows in every_row:
+        if change := table.next_change():
+            unseen = rows.drop(_REJECTION_TIME).exceptAll(table.read().drop(_REJECTION_TIME))
+            rows = unseen.withColumn(_REJECTION_TIME, F.current_timestamp()).select(*rows.columns)
+        table.append(change, rows)
+
+    curated, readings = layer("curated", "silver", curation.timed_readings(bronze), in_order=False)
+    if curated.next_change():
+        earliest = [F.min(name).alias(name) for name in ("ingestion_timestamp", "ingestion_date")]
+        readings = readings.unionByName(curated.read()).groupBy(*PAYLOAD, "event_ts").agg(*earliest)
+    curated.level_with(readings)
+    return [*(table for table, _ in every_row), curated]
+
+
+def _cutoffs(table: MutableTable) -> str:
+    """A folder with an empty file named after each instant before which the table has been expired."""
+    return table.warehouse.progress(f"{table.name}_cutoffs")
 
 
 def expire(table: MutableTable, before: datetime) -> None:
@@ -49,6 +64,9 @@ def expire(table: MutableTable, before: datetime) -> None:
         return Rewrite(stored.where((date == utc_date(cutoff)) & date.isin(dates) & ~is_expired), may_empty=dates)
 
     table.rewrite(table.next_change(), without_expired)
+    note = f"{_cutoffs(table)}/{before.astimezone(UTC):%Y%m%dT%H%M%S.%fZ}"
+    if not files.exists(table.spark, note):
+        files.write_text(table.spark, note)
 
 
 def apply_retention(

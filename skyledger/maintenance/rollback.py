@@ -13,7 +13,7 @@ from skyledger.telemetry import PAYLOAD, READING_COLUMNS
 
 
 def curated_with_lineage(warehouse: Warehouse, bronze: DataFrame) -> MutableTable:
-    """The curated table that `withdraw_corrupt_files` works on, loaded from bronze unless it already was."""
+    """The curated table that `withdraw_corrupt_files` works on, brought level with bronze as it is now."""
     table = MutableTable(
         warehouse,
         "curated_with_lineage",
@@ -22,7 +22,7 @@ def curated_with_lineage(warehouse: Warehouse, bronze: DataFrame) -> MutableTabl
         quality="silver",
         partition_by=["event_hour"],
     )
-    table.load(_by_hour(curation.first_arrivals(bronze)))
+    table.level_with(_by_hour(curation.first_arrivals(bronze)))
     return table
 
 

@@ -16,6 +16,9 @@ from skyledger.maintenance.satellite_store import SatelliteStore
 from skyledger.operators import curation
 from skyledger.plans import maintenance
 from skyledger.plans.catalog import statements
+from skyledger.plans.inputs import NAMESPACE_SETTING, TABLES_SETTING
+from skyledger.session import overridden
+from skyledger.sources import files
 from skyledger.sources.dataset import read_bronze, read_table
 from skyledger.sources.replay import restore_files
 from skyledger.sources.warehouse import Table
@@ -36,7 +39,7 @@ def resent(spark, awkward_dir):
 def test_an_interrupted_and_a_repeated_merge_leave_no_duplicates(warehouse, awkward_dir, bronze, resent):
     store = CuratedStore(warehouse)
     store.add(bronze)
-    with crash_after(Table, "write"):
+    with crash_after(files, "move_into"):
         store.add_retransmits(resent)
     store.add_retransmits(resent)
     store.add_retransmits(resent)
@@ -148,3 +151,47 @@ def test_a_lookup_returns_whole_satellites_from_their_buckets_only(spark, awkwar
     assert_same_rows(found, query(awkward_dir, expected))
     found.explain("formatted")
     assert "PartitionFilters: [bucket" in capsys.readouterr().out
+
+
+def test_packing_more_files_of_an_hour_keeps_the_earlier_ones(spark, warehouse, tmp_path):
+    archive, columns = LandingArchive(warehouse), "file_path string, line_no long, landed_at timestamp, raw_line string"
+    for names in ("a", "bc", "b"):
+        archive.pack(spark.createDataFrame([(f"{name}.json", 1, START, name) for name in names], columns))
+    assert archive.verify().count() == 3
+    archive.restore(str(tmp_path / "restored"))
+    assert [(tmp_path / "restored" / f"{name}.json").read_text() for name in "abc"] == ["a\n", "b\n", "c\n"]
+
+
+@pytest.fixture
+def grow_and_run(spark, warehouse, tmp_path):
+    """Add rows to a bronze table, and run a job over it that keeps its tables."""
+
+    def run(job, *rows: dict) -> list[tuple]:
+        bronze_frame(spark, list(rows)).write.mode("append").parquet(str(tmp_path / "bronze_telemetry.parquet"))
+        with overridden(spark, {TABLES_SETTING: warehouse.folder, NAMESPACE_SETTING: warehouse.namespace}):
+            return tuples(job(spark, str(tmp_path)))
+
+    return run
+
+
+def test_a_resumed_replay_releases_the_rows_that_came_since(grow_and_run, warehouse):
+    timeless, broken = bronze_row(event_timestamp=None), bronze_row(volts=None)
+    assert [row[-1] for row in grow_and_run(maintenance.quarantine_replay, timeless, broken)] == [1]
+    assert [row[-1] for row in grow_and_run(maintenance.quarantine_replay, timeless, broken)] == [2]
+    assert warehouse.read("dead_letters").count() == 2
+
+
+def test_a_resumed_rollback_holds_what_a_fresh_one_would(grow_and_run, warehouse):
+    grow_and_run(maintenance.source_file_rollback, bronze_row(dbm=-1.0), bronze_row(volts=None))
+    assert warehouse.read("curated_with_lineage").isEmpty()
+    grow_and_run(maintenance.source_file_rollback, bronze_row(dbm=-2.0), bronze_row(dbm=-1.0))
+    assert_same_rows(warehouse.read("curated_with_lineage").select("signal_dbm", "copies"), [(-1.0, 2), (-2.0, 1)])
+
+
+def test_resumed_retention_stores_new_rows_and_revives_no_expired_one(grow_and_run):
+    now = maintenance.RETENTION_RUN_TIME
+    fresh, invalid = bronze_row(now), bronze_row(now, volts=None)
+    grow_and_run(maintenance.retention_expiry, bronze_row(now - timedelta(days=91)), fresh, invalid)
+    counts = grow_and_run(maintenance.retention_expiry, fresh, invalid, bronze_row(now, dbm=-1.0))
+    expected = [("bronze", 5), ("quarantine", 2), ("curated", 2)]
+    assert_same_rows(counts, [(layer, now.date(), rows, rows, 0) for layer, rows in expected])
