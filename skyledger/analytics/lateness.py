@@ -24,7 +24,7 @@ def arrival_lag(timed_readings: DataFrame, percents: Sequence[int] = (50, 95, 99
         .rows.groupBy("ground_station_id", elapsed("event_ts", "ingestion_timestamp").alias("lag"))
         .agg(F.count("*").alias("copies"), F.count_if(F.col("newest") > F.col("event_ts")).alias("overtaken"))
     )
-    sizes = lags.groupBy("ground_station_id").agg(F.sum("copies").alias("readings"))
+    sizes = stage(lags.groupBy("ground_station_id").agg(F.sum("copies").alias("readings")))
     ranked = Series.of(lags, ["ground_station_id"], ["lag"]).running({"rank": total("copies")}).rows
 
     def percentile(percent: int) -> Column:

@@ -123,8 +123,11 @@ def _cut_once(points: DataFrame, stretches: DataFrame, min_points: int, min_gain
     )
     left, right = F.col("left"), F.col("size") - F.col("left")
     gain = F.when(F.least(left, right) >= min_points, F.col("excess") ** 2 * F.col("size") / (left * right))
-    best = F.min(F.when(gain > min_gain + TIE, F.struct(-F.rint(gain / TIE), "minute")))
-    cuts = prefixes.rows.groupBy(*_STRETCH).agg(best["minute"].alias("cut"), best.isNull().alias("stays_whole"))
+    gains = stage(prefixes.rows.select(*_STRETCH, "minute", gain.alias("gain")))
+    peaks = stage(gains.groupBy(*_STRETCH).agg(F.max("gain").alias("peak")))
+    best = F.min(F.when((F.col("peak") > min_gain + TIE) & (F.col("gain") >= F.col("peak") - TIE), F.col("minute")))
+    places = lookup_join(gains, peaks, _STRETCH).groupBy(*_STRETCH)
+    cuts = places.agg(best.alias("cut"), best.isNull().alias("stays_whole"))
     return lookup_join(points, stage(cuts), _STRETCH, "left").select(
         "satellite_id",
         "minute",

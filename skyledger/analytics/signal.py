@@ -12,8 +12,8 @@ from skyledger.operators.series import Series, total
 from skyledger.sources.scratch import stage
 from skyledger.telemetry import LINK, SIGNAL_TIERS
 
-# The station offsets are solved as one dense system, with a row and a column per listed station.
-_MAX_STATIONS = 1_000
+# The station offsets are final when their equations' residual has shrunk to this share.
+_RESIDUAL_SHARE = 1e-13
 # Percentile estimates are off by at most one part in this many of the ranks.
 _PERCENTILE_ACCURACY = 1_000
 
@@ -106,7 +106,7 @@ def hourly_drift(readings: DataFrame) -> DataFrame:
 
     distance = F.col("now_so_far") / F.col("signals") - F.col("before_so_far") / F.col("previous_signals")
     return (
-        lookup_join(cumulative.rows, sizes, keys)
+        lookup_join(cumulative.rows, stage(sizes), keys)
         .groupBy(*keys, "signals", "previous_signals")
         .agg(
             mean("now").alias("mean_dbm"),
@@ -120,15 +120,16 @@ def split_bias(readings: DataFrame, ground_stations: DataFrame) -> DataFrame:
     """Least-squares split of signal strength into a level per satellite and an offset per station.
 
     Satellites are many and stations few, so Spark eliminates the levels from the normal equations.
-    That leaves one equation per station, which is solved directly: no iteration, no tolerance.
+    That leaves one sparse equation for each listed station that heard anything.
     """
-    stations = sorted(distinct_values(ground_stations, "ground_station_id", _MAX_STATIONS))
-    station_no = (F.array_position(F.lit(stations).cast("array<string>"), F.col("ground_station_id")) - 1).cast("int")
-    links = (
-        readings.where(F.col("signal_dbm").isNotNull() & F.col("ground_station_id").isin(stations))
+    listed = lookup_join(readings, ground_stations.select("ground_station_id"), ["ground_station_id"], "left_semi")
+    links = stage(
+        listed.where(F.col("signal_dbm").isNotNull())
         .groupBy(*LINK)
         .agg(F.count("*").alias("heard"), F.avg("signal_dbm").alias("mean"))
     )
+    stations = sorted(distinct_values(links, "ground_station_id"))
+    station_no = (F.array_position(F.lit(stations).cast("array<string>"), F.col("ground_station_id")) - 1).cast("int")
     satellites = stage(
         links.groupBy("satellite_id").agg(
             F.sum("heard").alias("readings"),
@@ -153,8 +154,8 @@ def split_bias(readings: DataFrame, ground_stations: DataFrame) -> DataFrame:
 def _station_offsets(satellites: DataFrame, count: int) -> list[float]:
     """Solve the stations' equations, for each group of stations that satellites connect.
 
-    A satellite has at most one link per listed station, so all that is summed and collected here is a
-    matrix of stations by stations, whatever the traffic.
+    A satellite has at most one link per listed station, so all that is summed and collected here is
+    one term for each two stations that share a satellite, whatever the traffic.
     """
     terms = (
         satellites.select("readings", "satellite_mean", F.inline("links"), "links")
@@ -166,20 +167,37 @@ def _station_offsets(satellites: DataFrame, count: int) -> list[float]:
             F.sum(F.col("heard") * (F.col("mean") - F.col("satellite_mean"))).alias("excess"),
         )
     )
-    coupling, heard, excess = np.zeros((count, count)), np.zeros(count), np.zeros(count)
-    for term in terms.collect():
-        coupling[term.station, term.other] = term.coupling
-        if term.station == term.other:
-            heard[term.station], excess[term.station] = term.heard, term.excess
-
-    reaches = (coupling > 0).astype(float)
-    for _ in range(count.bit_length()):
-        reaches = np.sign(reaches @ reaches)
+    found = terms.orderBy("station", "other").toArrow()
+    station, other, coupling = (found[name].to_numpy() for name in ("station", "other", "coupling"))
+    heard, excess = (found[name].to_numpy()[station == other] for name in ("heard", "excess"))
+    groups = np.arange(count)
+    while (groups[station] != groups[other]).any():
+        np.minimum.at(groups, station, groups[groups[other]])
+
     offsets = np.zeros(count)
-    for group in {tuple(np.flatnonzero(row)) for row in reaches if row.any()}:
-        members = list(group)
-        weights = heard[members]
-        # The last term makes the weighted offsets sum to zero, which makes the solution unique.
-        system = np.diag(weights) - coupling[np.ix_(members, members)] + np.outer(weights, weights) / weights.sum()
-        offsets[members] = np.linalg.solve(system, excess[members])
+    for group in np.unique(groups):
+        members, inside = np.flatnonzero(groups == group), groups[station] == group
+        pairs = np.searchsorted(members, [station[inside], other[inside]])
+        offsets[members] = _solve_group(pairs, coupling[inside], heard[members], excess[members])
     return offsets.tolist()
+
+
+def _solve_group(pairs: np.ndarray, coupling: np.ndarray, heard: np.ndarray, excess: np.ndarray) -> np.ndarray:
+    """Conjugate gradients, scaled by the stations' readings. A signal that is not finite leaves no solution."""
+    if not np.isfinite(excess).all():
+        return np.full(len(heard), np.nan)
+
+    def applied_to(values: np.ndarray) -> np.ndarray:
+        # The last term makes the weighted offsets sum to zero, which makes the solution unique.
+        coupled = np.bincount(pairs[0], coupling * values[pairs[1]])
+        return heard * values - coupled + heard * (heard @ values) / heard.sum()
+
+    offsets, residual, direction = np.zeros(len(heard)), excess, excess / heard
+    size = first_size = residual @ direction
+    while size > _RESIDUAL_SHARE**2 * first_size:
+        response = applied_to(direction)
+        step = size / (direction @ response)
+        offsets, residual = offsets + step * direction, residual - step * response
+        earlier_size, size = size, residual @ (residual / heard)
+        direction = residual / heard + size / earlier_size * direction
+    return offsets

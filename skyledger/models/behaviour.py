@@ -53,8 +53,9 @@ def _standardised(profiles: DataFrame) -> Column:
 
 def _best_centres(points: DataFrame, classes: int) -> list[list[float]]:
     """The centres of the tightest of several k-means runs."""
-    count = points.count()
-    if count == 0:
+    count, highest = points.agg(F.count("*"), F.max(F.array_max("point"))).first()
+    # Standardised points that are all alike are all zero, and k-means needs two that differ.
+    if not highest:
         return [[0.0] * len(_FEATURES)]
     # Seeded sampling repeats only if every run sees the same rows in the same order and partitions.
     vectors = (

@@ -9,8 +9,7 @@ from datetime import timedelta
 from functools import reduce
 from operator import add
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -77,15 +76,20 @@ def _seen_from(satellites: DataFrame) -> DataFrame:
 
 
 def _learn_weights(histories: DataFrame) -> list[float]:
-    """Ridge regression on past forecasts; with too few of them, the last step is carried forward."""
+    """Ridge regression on past forecasts, however few. Only without any is the last step carried forward."""
     following = [F.get("steps", F.col("origin") - ahead) for ahead in range(1, _STEPS_AHEAD + 1)]
     examples = (
         _seen_from(histories.withColumn("origin", F.explode(F.lit(list(_TRAINING_ORIGINS)))))
         .select("shape", (reduce(add, following) / _STEPS_AHEAD - F.col("level")).alias("label"))
         .where(F.col("label").isNotNull())
     )
-    count, spread = examples.agg(F.count("*"), F.stddev_pop("label")).first()
-    if count < 2 * _STEPS_BACK or spread < 1e-6:
+    # The normal equations need only the mean product of each two of an example's values.
+    values = examples.select(F.array_append("shape", F.col("label")).alias("values"))
+    pairs = values.select("values", F.posexplode("values").alias("row", "one"))
+    pairs = pairs.select("row", "one", F.posexplode("values").alias("column", "other"))
+    means = sorted(pairs.groupBy("row", "column").agg(F.avg(F.col("one") * F.col("other"))).collect())
+    if not means:
         return [1.0] + [0.0] * (_STEPS_BACK - 1)
-    regression = LinearRegression(solver="normal", regParam=_RIDGE, fitIntercept=False)
-    return regression.fit(examples.withColumn("features", array_to_vector("shape"))).coefficients.toArray().tolist()
+    products = np.reshape([mean for _, _, mean in means], (_STEPS_BACK + 1, -1))[:-1]
+    system = products[:, :-1] + _RIDGE * np.diag(products.diagonal())
+    return np.linalg.lstsq(system, products[:, -1])[0].tolist()
