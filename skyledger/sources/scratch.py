@@ -1,7 +1,7 @@
 """Intermediate results in the cluster's shared checkpoint folder, where a lost executor loses nothing."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -17,18 +17,22 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="skyledger-"))
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty shared folder. It lasts until the enclosing `scratch_scope` or the application ends."""
+def _own_folder(spark: SparkSession, label: str) -> OwnFolder:
     folder = OwnFolder(spark, _shared_folder(spark), f"skyledger-{label}")
     folder.remove_at_exit()
     _scope.get([]).append(folder)
-    return folder.path
+    return folder
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new, empty shared folder. It lasts until the enclosing `scratch_scope` or the application ends."""
+    return _own_folder(spark, label).path
 
 
 @contextmanager
@@ -49,7 +53,27 @@ def stage(rows: DataFrame) -> DataFrame:
 
     Parquet rather than `checkpoint()`: it is far smaller, and later passes read only their columns.
     """
-    spark = rows.sparkSession
-    folder = f"{scratch_folder(spark, 'stage')}/rows"
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _stored(rows, scratch_folder(rows.sparkSession, "stage"))
+
+
+class Relay:
+    """Stages a chain of results, each made from the one before, and keeps only the latest on disk."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._latest: OwnFolder | None = None
+
+    def stage(self, make: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+        """Store what `make` returns, then give back its scratch space and that of the previous result."""
+        folder = _own_folder(self._spark, "relay")
+        with scratch_scope():
+            rows = _stored(make(*arguments), folder.path)
+        if self._latest:
+            self._latest.remove()
+        self._latest = folder
+        return rows
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.sources import files
+from skyledger.sources.appending import AppendTable, BatchNotes
 from skyledger.sources.mutable import MutableTable
-from skyledger.sources.scratch import scratch_folder, scratch_scope
+from skyledger.sources.scratch import Relay, scratch_folder, scratch_scope
 from skyledger.sources.warehouse import Table, Warehouse, scratch_namespace
 from tests.support import Crash, assert_same_rows, crash_after, file_states
 
@@ -95,6 +96,26 @@ def test_a_scope_removes_its_own_scratch_space_and_no_other(spark):
     assert files.exists(spark, outer) and not files.exists(spark, inner)
 
 
+def test_a_relay_keeps_only_its_latest_result(spark):
+    relay = Relay(spark)
+    first = relay.stage(spark.range, 3)
+    first_files = first.inputFiles()
+    second = relay.stage(first.where, "id > 0")
+    assert second.count() == 2 and not any(files.exists(spark, path) for path in first_files)
+
+
+def test_an_append_that_fails_at_any_step_still_counts_once(spark, warehouse):
+    table = AppendTable(warehouse, "log", SCHEMA, "Rows by batch.", partition_by=["part"])
+    steps = [(AppendTable, "arranged"), (BatchNotes, "write"), (files, "move_into"), (AppendTable, "add_partitions")]
+    for batch, step in enumerate(steps):
+        rows = spark.createDataFrame([("a", batch, part) for part in (None, 0, batch + 1)], SCHEMA)
+        with crash_after(*step):
+            table.append(batch, rows)
+        table.append(batch, rows)
+        assert table.next_batch() == batch + 1
+    assert_same_rows(table.read(), [("a", batch, part) for batch in range(4) for part in (None, 0, batch + 1)])
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = mock.Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"
