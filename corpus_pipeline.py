@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.llm import jobs, language, simhash
 from skyledger.sources.dataset import read_table
-from skyledger.sources.scratch import stage
+from skyledger.sources.scratch import Relay
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the `documents` table of a folder through all stages."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs, relay = read_table(spark, sf_dir, "documents"), Relay(spark)
     for _, step in STAGES:
-        docs = stage(step(spark, docs, sf_dir))
+        docs = relay.stage(step, spark, docs, sf_dir)
     return docs
