@@ -19,7 +19,7 @@ from skyledger.llm import graph_steps
 from skyledger.llm.frames import map_values, named
 from skyledger.llm.vectors import usable_vector
 from skyledger.operators.joins import fits_broadcast, lookup_join
-from skyledger.sources.scratch import stage
+from skyledger.sources.scratch import Relay, stage
 
 _log = logging.getLogger(__name__)
 
@@ -73,14 +73,12 @@ class NeighbourGraph:
         self._copies = lookup_join(vectors, self._nodes.where("copies > 1").select("vector", "node"), ["vector"])
         self._vectors = _ByNode.of(self._nodes.select("node", "packed"))
 
-        groups = self._random_groups()
-        self.edges = stage(_best(self._meet(groups, max(1, degree // _RANDOM_GROUPINGS)), degree))
-        while True:
-            met = _neighbourhoods(self.edges, degree).withColumnsRenamed({"node": "key", "neighbour": "node"})
-            old = self.edges.withColumn("fresh", F.lit(False))
-            self.edges = stage(_best(old.unionByName(self._meet(met, _PROPOSALS)), degree))
-            if (self.edges.agg(F.avg(F.col("fresh").cast("int"))).first()[0] or 0) <= settled:
-                break
+        groups, relay = self._random_groups(), Relay(rows.sparkSession)
+        self.edges = relay.stage(_best, self._meet(groups, max(1, degree // _RANDOM_GROUPINGS)), degree)
+        renewed = 1.0
+        while renewed > settled:
+            self.edges = relay.stage(self._descend, degree)
+            renewed = self.edges.agg(F.zeroifnull(F.avg(F.col("fresh").cast("int")))).first()[0]
         # The random links let a search leave a cluster whose members know only each other.
         links = _neighbourhoods(self.edges, degree).select("node", "neighbour").union(groups.select("node", "next"))
         self._links = _ByNode.of(stage(links.groupBy("node").agg(F.collect_set("neighbour").alias("links"))))
@@ -133,6 +131,12 @@ class NeighbourGraph:
         proposed = groups.mapInArrow(graph_steps.local_join(self._precision, proposals), _EDGE)
         return proposed.withColumn("fresh", F.lit(True))
 
+    def _descend(self, degree: int) -> DataFrame:
+        """One iteration: the neighbours of each node meet, and every node keeps the best it now knows."""
+        met = _neighbourhoods(self.edges, degree).withColumnRenamed("node", "key")
+        proposed = self._meet(met.withColumnRenamed("neighbour", "node"), _PROPOSALS)
+        return _best(self.edges.withColumn("fresh", F.lit(False)).unionByName(proposed), degree)
+
     def _starts(self, queries: DataFrame) -> DataFrame:
         """Searches that begin at a few fixed nodes, and at the query's own vector if the index has it."""
         place = F.row_number().over(Window.partitionBy("dimensions").orderBy(F.xxhash64("node")))
