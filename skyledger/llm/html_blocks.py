@@ -3,6 +3,7 @@
 import html
 import re
 from collections import Counter, defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 # Kinds of HTML elements.
@@ -27,7 +28,10 @@ _FURNITURE_WORDS = frozenset(
     "modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply share "
     "sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+_ARTICLE_WORDS = frozenset("article content entry post story".split())
 _MODIFIER_WORDS = frozenset("category has no tag with without".split())
+# Running text of this length under a heading is taken for the article when the page declares none.
+_SHORTEST_IMPLIED_ARTICLE = 200
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))"""
@@ -164,40 +168,55 @@ class _Reader:
 
 
 def _apply_cues(elements: list[Element], blocks: list[Block]) -> None:
-    """Mark the text under cued elements, link lists outside the article, and what lies around a declared article."""
-    chars, titled, holds_main = Counter(), set(), set()
+    """Mark the text under cued elements, around the article, and in link lists outside a declared article."""
+    declared = [_under(elements, {one for one in elements if one.tag == tag}) for tag in ("article", "main")]
+    furniture = _under(elements, _cued(elements, blocks, set().union(*declared)))
+    plain = [block for block in blocks if block.element not in furniture]
+    if article := next((inside for inside in declared if _is_the_article(inside, plain)), None):
+        has_title = any(element.tag == "h1" for element in article)
+        for block in plain:
+            block.in_article = block.element in article
+            block.is_furniture = not block.in_article and (has_title or block.element.tag != "h1")
+    elif article := _implied_article(elements, [block for block in plain if not block.is_furniture]):
+        furniture.update(element for element in elements if element not in article)
+    for block in blocks:
+        block.is_furniture |= block.element in furniture
+
+
+def _under(elements: list[Element], roots: set[Element]) -> set[Element]:
+    """The roots and their descendants."""
+    found = set(roots)
+    for element in elements:
+        if element.parent in found:
+            found.add(element)
+    return found
+
+
+def _above(leaves: Iterable[Element]) -> set[Element]:
+    """The leaves and their ancestors."""
+    found = set()
+    for element in leaves:
+        while element and element not in found:
+            found.add(element)
+            element = element.parent
+    return found
+
+
+def _cued(elements: list[Element], blocks: list[Block], declared: set[Element]) -> set[Element]:
+    """The elements with a cue, except the article's own header, and a form or frame around the whole page."""
+    chars = Counter()
     for block in blocks:
         chars[block.element] += len(block.text)
     for element in reversed(elements):
         chars[element.parent] += chars[element]
-        for tag, holders in (("h1", titled), ("main", holds_main)):
-            if element.tag == tag or element in holders:
-                holders.update((element, element.parent))
+    titled, holds_main = (_above(one for one in elements if one.tag == tag) for tag in ("h1", "main"))
 
-    furniture, within = set(), {"article": set(), "main": set()}
-    for element in elements:
-        for tag, inside in within.items():
-            if element.tag == tag or element.parent in inside:
-                inside.add(element)
-        if element.parent in furniture:
-            furniture.add(element)
-        elif element.cue and element not in holds_main:
-            # With the title in it, it may be the article's own header, or a form or frame around the whole page.
-            if element.cue == "header":
-                is_content = any(element in inside for inside in within.values())
-            else:
-                is_content = element.tag in ("div", "form", "article") and 2 * chars[element] > chars[elements[0]]
-            if not (is_content and element in titled):
-                furniture.add(element)
+    def is_content(element: Element) -> bool:
+        if element.cue == "header":
+            return element in titled and (element in declared or not _ARTICLE_WORDS.isdisjoint(element.label.split()))
+        return element in titled and element.tag in ("div", "form", "article") and 2 * chars[element] > chars[None]
 
-    plain = [block for block in blocks if block.element not in furniture]
-    article = next((inside for inside in within.values() if _is_the_article(inside, plain)), None)
-    lacks_title = article is not None and article.isdisjoint(titled)
-    for block in blocks:
-        if article is not None:
-            block.in_article = block.element in article
-            block.is_furniture = not (block.in_article or (lacks_title and block.element.tag == "h1"))
-        block.is_furniture |= block.element in furniture
+    return {element for element in elements if element.cue and element not in holds_main and not is_content(element)}
 
 
 def _is_the_article(elements: set[Element], blocks: list[Block]) -> bool:
@@ -205,3 +224,25 @@ def _is_the_article(elements: set[Element], blocks: list[Block]) -> bool:
     inside = [block for block in blocks if block.element in elements]
     has_title = any(block.element.tag == "h1" for block in inside)
     return has_title or 3 * sum(len(block.text) for block in inside) > sum(len(block.text) for block in blocks)
+
+
+def _implied_article(elements: list[Element], blocks: list[Block]) -> set[Element]:
+    """The least branch with both the longest run of paragraphs and its title, and that branch's like siblings."""
+    runs = defaultdict(list)
+    for place, block in enumerate(blocks):
+        if block.element.tag == "p":
+            runs[block.element.parent].append(place)
+    chars = {parent: sum(len(blocks[place].text) for place in run) for parent, run in runs.items()}
+    branch = max(chars, key=chars.get, default=None)
+    if branch is None or len(runs[branch]) < 2 or chars[branch] < _SHORTEST_IMPLIED_ARTICLE:
+        return set()
+    headings = [block.element for block in blocks if block.element.tag in _HEADINGS]
+    title = min(headings, key=lambda heading: heading.tag, default=None)
+    if not any(block.element is title for block in blocks[: runs[branch][-1]]):
+        return set()
+    holds_title = _above([title])
+    while branch not in holds_title:
+        branch = branch.parent
+    # Sections of one article look alike, but so do the unnamed boxes of a layout.
+    alike = {one for one in elements if one.parent is branch.parent and one.label == branch.label not in ("div", "td")}
+    return _under(elements, alike | {branch})

@@ -13,6 +13,7 @@ from tests.llm.support import assert_extras_survive, prose, table
 from tests.support import assert_same_rows, records, tuples
 
 FIELDS = "url string, html string"
+LONG = prose(0, 50)
 
 
 def article(seed: int) -> list[str]:
@@ -46,6 +47,10 @@ def unmarked_page(paragraphs: list[str], offer: int = 0) -> str:
         ),
         ("<h1>T</h1><article><p>The text</p></article><div>More</div>", ["T", "The text"]),
         ("<div><p>The real text is here</p></div><article>Tease</article>", ["The real text is here", "Tease"]),
+        (f"<div><h1>T</h1><div><p>{LONG}<p>a</div><p>b</div><div><div><p>Nice post!</div></div>", ["T", LONG, *"ab"]),
+        (f"<section><h1>T</h1><p>{LONG}<p>a</section><section><p>b</section><div>Nice!</div>", ["T", LONG, *"ab"]),
+        (f"<div><h1>T</h1><p>a</div><div><h2>U</h2><p>{LONG}<p>b</div>", ["T", "a", "U", LONG, "b"]),
+        ('<div class="site-header"><h1>Site</h1></div><div class="post-header"><h1>T</h1></div><p>a', ["T", "a"]),
         pytest.param("<div><b>" * 50_000 + "deep &#" + "9" * 5000, ["deep \N{REPLACEMENT CHARACTER}"], id="deep"),
         pytest.param("a" + '<a b="' * 50_000, ["a"], id="unclosed"),
     ],
