@@ -1,12 +1,12 @@
 """Small helpers for the array code that runs inside tasks."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
 
 _CODE_POINTS = 0x110000
+_SURROGATES = range(0xD800, 0xE000)
 _BATCH_CHARS = 6_000_000
 _BATCH_TEXTS = 10_000
 
@@ -28,13 +28,14 @@ def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4")
 
 
-def character_classes(*patterns: str) -> np.ndarray:
-    """For every code point, the number from 1 of the pattern that matches it, or 0."""
-    everything = np.arange(_CODE_POINTS, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
+def character_classes(*tests: Callable[[pa.Array], pa.Array]) -> np.ndarray:
+    """For every code point, the number from 1 of the last test that its character passes, or 0."""
+    points = np.r_[:_SURROGATES.start, _SURROGATES.stop : _CODE_POINTS].astype("<u4")
+    data = np.frombuffer(points.tobytes().decode("utf-32-le").encode(), np.uint8)
+    characters = cut_at(data, np.flatnonzero(np.append(data & 0xC0 != 0x80, True))).cast(pa.large_string())
     classes = np.zeros(_CODE_POINTS, np.uint8)
-    for number, pattern in enumerate(patterns, 1):
-        for run in regex.finditer(f"{pattern}+", everything):
-            classes[run.start() : run.end()] = number
+    for number, test in enumerate(tests, 1):
+        classes[points[test(characters).to_numpy(zero_copy_only=False)]] = number
     return classes
 
 

@@ -12,6 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +28,8 @@ _FEATURES = 2**_FEATURE_BITS
 _LONGEST_NGRAM = 3
 # An odd number near 2^32 divided by the golden ratio, whose products spread well over the top bits.
 _MIXER = 0x9E3779B1
+# Words are made of letters and the marks on them.
+_CLASS_TESTS = (pc.utf8_is_alpha, partial(pc.match_substring_regex, pattern=r"\pM"))
 _LETTER = 1
 _LENGTH_CLASSES = 33
 _CLUSTERING_STEPS = 8
@@ -115,7 +118,7 @@ def fit_languages(
     """
     examples = labelled.select(named(lang).cast("string").alias("lang"), text_of(text).alias("text"))
     examples = examples.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    vectoriser = _fit_idf(examples, _Vectoriser(character_classes(r"\p{L}", r"\p{M}")))
+    vectoriser = _fit_idf(examples, _Vectoriser(character_classes(*_CLASS_TESTS)))
 
     fields = "letters long, features array<long>, weights array<double>"
     sample = _sample(examples, examples_per_language)

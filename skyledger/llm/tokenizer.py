@@ -6,11 +6,12 @@ import re
 import unicodedata
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from skyledger.llm.arrays import bytes_and_offsets, character_classes, code_points, cut_at
 from skyledger.llm.merges import MergeTable
@@ -19,7 +20,8 @@ from skyledger.llm.merges import MergeTable
 _WORD_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _CONTRACTIONS = (b"'s", b"'t", b"'re", b"'ve", b"'m", b"'ll", b"'d")
 _SQUEEZE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
-_CLASS_PATTERNS = (r"\s", r"\p{N}", r"\p{L}")
+# The classes that the patterns tell apart, in Unicode's sense: white space, numbers and letters.
+_CLASS_TESTS = (partial(pc.match_substring_regex, pattern=r"[\t-\r\x85\pZ]"), pc.utf8_is_numeric, pc.utf8_is_alpha)
 _SPACE, _NUMBER = 1, 2
 
 
@@ -102,7 +104,8 @@ def load_tokenizer(name: str, folder: str | None = None) -> Tokenizer:
     """Read a tokenizer file on the submitting machine, from `folder` or else from `$TOKENIZER_DIR`.
 
     Files that split text as GPT-2 or CLIP do are supported. Options under which the ids would not be exact
-    raise ValueError.
+    raise ValueError. Character properties come from the Unicode tables of Python and Arrow, so the very newest
+    characters may be treated otherwise than by a library with tables of another year.
     """
     return _read(Path(folder or os.environ["TOKENIZER_DIR"], name))
 
@@ -135,7 +138,7 @@ def _read(path: Path) -> Tokenizer:
         token_bytes=pa.array([spelled.get(token, b"") for token in range(size)], pa.large_binary()),
         special_ids=special_ids,
         special_pattern=re.compile(f"({specials or '(?!)'})"),
-        classes=character_classes(*_CLASS_PATTERNS),
+        classes=character_classes(*_CLASS_TESTS),
         keeps_spaces=keeps_spaces,
         composes="NFC" in normalisers,
         lowers="Lowercase" in normalisers,
