@@ -5,12 +5,12 @@ into blocks, and some block must stay within its proportional part of that budge
 range-joined on its own, over a grid, and the union of the candidates is verified in double precision.
 
 A candidate belongs to the first block that finds it, and to the grid cell of its midpoint there. It is thus
-verified in exactly one task, which reports link counts and a spanning forest instead of pairs. Rotated
+counted in exactly one task, which reports link counts and a spanning forest instead of pairs. Rotated
 coordinates are whole numbers, so that all tasks agree on whose a pair is; the budget allows for the rounding.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise, product
@@ -34,8 +34,11 @@ _FIXED_POINT = 2.0**24
 _CELL_WIDTH_IN_RADII = 4
 _CELL_BITS = 7
 _FEWEST_AXES, _MOST_AXES = 2, 8
-_PAIRS_AT_ONCE = 250_000
+# The rows and columns of the distance matrix that exist at one time.
+_PATCH_ROWS, _PATCH_COLUMNS = 192, 1_024
 _CELL = ["dimensions", "block", "cell"]
+# Some vectors, some others, and a matrix that says which pairs of them are meant.
+_Patch = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -60,8 +63,11 @@ class _Geometry:
         bounds = pairwise(dimensions * block // count for block in range(count + 1))
         return [(slice(start, end), math.ceil(reach**2 * (end - start) / dimensions)) for start, end in bounds]
 
-    def cell_of(self, points: np.ndarray, budget: int) -> np.ndarray:
-        return self._cell_number(points[:, : self.axes] // self._cell_width(budget))
+    def inside(self, cell: int, points: np.ndarray, budget: int) -> tuple[np.ndarray, int]:
+        """The grid coordinates of points near a cell, counted from its lower corner, and its width."""
+        width, on_grid = self._cell_width(budget), points[:, : self.axes]
+        corner = width * (cell >> _CELL_BITS * np.arange(on_grid.shape[1]) & 2**_CELL_BITS - 1)
+        return ((on_grid - corner + width) % (width << _CELL_BITS) - width).astype(np.float32), width
 
     def cells_near(self, points: np.ndarray, budget: int) -> tuple[np.ndarray, np.ndarray]:
         """Each (row, cell) such that the midpoint between that point and a partner can lie in that cell."""
@@ -69,16 +75,13 @@ class _Geometry:
         home, inside = np.divmod(points[:, : self.axes], width)
         crossings = np.array(list(product((0, 1), repeat=home.shape[1])))
         rows, crossed = np.nonzero(4 * np.minimum(inside, width - inside) ** 2 @ crossings.T <= budget)
-        return rows, self._cell_number(home[rows] + np.where(2 * inside < width, -1, 1)[rows] * crossings[crossed])
+        cells = home[rows].astype(np.int64) + np.where(2 * inside < width, -1, 1)[rows] * crossings[crossed]
+        return rows, cells % 2**_CELL_BITS @ (1 << _CELL_BITS * np.arange(home.shape[1]))
 
     @staticmethod
     def _cell_width(budget: int) -> int:
         return math.ceil(_CELL_WIDTH_IN_RADII * math.sqrt(budget))
 
-    @staticmethod
-    def _cell_number(cells: np.ndarray) -> np.ndarray:
-        return (cells.astype(np.int64) % 2**_CELL_BITS) @ (1 << _CELL_BITS * np.arange(cells.shape[1]))
-
 
 def near_duplicate_vectors(
     rows: DataFrame,
@@ -164,54 +167,66 @@ def _join_tile(geometry: _Geometry, tile: pa.Table) -> pa.Table:
     nodes, copies, own = (tile[name].to_numpy() for name in ("node", "copies", "own"))
     vectors = _scaled(tile["vector"].combine_chunks())
     squares, rotated = np.square(vectors).sum(axis=1), geometry.rotated(vectors)
-    subspaces = [(rotated[:, part].copy(), share) for part, share in geometry.blocks(dimensions)[: block + 1]]
-    *earlier, (points, budget) = subspaces
-
-    links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
-    for one, other in _within_range(points, budget, np.flatnonzero(own == low), np.flatnonzero(own == high)):
-        for earlier_points, earlier_budget in earlier:
-            gaps = earlier_points.take(one, axis=0) - earlier_points.take(other, axis=0)
-            is_new = np.einsum("ij,ij->i", gaps, gaps) > earlier_budget
-            one, other = one[is_new], other[is_new]
-        is_ours = geometry.cell_of((points[one] + points[other]) / 2, budget) == cell
-        one, other = one[is_ours], other[is_ours]
-        is_link = _products(vectors, one, other) / np.sqrt(squares[one] * squares[other]) >= geometry.threshold
-        one, other = one[is_link], other[is_link]
-        np.add.at(links, one, copies[other])
-        np.add.at(links, other, copies[one])
-        roots = _united(roots, one, other)
-    return pa.table({"node": nodes, "links": links, "root": nodes[roots]}).filter(links > 0)
-
-
-def _within_range(points: np.ndarray, budget: int, left: np.ndarray, right: np.ndarray) -> Iterator[np.ndarray]:
-    """The pairs of a left and a right row within the budget, in bounded batches, by a sweep along the last axis."""
-    is_self_join = np.array_equal(left, right)
-    left, right = (rows[np.argsort(points[rows, -1], kind="stable")] for rows in (left, right))
-    squares, ones = np.square(points).sum(axis=1), np.ones(len(points), np.float32)
-    # The product of such a row and such a column is the squared distance.
-    rows = np.column_stack([-2 * points, squares, ones])[left]
-    columns = np.column_stack([points, ones, squares])[right].T.copy()
-    along, reach, step = points[right, -1], math.isqrt(budget), max(1, _PAIRS_AT_ONCE // max(1, len(right)))
-    held, count = [], 0
-    for start in range(0, len(left), step):
-        strip = left[start : start + step]
-        first = start if is_self_join else np.searchsorted(along, points[strip[0], -1] - reach)
-        end = np.searchsorted(along, points[strip[-1], -1] + reach, "right")
-        close = np.flatnonzero(rows[start : start + step] @ columns[:, first:end] <= budget)
-        row, column = np.divmod(close, max(1, end - first))
-        held.append(np.stack([strip[row], right[first + column]])[:, (row < column) | (not is_self_join)])
-        count += len(close)
-        if count >= _PAIRS_AT_ONCE or start + step >= len(left):
-            yield np.hstack(held)
-            held, count = [], 0
-
-
-def _products(vectors: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    products, step = np.empty(len(one)), max(1, _PAIRS_AT_ONCE // vectors.shape[1])
-    for start in range(0, len(one), step):
-        some = slice(start, start + step)
-        products[some] = np.einsum("ij,ij->i", vectors[one[some]], vectors[other[some]])
-    return products
+    *earlier, ours = (_Subspace(rotated[:, part], budget) for part, budget in geometry.blocks(dimensions)[: block + 1])
+    in_cell, width = geometry.inside(cell, ours.points, ours.budget)
+
+    def is_link(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        return vectors[one] @ vectors[other].T / np.sqrt(np.outer(squares[one], squares[other])) >= geometry.threshold
+
+    def meet_here(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        doubled_midpoints = (np.add.outer(axis[one], axis[other]) for axis in in_cell.T)
+        return np.logical_and.reduce([(doubled >= 0) & (doubled < 2 * width) for doubled in doubled_midpoints])
+
+    # Verification goes first, because it turns down most candidates.
+    tests = [is_link, *(subspace.misses for subspace in earlier), meet_here]
+    links, roots = np.zeros(len(nodes)), np.arange(len(nodes))
+    for candidates in ours.range_join(np.flatnonzero(own == low), np.flatnonzero(own == high)):
+        one, other, linked = _narrowed(*candidates, tests)
+        links[one] += linked @ copies[other].astype(float)
+        links[other] += copies[one].astype(float) @ linked
+        row, column = np.nonzero(linked & np.not_equal.outer(roots[one], roots[other]))
+        roots = _united(roots, one[row], other[column])
+    return pa.table({"node": nodes, "links": links.astype(np.int64), "root": nodes[roots]}).filter(links > 0)
+
+
+class _Subspace:
+    """One block of a tile's rotated vectors, with its budget."""
+
+    def __init__(self, points: np.ndarray, budget: int):
+        self.points, self.budget = points, budget
+        squares, ones = np.square(points).sum(axis=1), np.ones(len(points), np.float32)
+        # The product of such a row and such a column is the squared distance.
+        self._as_rows = np.column_stack([-2 * points, squares, ones])
+        self._as_columns = np.column_stack([points, ones, squares])
+
+    def misses(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        return self._as_rows[one] @ self._as_columns[other].T > self.budget
+
+    def range_join(self, left: np.ndarray, right: np.ndarray) -> Iterator[_Patch]:
+        """The pairs of a left and a right vector within the budget, by a sweep along the last axis."""
+        is_self_join, reach = np.array_equal(left, right), math.isqrt(self.budget)
+        left, right = (side[np.argsort(self.points[side, -1], kind="stable")] for side in (left, right))
+        rows, columns, along = self._as_rows[left], self._as_columns[right].T.copy(), self.points[right, -1]
+        for top in range(0, len(left), _PATCH_ROWS):
+            strip = slice(top, top + _PATCH_ROWS)
+            first = top if is_self_join else np.searchsorted(along, self.points[left[top], -1] - reach)
+            end = np.searchsorted(along, self.points[left[strip][-1], -1] + reach, "right")
+            for start in range(first, end, _PATCH_COLUMNS):
+                span = slice(start, min(start + _PATCH_COLUMNS, end))
+                close = rows[strip] @ columns[:, span] <= self.budget
+                yield left[strip], right[span], np.triu(close, 1) if is_self_join and start == top else close
+
+
+def _narrowed(one: np.ndarray, other: np.ndarray, pairs: np.ndarray, tests: list[Callable]) -> _Patch:
+    """Keep the pairs that pass every test. A test sees only the rows and columns that still have a pair."""
+    for test in tests:
+        rows, columns = pairs.any(axis=1), pairs.any(axis=0)
+        if not (rows.all() and columns.all()):
+            one, other, pairs = one[rows], other[columns], pairs[rows].compress(columns, axis=1)
+        if not pairs.size:
+            break
+        pairs = pairs & test(one, other)
+    return one, other, pairs
 
 
 def _united(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
