@@ -2,7 +2,8 @@
 
 A list is a log of dated entries with the columns `list_name`, `pattern`, `action`, `listed_on` and
 `expires_on`. A pattern is a domain, perhaps with a path, and covers its subdomains and everything below the
-path. The action is `block`, `allow`, or `remove`, which ends the entry before it. Days are UTC.
+path; with a query it covers just that query. The action is `block`, `allow`, or `remove`, which ends the entry
+before it. Days are UTC.
 
 Captures are reduced to one row per address and day before anything is joined, so the calendar bounds the
 work for a pattern, however many captures it covers.
@@ -16,8 +17,8 @@ from skyledger.llm.frames import attach, named
 from skyledger.operators.joins import lookup_join
 from skyledger.sources.scratch import stage
 
-# Scheme, user and port are optional; the groups are the host and the path.
-_URL = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)(?::\d*)?(/[^?#]*)?"
+# Scheme, user and port are optional; the groups are the host, the path and the query.
+_URL = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)(?::\d*)?(/[^?#]*)?(\?[^#]+)?"
 # From the most lenient to the strictest.
 _ACTIONS = ("remove", "allow", "block")
 
@@ -28,10 +29,11 @@ def host_of(url: Column) -> Column:
 
 
 def address_of(url: Column) -> Column:
-    """The host and the decoded path, without doubled or final slashes, query and fragment."""
-    path = F.regexp_extract(F.coalesce(url, F.lit("")), _URL, 2)
+    """The host and the decoded path without doubled or final slashes, and any query as one more step."""
+    path, query = (F.regexp_extract(F.coalesce(F.rtrim(url), F.lit("")), _URL, group) for group in (2, 3))
     decoded = F.coalesce(F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), path)
-    return F.concat(host_of(url), F.rtrim(F.regexp_replace(decoded, "/+", "/"), F.lit("/ ")))
+    steps = F.concat(decoded, F.lit("/"), F.replace(query, F.lit("/"), F.lit("%2F")))
+    return F.concat(host_of(url), F.rtrim(F.regexp_replace(steps, "/+", "/"), F.lit("/")))
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
@@ -43,8 +45,8 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     tidy = entries.select(
         "list_name",
         address_of(F.col("pattern")).alias("pattern"),
-        F.col("listed_on").cast("date").alias("valid_from"),
-        F.col("expires_on").cast("date"),
+        F.col("listed_on").try_cast("date").alias("valid_from"),
+        F.col("expires_on").try_cast("date").alias("expires_on"),
         F.lower(F.trim("action")).alias("action"),
     ).where(F.col("pattern").rlike("^[^/]") & F.col("valid_from").isNotNull() & F.col("action").isin(*_ACTIONS))
     force = F.struct(_strictness(), F.col("expires_on").isNull(), "expires_on", "action")

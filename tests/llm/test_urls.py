@@ -43,7 +43,11 @@ def test_entries_become_intervals(spark):
 
 def test_spellings_boundaries_and_precedence(spark):
     log = [("a", "bad.example", "block", day(1), day(5)), ("b", "bad.example/my blog", "allow", day(2), None)]
+    log.append(("a", "forum.example/?thread=7", "block", day(0), None))
     cases = [
+        ("http://forum.example?thread=7#last", moment(3), True),
+        ("http://forum.example/?thread=70", moment(3), False),
+        ("http://forum.example/", moment(3), False),
         ("http://bad.example", moment(1), True),
         ("http://bad.example", moment(1) - timedelta(microseconds=1), False),
         ("http://bad.example", moment(5) - timedelta(microseconds=1), True),
