@@ -2,11 +2,14 @@
 
 import json
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.joins import covering
 from skyledger.sources import files
+from skyledger.sources.scratch import stage
 from skyledger.sources.warehouse import Table, Warehouse
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -30,13 +33,18 @@ class BatchNotes:
         files.write_text(self._spark, f"{self.folder}/{batch}", json.dumps(note))
 
 
+@dataclass
 class AppendTable(Table):
-    """A table with one partition column that grows by batches, and whose files never change once visible.
+    """A table with one partition column that grows by batches.
 
     A batch is written aside, noted, and only then moved in. So partitions follow the data and not the batches,
     a repeated batch just finishes its moves, and a stream may read the table while it is being written.
     """
 
+    # Every so many batches, the partitions that one adds to are rewritten whole, which merges their small files.
+    # A stream would take those for new, so a table that is read as one leaves this unset.
+    merge_every: int | None = None
+
     @property
     def notes(self) -> BatchNotes:
         return BatchNotes(self.warehouse, self.name)
@@ -46,10 +54,13 @@ class AppendTable(Table):
         draft = None
         if (note := self.notes.read(batch)) is None:
             draft = files.OwnFolder(self.spark, self.notes.folder, "draft")
+            if merges := bool(self.merge_every and (batch + 1) % self.merge_every == 0):
+                rows = stage(rows.select(*self.schema.names))
+                rows = rows.unionByName(self.read().where(covering(rows, self.partition_by[0])))
             writer = self.arranged(rows).write.partitionBy(*self.partition_by).option("compression", self.compression)
             writer.mode("append").parquet(draft.path)
             values = [name.partition("=")[2] for name in files.children(self.spark, draft.path) if "=" in name]
-            note = {"draft": draft.path, "partitions": values, **remarks}
+            note = {"draft": draft.path, "partitions": values, "merges": merges, **remarks}
             self.notes.write(batch, note)
         before_showing()
         self._show(note)
@@ -69,6 +80,11 @@ class AppendTable(Table):
         return self.read().where(F.col(column).isin(values))
 
     def _show(self, note: dict) -> None:
+        if note["merges"]:
+            if not files.exists(self.spark, shown := f"{note['draft']}-shown"):
+                self.write(self.spark.read.schema(self.schema).parquet(note["draft"]))
+                files.write_text(self.spark, shown)
+            return
         for value in note["partitions"]:
             part = f"{self.partition_by[0]}={value}"
             files.move_into(self.spark, f"{note['draft']}/{part}", f"{self.folder}/{part}")

@@ -33,6 +33,8 @@ _log = logging.getLogger(__name__)
 # Wider tables make Spark's planning and Parquet's writers unusable. Further fields are kept as JSON in one column.
 MAX_COLUMNS = 2_000
 OVERFLOW = "_overflow"
+# Spark forgets file names of this age, and skips a file that lands with a modification time as old.
+FILE_AGE_SETTING = "spark.skyledger.landingFileAge"
 
 # Names that bronze and the silver tables use themselves. A field with such a name gets a suffix.
 _RESERVED_NAMES = (
@@ -59,8 +61,8 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
 
 def stream_lines(spark: SparkSession, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
     """The non-blank lines of every file in the folder, at any depth, with the file's relative path."""
-    # By default Spark would skip a file that lands with a modification time over a week old.
-    reader = spark.readStream.option("recursiveFileLookup", "true").option("maxFileAge", "36500d")
+    file_age = spark.conf.get(FILE_AGE_SETTING, "36500d")
+    reader = spark.readStream.option("recursiveFileLookup", "true").option("maxFileAge", file_age)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     root = files.qualified(spark, folder)

@@ -19,6 +19,9 @@ from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.runner import LiveTable
 from skyledger.telemetry import PAYLOAD, READING_COLUMNS, READING_ORDER, ROLLING_READINGS, WATERMARK_DELAY
 
+# Each batch reads the hours that it touches, so their files are merged after this many batches.
+MERGE_EVERY = 30
+
 
 def _arrivals(bronze: DataFrame, batch_id: int) -> DataFrame:
     return curation.first_arrivals(bronze).withColumns(
@@ -37,6 +40,7 @@ class Ledger:
             "Each valid payload once, under the batch that first brought it.",
             quality="silver",
             partition_by=["event_hour"],
+            merge_every=MERGE_EVERY,
         )
 
     def admit(self, bronze: DataFrame, batch_id: int, origin: str = "live") -> DataFrame:
@@ -126,6 +130,7 @@ class LateAcceptingCuration(LiveTable):
             "Valid payloads, deduplicated within the horizon; later ones are kept and marked.",
             quality="silver",
             partition_by=["event_hour"],
+            merge_every=MERGE_EVERY,
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:

@@ -13,6 +13,7 @@ from skyledger.operators.timeline import trailing_window
 from skyledger.sources.appending import AppendTable
 from skyledger.sources.scratch import stage
 from skyledger.sources.warehouse import Table, Warehouse
+from skyledger.streaming.ledger import MERGE_EVERY
 from skyledger.streaming.runner import LiveTable
 from skyledger.telemetry import PAYLOAD, PAYLOAD_COLUMNS
 
@@ -42,6 +43,7 @@ class RetransmitMatches(LiveTable):
             "How often each valid payload arrived live and resent at each ingestion time.",
             quality="silver",
             partition_by=["event_hour"],
+            merge_every=MERGE_EVERY,
         )
         self.table = Table(
             warehouse,

@@ -12,7 +12,7 @@ from skyledger.operators.joins import join_nulls_equal
 from skyledger.operators.timeline import merge_spans, spans
 from skyledger.sources.mutable import MutableTable
 from skyledger.sources.scratch import stage
-from skyledger.sources.warehouse import Table, Warehouse
+from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.ledger import Ledger
 from skyledger.streaming.runner import LiveTable
 from skyledger.telemetry import LINK
@@ -86,11 +86,12 @@ class SilenceAlerts(LiveTable):
             quality="silver",
             partition_by=["end_hour"],
         )
-        self.table = Table(
+        self.table = MutableTable(
             warehouse,
             "silence_alerts",
-            "satellite_id string, last_heard timestamp, alert_at timestamp, resumed_at timestamp",
+            "satellite_id string, last_heard timestamp, alert_at timestamp, resumed_at timestamp, end_hour int",
             "Silences of over ten minutes; an alert is open while resumed_at is null.",
+            partition_by=["end_hour"],
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -107,6 +108,7 @@ class SilenceAlerts(LiveTable):
                 F.col("span_end").alias("last_heard"),
                 shifted("span_end", self.PATIENCE).alias("alert_at"),
                 F.lead("span_start").over(Window.partitionBy("satellite_id").orderBy("span_start")).alias("resumed_at"),
+                "end_hour",
             )
         )
-        self.table.write(silences.where(F.col("alert_at") < clock))
+        self.table.level_with(silences.where(F.col("alert_at") < clock))

@@ -116,6 +116,18 @@ def test_an_append_that_fails_at_any_step_still_counts_once(spark, warehouse):
     assert_same_rows(table.read(), [("a", batch, part) for batch in range(4) for part in (None, 0, batch + 1)])
 
 
+def test_merging_small_files_keeps_every_row_once(spark, warehouse):
+    table = AppendTable(warehouse, "log", SCHEMA, "Rows by batch.", partition_by=["part"], merge_every=3)
+    batches = [spark.createDataFrame([("a", batch, 1)], SCHEMA) for batch in range(3)]
+    table.append(0, batches[0])
+    table.append(1, batches[1])
+    with crash_after(Table, "write"):
+        table.append(2, batches[2])
+    table.append(2, batches[2])
+    assert_same_rows(table.read(), [("a", batch, 1) for batch in range(3)])
+    assert len(file_states(table.folder)) == 1
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = mock.Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"
