@@ -78,16 +78,20 @@ def close_pairs(fingerprints: DataFrame, max_distance: int = 2, list_length: int
 def _short_lists(fingerprints: DataFrame, max_distance: int, list_length: int) -> DataFrame:
     """The index. `positions` masks the bytes that a list's members share, and `bytes` holds their values."""
     pending = fingerprints.select("fingerprint", F.lit(-1).alias("last"), F.lit(0).cast("long").alias("positions"))
-    finished = []
-    for shared in range(1, _BYTES - max_distance + 1):
+    finished, total, needed = [], fingerprints.count(), _BYTES - max_distance
+    for shared in range(1, needed + 1):
         # A close pair's n-th shared byte has at most `max_distance` differing ones before it.
         postings = (
             pending.withColumn("last", F.explode(F.sequence(F.col("last") + 1, F.lit(shared - 1 + max_distance))))
             .withColumn("positions", F.expr("positions | shiftleft(255L, 8 * last)"))
             .withColumn("bytes", F.col("fingerprint").bitwiseAND(F.col("positions")))
         )
+        if shared < needed and total > list_length * 256**shared:
+            # Even the average list is long, so all are split without being counted.
+            pending = postings
+            continue
         long_lists = stage(postings.groupBy(*_LIST).count().where(F.col("count") > list_length).select(*_LIST))
-        if shared == _BYTES - max_distance or long_lists.isEmpty():
+        if shared == needed or long_lists.isEmpty():
             finished.append(postings)
             break
         small = fits_broadcast(long_lists)
