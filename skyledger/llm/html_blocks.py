@@ -106,7 +106,7 @@ def _describe(tag: str, attributes: str) -> tuple[str, str, str | None]:
         if words and words[0] not in _MODIFIER_WORDS:
             cue = cue or next((word for word in words if word in _FURNITURE_WORDS), None)
     if "hidden" in values or values.get("aria-hidden") == "true" or _UNSEEN_STYLE.search(values.get("style", "")):
-        cue = "hidden"
+        label.append(cue := "hidden")
     return "main" if values.get("role") == "main" else tag, " ".join(label), cue
 
 

@@ -6,14 +6,15 @@ are unimportant throughout are removed from each of its pages. The merging is a
 a host with millions of pages is no single task's work.
 
 Entropy cannot see furniture that differs on every page, such as reader comments, nor anything on a host with one
-page. For that the page's own markup is heeded as well (see `html_blocks`), unless `markup_cues` is off.
+page. So unless `markup_cues` is off, importance is scaled by a prior: the share of a node's text that the pages'
+own markup does not call furniture (see `html_blocks`).
 """
 
 from collections import Counter
 from functools import partial
 
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from skyledger.llm.frames import map_values, named, restored, set_aside, text_of, with_fields
@@ -27,66 +28,73 @@ _DEEPEST_NODE = 48
 # Each further layout of a node leaves this share of the weight with its content; the rest goes to presentation.
 _ATTENUATION = 0.9
 _OUTLINE = (
-    "digest long, styles array<struct<path: array<long>, style: long, is_furniture: boolean>>, "
-    "contents array<struct<node: long, feature: long, chars: int>>"
+    "digest long, styles array<struct<path: array<long>, style: long>>, "
+    "contents array<struct<node: long, feature: long, chars: int, is_furniture: boolean>>"
 )
+_BLOCKS = "array<struct<path: array<long>, is_furniture: boolean, text: string>>"
 _NODE = ["host", "node"]
 
 
-def style_trees(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """One row per node of each host: its `path` from the root, its number of `pages`, and three figures from 0 to 1.
+def style_trees(pages: DataFrame, markup_cues: bool = True, url: str = "url", html: str = "html") -> DataFrame:
+    """One row per node of each host: its `path` from the root, its number of `pages`, and figures from 0 to 1.
 
-    `presentation` is the entropy of the node's layouts, and `content` how little of the text below it is spread
-    over its pages. `importance` blends them. Captures of one article count once, and pages without a host not at all.
+    `presentation` is the entropy of the node's layouts. `content` is the mean of exp(-H) over the text below it,
+    where H is the entropy of a block's spread over pages. `importance` blends the two, times the `prior`.
+    Captures of one article count once, and pages without a host not at all.
     """
     sites = pages.select(host_of(named(url)).alias("host"), text_of(html).alias("html")).where(F.col("host") != "")
-    outlines = with_fields(sites, map_values(F.col("html"), partial(map, _outline), _OUTLINE)).drop("html")
+    outlines = with_fields(sites, map_values(F.col("html"), partial(map, partial(_outline, markup_cues)), _OUTLINE))
     # The least outline rather than any, so that reruns agree.
     outlines = outlines.groupBy("host", "digest").agg(F.min(F.struct("styles", "contents")).alias("page"))
     outlines = stage(outlines.select("host", "page.*"))
 
-    seen, scale = F.col("count"), F.ln("pages")
+    seen, chars = F.col("seen"), F.col("chars")
     styles = outlines.select("host", F.inline("styles")).groupBy("host", "path", "style")
-    styles = styles.agg(F.count("*").alias("count"), F.bool_and("is_furniture").alias("is_furniture"))
-    nodes = styles.groupBy("host", "path").agg(
-        F.sum(seen).alias("pages"),
-        F.count("*").alias("styles"),
-        F.sum(seen * F.ln(seen)).alias("sameness"),
-        F.bool_and("is_furniture").alias("is_furniture"),
+    # To the base of the node's number of pages. With one page, nothing is known to repeat.
+    layout_entropy = 1 - F.zeroifnull(F.try_divide(F.sum(seen * F.ln(seen)) / F.sum(seen), F.ln(F.sum(seen))))
+    nodes = (
+        styles.agg(F.count("*").alias("seen"))
+        .groupBy("host", "path")
+        .agg(F.sum(seen).alias("pages"), F.count("*").alias("styles"), layout_entropy.alias("presentation"))
     )
-    features = outlines.select("host", F.inline("contents")).groupBy(*_NODE, "feature", "chars").count()
-    texts = features.groupBy(_NODE).agg(
-        F.sum(seen * F.col("chars")).alias("chars"), F.sum(seen * F.col("chars") * F.ln(seen)).alias("spread")
+    features = outlines.select("host", F.inline("contents")).groupBy(*_NODE, "feature", "chars")
+    spread_entropy = F.ln(seen)
+    texts = (
+        features.agg(F.count("*").alias("seen"), F.count_if(~F.col("is_furniture")).alias("unmarked"))
+        .groupBy(_NODE)
+        .agg(
+            F.sum(seen * chars * F.exp(-spread_entropy)).alias("information"),
+            F.sum(F.col("unmarked") * chars).alias("unmarked_chars"),
+            F.sum(seen * chars).alias("all_chars"),
+        )
+    )
+    nodes = stage(nodes.withColumn("node", F.element_at("path", -1)).join(texts, _NODE, "left"))
+
+    branches = _by_branch(nodes).agg(
+        (F.sum("information") / F.sum("all_chars")).alias("content"),
+        (F.sum("unmarked_chars") / F.sum("all_chars")).alias("prior"),
     )
-    # Entropies are to the base of the node's number of pages; with one page nothing is known to repeat.
-    own = {
-        "presentation": 1 - F.zeroifnull(F.try_divide(F.col("sameness") / F.col("pages"), scale)),
-        "information": F.col("chars") - F.zeroifnull(F.try_divide("spread", scale)),
-    }
-    nodes = stage(nodes.withColumn("node", F.element_at("path", -1)).join(texts, _NODE, "left").withColumns(own))
-
-    below = nodes.select("host", F.explode("path").alias("node"), "chars", "information").groupBy(_NODE)
-    content = F.zeroifnull(F.sum("information") / F.sum("chars")).alias("content")
     weight = F.pow(F.lit(_ATTENUATION), F.col("styles") - 1)
-    importance = ((1 - weight) * F.col("presentation") + weight * F.col("content")).alias("importance")
-    columns = ["path", "pages", "presentation", "content", importance, "information", "is_furniture"]
-    return stage(nodes.join(below.agg(content), _NODE).select(*_NODE, *columns))
+    importance = F.col("prior") * ((1 - weight) * F.col("presentation") + weight * F.col("content"))
+    columns = ["path", "pages", "presentation", "content", "prior", importance.alias("importance"), "information"]
+    return stage(nodes.join(branches, _NODE).select(*_NODE, *columns))
 
 
-def site_templates(trees: DataFrame, threshold: float = 0.4, least_share: float = 0.1) -> DataFrame:
-    """For each host, the text nodes in the `noise`: its branches in which nothing is important.
+def site_templates(trees: DataFrame, threshold: float = 0.6, least_share: float = 0.2) -> DataFrame:
+    """For each host, the `noise`, which is its branches with nothing important, and the `important` text nodes.
 
     Important is `threshold` times the content figure of the site's most informative text, so a site of near
-    copies is not taken for a template. A template is on at least `least_share` of the site's pages, which bounds
-    the list by the nodes of an average page divided by that share.
+    copies is not taken for a template. Only nodes on `least_share` of the site's pages get a verdict, which bounds
+    the lists by the nodes of an average page divided by that share.
     """
-    richest = F.max(F.when(~F.col("is_furniture"), F.struct("information", "content")))["content"]
-    sites = stage(trees.groupBy("host").agg(F.max("pages").alias("site_pages"), richest.alias("richest")))
-    # A site whose best text is mostly repeated gives no evidence of what its template is.
-    limit = F.when(F.col("richest") >= threshold, threshold * F.col("richest"))
-    is_noise = (F.col("importance") < limit) & (F.col("pages") >= least_share * F.col("site_pages"))
-    leaves = lookup_join(trees.where(F.col("information").isNotNull()), sites, ["host"])
-    return stage(leaves.where(is_noise).groupBy("host").agg(F.collect_list("node").alias("noise")))
+    richest = F.max(F.struct(F.col("information") * F.col("prior"), "content"))["content"]
+    sites = stage(trees.groupBy("host").agg(F.max("pages").alias("site_pages"), (threshold * richest).alias("limit")))
+    peaks = _by_branch(trees).agg(F.max("importance").alias("peak"))
+    nodes = lookup_join(trees.join(peaks, _NODE), sites, ["host"])
+    is_noise, is_text = F.col("peak") < F.col("limit"), F.col("information").isNotNull()
+    verdicts = {"noise": is_noise, "important": is_text & ~is_noise}
+    common = nodes.where(F.col("pages") >= least_share * F.col("site_pages")).groupBy("host")
+    return stage(common.agg(*(F.collect_list(F.when(test, F.col("node"))).alias(to) for to, test in verdicts.items())))
 
 
 def extract_main_text(
@@ -94,17 +102,26 @@ def extract_main_text(
 ) -> DataFrame:
     """Add each page's main `text`: its remaining blocks in order, white space collapsed, parted by blank lines.
 
-    Templates are learned from the pages unless given. Null or empty markup gives an empty text, and a page without
-    a host has no template. Every input row gives one row, and `text` replaces an input column of that name.
+    Templates are learned from the pages unless given. Where they have no verdict, as on a rare node or a page
+    without a host, the page's markup decides. Null or empty markup gives an empty text. Every input row gives one
+    row, and `text` replaces an input column of that name.
     """
-    templates = site_templates(style_trees(pages, url, html)) if templates is None else templates
+    templates = site_templates(style_trees(pages, markup_cues, url, html)) if templates is None else templates
     working = {"host": host_of(named(url)), "html": text_of(html)}
     joined = lookup_join(set_aside(pages, working), templates, ["host"], "left")
-    read = partial(map, partial(_placed_blocks, markup_cues))
-    parsed = joined.withColumn("blocks", map_values(F.col("html"), read, "array<struct<node: long, text: string>>"))
-    kept = F.filter("blocks", lambda block: ~F.array_contains("noise", block["node"]).eqNullSafe(True))
-    extracted = parsed.withColumn("text", F.array_join(kept["text"], "\n\n"))
-    return extracted.select(restored(pages, {"text": F.col("text")}))
+
+    def stays(block: Column) -> Column:
+        is_pruned, is_important = (F.arrays_overlap(block["path"], verdict) for verdict in ("noise", "important"))
+        return F.when(is_pruned, False).when(is_important, True).otherwise(~block["is_furniture"])
+
+    blocks = map_values(F.col("html"), partial(map, partial(_placed_blocks, markup_cues)), _BLOCKS)
+    text = F.array_join(F.filter("blocks", stays)["text"], "\n\n")
+    return joined.withColumn("blocks", blocks).withColumn("text", text).select(restored(pages, {"text": F.col("text")}))
+
+
+def _by_branch(nodes: DataFrame) -> GroupedData:
+    """Each node grouped with all the nodes of its branch."""
+    return nodes.withColumn("node", F.explode("path")).groupBy(_NODE)
 
 
 def _digest(text: str, seed: int = 0) -> int:
@@ -123,34 +140,36 @@ def _paths(elements: list[Element]) -> dict[Element, tuple[int, ...]]:
     return paths
 
 
-def _text_node(path: tuple[int, ...]) -> int:
-    return _digest("#text", path[-1])
+def _text_path(path: tuple[int, ...], is_furniture: bool) -> tuple[int, ...]:
+    """An element's own text is a node beside its children. Text marked as furniture is a leaf of that node."""
+    text_node = _digest("#text", path[-1])
+    return (*path, text_node, _digest("#marked", text_node)) if is_furniture else (*path, text_node)
 
 
-def _outline(markup: str) -> tuple[int, list[tuple], list[tuple]]:
+def _outline(markup_cues: bool, markup: str) -> tuple[int, list[tuple], list[tuple]]:
     """What a page adds to its site's tree: the layout at each node, and the digests of the texts."""
     elements, blocks = read_page(markup)
     paths = _paths(elements)
     layouts = {element: _digest("|".join(element.layout)) for element in elements}
-    styles = {paths[element]: (layouts[element], None) for element in elements}
-    contents = set()
+    styles = {paths[element]: layouts[element] for element in elements}
+    contents, article = set(), 0
     for block in blocks:
-        element = block.element
-        node = _text_node(paths[element])
+        element, is_furniture = block.element, markup_cues and block.is_furniture
+        path = _text_path(paths[element], is_furniture)
         # Running text is presented by the element that it flows in, whose layout varies if that is an article.
         layout = layouts[element.parent if element.is_bare_prose else element]
-        styles[*paths[element], node] = layout, block.is_furniture
-        contents.add((node, _digest(block.text), len(block.text)))
-    article = _digest("\n".join(block.text for block in blocks if not block.is_furniture))
-    return article, [(path, *style) for path, style in styles.items()], sorted(contents)
+        styles[path] = styles[path[: len(paths[element]) + 1]] = layout
+        contents.add((path[-1], _digest(block.text), len(block.text), is_furniture))
+        article = article if is_furniture else _digest(block.text, article)
+    return article, list(styles.items()), sorted(contents)
 
 
-def _placed_blocks(markup_cues: bool, markup: str) -> list[tuple[int | None, str]]:
-    """A page's texts with their nodes. The running text of a declared article has none, and so always stays."""
+def _placed_blocks(markup_cues: bool, markup: str) -> list[tuple[tuple, bool, str]]:
+    """A page's texts with their paths. The running text of a declared article has none, and so is never pruned."""
     elements, blocks = read_page(markup)
     paths, placed = _paths(elements), []
     for block in blocks:
-        if not (markup_cues and block.is_furniture):
-            is_safe = markup_cues and block.in_article and block.element.label == block.element.tag != "div"
-            placed.append((None if is_safe else _text_node(paths[block.element]), block.text))
+        is_safe = markup_cues and block.in_article and block.element.label == block.element.tag != "div"
+        is_furniture = markup_cues and block.is_furniture
+        placed.append((() if is_safe else _text_path(paths[block.element], is_furniture), is_furniture, block.text))
     return placed

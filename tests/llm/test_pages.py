@@ -60,9 +60,9 @@ def test_what_one_page_says_about_itself(markup, expected):
 
 
 def test_the_tree_alone_removes_what_a_site_repeats(spark, as_if_huge):
-    # A third of the first site is one article, and a paragraph that many articles share is still theirs.
+    # Offers rotate, a third of the site is one article, and a paragraph that many articles share is still theirs.
     articles = [article(seed) + ["Shared paragraph."] * (seed % 2) for seed in range(40)] + [article(1)] * 20
-    pages = [("https://big.example/a", unmarked_page(text, seed % 2), text) for seed, text in enumerate(articles)]
+    pages = [("https://big.example/a", unmarked_page(text, seed % 15), text) for seed, text in enumerate(articles)]
     pages += [("http://SMALL.example:80", unmarked_page(article(seed)), article(seed)) for seed in (50, 51)]
     found = records(extract_main_text(table(spark, [page[:2] for page in pages], FIELDS), markup_cues=False))
     assert_same_rows([(row["html"], row["text"]) for row in found], [(page[1], "\n\n".join(page[2])) for page in pages])
@@ -73,10 +73,25 @@ def test_importance_is_entropy_and_templates_apply_to_new_pages(spark):
     markup = "<div>Menu</div><div>Advert {}</div><div>The story numbered {}</div>"
     trees = style_trees(table(spark, [("http://a.example", markup.format(n % 2, n)) for n in range(4)], FIELDS))
     texts = trees.where("information IS NOT NULL").select("pages", "importance")
-    assert_same_rows(texts, [(4, 0.0), (4, 0.5), (4, 1.0)])
+    assert_same_rows(texts, [(4, 0.25), (4, 0.5), (4, 1.0)])
     new = table(spark, [(f"http://{host}.example", markup.format(7, 7)) for host in "ab"], FIELDS)
-    rest = "Advert 7\n\nThe story numbered 7"
-    assert_same_rows(extract_main_text(new, site_templates(trees)).select("text"), [(rest,), (f"Menu\n\n{rest}",)])
+    expected = [("The story numbered 7",), ("Menu\n\nAdvert 7\n\nThe story numbered 7",)]
+    assert_same_rows(extract_main_text(new, site_templates(trees)).select("text"), expected)
+
+
+def test_what_most_pages_show_also_settles_the_doubtful_ones(spark):
+    """On its own, the short page would keep its comment and lose its paragraph of links."""
+    texts = [*(article(seed) for seed in range(1, 8)), ["<a href=/a>See this</a> <a href=/b>and this</a>"]]
+    markup = "<div><h1>T{0}</h1><p>{1}</div><div><div>Comment {0}</div></div>"
+    pages = [("http://a.example", markup.format(n, "<p>".join(text))) for n, text in enumerate(texts)]
+    expected = ["\n\n".join([f"T{n}", *text]) for n, text in enumerate([*texts[:-1], ["See this and this"]])]
+    assert_same_rows(extract_main_text(table(spark, pages, FIELDS)).select("text"), zip(expected))
+
+
+def test_a_pager_among_the_paragraphs_of_every_page_goes(spark):
+    markup = "<div><p>{}<p><a href=/a>Back</a> <a href=/b>Next</a></div>"
+    pages = table(spark, [("http://a.example", markup.format(prose(seed, 20))) for seed in range(4)], FIELDS)
+    assert_same_rows(extract_main_text(pages).select("text"), [(prose(seed, 20),) for seed in range(4)])
 
 
 def test_odd_pages_and_sites_of_copies_keep_their_text(spark):
