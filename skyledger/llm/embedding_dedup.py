@@ -29,9 +29,9 @@ from skyledger.sources.scratch import stage
 
 # The length of a rotated vector: short enough for squared distances to be exact in single precision.
 _SCALE = 1900
-# Sums of products of two such multiples are exact in double precision, in whatever order they are taken.
-_FIXED_POINT = 2.0**24
+_ROTATIONS = 2
 _CELL_WIDTH_IN_RADII = 4
+# A cell's number has this many bits for each axis. Cells that far apart share a task, which does no harm.
 _CELL_BITS = 7
 _FEWEST_AXES, _MOST_AXES = 2, 8
 # The rows and columns of the distance matrix that exist at one time.
@@ -49,24 +49,31 @@ class _Geometry:
     block_dimensions: int
     axes: int
 
-    def rotated(self, vectors: np.ndarray) -> np.ndarray:
-        dimensions = vectors.shape[1]
-        rotation, _ = np.linalg.qr(np.random.default_rng(dimensions).standard_normal((dimensions, dimensions)))
-        units = vectors / np.sqrt(np.square(vectors).sum(axis=1, keepdims=True))
-        exact = np.rint(units * _FIXED_POINT) @ np.rint(rotation * _FIXED_POINT)
-        return np.rint(exact * (_SCALE / _FIXED_POINT**2)).astype(np.float32)
+    @staticmethod
+    def rotated(vectors: np.ndarray) -> np.ndarray:
+        """Random signs and Walsh-Hadamard transforms: plain additions, which give the same bits on any machine."""
+        size = _padded(vectors.shape[1])
+        points = np.zeros((size, len(vectors)))
+        points[: vectors.shape[1]] = vectors.T / np.sqrt(np.square(vectors).cumsum(axis=1)[:, -1])
+        for signs in np.random.default_rng(size).choice([-1, 1], (_ROTATIONS, size, 1)):
+            points *= signs / math.sqrt(size)
+            for level in range(size.bit_length() - 1):
+                upper, lower = points.reshape(2**level, 2, -1).swapaxes(0, 1)
+                upper[:], lower[:] = upper + lower, upper - lower
+        return np.rint(points * _SCALE).T.astype(np.float32, order="C")
 
     def blocks(self, dimensions: int) -> list[tuple[slice, int]]:
         """Each block's coordinates, and its part of the squared-distance budget."""
-        reach = _SCALE * math.sqrt(2 - 2 * self.threshold) + math.sqrt(dimensions) + 1
-        count = math.ceil(dimensions / self.block_dimensions)
-        bounds = pairwise(dimensions * block // count for block in range(count + 1))
-        return [(slice(start, end), math.ceil(reach**2 * (end - start) / dimensions)) for start, end in bounds]
+        size = _padded(dimensions)
+        reach = _SCALE * math.sqrt(2 - 2 * self.threshold) + math.sqrt(size) + 1
+        count = math.ceil(size / self.block_dimensions)
+        bounds = pairwise(size * block // count for block in range(count + 1))
+        return [(slice(start, end), math.ceil(reach**2 * (end - start) / size)) for start, end in bounds]
 
     def inside(self, cell: int, points: np.ndarray, budget: int) -> tuple[np.ndarray, int]:
         """The grid coordinates of points near a cell, counted from its lower corner, and its width."""
         width, on_grid = self._cell_width(budget), points[:, : self.axes]
-        corner = width * (cell >> _CELL_BITS * np.arange(on_grid.shape[1]) & 2**_CELL_BITS - 1)
+        corner = width * ((cell >> (_CELL_BITS * np.arange(on_grid.shape[1]))) % 2**_CELL_BITS)
         return ((on_grid - corner + width) % (width << _CELL_BITS) - width).astype(np.float32), width
 
     def cells_near(self, points: np.ndarray, budget: int) -> tuple[np.ndarray, np.ndarray]:
@@ -76,13 +83,17 @@ class _Geometry:
         crossings = np.array(list(product((0, 1), repeat=home.shape[1])))
         rows, crossed = np.nonzero(4 * np.minimum(inside, width - inside) ** 2 @ crossings.T <= budget)
         cells = home[rows].astype(np.int64) + np.where(2 * inside < width, -1, 1)[rows] * crossings[crossed]
-        return rows, cells % 2**_CELL_BITS @ (1 << _CELL_BITS * np.arange(home.shape[1]))
+        return rows, (cells % 2**_CELL_BITS) @ (1 << (_CELL_BITS * np.arange(home.shape[1])))
 
     @staticmethod
     def _cell_width(budget: int) -> int:
         return math.ceil(_CELL_WIDTH_IN_RADII * math.sqrt(budget))
 
 
+def _padded(dimensions: int) -> int:
+    return 1 << (dimensions - 1).bit_length()
+
+
 def near_duplicate_vectors(
     rows: DataFrame,
     threshold: float = 0.95,

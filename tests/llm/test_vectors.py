@@ -43,7 +43,7 @@ def assert_good_neighbours(found: list[tuple], rows: dict, queries: dict, k: int
     assert all(order == sorted(set(order)) for order in by_query.values())
 
 
-@pytest.mark.parametrize(("dimensions", "threshold", "tile_rows"), [(64, 0.95, 32_768), (21, 0.9, 60)])
+@pytest.mark.parametrize(("dimensions", "threshold", "tile_rows"), [(64, 0.95, 32_768), (21, 0.9, 60), (9, 0.99999, 8)])
 def test_links_on_both_sides_of_the_threshold(spark, dimensions, threshold, tile_rows):
     rng = np.random.default_rng(dimensions)
     centres = rng.standard_normal((150, dimensions))
