@@ -3,6 +3,7 @@
 A result column replaces an input column of the same name. Every other input column passes through.
 """
 
+from collections import deque
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import islice
 
@@ -31,16 +32,14 @@ def text_of(name: str) -> Column:
 
 
 def small_table(spark: SparkSession, rows: Sequence[tuple], fields: str) -> DataFrame:
-    """A table of settings. Going through Arrow spares its readers a round through Python workers."""
+    """A table of settings. Going through Arrow spares its readers a detour through Python workers."""
     schema = DataType.fromDDL(fields)
     return spark.createDataFrame(pa.Table.from_struct_array(pa.array(rows, to_arrow_type(schema))), schema)
 
 
-def python_values(arrays: Iterator[pa.Array]) -> Iterator:
-    """The values of Arrow arrays, converted a few at a time."""
-    for array in arrays:
-        for start in range(0, len(array), _SLICE):
-            yield from array.slice(start, _SLICE).to_pylist()
+def in_slices(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Arrays cut small enough to be turned into Python objects."""
+    return (array.slice(start, _SLICE) for array in arrays for start in range(0, len(array), _SLICE))
 
 
 def map_values(column: Column, routine: Callable[[Iterator], Iterator], result_type: str) -> Column:
@@ -49,9 +48,16 @@ def map_values(column: Column, routine: Callable[[Iterator], Iterator], result_t
     arrow_type = to_arrow_type(spark_type)
 
     def apply(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        results = routine(python_values(arrays))
-        while some := list(islice(results, _SLICE)):
-            yield pa.array(some, arrow_type)
+        unanswered = deque()
+
+        def values() -> Iterator:
+            for some in in_slices(arrays):
+                unanswered.append(len(some))
+                yield from some.to_pylist()
+
+        # Results leave in the slices that their values came in, so Spark's limit on a batch's bytes bounds them too.
+        for first in (results := routine(values())):
+            yield pa.array([first, *islice(results, unanswered.popleft() - 1)], arrow_type)
 
     return F.arrow_udf(apply, spark_type)(column)
 
@@ -70,7 +76,7 @@ def restored(rows: DataFrame, results: Mapping[str, Column]) -> list[Column]:
 
 
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
-    """Add each field of a struct, which is computed once, as a column."""
+    """Add each field of a struct as a column."""
     computed = set_aside(rows, {"record": record})
     fields = {name: F.col("record")[name] for name in computed.schema["record"].dataType.names}
     return computed.select(restored(rows, fields))

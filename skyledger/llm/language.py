@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import character_classes, code_points
-from skyledger.llm.frames import map_values, named, python_values, text_of, with_fields
+from skyledger.llm.frames import in_slices, map_values, named, text_of, with_fields
 from skyledger.operators.joins import lookup_join
 from skyledger.sources.scratch import stage
 
@@ -139,8 +139,9 @@ def fit_languages(
 def _fit_idf(examples: DataFrame, vectoriser: _Vectoriser) -> _Vectoriser:
     def task_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = np.zeros(_FEATURES, np.int64)
-        for text in python_values(batch["text"] for batch in batches):
-            texts[vectoriser.counts(text)[1]] += 1
+        for some in in_slices(batch["text"] for batch in batches):
+            for text in some.to_pylist():
+                texts[vectoriser.counts(text)[1]] += 1
         yield pa.record_batch({"feature": np.flatnonzero(texts), "texts": texts[texts > 0]})
 
     by_task = examples.select("text").mapInArrow(task_frequencies, "feature long, texts long")

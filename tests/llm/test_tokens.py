@@ -20,7 +20,8 @@ from tests.support import assert_same_rows, records, tuples
 both_tokenizers = pytest.mark.parametrize("name", [jobs.ENCODING_TOKENIZER, jobs.COUNTING_TOKENIZER])
 FIELDS = "doc_id long, text string"
 # Parts of texts that are made up to meet every rule of splitting and normalising.
-PARTS = [*"aerlsvtmdT''  \n\t.!1²é中😀İΣß\x00\x1c\x85\xa0", "\N{EM SPACE}", "<|endoftext|>", "<|startoftext|>", "<|", "the"]
+PARTS = [*"aerlsvtmdT''  \n\t.!1²é中😀İΣß\x00\x1c\x85\xa0", "\N{EM SPACE}"]
+PARTS += ["<|endoftext|>", "<|startoftext|>", "<|", "the"]
 
 
 def library(name: str) -> Tokenizer:
