@@ -14,14 +14,16 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.frames import named, resample, small_table
 from skyledger.operators.joins import lookup_join, repeat_rows
-from skyledger.operators.series import Series, total
+from skyledger.operators.series import slice_rows
 from skyledger.sources.scratch import stage
 
+_FEWEST_SLICE_BITS = 8
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -98,14 +100,12 @@ class Mixture:
         entries = stage(repeat_rows(alike, "count").withColumn("draw", draw))
         self.block_tokens, self._sources = self._apportioned(entries)
 
-        shuffled = Series.of(entries, ["source"], ["draw", "digest", "doc_id", "copy_no"])
-        laid_out = shuffled.running(before={"offset": total("size")}, inclusive=False).rows
         ring = F.greatest("source_size", F.lit(1))
         first_block = F.pmod(F.xxhash64(F.lit(recipe.seed), "source"), F.ceil(ring / self.block_tokens))
         self._placed = (
-            lookup_join(laid_out, self._sources, ["source"], "left")
+            lookup_join(_laid_end_to_end(entries), self._sources, ["source"], "left")
             .fillna(0, ["source_size", "target", "drawn"])
-            .withColumn("offset", F.pmod(F.zeroifnull("offset") - first_block * self.block_tokens, ring))
+            .withColumn("offset", F.pmod(F.col("offset") - first_block * self.block_tokens, ring))
             .withColumn("ring", ring)
         )
 
@@ -168,6 +168,25 @@ class Mixture:
         return resample(self._docs, self._keys, plan)
 
 
+def _laid_end_to_end(entries: DataFrame) -> DataFrame:
+    """Add each document's `offset` in its source, in order of the draws.
+
+    Draws are uniform, so their top bits cut every source into even slices. A task sums one slice, and the slices'
+    totals give the rest.
+    """
+    bits = max(_FEWEST_SLICE_BITS, (entries.count() // slice_rows(entries)).bit_length())
+    sliced, keys = entries.withColumn("slice", F.shiftright("draw", 64 - bits)), ["source", "slice"]
+
+    def tokens_before(group: list[str], *order: str) -> Column:
+        earlier = Window.partitionBy(group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.zeroifnull(F.sum("size").over(earlier))
+
+    totals = sliced.groupBy(keys).agg(F.sum("size").alias("size"))
+    starts = stage(totals.select(*keys, tokens_before(["source"], "slice").alias("offset")))
+    placed = sliced.withColumn("inside", tokens_before(keys, "draw", "digest", "doc_id", "copy_no"))
+    return lookup_join(placed, starts, keys).withColumn("offset", F.col("offset") + F.col("inside"))
+
+
 def _times_drawn(start: Column, tokens: Column) -> Column:
     """How often the tokens from a place on the ring are drawn in all: once per whole lap, and in the last, part lap."""
     part_lap = F.col("drawn") % F.col("ring")
