@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from skyledger.functions.values import quoted
+from skyledger.functions.values import once, quoted
 from skyledger.operators.joins import lookup_join, repeat_rows
 from skyledger.sources.scratch import stage
 
@@ -76,8 +76,8 @@ def restored(rows: DataFrame, results: Mapping[str, Column]) -> list[Column]:
 
 
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
-    """Add each field of a struct as a column."""
-    computed = set_aside(rows, {"record": record})
+    """Add each field of a struct as a column. It is computed once, even if the result is then filtered by it."""
+    computed = set_aside(rows, {"record": once(record)})
     fields = {name: F.col("record")[name] for name in computed.schema["record"].dataType.names}
     return computed.select(restored(rows, fields))
 

@@ -34,6 +34,7 @@ _LETTER = 1
 _LENGTH_CLASSES = 33
 _CLUSTERING_STEPS = 8
 _EXAMPLES_PER_CENTROID = 20
+_LOTS_PER_EXAMPLE = 4
 
 
 @dataclass(frozen=True)
@@ -153,10 +154,11 @@ def _fit_idf(examples: DataFrame, vectoriser: _Vectoriser) -> _Vectoriser:
 
 
 def _sample(examples: DataFrame, size: int) -> DataFrame:
-    """Each language's distinct texts with the lowest digests, chosen without shuffling the other texts."""
+    """Draw distinct texts by digest, shuffling no other text. A first draw in lots bounds what a language ranks."""
     keyed, keys = examples.withColumn("digest", F.xxhash64("text")), ["lang", "digest"]
+    lots = keyed.groupBy("lang", F.pmod("digest", F.lit(_LOTS_PER_EXAMPLE * size))).agg(F.min("digest").alias("digest"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy("digest"))
-    chosen = keyed.select(keys).distinct().withColumn("place", place).where(F.col("place") <= size)
+    chosen = lots.withColumn("place", place).where(F.col("place") <= size)
     return lookup_join(keyed, stage(chosen.select(keys)), keys, "left_semi").dropDuplicates(keys)
 
 
