@@ -74,25 +74,31 @@ class LanguageModel:
     centroids: np.ndarray
     radii: np.ndarray
 
-    def judge(self, text: str) -> tuple[str, float, bool, int]:
-        """The nearest language, the cosine to it, whether that is too far, and the number of letters."""
+    def nearest(self, text: str) -> tuple[int | None, float, int]:
+        """The nearest centroid if there is one, the cosine to it, and the number of letters."""
         letters, features, weights = self.vectoriser.vector(text)
         if not letters or not self.languages:
-            return UNDETERMINED, 0.0, True, letters
+            return None, 0.0, letters
         cosines = weights @ self.centroids.take(features, axis=0)
-        nearest = cosines.argmax()
-        score = min(1.0, round(float(cosines[nearest]), 9))
-        return self.languages[nearest], score, bool(1 - score > self.radii[nearest, letters.bit_length()]), letters
+        centroid = int(cosines.argmax())
+        return centroid, min(1.0, round(float(cosines[centroid]), 9)), letters
+
+    def judge(self, text: str) -> tuple[str, float, bool]:
+        """The nearest language, the cosine to it, and whether that is too far."""
+        centroid, cosine, letters = self.nearest(text)
+        if centroid is None:
+            return UNDETERMINED, 0.0, True
+        return self.languages[centroid], cosine, bool(1 - cosine > self.radii[centroid, letters.bit_length()])
 
 
 def classify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """Add the nearest language as `lang_pred`, the cosine to it as `score`, `rejected` and `letters`.
+    """Add the nearest language as `lang_pred`, the cosine to it as `score`, and `rejected`.
 
     A null text, one without letters, or any text if nothing was learned, is `und`, scores 0 and is rejected.
     Ties go to the language that sorts first, and result columns replace input columns of their names. Each row
     is judged on its own whole text, so nothing is shuffled.
     """
-    fields = "lang_pred string, score double, rejected boolean, letters long"
+    fields = "lang_pred string, score double, rejected boolean"
     return with_fields(docs, map_values(text_of(text), partial(map, model.judge), fields))
 
 
@@ -134,7 +140,7 @@ def fit_languages(
     languages = [name for name, matrix in zip(learned["lang"].to_pylist(), matrices, strict=True) for _ in matrix.T]
     centroids = np.hstack([np.empty((_FEATURES, 0), np.float32), *matrices])
     model = LanguageModel(vectoriser, languages, centroids, np.ones((len(languages), _LENGTH_CLASSES)))
-    return replace(model, radii=1 - least_similarity * _typical_cosines(model, examples))
+    return _calibrated(model, examples, least_similarity)
 
 
 def _fit_idf(examples: DataFrame, vectoriser: _Vectoriser) -> _Vectoriser:
@@ -179,18 +185,35 @@ def _language_centroids(sample: pa.Table, most: int) -> pa.Table:
     for _ in range(_CLUSTERING_STEPS):
         centroids = means(clusters)
         clusters = np.array([(w @ centroids[f]).argmax() for f, w in zip(features, weights, strict=True)])
-    # A tiny cluster is junk or wrongly labelled, and would take texts away from other languages.
+    # A tiny cluster is junk, which should stay far from every centroid.
     sizes = np.unique(clusters, return_counts=True)[1]
     centroids = means(clusters)[:, sizes >= sizes.mean() / 3]
     return pa.table({"lang": sample["lang"][:1], "centroids": [centroids.astype(np.float32).ravel()]})
 
 
-def _typical_cosines(model: LanguageModel, examples: DataFrame) -> np.ndarray:
-    """For each centroid and length class, the median cosine of its language's examples."""
-    recognised = classify(examples, model).where((F.col("lang_pred") == F.col("lang")) & (F.col("letters") > 0))
-    length_class = F.length(F.bin("letters")).alias("length_class")
-    # Rounding leaves the exact median a thousand distinct values to count.
-    medians = sorted(recognised.groupBy("lang", length_class).agg(F.median(F.round("score", 3))).collect())
+def _calibrated(model: LanguageModel, examples: DataFrame, least_similarity: float) -> LanguageModel:
+    """Classify all examples, to set the radii and to drop centroids that mostly attract another language.
+
+    Those come from wrong labels. A language that has no others keeps them.
+    """
+    found = map_values(F.col("text"), partial(map, model.nearest), "centroid int, cosine double, letters long")
+    length_class, cosine = F.length(F.bin("letters")).alias("length_class"), F.round("cosine", 3).alias("cosine")
+    tallies = stage(with_fields(examples, found).groupBy("centroid", "lang", length_class, cosine).count())
+    is_own = F.lit(list(model.languages)).cast("array<string>")[F.col("centroid")] == F.col("lang")
+    medians = tallies.where(is_own).groupBy("lang", "length_class").agg(F.percentile("cosine", 0.5, F.col("count")))
+    radii = 1 - least_similarity * _typical_cosines(model, sorted(medians.collect()))
+
+    votes = tallies.groupBy("centroid", "lang").agg(F.sum("count").alias("votes"))
+    winners = votes.groupBy("centroid").agg(F.max(F.struct("votes", is_own)))
+    sound = {place for place, (_, is_sound) in winners.collect() if is_sound}
+    served = {model.languages[place] for place in sound}
+    kept = [place for place, language in enumerate(model.languages) if place in sound or language not in served]
+    languages = [model.languages[place] for place in kept]
+    return LanguageModel(model.vectoriser, languages, model.centroids[:, kept].copy(order="C"), radii[kept])
+
+
+def _typical_cosines(model: LanguageModel, medians: list[tuple[str, int, float]]) -> np.ndarray:
+    """For each centroid and length class, the median cosine of its language's examples, with gaps filled."""
     typical = np.zeros_like(model.radii)
     for centroid, language in enumerate(model.languages):
         if known := [(length, cosine) for name, length, cosine in medians if name == language]:

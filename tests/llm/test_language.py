@@ -38,6 +38,14 @@ def test_far_texts_are_rejected_and_letterless_ones_undetermined(spark, model):
     assert language.drop_rejected(docs, model).collect() == []
 
 
+def test_many_wrong_labels_do_not_give_a_language_anothers_centroid(spark):
+    examples = [("aa" if seed % 10 else "bb", prose(seed, 40, SYLLABLES["aa"])) for seed in range(400)]
+    examples += [("bb", prose(seed, 40, SYLLABLES["bb"])) for seed in range(80)]
+    unseen = table(spark, [(None, prose(seed, 40, SYLLABLES["aa"])) for seed in range(1000, 1300)], FIELDS)
+    found = language.classify(unseen, language.fit_languages(table(spark, examples, FIELDS)))
+    assert_same_rows(found.select("lang_pred").distinct(), [("aa",)])
+
+
 def test_nothing_to_learn_from(spark):
     unlearned = language.fit_languages(table(spark, [], FIELDS))
     found = language.classify(table(spark, [(None, "words")], FIELDS), unlearned)
