@@ -81,7 +81,7 @@ class MutableTable(Table):
 
     def rewrite(self, change: int, plan: Callable[[DataFrame], Rewrite]) -> None:
         """Apply, exactly once, the change that `plan` derives from the stored rows."""
-        self._finish_pending()
+        self.finish_pending()
         if files.exists(self.spark, f"{self._notes}/applied/{change}"):
             return
         if change and not files.exists(self.spark, f"{self._notes}/applied/{change - 1}"):
@@ -98,14 +98,25 @@ class MutableTable(Table):
         emptied = sorted(map(str, set(planned.may_empty) - set(refilled)))
         note = {"change": change, "rows": saved.path, "emptied": emptied}
         files.write_text(self.spark, f"{self._notes}/pending", json.dumps(note))
-        self._finish_pending()
+        self.finish_pending()
         saved.remove()
 
     def next_change(self) -> int:
         """The number after the last change, once any interrupted one is finished."""
-        self._finish_pending()
+        self.finish_pending()
         return files.count_numbered(self.spark, f"{self._notes}/applied")
 
+    def finish_pending(self) -> None:
+        """Complete a change that was interrupted, if there is one."""
+        pending = f"{self._notes}/pending"
+        if not files.exists(self.spark, pending):
+            return
+        note = json.loads(files.read_text(self.spark, pending))
+        self.write(self._saved_rows(note["rows"]))
+        for value in note["emptied"]:
+            self.clear_partition(value)
+        files.move(self.spark, pending, f"{self._notes}/applied/{note['change']}")
+
     @property
     def _partition(self) -> str:
         (partition,) = self.partition_by
@@ -131,13 +142,3 @@ class MutableTable(Table):
 
     def _saved_rows(self, folder: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(folder)
-
-    def _finish_pending(self) -> None:
-        pending = f"{self._notes}/pending"
-        if not files.exists(self.spark, pending):
-            return
-        note = json.loads(files.read_text(self.spark, pending))
-        self.write(self._saved_rows(note["rows"]))
-        for value in note["emptied"]:
-            self.clear_partition(value)
-        files.move(self.spark, pending, f"{self._notes}/applied/{note['change']}")

@@ -58,15 +58,17 @@ class ReadingReports(LiveTable):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         volume = reports.volume_by_station(batch).withColumn("bucket", self._bucket)
         signal = self._presented(reports.signal_moments(batch))
-        totals = [
+        updates = [
             partial(self.volume.upsert, batch_id, volume, LINK, reports.pool_volume),
             partial(self.signal.upsert, batch_id, signal, ["satellite_id"], self._pooled),
         ]
         if batch_id == 0:
-            side_by_side(batch.sparkSession, call, [*totals, lambda: self.table.load(_rolled(batch.select(*_VOLTAGE)))])
+            updates.append(lambda: self.table.load(_rolled(batch.select(*_VOLTAGE))))
         else:
-            side_by_side(batch.sparkSession, call, totals)
-            self.table.rewrite(batch_id, partial(self._reopened_hours, batch))
+            self.signal.finish_pending()
+            known = stage(self.signal.read().select("satellite_id", epoch_hour("window_start").alias("first_heard")))
+            updates.append(partial(self.table.rewrite, batch_id, partial(_reopened_hours, batch, known)))
+        side_by_side(batch.sparkSession, call, updates)
 
     def _presented(self, moments: DataFrame) -> DataFrame:
         return reports.present_signal(moments, *SIGNAL_MOMENTS).withColumn("bucket", self._bucket)
@@ -74,28 +76,32 @@ class ReadingReports(LiveTable):
     def _pooled(self, parts: DataFrame) -> DataFrame:
         return self._presented(reports.pool_signal_moments(parts))
 
-    def _reopened_hours(self, batch: DataFrame, monitor: DataFrame) -> Rewrite:
-        """The monitor from the batch's first hour on, which the watermark keeps near the present."""
-        hour, first_hour = F.col("event_hour"), batch.agg(F.min(epoch_hour("event_ts"))).first()[0]
-        if first_hour is None:
-            return Rewrite(monitor.limit(0))
-        readings = monitor.where(hour >= first_hour).select(*_VOLTAGE).union(batch.select(*_VOLTAGE))
-        first_heard = self.signal.read().select("satellite_id", epoch_hour("window_start").alias("first_heard"))
-        wanting = first_heard.join(readings.select("satellite_id").distinct(), "satellite_id")
-        newest_first = Window.partitionBy("satellite_id").orderBy(*map(F.desc, READING_ORDER))
-        until = first_hour
-        for hours in _LOOK_BACK_HOURS:
-            wanting = stage(wanting.where(F.col("first_heard") < until))
-            if wanting.isEmpty():
-                break
-            earlier = monitor.where(hour.between(first_hour - hours, until - 1))
-            ranked = lookup_join(earlier, wanting, ["satellite_id"], "left_semi").select(
-                *_VOLTAGE, F.row_number().over(newest_first).alias("place")
-            )
-            lead_ins = ranked.where(F.col("place") < ROLLING_READINGS)
-            readings, until = readings.union(lead_ins.drop("place")), first_hour - hours
-            wanting = wanting.join(lead_ins.where(F.col("place") == ROLLING_READINGS - 1), "satellite_id", "left_anti")
-        return Rewrite(_rolled(stage(readings)).where(hour >= first_hour))
+
+def _reopened_hours(batch: DataFrame, known: DataFrame, monitor: DataFrame) -> Rewrite:
+    """The monitor from the batch's first hour on, which the watermark keeps near the present.
+
+    Frames are filled from earlier hours, looking further back only for the satellites that still lack readings
+    and, by their `first_heard` hour in `known`, have older ones.
+    """
+    hour, first_hour = F.col("event_hour"), batch.agg(F.min(epoch_hour("event_ts"))).first()[0]
+    if first_hour is None:
+        return Rewrite(monitor.limit(0))
+    readings = monitor.where(hour >= first_hour).select(*_VOLTAGE).union(batch.select(*_VOLTAGE))
+    wanting = known.join(readings.select("satellite_id").distinct(), "satellite_id")
+    newest_first = Window.partitionBy("satellite_id").orderBy(*map(F.desc, READING_ORDER))
+    until = first_hour
+    for hours in _LOOK_BACK_HOURS:
+        wanting = stage(wanting.where(F.col("first_heard") < until))
+        if wanting.isEmpty():
+            break
+        earlier = monitor.where(hour.between(first_hour - hours, until - 1))
+        ranked = lookup_join(earlier, wanting, ["satellite_id"], "left_semi").select(
+            *_VOLTAGE, F.row_number().over(newest_first).alias("place")
+        )
+        lead_ins = ranked.where(F.col("place") < ROLLING_READINGS)
+        readings, until = readings.union(lead_ins.drop("place")), first_hour - hours
+        wanting = wanting.join(lead_ins.where(F.col("place") == ROLLING_READINGS - 1), "satellite_id", "left_anti")
+    return Rewrite(_rolled(stage(readings)).where(hour >= first_hour))
 
 
 def _rolled(readings: DataFrame) -> DataFrame:
