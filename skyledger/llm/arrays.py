@@ -7,7 +7,7 @@ import pyarrow as pa
 
 _CODE_POINTS = 0x110000
 _SURROGATES = range(0xD800, 0xE000)
-_BATCH_CHARS = 6_000_000
+_BATCH_CHARS = 2_500_000
 _BATCH_TEXTS = 10_000
 
 

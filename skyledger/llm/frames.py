@@ -3,6 +3,7 @@
 A result column replaces an input column of the same name. Every other input column passes through.
 """
 
+import gc
 from collections import deque
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import islice
@@ -19,6 +20,8 @@ from skyledger.sources.scratch import stage
 
 # Values that exist as Python objects at one time, however large Spark's batches are.
 _SLICE = 256
+# A batch exists several times over outside the JVM's heap, so Spark's 64 MB would cost each task some hundreds.
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
 
 def named(name: str) -> Column:
@@ -37,6 +40,12 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], fields: str) -> Data
     return spark.createDataFrame(pa.Table.from_struct_array(pa.array(rows, to_arrow_type(schema))), schema)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Limit the bytes that go to Python at a time, unless the session has chosen a limit itself."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 def in_slices(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Arrays cut small enough to be turned into Python objects."""
     return (array.slice(start, _SLICE) for array in arrays for start in range(0, len(array), _SLICE))
@@ -44,10 +53,13 @@ def in_slices(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 def map_values(column: Column, routine: Callable[[Iterator], Iterator], result_type: str) -> Column:
     """Stream one column through a generator that yields a result per value. Its locals last for the task."""
+    use_small_batches(SparkSession.active())
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
     def apply(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # Workers are reused, and would otherwise pile up the models and buffers of earlier tasks.
+        gc.collect()
         unanswered = deque()
 
         def values() -> Iterator:
@@ -58,6 +70,7 @@ def map_values(column: Column, routine: Callable[[Iterator], Iterator], result_t
         # Results leave in the slices that their values came in, so Spark's limit on a batch's bytes bounds them too.
         for first in (results := routine(values())):
             yield pa.array([first, *islice(results, unanswered.popleft() - 1)], arrow_type)
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, spark_type)(column)
 

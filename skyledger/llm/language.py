@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import character_classes, code_points
-from skyledger.llm.frames import in_slices, map_values, named, text_of, with_fields
+from skyledger.llm.frames import in_slices, map_values, named, text_of, use_small_batches, with_fields
 from skyledger.operators.joins import lookup_join
 from skyledger.sources.scratch import stage
 
@@ -151,6 +151,7 @@ def _fit_idf(examples: DataFrame, vectoriser: _Vectoriser) -> _Vectoriser:
                 texts[vectoriser.counts(text)[1]] += 1
         yield pa.record_batch({"feature": np.flatnonzero(texts), "texts": texts[texts > 0]})
 
+    use_small_batches(examples.sparkSession)
     by_task = examples.select("text").mapInArrow(task_frequencies, "feature long, texts long")
     found = by_task.groupBy("feature").agg(F.sum("texts").alias("texts")).toArrow()
     frequencies = np.zeros(_FEATURES)
