@@ -127,7 +127,7 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _lines(spark, data_dir).withColumn("file_path", unhidden("file_path"))
+    return _lines(spark, data_dir).withColumn("file_path", unhidden(F.col("file_path")))
 
 
 def _on_all_cores(lines: DataFrame) -> DataFrame:

@@ -75,9 +75,12 @@ def stream_lines(spark: SparkSession, folder: str, max_files_per_batch: int | No
     return lines.where(~is_blank_line("raw_line"))
 
 
-def unhidden(path: Column | str) -> Column:
+def unhidden(path: Column) -> Column:
     """The path under which to land a file so that it is read, even if a part of it starts with `_` or a dot."""
-    return F.regexp_replace(path, _HIDDEN_PART, "unhidden~$1~")
+    # Searching for plain text spares nearly every line the pattern.
+    rooted = F.concat(F.lit("/"), path)
+    may_hide = rooted.contains("/_") | rooted.contains("/.") | rooted.contains("._") | rooted.contains("~")
+    return F.when(may_hide, F.regexp_replace(path, _HIDDEN_PART, "unhidden~$1~")).otherwise(path)
 
 
 def is_blank_line(line: str) -> Column:
