@@ -1,6 +1,6 @@
 """Jobs that store tables and then repair, trim or reorganise them."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,11 +10,18 @@ from skyledger.maintenance.backfill import CuratedStore, MonitorStore, SignalSto
 from skyledger.maintenance.dead_letters import DeadLetters
 from skyledger.maintenance.satellite_store import SatelliteStore
 from skyledger.plans.inputs import job_warehouse, load_readings
-from skyledger.sources.dataset import read_bronze, read_table
-from skyledger.telemetry import PAYLOAD
+from skyledger.sources.dataset import read_bronze, read_table, stream_folder
+from skyledger.sources.replay import deliver_rows
+from skyledger.sources.scratch import scratch_folder
+from skyledger.sources.warehouse import Warehouse
+from skyledger.streaming.hourly import HourlyReadings
+from skyledger.telemetry import LINEAGE, PAYLOAD
 
 RETENTION_RUN_TIME = datetime(2025, 5, 1, tzinfo=UTC)
 
+_DELIVERY_PERIOD = timedelta(minutes=30)
+_POLL_INTERVAL = timedelta(milliseconds=50)
+
 
 def retransmit_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the rows that stations sent again into the curated table, adding only what it lacks."""
@@ -65,6 +72,25 @@ def landing_archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.verify()
 
 
+def stored_table_compaction(spark: SparkSession, data_dir: str, compact_every: int = 4) -> DataFrame:
+    """Merge the files that half-hourly deliveries leave in a curated table, while its stream keeps running."""
+    bronze, inbox = read_bronze(spark, data_dir), scratch_folder(spark, "inbox")
+    readings = HourlyReadings(Warehouse.scratch(spark))
+    table, query = readings.table, readings.start(stream_folder(spark, inbox, bronze.schema), _POLL_INTERVAL)
+    try:
+        for delivered, _ in enumerate(deliver_rows(bronze, inbox, _DELIVERY_PERIOD), start=1):
+            query.processAllAvailable()
+            if delivered % compact_every == 0:
+                # Files outlive their compaction by one cycle, for the sake of reads that were under way.
+                table.release_replaced()
+                table.compact()
+        table.compact()
+    finally:
+        query.stop()
+    table.release_replaced()
+    return table.read().select(*PAYLOAD, "event_ts", *LINEAGE, "stored_file")
+
+
 def satellite_partitioned_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all readings by satellite, then look up the busiest and the quietest one in the store."""
     store = SatelliteStore(job_warehouse(spark))

@@ -1,5 +1,6 @@
 """Folder listings and small notes on any file system that Spark can read."""
 
+import copy
 import posixpath
 import uuid
 from bisect import bisect_left
@@ -54,10 +55,20 @@ class OwnFolder:
     """A uniquely named folder that this object makes: the only kind of path the library ever deletes."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self._spark = spark
         self._file_system, self._location = _locate(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
         self._file_system.mkdirs(self._location)
         self.path = self._location.toString()
 
+    def move_out(self, name: str, target: str) -> "OwnFolder":
+        """Move a subfolder to a place that is still free, and go on owning it there."""
+        if exists(self._spark, target):
+            raise FileExistsError(target)
+        move(self._spark, f"{self.path}/{name}", target)
+        moved = copy.copy(self)
+        moved._location, moved.path = _locate(self._spark, target)[1], target
+        return moved
+
     def remove_at_exit(self) -> None:
         self._file_system.deleteOnExit(self._location)
 
