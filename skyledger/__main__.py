@@ -3,14 +3,13 @@
 import argparse
 import inspect
 from collections.abc import Sequence
-from datetime import UTC, datetime, timedelta
+from datetime import timedelta
 
 from skyledger.plans.catalog import jobs
 from skyledger.plans.inputs import TABLES_SETTING
 from skyledger.plans.reports import HEATMAP_STATIONS
 from skyledger.session import build_session, overridden
 from skyledger.streaming.medallion import Medallion
-from skyledger.streaming.runner import finish
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -36,6 +35,7 @@ def _medallion(options: argparse.Namespace) -> Medallion:
         options.namespace,
         watermark_delay=timedelta(minutes=options.watermark_minutes),
         max_files_per_batch=options.max_files,
+        by_delivery=options.by_delivery,
     )
 
 
@@ -50,12 +50,17 @@ def _update(options: argparse.Namespace) -> None:
 
 
 def _watch(options: argparse.Namespace) -> None:
-    finish(_medallion(options).start(timedelta(seconds=options.interval_seconds)))
+    running = _medallion(options).start(timedelta(seconds=options.interval_seconds))
+    try:
+        while not running.awaitTermination(options.delivery_seconds):
+            running.close_delivery()
+    finally:
+        running.stop()
 
 
 def _expire(options: argparse.Namespace) -> None:
-    for layer, days in _medallion(options).expire(datetime.now(UTC)).items():
-        print(f"{len(days)} days of {layer} expired")
+    for layer, rows in _medallion(options).expire().items():
+        print(f"{rows} rows of {layer} expired")
 
 
 def _dashboard(options: argparse.Namespace) -> None:
@@ -70,6 +75,7 @@ def _parser() -> argparse.ArgumentParser:
     tables.add_argument("--namespace", default="telemetry", help="catalog namespace of the tables")
     tables.add_argument("--watermark-minutes", type=float, default=10, help="how late a reading may be")
     tables.add_argument("--max-files", type=int, help="most landing files in one batch")
+    tables.add_argument("--by-delivery", action="store_true", help="refresh the reports per delivery, with a log")
 
     parser = argparse.ArgumentParser(prog="skyledger", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -79,8 +85,9 @@ def _parser() -> argparse.ArgumentParser:
     update.set_defaults(action=_update)
     watch = commands.add_parser("watch", parents=[tables], help="take in landing files until interrupted")
     watch.add_argument("--interval-seconds", type=float, default=5, help="how often to look for files")
+    watch.add_argument("--delivery-seconds", type=float, default=900, help="how often to close a delivery")
     watch.set_defaults(action=_watch)
-    expire = commands.add_parser("expire", parents=[tables], help="update, then empty the days past retention")
+    expire = commands.add_parser("expire", parents=[tables], help="remove the rows past retention")
     expire.set_defaults(action=_expire)
     dashboard = commands.add_parser("dashboard", parents=[tables], help="export the dashboard's datasets")
     dashboard.add_argument("--output", required=True, help="new folder for one Parquet table per dataset")

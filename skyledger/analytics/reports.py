@@ -139,6 +139,12 @@ def alert_report(quarantine: DataFrame, clock: str = "quarantine_timestamp") ->
     )
 
 
+def records_of(report: DataFrame) -> Column:
+    """How many silver rows a row of one of the reports stands for."""
+    counts = [name for name in ("record_count", "reading_count", "alert_count") if name in report.columns]
+    return F.col(counts[0]) if counts else F.lit(1)
+
+
 @dataclass(frozen=True)
 class Report:
     """A gold table: how it is built from one silver table, and in which order it is served."""
@@ -180,3 +186,4 @@ ALERT_REPORT = Report(
     order_by="alert_count",
     ascending=False,
 )
+REPORTS = (VOLUME_REPORT, VOLTAGE_REPORT, SIGNAL_REPORT, ALERT_REPORT)

@@ -66,6 +66,12 @@ def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def net_rows(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Compare multisets over the old columns, nulls equal: each differing row, with the `net` copies it gained."""
+    signed = old.withColumn("net", F.lit(-1)).union(new.select(*map(quoted, old.columns), F.lit(1)))
+    return signed.groupBy(*map(quoted, old.columns)).agg(F.sum("net").alias("net")).where(F.col("net") != 0)
+
+
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", small: bool | None = None
 ) -> DataFrame:

@@ -2,36 +2,39 @@
 
 import time
 from collections.abc import Iterator
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.analytics import raw_lines
+from skyledger.analytics import pages, raw_lines
 from skyledger.analytics.reports import ALERT_REPORT, VOLTAGE_REPORT
 from skyledger.functions.json_values import json_key, kind_of_type
 from skyledger.functions.values import quoted
 from skyledger.operators import curation
+from skyledger.plans.reports import HEATMAP_STATIONS
 from skyledger.sources.dataset import read_table
 from skyledger.sources.landing import unhidden
-from skyledger.sources.replay import land_files, restore_files
+from skyledger.sources.replay import ReplayClock, land_files, land_files_at_once, restore_files
 from skyledger.sources.scratch import scratch_folder
 from skyledger.sources.warehouse import Warehouse, scratch_namespace
 from skyledger.streaming.bronze import BronzeIngest
 from skyledger.streaming.flow import RunningFlow
-from skyledger.streaming.medallion import Medallion
+from skyledger.streaming.intake import Intake
+from skyledger.streaming.medallion import LAYERS, Medallion
+from skyledger.streaming.upserts import bucket_count
 from skyledger.telemetry import LINEAGE, PAYLOAD, RECORD_SCHEMA
 
 _DELIVERY_PERIOD = timedelta(minutes=30)
 _POLL_INTERVAL = timedelta(milliseconds=200)
+_REFRESH_PERIOD = timedelta(minutes=15)
+# When the runs with retention take place: the first, the pause after it, and every later pause.
+_FIRST_RUN, _FIRST_PAUSE, _LATER_PAUSE = datetime(2025, 4, 2, tzinfo=UTC), timedelta(days=70), timedelta(days=30)
 
 
 def medallion_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all seven tables from the landing files, and list what each then holds."""
-    medallion = _medallion(spark)
-    restore_files(_landing_lines(spark, data_dir), medallion.landing_folder)
-    medallion.full_refresh()
-    return medallion.inventory()
+    return _rebuilt(spark, data_dir).inventory()
 
 
 def medallion_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +65,44 @@ def medallion_continuous_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return medallion.read(ALERT_REPORT.name)
 
 
+def medallion_report_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the reports for each quarter hour of files while the streams stay up; return the log of changes."""
+    clock = ReplayClock()
+    medallion = _medallion(spark, by_delivery=True, intake=Intake(clock, _REFRESH_PERIOD, bucket_count(spark)))
+    running = medallion.start(_POLL_INTERVAL)
+    try:
+        for _ in land_files_at_once(_landing_lines(spark, data_dir), medallion.landing_folder, _REFRESH_PERIOD, clock):
+            running.close_delivery()
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    return medallion.refresh_log()
+
+
+def medallion_live_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expire old rows before each of several runs that are months apart, and list what the tables then hold."""
+    clock, sizes = ReplayClock(_FIRST_RUN), []
+    medallion = _medallion(spark, intake=Intake(clock))
+    for run_no, _ in enumerate(_deliveries(spark, data_dir, medallion.landing_folder), start=1):
+        expired = {LAYERS[layer]: rows for layer, rows in medallion.expire().items()}
+        medallion.run_once()
+        means = {VOLTAGE_REPORT.name: medallion.read(VOLTAGE_REPORT.name).agg(F.avg("rolling_avg_voltage")).first()[0]}
+        for table, *counts in medallion.inventory().drop("quality").collect():
+            sizes.append((run_no, table, *counts, expired.get(table), means.get(table)))
+        clock.now += _FIRST_PAUSE if run_no == 1 else _LATER_PAUSE
+    return spark.createDataFrame(
+        sizes,
+        "run_no int, table_name string, row_count bigint, records bigint, satellites bigint, rows_expired bigint, "
+        "mean_rolling_voltage double",
+    )
+
+
+def medallion_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the seven tables, then serve every number of the four dashboard pages from the stored reports."""
+    namespace = _rebuilt(spark, data_dir).namespace
+    return pages.as_measures(pages.serve_pages(spark, namespace, HEATMAP_STATIONS))
+
+
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landing files into bronze, and return each line's pinned fields and lineage."""
     ingest = _ingest(spark)
@@ -144,12 +185,19 @@ def _ingest(spark: SparkSession) -> BronzeIngest:
     return BronzeIngest(Warehouse.scratch(spark), scratch_folder(spark, "landing"))
 
 
-def _medallion(spark: SparkSession, **options: bool) -> Medallion:
+def _medallion(spark: SparkSession, **options: bool | Intake) -> Medallion:
     return Medallion(
         spark, scratch_folder(spark, "landing"), scratch_folder(spark, "tables"), scratch_namespace(), **options
     )
 
 
+def _rebuilt(spark: SparkSession, data_dir: str) -> Medallion:
+    medallion = _medallion(spark)
+    restore_files(_landing_lines(spark, data_dir), medallion.landing_folder)
+    medallion.full_refresh()
+    return medallion
+
+
 def _wait_until_under_way(query: RunningFlow, medallion: Medallion) -> None:
     """Return as soon as bronze has a batch, which is before silver and gold have caught up with it."""
     while query.isActive and not medallion.has_ingested():

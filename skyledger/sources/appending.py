@@ -1,18 +1,22 @@
 """Appends to partitioned Parquet tables, applied exactly once."""
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skyledger.operators.joins import covering
 from skyledger.sources import files
+from skyledger.sources.dataset import stream_folder
 from skyledger.sources.scratch import stage
 from skyledger.sources.warehouse import Table, Warehouse
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Streams read only files that have the names Spark gave them, and so pass over those that a trim has rewritten.
+_APPENDED_FILES, _KEPT_PREFIX = "part-*", "kept-"
 
 
 class BatchNotes:
@@ -79,6 +83,44 @@ class AppendTable(Table):
         values = [F.lit(value).try_cast(self.schema[column].dataType) for value in self.notes.read(batch)["partitions"]]
         return self.read().where(F.col(column).isin(values))
 
+    def read_folders(self, values: Sequence[object]) -> DataFrame:
+        """The rows of some partitions, without the catalog, whose entry is replaced whenever a column is added."""
+        folders = [folder for folder in map(self._folder_of, values) if files.exists(self.spark, folder)]
+        return self.spark.read.schema(self._file_schema).parquet(*folders)
+
+    def stream(self) -> DataFrame:
+        """The appended rows as a stream, without the partition column."""
+        return stream_folder(self.spark, self.folder, self._file_schema, _APPENDED_FILES)
+
+    def trim_partition(self, label: str, value: object, keep: Column) -> None:
+        """Reduce a partition to the rows to `keep`, unnoticed by streams that have read it.
+
+        They are saved aside first, and calling this again with the same label finishes an interrupted trim.
+        """
+        notes, draft = f"{self.warehouse.progress(f'{self.name}_trims')}/{label}/{value}", None
+        if not files.exists(self.spark, f"{notes}/saved"):
+            draft = files.OwnFolder(self.spark, notes, "rows")
+            kept = self.read_folders([value]).where(keep)
+            (kept.sortWithinPartitions(*self.sort_by) if self.sort_by else kept).write.parquet(draft.path, "append")
+            files.write_text(self.spark, f"{notes}/saved", draft.path)
+        if not files.exists(self.spark, f"{notes}/cleared"):
+            self.clear_partition(value)
+            files.write_text(self.spark, f"{notes}/cleared")
+        saved = files.read_text(self.spark, f"{notes}/saved")
+        for name in files.children(self.spark, saved):
+            if name.endswith(".parquet"):
+                files.move(self.spark, f"{saved}/{name}", f"{self._folder_of(value)}/{_KEPT_PREFIX}{name}")
+        self.add_partitions([value])
+        if draft:
+            draft.remove()
+
+    @property
+    def _file_schema(self) -> StructType:
+        return StructType([field for field in self.schema if field.name not in self.partition_by])
+
+    def _folder_of(self, value: object) -> str:
+        return f"{self.folder}/{self.partition_by[0]}={value}"
+
     def _show(self, note: dict) -> None:
         if note["merges"]:
             if not files.exists(self.spark, shown := f"{note['draft']}-shown"):

@@ -22,6 +22,6 @@ def stream_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "bronze_telemetry")
 
 
-def stream_folder(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """The Parquet files that appear in a folder, at any depth. Columns that a file lacks are null."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(folder)
+def stream_folder(spark: SparkSession, folder: str, schema: StructType, names: str = "*") -> DataFrame:
+    """The Parquet files with such `names` that appear in a folder, at any depth. Columns that one lacks are null."""
+    return spark.readStream.schema(schema).parquet(folder, pathGlobFilter=names, recursiveFileLookup=True)

@@ -9,6 +9,7 @@ which it cannot contain, and which the parser finds in its place only if the lin
 import logging
 import re
 from collections.abc import Iterable
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,7 +39,7 @@ FILE_AGE_SETTING = "spark.skyledger.landingFileAge"
 
 # Names that bronze and the silver tables use themselves. A field with such a name gets a suffix.
 _RESERVED_NAMES = (
-    "ingestion_date",
+    "ingestion_period",
     "battery_voltage",
     "signal_dbm",
     "event_ts",
@@ -53,8 +54,10 @@ _RESERVED_NAMES = (
 )
 _SCHEME = r"^[^/]*/+"
 # Spark's file sources pass over such parts of a path, unless they are wrapped like the second pattern.
-_HIDDEN_PART = r"(?<![^/])((?:[_.]|unhidden~)[^/]*|[^/]*\._COPYING_)(?![^/])"
+_HIDDEN_PART = r"(?<![^/])((?:[_.]|unhidden~|delivery~)[^/]*|[^/]*\._COPYING_)(?![^/])"
 _UNHIDDEN_PART = r"(?<![^/])unhidden~([^/]*)~(?![^/])"
+# Files land all at once by renaming their folder to such a name, which is no part of their lineage.
+_DELIVERY_FOLDER = r"^delivery~[^/]*/"
 _NESTED_KINDS = ("array", "struct")
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
@@ -70,7 +73,7 @@ def stream_lines(spark: SparkSession, folder: str, max_files_per_batch: int | No
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     root_length = len(re.sub(_SCHEME, "", root).rstrip("/") + "/")
     relative = F.substr(F.regexp_replace(path, _SCHEME, ""), F.lit(root_length + 1))
-    original = F.regexp_replace(relative, _UNHIDDEN_PART, "$1")
+    original = F.regexp_replace(F.regexp_replace(relative, _DELIVERY_FOLDER, ""), _UNHIDDEN_PART, "$1")
     lines = reader.text(root).select(F.col("value").alias("raw_line"), original.alias("_source_file"))
     return lines.where(~is_blank_line("raw_line"))
 
@@ -83,6 +86,11 @@ def unhidden(path: Column) -> Column:
     return F.when(may_hide, F.regexp_replace(path, _HIDDEN_PART, "unhidden~$1~")).otherwise(path)
 
 
+def hand_over(spark: SparkSession, prepared: str, folder: str, name: str) -> None:
+    """Land all files of a prepared folder by one rename, so that a running stream takes them in one batch."""
+    files.move(spark, prepared, f"{folder}/delivery~{name}")
+
+
 def is_blank_line(line: str) -> Column:
     return F.btrim(line, F.lit(" \t")) == ""
 
@@ -101,7 +109,7 @@ def with_json_object(lines: DataFrame, line: Column | str) -> DataFrame:
     return lines.withColumn("_sealed", once(sealed)).withColumn("json", once(json)).drop("_sealed")
 
 
-def typed_rows(lines: DataFrame, schema: T.StructType) -> DataFrame:
+def typed_rows(lines: DataFrame, schema: T.StructType, ingested_at: datetime | None = None) -> DataFrame:
     """Give each line one column per field, and its lineage.
 
     Lines that fit the schema take one pass of the JSON reader. It gives up on whole arrays and objects
@@ -128,7 +136,7 @@ def typed_rows(lines: DataFrame, schema: T.StructType) -> DataFrame:
 
     return parsed.select(
         *[column(field).alias(field.name) for field in schema],
-        F.current_timestamp().alias("ingestion_timestamp"),
+        (F.lit(ingested_at) if ingested_at else F.current_timestamp()).alias("ingestion_timestamp"),
         "_source_file",
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.values import quoted
-from skyledger.operators.joins import covering, distinct_values, lookup_join
+from skyledger.operators.joins import covering, distinct_values, lookup_join, net_rows
 from skyledger.sources import files
 from skyledger.sources.scratch import stage
 from skyledger.sources.warehouse import Table
@@ -36,15 +36,13 @@ class MutableTable(Table):
 
     def level_with(self, rows: DataFrame) -> None:
         """Make the table hold exactly these rows, rewriting only the partitions in which it differs from them."""
+        self.rewrite(self.next_change(), lambda stored: self._levelling(stored, rows))
 
-        def plan(stored: DataFrame) -> Rewrite:
-            if self._is_new():
-                return Rewrite(rows)
-            wanted = stage(rows.select(*stored.columns))
-            differing = distinct_values(wanted.exceptAll(stored).union(stored.exceptAll(wanted)), self._partition)
-            return Rewrite(wanted.where(F.col(self._partition).isin(differing)), may_empty=differing)
-
-        self.rewrite(self.next_change(), plan)
+    def correct(self, label: str, rows: DataFrame, ignoring: Sequence[str] = ()) -> None:
+        """`level_with`, once per label and between two numbered changes. Some columns may be left uncompared."""
+        self.finish_pending()
+        if not self._is_new() and not files.exists(self.spark, f"{self._notes}/applied/{label}"):
+            self._apply(label, self._levelling(self.read().drop(*ignoring), rows))
 
     def append(self, change: int, rows: DataFrame) -> None:
         """Add rows without looking for their keys."""
@@ -89,17 +87,11 @@ class MutableTable(Table):
         if self._is_new():
             # Nothing can be lost yet, so the first change goes straight to the table, over any failed attempt.
             self.write(plan(self.read().limit(0)).rows)
+            if self.before_change:
+                self.before_change(self.name, change, self.read().limit(0), self.read())
             files.write_text(self.spark, f"{self._notes}/applied/{change}")
             return
-        planned = plan(self.read())
-        saved = files.OwnFolder(self.spark, self._notes, "rows")
-        planned.rows.select(*map(quoted, self.schema.names)).write.mode("append").parquet(saved.path)
-        refilled = distinct_values(self._saved_rows(saved.path), self._partition) if planned.may_empty else []
-        emptied = sorted(map(str, set(planned.may_empty) - set(refilled)))
-        note = {"change": change, "rows": saved.path, "emptied": emptied}
-        files.write_text(self.spark, f"{self._notes}/pending", json.dumps(note))
-        self.finish_pending()
-        saved.remove()
+        self._apply(change, plan(self.read()))
 
     def next_change(self) -> int:
         """The number after the last change, once any interrupted one is finished."""
@@ -126,6 +118,27 @@ class MutableTable(Table):
     def _notes(self) -> str:
         return self.warehouse.progress(f"{self.name}_changes")
 
+    def _apply(self, change: int | str, planned: Rewrite) -> None:
+        saved = files.OwnFolder(self.spark, self._notes, "rows")
+        planned.rows.select(*map(quoted, self.schema.names)).write.mode("append").parquet(saved.path)
+        rows = self._saved_rows(saved.path)
+        refilled = distinct_values(rows, self._partition) if planned.may_empty or self.before_change else []
+        if self.before_change:
+            replaced = F.col(self._partition).isin([*refilled, *planned.may_empty])
+            self.before_change(self.name, change, self.read().where(replaced), rows)
+        emptied = sorted(map(str, set(planned.may_empty) - set(refilled)))
+        note = {"change": change, "rows": saved.path, "emptied": emptied}
+        files.write_text(self.spark, f"{self._notes}/pending", json.dumps(note))
+        self.finish_pending()
+        saved.remove()
+
+    def _levelling(self, stored: DataFrame, rows: DataFrame) -> Rewrite:
+        if self._is_new():
+            return Rewrite(rows)
+        wanted = stage(rows.select(*self.schema.names))
+        differing = distinct_values(net_rows(stored, wanted), self._partition)
+        return Rewrite(wanted.where(F.col(self._partition).isin(differing)), may_empty=differing)
+
     def _add(self, change: int, rows: DataFrame, together: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the partitions that the rows fall in by what `together` makes of their old rows and these."""
 

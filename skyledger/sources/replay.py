@@ -1,6 +1,7 @@
 """Play recorded traffic back into a folder, delivery by delivery, for a streaming job to pick up."""
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from functools import partial
 
@@ -13,12 +14,23 @@ from skyledger.functions import kernels
 from skyledger.functions.times import period_number
 from skyledger.operators.joins import lookup_join
 from skyledger.sources import files
+from skyledger.sources.landing import hand_over
 from skyledger.sources.scratch import scratch_folder, stage
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 _LEAVES_FOLDER = r"^/|(^|/)\.\.(/|$)"
 
 
+@dataclass
+class ReplayClock:
+    """A clock that shows the time it was last set to."""
+
+    now: datetime = _EPOCH
+
+    def __call__(self) -> datetime:
+        return self.now
+
+
 def file_contents(lines: DataFrame) -> DataFrame:
     """Recorded lines as the bytes of their files, each file in order within one partition.
 
@@ -73,12 +85,26 @@ def _restore_by_renaming(lines: DataFrame, folder: str) -> None:
 
 def land_files(lines: DataFrame, folder: str, period: timedelta) -> Iterator[datetime]:
     """Restore the files that began to land in each period, and yield the period's start after each."""
+    for start, delivered in _file_deliveries(lines, period):
+        restore_files(delivered, folder)
+        yield start
+
+
+def land_files_at_once(lines: DataFrame, folder: str, period: timedelta, clock: ReplayClock) -> Iterator[datetime]:
+    """Like `land_files` for a running stream: each period's files appear together, with the clock at its start."""
+    waiting = scratch_folder(lines.sparkSession, "waiting")
+    for number, (start, delivered) in enumerate(_file_deliveries(lines, period)):
+        restore_files(delivered, f"{waiting}/{number}")
+        clock.now = start
+        hand_over(lines.sparkSession, f"{waiting}/{number}", folder, str(number))
+        yield start
+
+
+def _file_deliveries(lines: DataFrame, period: timedelta) -> Iterator[tuple[datetime, DataFrame]]:
     first_landing = period_number(F.min("landed_at"), period).alias("delivery")
     schedule = stage(lines.groupBy("file_path").agg(first_landing))
-    scheduled = lookup_join(lines, schedule, ["file_path"])
-    for number, part in _deliveries(scheduled):
-        restore_files(lines.sparkSession.read.schema(lines.schema).parquet(part), folder)
-        yield _EPOCH + number * period
+    for number, part in _deliveries(lookup_join(lines, schedule, ["file_path"])):
+        yield _EPOCH + number * period, lines.sparkSession.read.schema(lines.schema).parquet(part)
 
 
 def deliver_rows(bronze: DataFrame, folder: str, period: timedelta) -> Iterator[datetime]:

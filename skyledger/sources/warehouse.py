@@ -6,7 +6,7 @@ up itself. A folder or a catalog table that belongs to anything else is refused,
 
 import hashlib
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,14 +65,19 @@ class Warehouse:
         return exists and self.properties(table).get(_FOLDER) == self.folder
 
     def read(self, table: str) -> DataFrame:
-        """The table as it is now. A stream writes through its own session, so cached listings are dropped."""
-        self.spark.catalog.refreshTable(self.full_name(table))
-        return self.spark.table(self.full_name(table))
+        return read_current(self.spark, self.namespace, table)
 
     def properties(self, table: str) -> dict[str, str]:
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.full_name(table)}").collect())
 
 
+def read_current(spark: SparkSession, namespace: str, table: str) -> DataFrame:
+    """A catalog table as it is now. A stream writes through its own session, so cached listings are dropped."""
+    name = f"{quoted(namespace)}.{quoted(table)}"
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
+
+
 def scratch_namespace() -> str:
     return f"skyledger_{uuid.uuid4().hex}"
 
@@ -93,6 +98,10 @@ class Table:
     arrives_in_order: bool = False
     # Whether every write replaces all partitions, not just those that it has rows for.
     replaced_whole: bool = False
+    # Into how many ranges of `sort_by` each write is cut, so that files hold no rows of the other ranges.
+    ranges: int | None = None
+    # Told the table's name, the change, and the old and new rows, before a numbered or labelled change is applied.
+    before_change: Callable[[str, int | str, DataFrame, DataFrame], None] | None = None
 
     def __post_init__(self) -> None:
         self.spark = self.warehouse.spark
@@ -117,7 +126,9 @@ class Table:
         """Rows as they are written. Rebalancing spreads a large partition over many tasks and packs small ones."""
         own = [name for name in self.schema.names if name not in self.partition_by]
         rows = rows.select(*map(quoted, [*own, *self.partition_by]))
-        if self.partition_by and not self.arrives_in_order:
+        if self.ranges:
+            rows = rows.repartitionByRange(self.ranges, *self.sort_by)
+        elif self.partition_by and not self.arrives_in_order:
             rows = rows.hint("rebalance", *self.partition_by)
         return rows.sortWithinPartitions(*self.partition_by, *self.sort_by) if self.sort_by else rows
 

@@ -7,11 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from skyledger.functions.times import utc_date
 from skyledger.sources import landing
 from skyledger.sources.appending import AppendTable, BatchNotes
-from skyledger.sources.dataset import stream_folder
 from skyledger.sources.warehouse import Warehouse
+from skyledger.streaming.intake import PERIOD, Intake
 from skyledger.streaming.runner import finish, for_each_batch
 from skyledger.telemetry import LINEAGE_SCHEMA, RECORD_SCHEMA
 
@@ -25,12 +24,20 @@ class BronzeIngest:
     parsing. `fields` are the pinned ones followed by those seen so far, and are saved with each batch.
     """
 
-    def __init__(self, warehouse: Warehouse, landing_folder: str, max_files_per_batch: int | None = None):
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        landing_folder: str,
+        max_files_per_batch: int | None = None,
+        intake: Intake = Intake(),
+    ):
         self.spark = warehouse.spark
         self.warehouse = warehouse
         self.landing_folder = landing_folder
         self.max_files_per_batch = max_files_per_batch
+        self.intake = intake
         self._declare(self.saved_fields(warehouse))
+        self.last_batch = self.table.notes.count() - 1
 
     @staticmethod
     def saved_fields(warehouse: Warehouse) -> StructType:
@@ -47,8 +54,10 @@ class BronzeIngest:
             fields = landing.evolve_schema(lines, self.fields)
             if fields != self.fields:
                 self._declare(fields)
-            rows = landing.typed_rows(lines, fields).withColumn("ingestion_date", utc_date("ingestion_timestamp"))
-            self.table.append(batch_id, rows, before_showing, fields=fields.jsonValue())
+            now = self.intake.now()
+            rows = self.intake.with_period(landing.typed_rows(lines, fields, now))
+            self.table.append(batch_id, rows, before_showing, fields=fields.jsonValue(), ingested_at=now.isoformat())
+            self.last_batch = batch_id
 
         lines = landing.stream_lines(self.spark, self.landing_folder, self.max_files_per_batch)
         return for_each_batch(lines, self.warehouse.progress(_NAME), apply, interval)
@@ -59,20 +68,20 @@ class BronzeIngest:
         return self.read()
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("ingestion_date")
+        return self.table.read().drop(PERIOD)
 
     def stream(self) -> DataFrame:
         """The stored table as a stream, with the columns it has now."""
-        return stream_folder(self.spark, self.table.folder, StructType([*self.fields, *LINEAGE_SCHEMA]))
+        return self.table.stream()
 
     def _declare(self, fields: StructType) -> None:
         self.fields = fields
         self.table = AppendTable(
             self.warehouse,
             _NAME,
-            StructType([*fields, *LINEAGE_SCHEMA]).add("ingestion_date", "date"),
+            StructType([*fields, *LINEAGE_SCHEMA]).add(PERIOD, "long"),
             "Every landed line, typed but unchecked, with its ingestion time and source file.",
             quality="bronze",
-            partition_by=["ingestion_date"],
+            partition_by=[PERIOD],
             arrives_in_order=True,
         )

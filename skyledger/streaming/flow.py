@@ -2,18 +2,22 @@
 
 import threading
 import time
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import timedelta
 
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.operators.rules import Rule
 from skyledger.session import side_by_side
+from skyledger.sources import files
+from skyledger.sources.appending import AppendTable
 from skyledger.streaming.bronze import BronzeIngest
 from skyledger.streaming.gold import AlertReport, ReadingReports
-from skyledger.streaming.runner import LiveTable, finish
+from skyledger.streaming.runner import finish
 from skyledger.streaming.silver import SilverStream, curated_stream, quarantine_stream
 
+Branch = tuple[SilverStream, AlertReport | ReadingReports]
+
 _POLL_SECONDS = 0.2
 
 
@@ -21,33 +25,54 @@ class Flow:
     """Each stream reads the stored table before it and has its own checkpoint, so any may stop at any point."""
 
     def __init__(self, ingest: BronzeIngest, extra_rules: Sequence[Rule], watermark_delay: timedelta):
-        self.ingest, self.warehouse = ingest, ingest.warehouse
+        self.ingest, self.warehouse, self.intake = ingest, ingest.warehouse, ingest.intake
         self._extra_rules, self._watermark_delay = extra_rules, watermark_delay
-        self.alerts, self.reports = AlertReport(self.warehouse), ReadingReports(self.warehouse)
+        self.alerts, self.reports = AlertReport(self.warehouse), ReadingReports(self.warehouse, self.intake)
         self.adopt_fields()
 
     def adopt_fields(self) -> None:
         """Define the silver streams anew, with the columns that bronze has now."""
-        self.silver_fields = self.ingest.fields
-        self.quarantine = quarantine_stream(self.warehouse, self.ingest.stream(), self._extra_rules)
-        self.curated = curated_stream(self.warehouse, self.ingest.stream(), self._extra_rules, self._watermark_delay)
+        self.silver_fields, rules = self.ingest.fields, self._extra_rules
+        self.quarantine = quarantine_stream(self.warehouse, self.ingest.stream(), rules, self.intake)
+        self.curated = curated_stream(self.warehouse, self.ingest.stream(), rules, self._watermark_delay, self.intake)
+
+    def layers(self) -> dict[str, AppendTable]:
+        return {"bronze": self.ingest.table, "quarantine": self.quarantine.table, "curated": self.curated.table}
 
-    def branches(self) -> list[tuple[SilverStream, LiveTable]]:
+    def branches(self) -> list[Branch]:
         return [(self.quarantine, self.alerts), (self.curated, self.reports)]
 
     def catch_up(self, with_reports: bool) -> int:
         """Bring every table level with the landing folder, and return how many rows were dropped as late."""
-
-        def follow(branch: tuple[SilverStream, LiveTable]) -> int:
+        finish(self.ingest.start())
+        if self.ingest.fields != self.silver_fields:
+            self.adopt_fields()
+        return self.settle() if with_reports else self._follow_bronze(with_reports=False)
+
+    def settle(self) -> int:
+        """Bring silver and gold level with bronze unless they are known to be, and return the rows dropped as late."""
+        mark = self.warehouse.progress(f"settled/{self.ingest.table.next_batch()}")
+        if self.ingest.last_batch < 0 or files.exists(self.warehouse.spark, mark):
+            return 0
+        late = self._follow_bronze(with_reports=True)
+        files.write_text(self.warehouse.spark, mark)
+        return late
+
+    def start_reports(self, interval: timedelta) -> Iterator[StreamingQuery]:
+        for silver, gold in self.branches():
+            yield gold.start(silver.stream(), interval)
+
+    def close_delivery(self, last_batch: int) -> None:
+        """Called when silver has all bronze batches up to this one. Reports that stream silver need not know."""
+
+    def _follow_bronze(self, with_reports: bool) -> int:
+        def follow(branch: Branch) -> int:
             silver, gold = branch
             late = silver.catch_up()
             if with_reports:
                 finish(gold.start(silver.stream()))
             return late
 
-        finish(self.ingest.start())
-        if self.ingest.fields != self.silver_fields:
-            self.adopt_fields()
         return sum(side_by_side(self.warehouse.spark, follow, self.branches()))
 
 
@@ -61,8 +86,8 @@ class RunningFlow:
         self._ingest, self._silver, self._gold = [], [], []
         try:
             self._start_silver()
-            for silver, gold in flow.branches() if with_reports else []:
-                self._gold.append(gold.start(silver.stream(), interval))
+            for query in flow.start_reports(interval) if with_reports else []:
+                self._gold.append(query)
             self._ingest.append(flow.ingest.start(interval, self._before_new_rows))
         except BaseException:
             self.stop()
@@ -95,12 +120,24 @@ class RunningFlow:
             raise failure
         return True
 
+    def close_delivery(self) -> None:
+        """Wait until what has landed has reached silver, but not for the reports. Raises any query's failure."""
+        self._ingest[0].processAllAvailable()
+        with self._lock:
+            last_batch = self._flow.ingest.last_batch
+            for query in self._silver:
+                query.processAllAvailable()
+            if self.isActive:
+                self._flow.close_delivery(last_batch)
+        self._record_losses()
+        if failure := self.exception():
+            raise failure
+
     def processAllAvailable(self) -> None:
         """Wait until what has landed has reached all tables."""
-        self._ingest[0].processAllAvailable()
-        for query in self.queries[1:]:
+        self.close_delivery()
+        for query in self._gold:
             query.processAllAvailable()
-        self._record_losses()
 
     def stop(self) -> None:
         # Ingest goes first, because it may be restarting the others.

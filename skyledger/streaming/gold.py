@@ -15,6 +15,7 @@ from skyledger.session import side_by_side
 from skyledger.sources.mutable import MutableTable, Rewrite
 from skyledger.sources.scratch import stage
 from skyledger.sources.warehouse import Table, Warehouse
+from skyledger.streaming.intake import Intake
 from skyledger.streaming.runner import LiveTable
 from skyledger.streaming.upserts import satellite_bucket
 from skyledger.telemetry import LINK, READING_ORDER, ROLLING_READINGS
@@ -30,10 +31,10 @@ _LOOK_BACK_HOURS = (2, 72, 2**30)
 class ReadingReports(LiveTable):
     """The volume, signal and voltage reports, following a stream of curated rows."""
 
-    def __init__(self, warehouse: Warehouse):
-        def stored(report: reports.Report, columns: str, partition: str) -> MutableTable:
+    def __init__(self, warehouse: Warehouse, intake: Intake):
+        def stored(report: reports.Report, columns: str, partition: str, **layout) -> MutableTable:
             schema = f"satellite_id string, {columns}, {partition} int"
-            return MutableTable(warehouse, report.name, schema, report.comment, partition_by=[partition])
+            return MutableTable(warehouse, report.name, schema, report.comment, partition_by=[partition], **layout)
 
         self._bucket = satellite_bucket(warehouse)
         self.volume = stored(
@@ -53,11 +54,11 @@ class ReadingReports(LiveTable):
             "event_ts timestamp, battery_voltage double, rolling_avg_voltage double, health_status string, "
             "ground_station_id string, tie_break int",
             "event_hour",
+            **intake.satellite_layout,
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        volume = reports.volume_by_station(batch).withColumn("bucket", self._bucket)
-        signal = self._presented(reports.signal_moments(batch))
+        volume, signal = self._totals(batch)
         updates = [
             partial(self.volume.upsert, batch_id, volume, LINK, reports.pool_volume),
             partial(self.signal.upsert, batch_id, signal, ["satellite_id"], self._pooled),
@@ -70,6 +71,20 @@ class ReadingReports(LiveTable):
             updates.append(partial(self.table.rewrite, batch_id, partial(_reopened_hours, batch, known)))
         side_by_side(batch.sparkSession, call, updates)
 
+    def rebuild(self, label: str, curated: DataFrame) -> None:
+        """Level the reports with a table that has lost rows, which extremes and frames cannot be relieved of."""
+        volume, signal = self._totals(curated)
+        corrections = [
+            partial(self.volume.correct, label, volume),
+            partial(self.signal.correct, label, signal, SIGNAL_MOMENTS),
+            lambda: self.table.correct(label, _rolled(curated.select(*_VOLTAGE)), ["tie_break"]),
+        ]
+        side_by_side(curated.sparkSession, call, corrections)
+
+    def _totals(self, readings: DataFrame) -> tuple[DataFrame, DataFrame]:
+        volume = reports.volume_by_station(readings).withColumn("bucket", self._bucket)
+        return volume, self._presented(reports.signal_moments(readings))
+
     def _presented(self, moments: DataFrame) -> DataFrame:
         return reports.present_signal(moments, *SIGNAL_MOMENTS).withColumn("bucket", self._bucket)
 
@@ -130,11 +145,25 @@ class AlertReport(LiveTable):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.by_satellite.upsert(batch_id, self._alerts(batch), self._KEY, self._per_satellite)
+        self._sum_up(batch_id)
+
+    def rebuild(self, label: str, quarantine: DataFrame) -> None:
+        """Level the report with a table that has lost rows."""
+        self.by_satellite.correct(label, self._alerts(quarantine))
+        self._sum_up(label)
+
+    def _alerts(self, letters: DataFrame) -> DataFrame:
         rejected = F.col("quarantine_timestamp")
-        alerts = batch.withColumns({"alert_count": F.lit(1), "first_alert": rejected, "last_alert": rejected})
-        self.by_satellite.upsert(batch_id, self._per_satellite(alerts), self._KEY, self._per_satellite)
+        alerts = letters.withColumns({"alert_count": F.lit(1), "first_alert": rejected, "last_alert": rejected})
+        return self._per_satellite(alerts)
+
+    def _sum_up(self, change: int | str) -> None:
         affected = F.count("satellite_id").alias("affected_satellites")
-        self.table.write(self.by_satellite.read().groupBy("subsystem", "error_code").agg(*self._sums(), affected))
+        report = self.by_satellite.read().groupBy("subsystem", "error_code").agg(*self._sums(), affected)
+        if self.table.before_change:
+            self.table.before_change(self.table.name, change, self.table.read(), report)
+        self.table.write(report)
 
     def _per_satellite(self, alerts: DataFrame) -> DataFrame:
         return alerts.groupBy(*self._KEY).agg(*self._sums(), self._bucket)

@@ -1,31 +1,34 @@
 """The seven tables of a fleet: keeping them current, rebuilding them, trimming them and serving from them."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
+from dataclasses import dataclass, replace
+from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.analytics import dashboard
-from skyledger.analytics.reports import ALERT_REPORT, SIGNAL_REPORT, VOLTAGE_REPORT, VOLUME_REPORT
+from skyledger.analytics.pages import serve_pages
+from skyledger.analytics.reports import REPORTS, records_of
+from skyledger.functions.times import micros
 from skyledger.operators.rules import Rule
 from skyledger.sources import files
 from skyledger.sources.appending import BatchNotes
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.bronze import BronzeIngest
+from skyledger.streaming.deliveries import REFRESH_LOG, DeliveryFlow
+from skyledger.streaming.expiry import Expiry
 from skyledger.streaming.flow import Flow, RunningFlow
 from skyledger.streaming.gold import BOOKKEEPING
+from skyledger.streaming.intake import PERIOD, Intake
 from skyledger.streaming.silver import late_row_log
 from skyledger.telemetry import RETENTION, WATERMARK_DELAY
 
-_LAYERS = ("bronze_telemetry", "telemetry_quarantine", "telemetry_curated")
-_REPORTS = tuple(report.name for report in (VOLUME_REPORT, VOLTAGE_REPORT, SIGNAL_REPORT, ALERT_REPORT))
-TABLES = (*_LAYERS, *_REPORTS)
+LAYERS = {"bronze": "bronze_telemetry", "quarantine": "telemetry_quarantine", "curated": "telemetry_curated"}
+_REPORTS = tuple(report.name for report in REPORTS)
+TABLES = (*LAYERS.values(), *_REPORTS)
 
-_COUNT_COLUMNS = ("record_count", "reading_count", "alert_count")
 _GENERATION = "generation-"
 _COMPLETE = "_complete"
 
@@ -36,6 +39,9 @@ class Medallion:
 
     After a stop at any point each step resumes, and skips what it had already done. Run one writer at a time
     per folder. Without `refresh_reports`, the reports fall behind until a run with it catches them up.
+
+    With `by_delivery` the reports advance, and log their changes, once per run or `RunningFlow.close_delivery`.
+    That choice and the intake's period stay as the first run had them, until a full refresh.
     """
 
     spark: SparkSession
@@ -46,14 +52,16 @@ class Medallion:
     extra_rules: Sequence[Rule] = ()
     max_files_per_batch: int | None = None
     refresh_reports: bool = True
+    by_delivery: bool = False
+    intake: Intake = Intake()
 
     def run_once(self) -> int:
         """Take the files that have landed since the last run; return how many rows were dropped as late."""
-        return self._flow(self._warehouse()).catch_up(self.refresh_reports)
+        return self._resumed().catch_up(self.refresh_reports)
 
     def start(self, interval: timedelta = timedelta(seconds=5)) -> RunningFlow:
         """Keep running until the result is stopped. A failure in any table reaches whoever waits on it."""
-        return RunningFlow(self._flow(self._warehouse()), interval, self.refresh_reports)
+        return RunningFlow(self._resumed(), interval, self.refresh_reports)
 
     def full_refresh(self) -> None:
         """Rebuild every table from all landing files as one backlog, so that nothing is late.
@@ -68,51 +76,38 @@ class Medallion:
         files.write_text(self.spark, f"{folder}/{_COMPLETE}")
         self._declared()
 
-    def expire(self, now: datetime, retention: Mapping[str, timedelta] = RETENTION) -> dict[str, list[str]]:
-        """Empty the ingestion days of bronze and silver that are wholly past retention, and return them by layer.
+    def expire(self, now: datetime | None = None, retention: Mapping[str, timedelta] = RETENTION) -> dict[str, int]:
+        """Remove the rows ingested longer ago than their layer keeps them, and return their number by layer.
 
-        The tables are first brought up to date, so that no row goes unread. Reports keep their whole history.
+        The reports then equal a rebuild from the remaining rows. Landing files are neither read nor touched.
         """
+        now = now or self.intake.now()
         if now.tzinfo is None:
             raise ValueError("the expiry time needs a time zone")
-        flow = self._flow(self._warehouse())
-        flow.catch_up(with_reports=True)
-        expired = {}
-        for layer, stream in {"bronze": flow.ingest, "quarantine": flow.quarantine, "curated": flow.curated}.items():
-            oldest_kept = (now - retention[layer]).astimezone(UTC).date().isoformat()
-            expired[layer] = [day for day in stream.table.partitions() if day < oldest_kept]
-            for day in expired[layer]:
-                stream.table.clear_partition(day)
-        return expired
+        return Expiry(self._flow(self._warehouse())).run({layer: now - retention[layer] for layer in LAYERS})
 
     def read(self, table: str) -> DataFrame:
-        return self._declared().read(table).drop(*(["ingestion_date"] if table in _LAYERS else BOOKKEEPING))
+        return self._declared().read(table).drop(*(BOOKKEEPING if table in _REPORTS else [PERIOD]))
 
     def fields(self) -> StructType:
         """The landing fields that bronze has columns for."""
         return BronzeIngest.saved_fields(self._warehouse())
 
     def has_ingested(self) -> bool:
-        return BatchNotes(self._warehouse(), _LAYERS[0]).read(0) is not None
+        return BatchNotes(self._warehouse(), LAYERS["bronze"]).read(0) is not None
 
     def late_rows(self) -> DataFrame:
         """How many rows each run left in bronze for being late."""
         return late_row_log(self._warehouse())
 
+    def refresh_log(self) -> DataFrame:
+        """What each refresh changed in each report, for tables that are kept `by_delivery`."""
+        return self.read(REFRESH_LOG).drop("delivery_date")
+
     def dashboard(self, stations: Sequence[str]) -> dict[str, DataFrame]:
-        """The dashboard's eight datasets, read from gold alone. `stations` get heatmap columns of their own."""
-        warehouse = self._declared()
-        volume, monitor, signal, alerts = map(warehouse.read, _REPORTS)
-        return {
-            "fleet_heatmap": dashboard.heatmap(volume, stations),
-            "fleet_counters": dashboard.fleet_counters(volume),
-            "battery_trend": dashboard.voltage_trend(monitor),
-            "battery_counters": dashboard.health_counters(monitor),
-            "battery_critical": dashboard.critical_readings(monitor.drop(*BOOKKEEPING)),
-            "signal_ranking": dashboard.weakness_ranking(signal),
-            "quality_breakdown": dashboard.error_breakdown(alerts),
-            "quality_counters": dashboard.quality_counters(warehouse.read("alerts_by_satellite")),
-        }
+        """The eight datasets of `serve_pages` by name, also where the catalog has yet to learn of the tables."""
+        pages = serve_pages(self.spark, self._declared().namespace, stations)
+        return {name: rows for datasets in pages.values() for name, rows in datasets.items()}
 
     def inventory(self) -> DataFrame:
         """One row per table as it is stored: its quality tag, rows, the records they stand for, and satellites."""
@@ -120,21 +115,29 @@ class Medallion:
 
         def summary(table: str) -> DataFrame:
             rows = warehouse.read(table)
-            counts = [F.col(name) for name in _COUNT_COLUMNS if table in _REPORTS and name in rows.columns]
             satellites = F.count_distinct("satellite_id") if "satellite_id" in rows.columns else F.lit(None)
             return rows.agg(
                 F.lit(table).alias("table_name"),
                 F.lit(warehouse.properties(table)["quality"]).alias("quality"),
                 F.count("*").alias("row_count"),
-                F.zeroifnull(F.sum(counts[0] if counts else F.lit(1))).alias("records"),
+                F.zeroifnull(F.sum(records_of(rows) if table in _REPORTS else F.lit(1))).alias("records"),
                 satellites.cast("long").alias("satellites"),
             )
 
         return reduce(DataFrame.union, map(summary, TABLES))
 
     def _flow(self, warehouse: Warehouse) -> Flow:
-        ingest = BronzeIngest(warehouse, self.landing_folder, self.max_files_per_batch)
-        return Flow(ingest, self.extra_rules, self.watermark_delay)
+        period = timedelta(microseconds=warehouse.pinned("ingestion_period", micros(self.intake.period)))
+        intake = replace(self.intake, period=period)
+        ingest = BronzeIngest(warehouse, self.landing_folder, self.max_files_per_batch, intake)
+        kind = DeliveryFlow if warehouse.pinned("by_delivery", int(self.by_delivery)) else Flow
+        return kind(ingest, self.extra_rules, self.watermark_delay)
+
+    def _resumed(self) -> Flow:
+        """The current flow, once any interrupted expiry is finished."""
+        flow = self._flow(self._warehouse())
+        Expiry(flow).finish_pending()
+        return flow
 
     def _declared(self) -> Warehouse:
         """Enter the current tables in the catalog if they are new, or if it has not outlived the last session."""

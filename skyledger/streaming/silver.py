@@ -13,14 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.functions.times import micros, shifted, utc_date
+from skyledger.functions.times import micros, shifted
 from skyledger.operators import curation
 from skyledger.operators.rules import Rule
 from skyledger.session import overridden
 from skyledger.sources import files
 from skyledger.sources.appending import AppendTable
-from skyledger.sources.dataset import stream_folder
+from skyledger.sources.scratch import stage
 from skyledger.sources.warehouse import Warehouse
+from skyledger.streaming.intake import PERIOD, Intake
 from skyledger.streaming.runner import finish, for_each_batch
 from skyledger.telemetry import WATERMARK_DELAY
 
@@ -58,13 +59,12 @@ def deduplicated(rows: DataFrame, delay: timedelta = WATERMARK_DELAY, spread_flo
 
 
 class SilverStream:
-    """A stream of rows appended exactly once to a table that is laid out by ingestion date."""
+    """A stream of rows appended exactly once to a table that is laid out by ingestion time."""
 
-    def __init__(self, warehouse: Warehouse, name: str, rows: DataFrame, comment: str, quality: str):
-        self.rows = rows.withColumn("ingestion_date", utc_date("ingestion_timestamp"))
-        self._stored_schema = rows.schema
+    def __init__(self, warehouse: Warehouse, name: str, rows: DataFrame, intake: Intake, **table_options):
+        self.intake, self.rows = intake, intake.with_period(rows)
         self.table = AppendTable(
-            warehouse, name, self.rows.schema, comment, quality, partition_by=["ingestion_date"], arrives_in_order=True
+            warehouse, name, self.rows.schema, partition_by=[PERIOD], arrives_in_order=True, **table_options
         )
 
     def start(self, interval: timedelta | None = None) -> StreamingQuery:
@@ -84,19 +84,34 @@ class SilverStream:
 
     def stream(self) -> DataFrame:
         """The stored table as a stream."""
-        return stream_folder(self.table.spark, self.table.folder, self._stored_schema)
+        return self.table.stream()
+
+
+class QuarantineStream(SilverStream):
+    """Dead letters, each stamped with the clock's time when it is stored."""
+
+    def __init__(self, warehouse: Warehouse, letters: DataFrame, intake: Intake):
+        comment = "Rows that failed validation, with their error codes and the whole record as JSON."
+        super().__init__(
+            warehouse, "telemetry_quarantine", letters, intake, comment=comment, quality="silver_quarantine"
+        )
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        super().apply(batch.withColumn("quarantine_timestamp", F.lit(self.intake.now())), batch_id)
 
 
 class CuratedStream(SilverStream):
     """The first copy of each valid payload, and a log of how many rows the watermark dropped."""
 
-    def __init__(self, warehouse: Warehouse, valid: DataFrame, delay: timedelta):
+    def __init__(self, warehouse: Warehouse, valid: DataFrame, delay: timedelta, intake: Intake):
         self._partitions = warehouse.pinned("state_partitions", _state_partitions(warehouse.spark))
         self._losses = f"{warehouse.folder}/{_LOSSES}"
         self._recorded_up_to = -1
         rows = deduplicated(curation.fingerprinted(valid), delay, spread_floods=self._partitions > _FEW_PARTITIONS)
         comment = "Each valid payload once, with its event time, flat metrics and fingerprint."
-        super().__init__(warehouse, "telemetry_curated", rows, comment, "silver")
+        super().__init__(
+            warehouse, "telemetry_curated", rows, intake, comment=comment, quality="silver", **intake.satellite_layout
+        )
 
     def start(self, interval: timedelta | None = None) -> StreamingQuery:
         spark = self.table.spark
@@ -111,6 +126,9 @@ class CuratedStream(SilverStream):
         if self.table.notes.read(batch_id):
             # The rows are stored already, but the state advances only if the batch is computed.
             batch.write.format("noop").mode("append").save()
+        elif self.table.ranges:
+            # Finding the ranges takes a pass of its own, and a batch may go through the state only once.
+            batch = stage(batch)
         super().apply(batch, batch_id)
 
     def record_losses(self, query: StreamingQuery) -> int:
@@ -133,18 +151,22 @@ def late_row_log(warehouse: Warehouse) -> DataFrame:
     return warehouse.spark.read.json(folder, "run_id string, batch_id bigint, started_at timestamp, late_rows bigint")
 
 
-def quarantine_stream(warehouse: Warehouse, bronze: DataFrame, extra_rules: Sequence[Rule] = ()) -> SilverStream:
+def quarantine_stream(
+    warehouse: Warehouse, bronze: DataFrame, extra_rules: Sequence[Rule] = (), intake: Intake = Intake()
+) -> QuarantineStream:
     """Every invalid row of a bronze stream, repeats included and however late. It keeps no state."""
-    rows = curation.quarantined(bronze, extra_rules)
-    comment = "Rows that failed validation, with their error codes and the whole record as JSON."
-    return SilverStream(warehouse, "telemetry_quarantine", rows, comment, "silver_quarantine")
+    return QuarantineStream(warehouse, curation.quarantined(bronze, extra_rules), intake)
 
 
 def curated_stream(
-    warehouse: Warehouse, bronze: DataFrame, extra_rules: Sequence[Rule] = (), delay: timedelta = WATERMARK_DELAY
+    warehouse: Warehouse,
+    bronze: DataFrame,
+    extra_rules: Sequence[Rule] = (),
+    delay: timedelta = WATERMARK_DELAY,
+    intake: Intake = Intake(),
 ) -> CuratedStream:
     """The first copy of each valid payload of a bronze stream. `delay` bounds both lateness and state."""
-    return CuratedStream(warehouse, curation.valid_rows(bronze, extra_rules), delay)
+    return CuratedStream(warehouse, curation.valid_rows(bronze, extra_rules), delay, intake)
 
 
 def _state_partitions(spark: SparkSession) -> int:

@@ -1,6 +1,6 @@
 """Live tables with a few rows per satellite, stored in hash buckets of the satellite id."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.analytics.reports import pool_volume, volume_measures
@@ -17,9 +17,13 @@ BUCKETS_SETTING = "spark.skyledger.satelliteBuckets"
 _BUCKETS = 16
 
 
+def bucket_count(spark: SparkSession) -> int:
+    return int(spark.conf.get(BUCKETS_SETTING, str(_BUCKETS)))
+
+
 def satellite_bucket(warehouse: Warehouse) -> Column:
     """A change rewrites whole buckets, so a large fleet wants many. A warehouse keeps the number it began with."""
-    buckets = warehouse.pinned("satellite_buckets", int(warehouse.spark.conf.get(BUCKETS_SETTING, str(_BUCKETS))))
+    buckets = warehouse.pinned("satellite_buckets", bucket_count(warehouse.spark))
     return hash_bucket("satellite_id", buckets).alias("bucket")
 
 

@@ -1,5 +1,6 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -8,6 +9,7 @@ from skyledger.operators.joins import BROADCAST_BYTES_SETTING
 from skyledger.operators.series import SLICE_ROWS_SETTING
 from skyledger.session import build_session, overridden
 from skyledger.sources.warehouse import Warehouse, scratch_namespace
+from skyledger.streaming.medallion import Medallion
 from tests import awkward_fleet
 
 
@@ -58,6 +60,18 @@ def warehouse(spark: SparkSession, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "tables"), scratch_namespace())
 
 
+@pytest.fixture
+def landing(tmp_path) -> Path:
+    (tmp_path / "landing zone").mkdir()
+    return tmp_path / "landing zone"
+
+
+@pytest.fixture
+def open_medallion(spark: SparkSession, landing: Path, tmp_path) -> Callable[..., Medallion]:
+    """Each call stands for a new process: the same folders, but a catalog that knows nothing of them."""
+    return lambda **options: Medallion(spark, str(landing), str(tmp_path / "out"), scratch_namespace(), **options)
+
+
 @pytest.fixture
 def as_if_huge(spark: SparkSession) -> Iterator[None]:
     """Take the paths meant for big data: keys are cut into slices, and lookups are salted, not broadcast."""

@@ -4,7 +4,6 @@ import json
 import threading
 from collections import Counter
 from datetime import UTC, datetime, timedelta
-from pathlib import Path
 from unittest import mock
 
 import pytest
@@ -17,38 +16,15 @@ from skyledger.sources import files
 from skyledger.sources import landing as landing_module
 from skyledger.sources.appending import BatchNotes
 from skyledger.sources.landing import OVERFLOW, typed_rows
-from skyledger.sources.warehouse import Table, scratch_namespace
+from skyledger.sources.warehouse import Table
 from skyledger.streaming.bronze import BronzeIngest
 from skyledger.streaming.gold import ReadingReports
-from skyledger.streaming.medallion import TABLES, Medallion
+from skyledger.streaming.medallion import TABLES
 from skyledger.telemetry import METRICS, PAYLOAD, RECORD_SCHEMA, TEXT_FIELDS
-from tests.awkward_fleet import START, bronze_row
+from tests.awkward_fleet import START
+from tests.landing_files import SOON, assert_reports_equal_a_rebuild, json_line, land
 from tests.support import assert_same_rows, crash_after, file_states, query, records, tuples
 
-_SOON = timedelta(milliseconds=300)
-
-
-def _line(minute: int = 0, **changes) -> str:
-    row = bronze_row(START + timedelta(minutes=minute))
-    return json.dumps({name: row[name] for name in RECORD_SCHEMA.names} | changes)
-
-
-def _land(folder: Path, name: str, *lines: str) -> None:
-    (folder / name).parent.mkdir(parents=True, exist_ok=True)
-    (folder / name).write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
-
-
-@pytest.fixture
-def landing(tmp_path) -> Path:
-    (tmp_path / "landing zone").mkdir()
-    return tmp_path / "landing zone"
-
-
-@pytest.fixture
-def open_medallion(spark, landing, tmp_path):
-    """Each call stands for a new process: the same folders, but a catalog that knows nothing of them."""
-    return lambda **options: Medallion(spark, str(landing), str(tmp_path / "out"), scratch_namespace(), **options)
-
 
 def _read_plainly(line: str) -> tuple:
     try:
@@ -115,10 +91,10 @@ def test_only_one_strict_json_object_is_well_formed(spark):
 
 def test_a_first_delivery_fixes_the_types_and_later_misfits_become_null(warehouse, landing):
     first = '{"n": 1, "x": 1.0, "big": 9223372036854775808, "mix": 1, "list": [1], "box": {"a": 1.5, "A": 2}}'
-    _land(landing, "1.json", first, '{"mix": "a", "later": null, "bag": {}, "subsystem": {"b": 1.0, "a": true}}')
+    land(landing, "1.json", first, '{"mix": "a", "later": null, "bag": {}, "subsystem": {"b": 1.0, "a": true}}')
     BronzeIngest(warehouse, str(landing)).catch_up()
     second = '{"n": 1.5, "x": 2, "mix": [1], "list": [2, 2.5], "box": [], "bag": {"k": 1}, "later": false}'
-    _land(landing, "new/2.json", second)
+    land(landing, "new/2.json", second)
     bronze = BronzeIngest(warehouse, str(landing)).catch_up()
 
     assert_same_rows(
@@ -132,10 +108,10 @@ def test_a_first_delivery_fixes_the_types_and_later_misfits_become_null(warehous
 
 
 def test_new_fields_reach_silver_under_safe_names_and_leave_gold_alone(open_medallion, landing):
-    _land(landing, "1.json", _line(0), _line(1, satellite_id=None))
+    land(landing, "1.json", json_line(0), json_line(1, satellite_id=None))
     open_medallion().run_once()
     fields = {"fw": "a", "FW": "b", "event_ts": "c", "Subsystem": "d", "a.b `c`": "e", "json": "f", "it's {x}?": "g"}
-    _land(landing, "2.json", _line(0, **fields), _line(2, **fields), _line(3, satellite_id=None, **fields))
+    land(landing, "2.json", json_line(0, **fields), json_line(2, **fields), json_line(3, satellite_id=None, **fields))
     medallion = open_medallion()
     medallion.run_once()
 
@@ -147,9 +123,9 @@ def test_new_fields_reach_silver_under_safe_names_and_leave_gold_alone(open_meda
 
 
 def test_runs_resume_and_a_full_refresh_recovers_late_rows(spark, open_medallion, landing, tmp_path):
-    _land(landing, "1.json", _line(0), _line(0), _line(40))
+    land(landing, "1.json", json_line(0), json_line(0), json_line(40))
     assert open_medallion().run_once() == 0
-    _land(landing, "2.json", _line(40), _line(31), _line(30), _line(5), _line(5, metrics=None))
+    land(landing, "2.json", json_line(40), json_line(31), json_line(30), json_line(5), json_line(5, metrics=None))
     assert open_medallion().run_once() == 2
 
     stored, medallion = file_states(tmp_path / "out"), open_medallion()
@@ -169,11 +145,11 @@ def test_runs_resume_and_a_full_refresh_recovers_late_rows(spark, open_medallion
 
 
 def test_failures_at_each_step_reach_the_caller_and_lose_or_repeat_nothing(spark, open_medallion, landing):
-    _land(landing, "1.json", _line(0, firmware="v2"), _line(0), _line(1), _line(2, metrics=None))
+    land(landing, "1.json", json_line(0, firmware="v2"), json_line(0), json_line(1), json_line(2, metrics=None))
     in_curated = (files, "move_into", lambda *arguments: "telemetry_curated" in arguments[-1])
     for step in [(BatchNotes, "write"), in_curated, (Table, "write", lambda table, _: "monitor" in table.name)]:
         with crash_after(*step):
-            open_medallion(refresh_reports=step is not in_curated).start(_SOON).awaitTermination(timeout=300)
+            open_medallion(refresh_reports=step is not in_curated).start(SOON).awaitTermination(timeout=300)
         assert not spark.streams.active
     medallion = open_medallion()
     medallion.run_once()
@@ -197,9 +173,9 @@ def test_a_continuous_run_counts_every_alert_once_across_its_stop(spark, small_d
 
 def test_a_very_wide_line_is_kept_and_stops_nothing(warehouse, landing):
     wide = {f"k{number}": number for number in range(2_500)}
-    _land(landing, "1.json", _line(0, **wide), _line(1, firmware="v2"))
+    land(landing, "1.json", json_line(0, **wide), json_line(1, firmware="v2"))
     BronzeIngest(warehouse, str(landing)).catch_up()
-    _land(landing, "2.json", _line(2, later=True, _overflow="its own"))
+    land(landing, "2.json", json_line(2, later=True, _overflow="its own"))
     rows = records(BronzeIngest(warehouse, str(landing)).catch_up().orderBy("event_timestamp"))
     assert [json.loads(row[OVERFLOW] or "null") for row in rows] == [wide, None, None]
     found = [(row["satellite_id"], row["firmware"], row["later"], row["_overflow_"]) for row in rows]
@@ -208,7 +184,7 @@ def test_a_very_wide_line_is_kept_and_stops_nothing(warehouse, landing):
 
 def test_the_most_frequent_fields_get_the_last_columns(warehouse, landing, monkeypatch):
     monkeypatch.setattr(landing_module, "MAX_COLUMNS", len(RECORD_SCHEMA) + 1)
-    _land(landing, "1.json", '{"a": [1]}', '{"b": 2}', '{"b": 3}')
+    land(landing, "1.json", '{"a": [1]}', '{"b": 2}', '{"b": 3}')
     bronze = BronzeIngest(warehouse, str(landing)).catch_up()
     assert_same_rows(bronze.select("b", OVERFLOW), [(None, '{"a":[1]}'), (2, None), (3, None)])
 
@@ -228,44 +204,42 @@ def test_a_line_counts_once_for_a_path_that_it_spells_twice(spark):
 
 def _reading(minute: int, satellite: str) -> str:
     metrics = {"battery_voltage": 20.0 + minute * 7 % 11, "signal_dbm": -60.0 - minute % 37}
-    return _line(minute, satellite_id=satellite, metrics=metrics)
+    return json_line(minute, satellite_id=satellite, metrics=metrics)
 
 
-def test_reports_follow_small_deliveries_and_outlive_expired_rows(spark, open_medallion, landing, tmp_path):
+def test_reports_follow_small_deliveries_and_expiry(spark, open_medallion, landing, tmp_path):
     # Frames that fill within two hours, within days, only from all history, and not at all.
     minutes = {"steady": range(9_700, 10_000), "sparse": range(7_000, 10_000, 45), "returning": range(60), "new": []}
-    _land(landing, "1.json", *(_reading(m, name) for name, own in minutes.items() for m in own), _line(metrics=None))
+    land(landing, "1.json", *(_reading(m, name) for name, own in minutes.items() for m in own), json_line(metrics=None))
     medallion = open_medallion()
     medallion.run_once()
     monitor_files = file_states(tmp_path / "out" / "generation-0" / reports.VOLTAGE_REPORT.name)
-    invalid = [_line(metrics=None), _line(metrics=None, satellite_id="new")]
-    _land(landing, "2.json", *(_reading(m, name) for name in minutes for m in (9_995, 10_030)), *invalid)
+    invalid = [json_line(metrics=None), json_line(metrics=None, satellite_id="new")]
+    land(landing, "2.json", *(_reading(m, name) for name in minutes for m in (9_995, 10_030)), *invalid)
     medallion.run_once()
 
     assert len(monitor_files.items() - file_states(tmp_path / "out").items()) == 1 < len(monitor_files)
-    for report in (reports.VOLUME_REPORT, reports.VOLTAGE_REPORT, reports.SIGNAL_REPORT, reports.ALERT_REPORT):
-        silver = medallion.read("telemetry_quarantine" if report is reports.ALERT_REPORT else "telemetry_curated")
-        assert_same_rows(medallion.read(report.name), report.build(silver))
+    assert_reports_equal_a_rebuild(medallion)
     medallion.read("bronze_telemetry").write.parquet(str(tmp_path / "bronze_telemetry.parquet"))
     for name, dataset in medallion.dashboard(HEATMAP_STATIONS).items():
         assert_same_rows(dataset, jobs()[name](spark, str(tmp_path)))
 
-    readings = medallion.read("telemetry_curated").count()
     expired = medallion.expire(datetime.now(UTC) + timedelta(days=32))
-    assert [layer for layer, days in expired.items() if days] == ["bronze"]
+    assert [layer for layer, rows in expired.items() if rows] == ["bronze"]
     medallion.expire(datetime.now(UTC) + timedelta(days=92))
-    _land(landing, "3.json", _reading(10_031, "steady"), _reading(10_030, "steady"))
+    land(landing, "3.json", _reading(10_031, "steady"), _reading(10_030, "steady"))
     medallion.run_once()
-    assert [medallion.read(table).count() for table in TABLES] == [2, 0, 1, 4, readings + 1, 4, 1]
+    assert [medallion.read(table).count() for table in TABLES] == [2, 0, 1, 1, 1, 1, 0]
+    assert_reports_equal_a_rebuild(medallion)
 
 
 def test_streams_stay_up_until_a_field_appears_and_never_wait_for_reports(open_medallion, landing):
     medallion, may_report, silver_runs = open_medallion(), threading.Event(), []
     with mock.patch.object(ReadingReports, "apply", lambda *_: may_report.wait(600)):
-        running = medallion.start(_SOON)
+        running = medallion.start(SOON)
         try:
             for minute, fields in enumerate([{}, {}, {"firmware": "v2"}]):
-                _land(landing, "_upload", _line(minute, **fields))
+                land(landing, "_upload", json_line(minute, **fields))
                 (landing / "_upload").rename(landing / f"{minute}.json")
                 for upstream in range(3):
                     running.queries[upstream].processAllAvailable()
