@@ -1,10 +1,12 @@
 """The licence texts and notices that are known out of the box, by SPDX identifier."""
 
+import csv
 from collections.abc import Iterator
 from importlib import resources
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.llm.frames import small_table
 
@@ -55,8 +57,25 @@ _GNU_HEADER = (
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
-    """A table of `licence` and `text`. Add rows of your own, such as the SPDX list, with a union."""
-    return small_table(spark, sorted(set(_entries())), "licence string, text string")
+    """A table of `licence` with its `text` or, for the long licences, just the canonical `digest` of that.
+
+    Those digests are of the published texts, each also without the appendix on how to apply it.
+    """
+    listing = (resources.files(__package__) / "licence_digests.csv").read_text(encoding="utf-8")
+    digests = [(row["licence"], None, row["digest"]) for row in csv.DictReader(listing.splitlines())]
+    texts = [(licence, text, None) for licence, text in sorted(set(_entries()))]
+    return small_table(spark, texts + digests, "licence string, text string, digest string")
+
+
+def licence_files(spark: SparkSession, folder: str) -> DataFrame:
+    """A catalogue of `licence` and `text` from a folder of files named after their licences, such as SPDX's.
+
+    Projects often leave out what follows the end of the terms, so a text is also listed without that.
+    """
+    name = F.regexp_replace(F.col("_metadata.file_name"), r"\.txt$", "").alias("licence")
+    terms = F.regexp_replace("value", r"(?s)(?<=END OF TERMS AND CONDITIONS).*", "")
+    texts = F.explode(F.array_distinct(F.array("value", terms))).alias("text")
+    return spark.read.text(folder, wholetext=True).select(name, texts)
 
 
 def _names() -> Iterator[tuple[str, list[str]]]:

@@ -43,16 +43,28 @@ _EQUIVALENTS = {
 }
 
 
+def canonical_digests(known: DataFrame) -> DataFrame:
+    """The distinct pairs of `licence` and hexadecimal `digest` in a catalogue, which can be kept in its place.
+
+    The catalogue names each `licence` with its `text`, with a `digest` computed earlier, or with both. Rows
+    without a name, and texts of which nothing remains in canonical form, are left out.
+    """
+    unit = once(_unit(_bare_lines(text_of("text")))) if "text" in known.columns else F.lit("")
+    given = F.lower("digest") if "digest" in known.columns else F.lit("")
+    listed = known.select("licence", given.alias("given"), unit.alias("unit")).dropna(subset="licence")
+    computed = F.when(F.col("unit") != "", F.lower(F.hex(_digest(F.col("unit")))))
+    digests = listed.select("licence", F.explode(F.array("given", computed)).alias("digest"))
+    return digests.where(F.col("digest").rlike(r"\A[0-9a-f]{64}\z")).distinct()
+
+
 def scan_licences(docs: DataFrame, known: DataFrame, text: str = "text") -> DataFrame:
     """Add the sorted `licences` found in each text, or only the one that it is as a whole: `is_licence_text`.
 
-    `known` has the columns `licence` and `text`; a text that it lists under several names gives them all.
+    `known` is read as by `canonical_digests`; a text that it lists under several names gives them all.
     Null and empty texts match nothing, repeated rows each get their result, and result columns replace input
     columns of their names. Texts of any length are read whole, and only the digests of matches are shuffled.
     """
-    listed = known.select("licence", once(_unit(_bare_lines(text_of("text")))).alias("unit"))
-    listed = listed.where(F.col("licence").isNotNull() & (F.col("unit") != ""))
-    digests = stage(listed.select("licence", _digest(F.col("unit")).alias("digest")).distinct())
+    digests = stage(canonical_digests(known).withColumn("digest", F.unhex("digest")))
 
     text_key = F.unhex(F.sha2(text_of(text), 256))
     bare = docs.select(text_key.alias("text_key"), once(_bare_lines(text_of(text))).alias("lines"))

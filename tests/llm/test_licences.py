@@ -2,15 +2,19 @@
 
 import textwrap
 from importlib import resources
+from pathlib import Path
+
+import pytest
 
 from skyledger.llm import jobs
-from skyledger.llm.licence_catalogue import ALL_RIGHTS_RESERVED, known_licences
-from skyledger.llm.licences import scan_licences
+from skyledger.llm.licence_catalogue import ALL_RIGHTS_RESERVED, known_licences, licence_files
+from skyledger.llm.licences import canonical_digests, scan_licences
 from skyledger.sources.dataset import read_table
 from tests.llm.support import assert_extras_survive, prose, table
 from tests.support import assert_same_rows, records, tuples
 
 FIELDS = "doc_id long, text string"
+SYSTEM_LICENCES = Path("/usr/share/common-licenses")
 
 
 def full_text(licence: str) -> str:
@@ -54,6 +58,28 @@ def test_a_catalogue_of_ones_own(spark, as_if_huge):
     assert scan_licences(docs.limit(0), known).isEmpty()
 
 
+def test_a_folder_of_texts_and_its_digests_find_the_same(spark, tmp_path):
+    terms = "Share it with a friend.\nEND OF TERMS AND CONDITIONS"
+    (tmp_path / "Friendly-1.0.txt").write_text(f"{terms}\nHow to apply it.\n")
+    known = licence_files(spark, str(tmp_path))
+    docs = table(spark, enumerate([terms.lower(), f"{terms} How to apply it", "Share it with a friend."]), FIELDS)
+    for catalogue in (known, canonical_digests(known)):
+        found = scan_licences(docs, catalogue).select("doc_id", "licences")
+        assert_same_rows(found, [(0, ["Friendly-1.0"]), (1, ["Friendly-1.0"]), (2, [])])
+
+
+@pytest.mark.skipif(not SYSTEM_LICENCES.is_dir(), reason="needs the licence texts that Debian installs")
+def test_long_licences_are_known_by_their_digests(spark):
+    names = {"Apache-2.0": "Apache-2.0", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "MPL-2.0": "MPL-2.0"}
+    cases = []
+    for file_name, licence in names.items():
+        text = (SYSTEM_LICENCES / file_name).read_text(encoding="utf-8")
+        filled_in = text.replace("[yyyy] [name of copyright owner]", "2024 Nobody").replace("License", "Licence")
+        cases += [(text, [licence]), (filled_in.replace("\n", "\r\n"), [licence]), (text.replace(" not ", " "), None)]
+    scanned = scan_licences(table(spark, [(None, text) for text, _ in cases], FIELDS), known_licences(spark))
+    assert_same_rows(scanned.selectExpr("text", "IF(is_licence_text, licences, NULL)"), cases)
+
+
 def test_the_job_finds_the_notices_that_a_plain_search_finds(spark, medium_dir):
     notices = {
         "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
