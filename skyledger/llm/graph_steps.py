@@ -1,7 +1,8 @@
 """The arithmetic of `neighbours`: what a task does with each small group of nodes that Spark has brought together."""
 
-from collections.abc import Callable, Iterator
-from itertools import pairwise
+from collections.abc import Callable, Iterator, Sequence
+from itertools import chain, groupby, islice, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +10,13 @@ import pyarrow.compute as pc
 
 from skyledger.llm.arrays import bytes_and_offsets
 
+NUMBER = np.dtype("<i4")
+_PLACE = np.dtype("<u2")
+_SCORED = np.dtype([("number", NUMBER), ("score", "<f8")])
+_NO_LINK = -1
+_PAGE_NODES = 128
+_RESULT_ROWS = 128
+
 
 def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Recut batches that are sorted by `key` so that no key is in two of them."""
@@ -55,28 +63,103 @@ def local_join(precision: str, proposals: int) -> Callable:
     return propose
 
 
-def advance(precision: str, width: int, wanted: int) -> Callable:
-    """Make each query's new beam from its old one, whose rows carry the `target`, and the nodes next to it.
+def per_group(step: Callable[[Iterator[dict]], Iterator[dict]], keys: Sequence[str], schema: pa.Schema) -> Callable:
+    """Stream each run of rows with equal keys through a step, so that no group has to be held whole."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = chain.from_iterable(batch.to_pylist() for batch in batches)
+        results = chain.from_iterable(step(group) for _, group in groupby(rows, itemgetter(*keys)))
+        while some := list(islice(results, _RESULT_ROWS)):
+            yield pa.RecordBatch.from_pylist(some, schema)
+
+    return apply
+
+
+def paginate(most_links: int, nodes: Iterator[dict]) -> Iterator[dict]:
+    """Pack a block's nodes into a few long rows, which are much cheaper to shuffle and to read."""
+    while page := list(islice(nodes, _PAGE_NODES)):
+        links = np.full((len(page), most_links), _NO_LINK, NUMBER)
+        for place, node in enumerate(page):
+            own = node["links"] or []
+            links[place, : len(own)] = own
+        vectors = b"".join(node["packed"] for node in page)
+        yield page[0] | {"first": page[0]["number"], "vectors": vectors, "links": links.tobytes()}
+
+
+def follow(most_links: int, rows: Iterator[dict]) -> Iterator[dict]:
+    """Tell each search where the links of its frontier in this block lead."""
+    content, requests = _opened(rows)
+    links = np.frombuffer(content, NUMBER).reshape(-1, most_links)
+    for asked in requests:
+        ends = links[np.frombuffer(asked["places"], _PLACE)]
+        yield {"key": asked["key"], "numbers": ends[ends != _NO_LINK].tobytes()}
+
+
+def request(width: int, rows: Iterator[dict]) -> Iterator[dict]:
+    """Ask the blocks to score the nodes that a search has reached and does not have in its beam."""
+    search, *answers = rows
+    if answers:
+        beam, reached = np.frombuffer(search["beam"], _SCORED), np.sort(_joined(answers, "numbers", NUMBER))
+        distinct = reached[np.diff(reached, prepend=_NO_LINK) > 0]
+        floor = beam["score"][-1] if len(beam) == width else -np.inf
+        for part in _by_block(np.setdiff1d(distinct, beam["number"], assume_unique=True), search["block_nodes"]):
+            yield search | part | {"floor": floor}
+
+
+def score(precision: str, width: int, rows: Iterator[dict]) -> Iterator[dict]:
+    """Score the places that each search asks for, and return those that can enter its beam."""
+    head = next(rows)
+    content, requests = _opened(chain([head], rows))
+    vectors = np.frombuffer(content, precision).reshape(-1, head["dimensions"])
+    for asked in requests:
+        places = np.frombuffer(asked["places"], _PLACE).astype(NUMBER)
+        scores = np.einsum("ij,j->i", vectors.take(places, axis=0), np.frombuffer(asked["target"]))
+        kept = np.flatnonzero(~(scores < asked["floor"]))
+        if len(kept) > width:
+            kept = _highest(scores, places, width)
+        if len(kept):
+            scored = np.empty(len(kept), _SCORED)
+            scored["number"], scored["score"] = head["first"] + places[kept], scores[kept]
+            yield {"key": asked["key"], "scored": scored.tobytes()}
+
+
+def advance(width: int, wanted: int, rows: Iterator[dict]) -> Iterator[dict]:
+    """Make a search's new beam from its old one and the nodes that were scored for it.
 
     The newcomers are the next frontier, unless none of them is among the `wanted` best: then the search ends.
     """
-
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _whole_groups(batches):
-            nodes, is_new = batch["node"].to_numpy(), batch["target"].is_null().to_numpy(zero_copy_only=False)
-            carriers, beams, beam_scores, frontiers = [], [], [], []
-            for rows, vectors in _groups(batch, precision):
-                carriers.append(rows.start + int(is_new[rows].argmin()))
-                scores = np.einsum("ij,j->i", vectors, batch["target"][carriers[-1]].values.to_numpy())
-                best = _highest(scores, nodes[rows], width)
-                newcomers = is_new[rows][best]
-                beams.append(nodes[rows][best])
-                beam_scores.append(scores[best[:wanted]])
-                frontiers.append(beams[-1][newcomers & newcomers[:wanted].any()])
-            own = {name: batch[name].take(carriers) for name in ("key", "target")}
-            yield pa.record_batch({**own, "beam": beams, "scores": beam_scores, "frontier": frontiers})
-
-    return choose
+    search, *answers = rows
+    old = np.frombuffer(search["beam"], _SCORED)
+    known = np.concatenate([old, _joined(answers, "scored", _SCORED)])
+    best = _highest(known["score"], known["number"], width)
+    beam, newcomers = known[best], best >= len(old)
+    if newcomers[:wanted].any():
+        frontier = _by_block(np.sort(beam["number"][newcomers]), search["block_nodes"])
+        yield search | {"beam": beam.tobytes(), "frontier": frontier}
+    else:
+        yield search | {"target": None, "beam": beam[:wanted].tobytes(), "frontier": [], "best": beam[:wanted].tolist()}
+
+
+def _opened(rows: Iterator[dict]) -> tuple[bytes, Iterator[dict]]:
+    """The content of a block's pages, and the requests that follow them."""
+    pages = []
+    for row in rows:
+        if row["content"] is None:
+            return b"".join(pages), chain([row], rows)
+        pages.append(row["content"])
+    return b"", rows
+
+
+def _joined(rows: Sequence[dict], name: str, dtype: np.dtype) -> np.ndarray:
+    return np.frombuffer(b"".join(row[name] for row in rows), dtype)
+
+
+def _by_block(numbers: np.ndarray, block_nodes: int) -> list[dict]:
+    """Sorted node numbers as packed places in each of their blocks."""
+    blocks = numbers // block_nodes
+    places = (numbers - blocks * block_nodes).astype(_PLACE)
+    cuts = [*np.flatnonzero(np.diff(blocks, prepend=-1)).tolist(), len(numbers)]
+    return [{"block": int(blocks[start]), "places": places[start:end].tobytes()} for start, end in pairwise(cuts)]
 
 
 def scan(precision: str, targets: dict[int, np.ndarray], wanted: int) -> Callable:

@@ -1,11 +1,12 @@
 """Embedding deduplication and neighbour search against brute force."""
 
 from collections import defaultdict
+from unittest import mock
 
 import numpy as np
 import pytest
 
-from skyledger.llm import jobs
+from skyledger.llm import graph_walk, jobs
 from skyledger.llm.embedding_dedup import near_duplicate_vectors
 from skyledger.llm.neighbours import NeighbourGraph
 from skyledger.session import overridden
@@ -99,3 +100,14 @@ def test_the_search_job_has_high_recall(spark, large_dir):
     rows = {row: np.array(vector) for row, vector in embeddings}
     queries = {row: vector for row, vector in rows.items() if row % 20 == 0}
     assert_good_neighbours(tuples(jobs.nearest_neighbours(spark, large_dir)), rows, queries, 20)
+
+
+def test_a_search_spans_blocks_and_widens_its_beam_on_the_sample_alone(spark, monkeypatch):
+    monkeypatch.setattr(graph_walk, "_BLOCK_NODES", (150, 150))
+    rows = dict(enumerate(np.random.default_rng(3).standard_normal((400, 48))))
+    indexed, walk = table(spark, rows.items(), FIELDS), graph_walk.BlockedGraph.walk
+    with mock.patch.object(graph_walk.BlockedGraph, "walk", autospec=True, side_effect=walk) as walks:
+        found = tuples(NeighbourGraph(indexed, degree=4).search(indexed, 20, beam=21, recall_queries=100))
+    assert_good_neighbours(found, rows, rows, 20)
+    *trials, others = (call.args[1].count() for call in walks.call_args_list)
+    assert len(trials) > 1 and set(trials) == {100} and others == 300
