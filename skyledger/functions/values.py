@@ -32,10 +32,15 @@ def is_blank(text: Column | str) -> Column:
     return F.coalesce(F.trim(text), F.lit("")) == ""
 
 
+def text_form(columns: Sequence[str]) -> Column:
+    """The given columns as one text."""
+    texts = F.array(*[F.col(name).cast("string") for name in columns])
+    return F.array_join(texts, _FIELD_SEPARATOR, _NULL_TEXT)
+
+
 def fingerprint(columns: Sequence[str]) -> Column:
     """SHA-256, in hex, of the text form of the given columns."""
-    texts = F.array(*[F.col(name).cast("string") for name in columns])
-    return F.sha2(F.array_join(texts, _FIELD_SEPARATOR, _NULL_TEXT), 256)
+    return F.sha2(text_form(columns), 256)
 
 
 def hash_bucket(key: Column | str, buckets: int) -> Column:

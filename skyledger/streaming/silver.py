@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.times import micros, shifted
+from skyledger.functions.values import quoted, text_form
 from skyledger.operators import curation
 from skyledger.operators.rules import Rule
 from skyledger.session import overridden
@@ -23,7 +24,7 @@ from skyledger.sources.scratch import stage
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.intake import PERIOD, Intake
 from skyledger.streaming.runner import finish, for_each_batch
-from skyledger.telemetry import WATERMARK_DELAY
+from skyledger.telemetry import METRICS, RECORD_SCHEMA, WATERMARK_DELAY
 
 _log = logging.getLogger(__name__)
 
@@ -32,6 +33,7 @@ STATE_PARTITIONS_SETTING = "spark.skyledger.statePartitions"
 _FEW_PARTITIONS = 16
 # Spark's first watermark is the start of 1970. On this clock, every four-digit year is after it.
 _CLOCK_SHIFT = timedelta(days=2_000 * 365)
+_CURATED = "telemetry_curated"
 _LOSSES = "telemetry_late_rows"
 _PREFERRED_SETTINGS = {
     # A backlog puts all its fingerprints into state at once, so state has to spill to disk.
@@ -41,6 +43,8 @@ _PREFERRED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the keys in state costs a second lookup for every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.stateStore.rocksdb.compression": "zstd",
+    "spark.sql.streaming.stateStore.compression.codec": "zstd",
 }
 
 
@@ -58,6 +62,16 @@ def deduplicated(rows: DataFrame, delay: timedelta = WATERMARK_DELAY, spread_flo
     return timed.dropDuplicatesWithinWatermark(["record_hash"]).drop("_clock", "_salt")
 
 
+def _first_copies(valid: DataFrame, delay: timedelta, spread_floods: bool) -> DataFrame:
+    """Deduplicate by the text that a fingerprint is taken over, and fingerprint only what remains.
+
+    Digests do not compress, so in the shuffle and in state they would take several times the room of that text.
+    """
+    keyed = valid.drop(*METRICS).withColumn("record_hash", text_form(RECORD_SCHEMA.names))
+    kept = curation.flattened(deduplicated(keyed, delay, spread_floods))
+    return curation.fingerprinted(kept.select(*map(quoted, valid.columns)))
+
+
 class SilverStream:
     """A stream of rows appended exactly once to a table that is laid out by ingestion time."""
 
@@ -107,11 +121,16 @@ class CuratedStream(SilverStream):
         self._partitions = warehouse.pinned("state_partitions", _state_partitions(warehouse.spark))
         self._losses = f"{warehouse.folder}/{_LOSSES}"
         self._recorded_up_to = -1
-        rows = deduplicated(curation.fingerprinted(valid), delay, spread_floods=self._partitions > _FEW_PARTITIONS)
+        spread_floods = self._partitions > _FEW_PARTITIONS
+        # Saved state that holds digests has to go on with them, or it would not recognise its copies.
+        is_new = files.is_empty(warehouse.spark, warehouse.progress(_CURATED))
+        if warehouse.pinned("state_holds_texts", int(is_new)):
+            rows = _first_copies(valid, delay, spread_floods)
+        else:
+            rows = deduplicated(curation.fingerprinted(valid), delay, spread_floods)
         comment = "Each valid payload once, with its event time, flat metrics and fingerprint."
-        super().__init__(
-            warehouse, "telemetry_curated", rows, intake, comment=comment, quality="silver", **intake.satellite_layout
-        )
+        layout = {"compression": "zstd", **intake.satellite_layout}
+        super().__init__(warehouse, _CURATED, rows, intake, comment=comment, quality="silver", **layout)
 
     def start(self, interval: timedelta | None = None) -> StreamingQuery:
         spark = self.table.spark
