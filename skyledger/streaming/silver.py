@@ -31,6 +31,7 @@ _log = logging.getLogger(__name__)
 STATE_PARTITIONS_SETTING = "spark.skyledger.statePartitions"
 # Up to this many tasks, one payload with a third of all rows delays a batch less than a second shuffle would.
 _FEW_PARTITIONS = 16
+_SMALL_CLUSTER_CORES = 12
 # Spark's first watermark is the start of 1970. On this clock, every four-digit year is after it.
 _CLOCK_SHIFT = timedelta(days=2_000 * 365)
 _CURATED = "telemetry_curated"
@@ -189,8 +190,13 @@ def curated_stream(
 
 
 def _state_partitions(spark: SparkSession) -> int:
-    """On a cluster the cores at start-up say little about later, so only a single machine goes by them."""
-    chosen = spark.conf.get(STATE_PARTITIONS_SETTING, None) or spark.conf.get("spark.sql.shuffle.partitions", None)
-    if chosen is None and spark.sparkContext.master.partition("[")[0] == "local":
-        return spark.sparkContext.defaultParallelism
-    return int(chosen or spark.conf.get("spark.sql.shuffle.partitions"))
+    """Every batch opens and saves a store for each partition, so their number follows the cores and not the input.
+
+    On a cluster the cores at start-up say little about later, so it is taken to have at least a few machines.
+    """
+    if chosen := spark.conf.get(STATE_PARTITIONS_SETTING, None):
+        return int(chosen)
+    cores = spark.sparkContext.defaultParallelism
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        cores = max(cores, _SMALL_CLUSTER_CORES)
+    return min(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
