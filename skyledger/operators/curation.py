@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.times import micros, micros_between, parse_instant
 from skyledger.functions.values import fingerprint, is_blank, once, quoted
+from skyledger.operators.joins import fits_broadcast, join_nulls_equal, lookup_join
 from skyledger.operators.rules import Rule, failed_codes, fails_any, in_range, required
+from skyledger.sources.scratch import stage
 from skyledger.telemetry import (
     CLOCK_FAULT,
     LINEAGE,
     METRICS,
     PAYLOAD,
     RECORD_SCHEMA,
-    TEXT_FIELDS,
     VOLTAGE_RANGE,
 )
 
@@ -115,10 +116,25 @@ def timed_readings(bronze: DataFrame) -> DataFrame:
 
 def first_arrivals(bronze: DataFrame) -> DataFrame:
     """`readings`, with the lineage of each one's first copy and the number of its `copies`."""
-    # The minimum of a struct makes Spark aggregate by sorting; a leading hash keeps comparisons short.
+    # The minimum of a struct makes Spark aggregate by sorting. A leading time keeps comparisons short, and leaves
+    # the rows in an order that compresses well.
     grouped = (
-        flattened(bronze)
-        .groupBy(F.xxhash64(*TEXT_FIELDS), *PAYLOAD)
+        valid_rows(bronze)
+        .groupBy("event_ts", *PAYLOAD)
         .agg(F.min(F.struct(*LINEAGE)).alias("first"), F.count("*").alias("copies"))
     )
-    return with_event_time(grouped).where(is_valid()).select(*PAYLOAD, "event_ts", "first.*", "copies")
+    return grouped.select(*PAYLOAD, "event_ts", "first.*", "copies")
+
+
+def unseen(arrivals: DataFrame, known: DataFrame) -> DataFrame:
+    """The arrivals whose payload is not among the known readings. Both are stored tables.
+
+    Of a long history only hashes are shuffled. They single out the few readings that may have come again, and
+    those are compared exactly.
+    """
+    digest = F.xxhash64("satellite_id", "event_ts", "battery_voltage").alias("_digest")
+    if fits_broadcast(known.select(digest)):
+        return join_nulls_equal(arrivals, known.select(*PAYLOAD), PAYLOAD, "left_anti")
+    shared = stage(known.select(digest).join(arrivals.select(digest), "_digest", "left_semi").distinct())
+    suspects = lookup_join(known.select(*PAYLOAD, digest), shared, ["_digest"], "left_semi")
+    return lookup_join(arrivals, stage(suspects.select(*PAYLOAD)), PAYLOAD, "left_anti")

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from skyledger.operators.joins import lookup_join
 from skyledger.sources import files
+from skyledger.sources.layout import packed
 from skyledger.sources.scratch import scratch_scope, stage
 from skyledger.sources.warehouse import Warehouse
 
@@ -53,10 +54,15 @@ class CompactingTable:
         """The rows of some hours or of all, each with its `stored_file`. Other hours are not even listed."""
         return self._rows([piece for hour in self._hours(hours) for piece in self._live_pieces(hour)])
 
-    def append(self, batch: int, hours: Iterable[int], missing_from: Callable[[DataFrame], DataFrame]) -> None:
-        """Add the rows that are `missing_from` those stored for these hours, so a repeated batch adds only its rest."""
+    def append(
+        self, batch: int, hours: Iterable[int], missing_from: Callable[[DataFrame], DataFrame], bulk: Sequence[int] = ()
+    ) -> None:
+        """Add the rows that are `missing_from` those stored for these hours, so a repeated batch adds only its rest.
+
+        The `bulk` hours are written without a shuffle.
+        """
         with self._in_use:
-            draft = self._write(missing_from(self.read(hours)).hint("rebalance", "event_hour"))
+            draft = self._write(packed(missing_from(self.read(hours)), "event_hour", bulk))
             for hour in self._hours_in(draft.path):
                 self._show(draft, Piece(hour, batch, is_merged=False))
             draft.remove()
@@ -75,7 +81,7 @@ class CompactingTable:
             slots = F.ceil(F.col("rows") / self._rows_per_file)
             census = _census(self._rows(_all_of(scattered))).withColumn("slots", slots)
             due = stage(census.where(F.col("files") > F.col("slots")))
-            replaced = {hour: live[hour] for (hour,) in due.select("event_hour").collect()}
+            replaced = {hour: live[hour] for (hour,) in sorted(due.select("event_hour").collect())}
             if replaced:
                 self._merge(replaced, due)
         return sorted(replaced)

@@ -1,18 +1,20 @@
 """A curated table for queries by time, which can be compacted while its stream runs."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.times import epoch_hour
 from skyledger.operators import curation
-from skyledger.operators.joins import distinct_values, join_nulls_equal
+from skyledger.operators.joins import distinct_values
 from skyledger.sources.compacting import ROWS_PER_FILE, CompactingTable
+from skyledger.sources.layout import bulk_values
 from skyledger.sources.scratch import stage
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.runner import for_each_batch
-from skyledger.telemetry import PAYLOAD, READING_COLUMNS
+from skyledger.telemetry import READING_COLUMNS
 
 _NAME = "hourly_readings"
 
@@ -33,8 +35,5 @@ class HourlyReadings:
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrivals = stage(curation.first_arrivals(batch).withColumn("event_hour", epoch_hour("event_ts")))
-
-        def unseen(stored: DataFrame) -> DataFrame:
-            return join_nulls_equal(arrivals, stored.select(*PAYLOAD), PAYLOAD, "left_anti")
-
-        self.table.append(batch_id, distinct_values(arrivals, "event_hour"), unseen)
+        hours, bulk = distinct_values(arrivals, "event_hour"), bulk_values(arrivals, "event_hour")
+        self.table.append(batch_id, hours, partial(curation.unseen, arrivals), bulk)
