@@ -53,16 +53,23 @@ class AppendTable(Table):
     def notes(self) -> BatchNotes:
         return BatchNotes(self.warehouse, self.name)
 
-    def append(self, batch: int, rows: DataFrame, before_showing: Callable[[], None] = lambda: None, **remarks) -> None:
-        """Add a batch's rows unless that was done, and keep the `remarks` in its note."""
+    def append(
+        self,
+        batch: int,
+        rows: DataFrame,
+        before_showing: Callable[[], None] = lambda: None,
+        bulk: Sequence = (),
+        **remarks,
+    ) -> None:
+        """Add a batch's rows unless that was done, and keep the `remarks` in its note. For `bulk`, see `arranged`."""
         draft = None
         if (note := self.notes.read(batch)) is None:
             draft = files.OwnFolder(self.spark, self.notes.folder, "draft")
             if merges := bool(self.merge_every and (batch + 1) % self.merge_every == 0):
                 rows = stage(rows.select(*self.schema.names))
                 rows = rows.unionByName(self.read().where(covering(rows, self.partition_by[0])))
-            writer = self.arranged(rows).write.partitionBy(*self.partition_by).option("compression", self.compression)
-            writer.mode("append").parquet(draft.path)
+            writer = self.arranged(rows, bulk).write.partitionBy(*self.partition_by)
+            writer.mode("append").parquet(draft.path, compression=self.compression)
             values = [name.partition("=")[2] for name in files.children(self.spark, draft.path) if "=" in name]
             note = {"draft": draft.path, "partitions": values, "merges": merges, **remarks}
             self.notes.write(batch, note)

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from skyledger.functions.values import quoted
 from skyledger.sources import files
+from skyledger.sources.layout import packed
 from skyledger.sources.scratch import scratch_folder
 
 _OWNER_MARK = "_skyledger"
@@ -122,19 +123,24 @@ class Table:
         if values:
             self.spark.sql(f"ALTER TABLE {self.full_name} ADD IF NOT EXISTS {' '.join(map(self._spec, values))}")
 
-    def arranged(self, rows: DataFrame) -> DataFrame:
-        """Rows as they are written. Rebalancing spreads a large partition over many tasks and packs small ones."""
+    def arranged(self, rows: DataFrame, bulk: Sequence = ()) -> DataFrame:
+        """Rows as they are written. Rebalancing spreads a large partition over many tasks and packs small ones.
+
+        The partitions that `layout.bulk_values` has named as `bulk` need neither.
+        """
         own = [name for name in self.schema.names if name not in self.partition_by]
         rows = rows.select(*map(quoted, [*own, *self.partition_by]))
         if self.ranges:
             rows = rows.repartitionByRange(self.ranges, *self.sort_by)
+        elif bulk:
+            rows = packed(rows, self.partition_by[0], bulk)
         elif self.partition_by and not self.arrives_in_order:
             rows = rows.hint("rebalance", *self.partition_by)
         return rows.sortWithinPartitions(*self.partition_by, *self.sort_by) if self.sort_by else rows
 
-    def write(self, rows: DataFrame) -> None:
+    def write(self, rows: DataFrame, bulk: Sequence = ()) -> None:
         """Replace the partitions that the rows fall in, or all of a table that is not written in parts."""
-        self.arranged(rows).write.insertInto(self.full_name, overwrite=True)
+        self.arranged(rows, bulk).write.insertInto(self.full_name, overwrite=True)
 
     def write_partition(self, value: object, rows: DataFrame) -> None:
         """Make `rows` the content of one partition, without a shuffle."""

@@ -13,8 +13,9 @@ from skyledger.functions.times import epoch_hour, watermark
 from skyledger.operators import curation
 from skyledger.operators.joins import covering, join_nulls_equal, lookup_join
 from skyledger.sources.appending import AppendTable
+from skyledger.sources.layout import bulk_values
 from skyledger.sources.mutable import MutableTable
-from skyledger.sources.scratch import stage
+from skyledger.sources.scratch import scratch_scope, stage, stage_compactly
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.runner import LiveTable
 from skyledger.telemetry import PAYLOAD, READING_COLUMNS, READING_ORDER, ROLLING_READINGS, WATERMARK_DELAY
@@ -39,18 +40,19 @@ class Ledger:
             f"{READING_COLUMNS}, origin string, batch_id bigint, event_hour int",
             "Each valid payload once, under the batch that first brought it.",
             quality="silver",
+            compression="zstd",
             partition_by=["event_hour"],
             merge_every=MERGE_EVERY,
         )
 
     def admit(self, bronze: DataFrame, batch_id: int, origin: str = "live") -> DataFrame:
         """Store the readings in `bronze` that no earlier batch had, and return them as stored."""
-        new = _arrivals(bronze, batch_id)
-        if batch_id:
-            new = stage(new)
-            known = self.table.read().where(covering(new, "event_hour"))
-            new = join_nulls_equal(new, known.select(*PAYLOAD), PAYLOAD, "left_anti")
-        self.table.append(batch_id, new.withColumn("origin", F.lit(origin)))
+        with scratch_scope():
+            new = stage_compactly(_arrivals(bronze, batch_id))
+            bulk = bulk_values(new, "event_hour")
+            if batch_id:
+                new = curation.unseen(new, self.table.read().where(covering(new, "event_hour")))
+            self.table.append(batch_id, new.withColumn("origin", F.lit(origin)), bulk=bulk)
         return self.brought_by(batch_id)
 
     def brought_by(self, batch_id: int) -> DataFrame:
