@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# Bronze rows take some fifteen times their stored size in a task that groups or sorts them.
+_SPLIT_SETTING, _SPLIT_BYTES = "spark.sql.files.maxPartitionBytes", "32m"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -15,6 +18,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bronze table. This limits what a task reads of any file, unless the session has chosen a limit itself."""
+    if spark.conf.get(_SPLIT_SETTING, None) is None:
+        spark.conf.set(_SPLIT_SETTING, _SPLIT_BYTES)
     return read_table(spark, data_dir, "bronze_telemetry")
 
 
