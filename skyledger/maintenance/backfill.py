@@ -21,8 +21,9 @@ from skyledger.operators import curation
 from skyledger.operators.joins import lookup_join
 from skyledger.operators.series import Series
 from skyledger.sources.appending import AppendTable
+from skyledger.sources.layout import bulk_values
 from skyledger.sources.mutable import MutableTable
-from skyledger.sources.scratch import stage
+from skyledger.sources.scratch import stage, stage_compactly
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.ledger import Ledger, RollingLedger
 from skyledger.streaming.upserts import satellite_bucket
@@ -107,6 +108,7 @@ class MonitorStore:
             "health_status string, ground_station_id string, event_hour int",
             "Each reading with its 50-reading mean voltage and health tier.",
             partition_by=["event_hour"],
+            compression="zstd",
         )
 
     def add(self, rows: DataFrame) -> DataFrame:
@@ -114,7 +116,11 @@ class MonitorStore:
         change = self.table.next_change()
         self.ledger.admit(rows, change)
         hours, readings = self.ledger.around(change, to_the_end=False)
-        series = Series.of(stage(readings), ["satellite_id"], [*READING_ORDER, "is_new"])
+        readings = stage_compactly(readings)
+        series = Series.of(readings, ["satellite_id"], [*READING_ORDER, "is_new"])
         rolled = with_rolling_voltage(series, added_in_frame=F.count_if("is_new")).rows.where(~F.col("is_lead_in"))
-        self.table.merge(change, lambda _: (hours, rolled))
+        if change:
+            # Both the table and the caller read a repair's rows, and storing them is cheaper than sorting twice.
+            rolled = stage_compactly(rolled.select(*MONITOR_COLUMNS, "event_hour", "added_in_frame"))
+        self.table.merge(change, lambda _: (hours, rolled), bulk_values(readings, "event_hour"))
         return rolled.where(F.col("added_in_frame") > 0).select(*MONITOR_COLUMNS, "added_in_frame")

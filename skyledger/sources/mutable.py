@@ -10,16 +10,21 @@ from pyspark.sql import functions as F
 from skyledger.functions.values import quoted
 from skyledger.operators.joins import covering, distinct_values, lookup_join, net_rows
 from skyledger.sources import files
+from skyledger.sources.layout import bulk_values
 from skyledger.sources.scratch import stage
 from skyledger.sources.warehouse import Table
 
 
 @dataclass(frozen=True)
 class Rewrite:
-    """New content for the partitions that `rows` fall in. Any of `may_empty` that gets no rows is emptied."""
+    """New content for the partitions that `rows` fall in. Any of `may_empty` that gets no rows is emptied.
+
+    As a table's first content, the `bulk` partitions are written without a shuffle. Later changes find their own.
+    """
 
     rows: DataFrame
     may_empty: Sequence = ()
+    bulk: Sequence = ()
 
 
 class MutableTable(Table):
@@ -60,17 +65,19 @@ class MutableTable(Table):
 
         self._add(change, rows, upserted)
 
-    def merge(self, change: int, difference: Callable[[DataFrame], tuple[DataFrame, DataFrame]]) -> None:
+    def merge(
+        self, change: int, difference: Callable[[DataFrame], tuple[DataFrame, DataFrame]], bulk: Sequence = ()
+    ) -> None:
         """Delete and insert: `difference` maps the stored rows to the keys to delete and the rows to add.
 
         The keys are some of the columns, and are read more than once. They include the partition
-        column, and name every partition that rows are added to.
+        column, and name every partition that rows are added to. For `bulk`, see `Rewrite`.
         """
 
         def plan(stored: DataFrame) -> Rewrite:
             keys, added = difference(stored)
             if self._is_new():
-                return Rewrite(added)
+                return Rewrite(added, bulk=bulk)
             touched = distinct_values(keys, self._partition)
             kept = lookup_join(stored.where(F.col(self._partition).isin(touched)), keys, keys.columns, "left_anti")
             return Rewrite(kept.unionByName(added.select(*kept.columns)), may_empty=touched)
@@ -86,7 +93,8 @@ class MutableTable(Table):
             raise ValueError(f"{self.name} cannot take change {change} before the one that precedes it")
         if self._is_new():
             # Nothing can be lost yet, so the first change goes straight to the table, over any failed attempt.
-            self.write(plan(self.read().limit(0)).rows)
+            first = plan(self.read().limit(0))
+            self.write(first.rows, bulk=first.bulk)
             if self.before_change:
                 self.before_change(self.name, change, self.read().limit(0), self.read())
             files.write_text(self.spark, f"{self._notes}/applied/{change}")
@@ -104,7 +112,8 @@ class MutableTable(Table):
         if not files.exists(self.spark, pending):
             return
         note = json.loads(files.read_text(self.spark, pending))
-        self.write(self._saved_rows(note["rows"]))
+        rows = self._saved_rows(note["rows"])
+        self.write(rows, bulk=() if self.ranges else bulk_values(rows, self._partition))
         for value in note["emptied"]:
             self.clear_partition(value)
         files.move(self.spark, pending, f"{self._notes}/applied/{note['change']}")
@@ -120,7 +129,8 @@ class MutableTable(Table):
 
     def _apply(self, change: int | str, planned: Rewrite) -> None:
         saved = files.OwnFolder(self.spark, self._notes, "rows")
-        planned.rows.select(*map(quoted, self.schema.names)).write.mode("append").parquet(saved.path)
+        writer = planned.rows.select(*map(quoted, self.schema.names)).write
+        writer.mode("append").parquet(saved.path, compression=self.compression)
         rows = self._saved_rows(saved.path)
         refilled = distinct_values(rows, self._partition) if planned.may_empty or self.before_change else []
         if self.before_change:

@@ -5,6 +5,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import DataFrame
 
+from skyledger.maintenance.backfill import MonitorStore
 from skyledger.sources import warehouse as tables
 from skyledger.streaming.upserts import LiveVolume
 from tests.support import assert_same_rows
@@ -39,3 +40,11 @@ def test_the_live_volume_stores_a_busy_hour_in_place(warehouse, busy_hour, unshu
     volume.apply(busy_hour, 1)
     assert unshuffled_hours() == [[5]]
     assert_same_rows(volume.read().select("record_count"), [(READINGS // 2,)] * 2)
+
+
+def test_the_monitor_is_repaired_in_place(warehouse, busy_hour, unshuffled_hours):
+    store, is_first = MonitorStore(warehouse), busy_hour.event_timestamp.endswith(".000000Z")
+    store.add(busy_hour.where(~is_first))
+    assert store.add(busy_hour.where(is_first)).count() == 50
+    assert unshuffled_hours() == [[5]] * 3
+    assert store.table.read().count() == READINGS
