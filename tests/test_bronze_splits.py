@@ -8,6 +8,7 @@ from skyledger.sources.dataset import read_bronze
 
 GROUPING_JOBS = [
     "traffic_rollup",
+    "fault_audit",
 ]
 
 
