@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.times import epoch_hour, watermark
 from skyledger.operators import curation
-from skyledger.operators.joins import covering, join_nulls_equal, lookup_join
+from skyledger.operators.joins import covering, lookup_join
 from skyledger.sources.appending import AppendTable
 from skyledger.sources.layout import bulk_values
 from skyledger.sources.mutable import MutableTable
 from skyledger.sources.scratch import scratch_scope, stage, stage_compactly
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.runner import LiveTable
-from skyledger.telemetry import PAYLOAD, READING_COLUMNS, READING_ORDER, ROLLING_READINGS, WATERMARK_DELAY
+from skyledger.telemetry import READING_COLUMNS, READING_ORDER, ROLLING_READINGS, WATERMARK_DELAY
 
 # Each batch reads the hours that it touches, so their files are merged after this many batches.
 MERGE_EVERY = 30
@@ -131,20 +131,22 @@ class LateAcceptingCuration(LiveTable):
             f"{READING_COLUMNS}, is_late boolean, batch_id bigint, event_hour int",
             "Valid payloads, deduplicated within the horizon; later ones are kept and marked.",
             quality="silver",
+            compression="zstd",
             partition_by=["event_hour"],
             merge_every=MERGE_EVERY,
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        accepted = stage(_arrivals(batch, batch_id))
+        accepted = stage_compactly(_arrivals(batch, batch_id))
+        bulk = bulk_values(accepted, "event_hour")
         # Each batch's note holds the newest event time so far, in microseconds.
         before = F.lit(self.table.notes.read(batch_id - 1)["newest"] if batch_id else None).cast("long")
         newest = accepted.agg(F.greatest(F.max(F.unix_micros("event_ts")), before)).first()[0]
         mark = watermark(F.timestamp_micros(before), self.horizon)
         remembered = self.table.read().where((F.col("event_hour") >= epoch_hour(mark)) & (F.col("event_ts") > mark))
-        accepted = join_nulls_equal(accepted, remembered.select(*PAYLOAD), PAYLOAD, "left_anti")
+        accepted = curation.unseen(accepted, remembered)
         is_late = F.coalesce(F.col("event_ts") <= mark, F.lit(False))
-        self.table.append(batch_id, accepted.withColumn("is_late", is_late), newest=newest)
+        self.table.append(batch_id, accepted.withColumn("is_late", is_late), bulk=bulk, newest=newest)
 
     def read(self) -> DataFrame:
         return super().read().drop("batch_id")

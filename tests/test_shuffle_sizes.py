@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from skyledger.maintenance.backfill import MonitorStore
 from skyledger.sources import warehouse as tables
+from skyledger.streaming.ledger import LateAcceptingCuration
 from skyledger.streaming.upserts import LiveVolume
 from tests.support import assert_same_rows
 
@@ -48,3 +49,10 @@ def test_the_monitor_is_repaired_in_place(warehouse, busy_hour, unshuffled_hours
     assert store.add(busy_hour.where(is_first)).count() == 50
     assert unshuffled_hours() == [[5]] * 3
     assert store.table.read().count() == READINGS
+
+
+def test_late_acceptance_stores_a_busy_hour_in_place(warehouse, busy_hour, unshuffled_hours):
+    curated = LateAcceptingCuration(warehouse)
+    curated.apply(busy_hour, 0)
+    assert unshuffled_hours() == [[5]]
+    assert curated.read().count() == READINGS
