@@ -9,6 +9,7 @@ from skyledger.sources.dataset import read_bronze
 GROUPING_JOBS = [
     "traffic_rollup",
     "fault_audit",
+    "voltage_resample",
 ]
 
 
