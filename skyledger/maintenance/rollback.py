@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.times import epoch_hour
 from skyledger.operators import curation
+from skyledger.operators.bloom import screened_join
 from skyledger.operators.joins import join_nulls_equal, lookup_join
 from skyledger.sources.mutable import MutableTable
 from skyledger.sources.scratch import stage
@@ -21,6 +22,7 @@ def curated_with_lineage(warehouse: Warehouse, bronze: DataFrame) -> MutableTabl
         "Each valid payload once, with the lineage of its first copy and the number of copies.",
         quality="silver",
         partition_by=["event_hour"],
+        compression="zstd",
     )
     table.level_with(_by_hour(curation.first_arrivals(bronze)))
     return table
@@ -43,7 +45,7 @@ def withdraw_corrupt_files(curated: MutableTable, bronze: DataFrame, max_invalid
     ).select("_source_file")
     suspects = stage(_by_hour(curation.readings(lookup_join(bronze, withdrawn, ["_source_file"], "left_semi"))))
     sound_rows = curation.flattened(lookup_join(bronze, withdrawn, ["_source_file"], "left_anti"))
-    sound_copies = lookup_join(sound_rows, suspects.select(*PAYLOAD), PAYLOAD, "left_semi")
+    sound_copies = screened_join(sound_rows, suspects.select(*PAYLOAD), PAYLOAD, "left_semi")
     survivors = stage(_by_hour(curation.first_arrivals(sound_copies)))
     curated.merge(curated.next_change(), lambda _: (suspects, survivors))
 

@@ -6,13 +6,15 @@ costs about two bytes and about one absent key in a thousand passes.
 """
 
 import math
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.joins import lookup_join
+from skyledger.operators.joins import fits_broadcast, lookup_join
+from skyledger.sources.scratch import stage
 
 _WORDS = tuple(f"word_{index}" for index in range(8))
 _KEYS_PER_BLOCK = 32
@@ -52,3 +54,20 @@ def probe_filter(rows: DataFrame, key_hash: Column, summary: DataFrame, flag: st
     all_set = reduce(and_, [F.col(word).bitwiseAND(bit) != 0 for word, bit in _bits(hashed).items()])
     joined = lookup_join(placed, summary.drop("blocks"), ["block"], "left")
     return joined.select(*rows.columns, F.coalesce(all_set, F.lit(False)).alias(flag))
+
+
+def screened_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A `left_semi` or `left_anti` `lookup_join` in which few of the facts match.
+
+    A lookup that is too large to broadcast is summarised first, so only the facts that may match are shuffled.
+    """
+    if fits_broadcast(lookup):
+        return lookup_join(facts, lookup, keys, how, small=True)
+    key_hash = F.xxhash64(*keys)
+    summary = stage(build_filter(lookup, key_hash, lookup.count()))
+    # Equal values of unlike types have unlike hashes.
+    if facts.select(*keys).dtypes != lookup.select(*keys).dtypes or not fits_broadcast(summary):
+        return lookup_join(facts, lookup, keys, how, small=False)
+    probed = probe_filter(facts, key_hash, summary, "_may_match")
+    checked = lookup_join(probed.where("_may_match"), lookup, keys, how, small=False)
+    return (checked if how == "left_semi" else checked.union(probed.where("NOT _may_match"))).drop("_may_match")

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.values import quoted
+from skyledger.operators.bloom import screened_join
 from skyledger.operators.joins import covering, distinct_values, lookup_join, net_rows
 from skyledger.sources import files
 from skyledger.sources.layout import bulk_values
-from skyledger.sources.scratch import stage
+from skyledger.sources.scratch import stage, stage_compactly
 from skyledger.sources.warehouse import Table
 
 
@@ -79,7 +80,7 @@ class MutableTable(Table):
             if self._is_new():
                 return Rewrite(added, bulk=bulk)
             touched = distinct_values(keys, self._partition)
-            kept = lookup_join(stored.where(F.col(self._partition).isin(touched)), keys, keys.columns, "left_anti")
+            kept = screened_join(stored.where(F.col(self._partition).isin(touched)), keys, keys.columns, "left_anti")
             return Rewrite(kept.unionByName(added.select(*kept.columns)), may_empty=touched)
 
         self.rewrite(change, plan)
@@ -143,9 +144,9 @@ class MutableTable(Table):
         saved.remove()
 
     def _levelling(self, stored: DataFrame, rows: DataFrame) -> Rewrite:
+        wanted = stage_compactly(rows.select(*map(quoted, self.schema.names)))
         if self._is_new():
-            return Rewrite(rows)
-        wanted = stage(rows.select(*self.schema.names))
+            return Rewrite(wanted, bulk=bulk_values(wanted, self._partition))
         differing = distinct_values(net_rows(stored, wanted), self._partition)
         return Rewrite(wanted.where(F.col(self._partition).isin(differing)), may_empty=differing)
 

@@ -5,7 +5,11 @@ from unittest import mock
 import pytest
 from pyspark.sql import DataFrame
 
+from skyledger.maintenance import rollback
 from skyledger.maintenance.backfill import MonitorStore
+from skyledger.operators.bloom import screened_join
+from skyledger.operators.joins import BROADCAST_BYTES_SETTING
+from skyledger.session import overridden
 from skyledger.sources import warehouse as tables
 from skyledger.streaming.ledger import LateAcceptingCuration
 from skyledger.streaming.upserts import LiveVolume
@@ -56,3 +60,16 @@ def test_late_acceptance_stores_a_busy_hour_in_place(warehouse, busy_hour, unshu
     curated.apply(busy_hour, 0)
     assert unshuffled_hours() == [[5]]
     assert curated.read().count() == READINGS
+
+
+def test_the_table_with_lineage_stores_a_busy_hour_in_place(warehouse, busy_hour, unshuffled_hours):
+    assert rollback.curated_with_lineage(warehouse, busy_hour).read().count() == READINGS
+    assert unshuffled_hours() == [[5]]
+
+
+def test_a_screened_join_is_exact(spark):
+    facts = spark.range(20_000).selectExpr("id", "nullif(id, 0) AS key")
+    lookup = spark.range(1000).selectExpr("nullif(id, 0) AS key")
+    with overridden(spark, {BROADCAST_BYTES_SETTING: "10000"}):
+        assert_same_rows(screened_join(facts, lookup, ["key"], "left_semi").drop("key"), zip(range(1000)))
+        assert_same_rows(screened_join(facts, lookup, ["key"], "left_anti").drop("key"), zip(range(1000, 20_000)))
