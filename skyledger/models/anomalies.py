@@ -27,8 +27,8 @@ ANOMALY_DISTANCE = 4.292
 
 
 def with_signal_residual(timed_readings: DataFrame, windows: DataFrame, link_budget: LinkBudget) -> DataFrame:
-    """Add how far each signal lies from what its satellite, station and elevation lead one to expect."""
-    expected = link_budget.predict(with_open_window(timed_readings, windows, *METRICS))
+    """Add how far each stored signal lies from what its satellite, station and elevation lead one to expect."""
+    expected = link_budget.predict(with_open_window(timed_readings, windows, *METRICS, stored=True))
     residual = F.when(is_measured("signal_dbm"), F.col("signal_dbm") - F.col("predicted_dbm"))
     return expected.select(*timed_readings.columns, residual.alias("signal_residual"))
 

@@ -5,12 +5,16 @@ from unittest import mock
 import pytest
 from pyspark.sql import DataFrame
 
+from skyledger.analytics import contacts
 from skyledger.maintenance import rollback
 from skyledger.maintenance.backfill import MonitorStore
+from skyledger.models.anomalies import with_signal_residual
 from skyledger.operators.bloom import screened_join
 from skyledger.operators.joins import BROADCAST_BYTES_SETTING
+from skyledger.plans.inputs import load_timed_readings
 from skyledger.session import overridden
 from skyledger.sources import warehouse as tables
+from skyledger.sources.dataset import read_table
 from skyledger.streaming.ledger import LateAcceptingCuration
 from skyledger.streaming.upserts import LiveVolume
 from tests.support import assert_same_rows
@@ -73,3 +77,11 @@ def test_a_screened_join_is_exact(spark):
     with overridden(spark, {BROADCAST_BYTES_SETTING: "10000"}):
         assert_same_rows(screened_join(facts, lookup, ["key"], "left_semi").drop("key"), zip(range(1000)))
         assert_same_rows(screened_join(facts, lookup, ["key"], "left_anti").drop("key"), zip(range(1000, 20_000)))
+
+
+def test_signal_residuals_make_no_copy_of_the_readings(spark, small_dir):
+    readings, windows = load_timed_readings(spark, small_dir), read_table(spark, small_dir, "visibility_windows")
+    flat_budget = mock.Mock(predict=lambda rows: rows.selectExpr("*", "-70D AS predicted_dbm"))
+    readings = contacts.stage(readings)
+    with mock.patch.object(contacts, "stage", side_effect=AssertionError("copied")):
+        assert with_signal_residual(readings, windows, flat_budget).count() == readings.count()
