@@ -10,6 +10,7 @@ GROUPING_JOBS = [
     "traffic_rollup",
     "fault_audit",
     "voltage_resample",
+    "curated_batch",
 ]
 
 
