@@ -11,6 +11,7 @@ GROUPING_JOBS = [
     "fault_audit",
     "voltage_resample",
     "curated_batch",
+    "stuck_sensor_runs",
 ]
 
 
