@@ -12,6 +12,7 @@ GROUPING_JOBS = [
     "voltage_resample",
     "curated_batch",
     "stuck_sensor_runs",
+    "watermark_delay_sweep",
 ]
 
 
