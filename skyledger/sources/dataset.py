@@ -3,8 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from skyledger.sources import files
+
 # Bronze rows take some fifteen times their stored size in a task that groups or sorts them.
-_SPLIT_SETTING, _SPLIT_BYTES = "spark.sql.files.maxPartitionBytes", "32m"
+TASK_BYTES_SETTING = "spark.skyledger.taskBytes"
+_TASK_BYTES = 8 * 2**20
+_LIMITS = {
+    "spark.sql.files.maxPartitionBytes": "32m",
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -18,12 +24,25 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bronze table. This limits what a task reads of any file, unless the session has chosen a limit itself."""
-    if spark.conf.get(_SPLIT_SETTING, None) is None:
-        spark.conf.set(_SPLIT_SETTING, _SPLIT_BYTES)
+    """The bronze table. This sizes the session's tasks for it, and keeps any limits that the session has chosen."""
+    for setting, limit in _LIMITS.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, limit)
+    _provide_tasks(spark, files.stored_bytes(spark, f"{data_dir}/bronze_telemetry.parquet"))
     return read_table(spark, data_dir, "bronze_telemetry")
 
 
+def _provide_tasks(spark: SparkSession, table_bytes: int) -> None:
+    """Raise the number of tasks with the table. With a fixed number, each would hold a fixed share of all rows."""
+    tasks = -(-table_bytes // int(spark.conf.get(TASK_BYTES_SETTING, str(_TASK_BYTES))))
+    defaults = {
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": spark.conf.get("spark.sql.shuffle.partitions"),
+    }
+    for setting, default in defaults.items():
+        if tasks > int(spark.conf.get(setting, None) or default):
+            spark.conf.set(setting, str(tasks))
+
+
 def stream_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "bronze_telemetry")
 

@@ -38,6 +38,13 @@ def is_empty(spark: SparkSession, folder: str) -> bool:
     return next(children(spark, folder), None) is None
 
 
+def stored_bytes(spark: SparkSession, pattern: str) -> int:
+    """The size of all files at or under the paths that match."""
+    file_system, location = _locate(spark, pattern)
+    matches = file_system.globStatus(location) or []
+    return sum(file_system.getContentSummary(status.getPath()).getLength() for status in matches)
+
+
 def count_numbered(spark: SparkSession, folder: str) -> int:
     """How many files named 0, 1, 2 and so on a folder has, found by a few probes instead of a listing."""
     beyond = 0
