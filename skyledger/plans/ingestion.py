@@ -48,7 +48,7 @@ def medallion_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def medallion_continuous_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the seven tables current as files land, through one abrupt stop, and return the alert report."""
     medallion = _medallion(spark)
-    deliveries = _deliveries(spark, data_dir, medallion.landing_folder)
+    deliveries = _deliveries_file_by_file(spark, data_dir, medallion.landing_folder)
     query = medallion.start(_POLL_INTERVAL)
     try:
         if next(deliveries, None):
@@ -137,7 +137,7 @@ def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_folder_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest a landing folder in which station subfolders appear over time, and sum up each folder."""
     ingest = _ingest(spark)
-    for _ in _deliveries(spark, data_dir, ingest.landing_folder):
+    for _ in _deliveries_file_by_file(spark, data_dir, ingest.landing_folder):
         ingest.catch_up()
     folder = F.col("folder")
     return (
@@ -178,6 +178,10 @@ def _on_all_cores(lines: DataFrame) -> DataFrame:
 
 
 def _deliveries(spark: SparkSession, data_dir: str, landing_folder: str) -> Iterator[datetime]:
+    return land_files_at_once(_landing_lines(spark, data_dir), landing_folder, _DELIVERY_PERIOD)
+
+
+def _deliveries_file_by_file(spark: SparkSession, data_dir: str, landing_folder: str) -> Iterator[datetime]:
     return land_files(_landing_lines(spark, data_dir), landing_folder, _DELIVERY_PERIOD)
 
 

@@ -7,7 +7,7 @@ from functools import partial
 
 from pyarrow import ArrowException
 from pyarrow.fs import FileType
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import kernels
@@ -18,7 +18,7 @@ from skyledger.sources.landing import hand_over
 from skyledger.sources.scratch import scratch_folder, stage
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
-_LEAVES_FOLDER = r"^/|(^|/)\.\.(/|$)"
+_LINES_PER_TASK = 250_000
 
 
 @dataclass
@@ -31,13 +31,14 @@ class ReplayClock:
         return self.now
 
 
-def file_contents(lines: DataFrame) -> DataFrame:
+def file_contents(lines: DataFrame, tasks: int | None = None) -> DataFrame:
     """Recorded lines as the bytes of their files, each file in order within one partition.
 
     Writing or hashing a file is sequential, so one task streams through it; it is never held whole.
     """
     content = F.concat("raw_line", F.lit("\n")).cast("binary").alias("content")
-    return lines.repartition("file_path").sortWithinPartitions("file_path", "line_no").select("file_path", content)
+    by_file = lines.repartition(tasks, "file_path") if tasks else lines.repartition("file_path")
+    return by_file.sortWithinPartitions("file_path", "line_no").select("file_path", content)
 
 
 def restore_files(lines: DataFrame, folder: str) -> None:
@@ -45,13 +46,21 @@ def restore_files(lines: DataFrame, folder: str) -> None:
 
     Spark cannot name its output files, so tasks write them through PyArrow where that can reach the folder.
     """
-    spark, path = lines.sparkSession, F.col("file_path")
+    _restore(lines.withColumn("file_path", _confined(F.col("file_path"))), folder)
+
+
+def _confined(path: Column) -> Column:
+    leaves_folder = path.startswith("/") | F.concat(F.lit("/"), path, F.lit("/")).contains("/../")
     refusal = F.raise_error(F.concat(path, F.lit(" points outside the target folder")))
-    lines = lines.withColumn("file_path", F.when(path.rlike(_LEAVES_FOLDER), refusal).otherwise(path))
+    return F.when(leaves_folder, refusal).otherwise(path)
+
+
+def _restore(lines: DataFrame, folder: str, tasks: int | None = None) -> None:
+    spark = lines.sparkSession
     folder = files.qualified(spark, folder)
     files.make_folder(spark, folder)
     if _arrow_reaches(folder):
-        written = file_contents(lines).mapInArrow(partial(kernels.write_files, folder), "file_path string")
+        written = file_contents(lines, tasks).mapInArrow(partial(kernels.write_files, folder), "file_path string")
         written.write.format("noop").mode("append").save()
     else:
         _restore_by_renaming(lines, folder)
@@ -90,19 +99,36 @@ def land_files(lines: DataFrame, folder: str, period: timedelta) -> Iterator[dat
         yield start
 
 
-def land_files_at_once(lines: DataFrame, folder: str, period: timedelta, clock: ReplayClock) -> Iterator[datetime]:
-    """Like `land_files` for a running stream: each period's files appear together, with the clock at its start."""
-    waiting = scratch_folder(lines.sparkSession, "waiting")
-    for number, (start, delivered) in enumerate(_file_deliveries(lines, period)):
-        restore_files(delivered, f"{waiting}/{number}")
-        clock.now = start
-        hand_over(lines.sparkSession, f"{waiting}/{number}", folder, str(number))
+def land_files_at_once(
+    lines: DataFrame, folder: str, period: timedelta, clock: ReplayClock | None = None
+) -> Iterator[datetime]:
+    """Like `land_files`, but each period's files appear together, with the clock at its start.
+
+    All files are restored aside in one pass and wait there, so the lines need no copy that is split by period.
+    """
+    spark, schedule = lines.sparkSession, _schedule(lines, period)
+    sizes = dict(schedule.groupBy("delivery").agg(F.sum("lines")).collect())
+    tasks = max(spark.sparkContext.defaultParallelism, -(-sum(sizes.values()) // _LINES_PER_TASK))
+    scheduled = lookup_join(lines, schedule.drop("lines"), ["file_path"])
+    path = F.concat_ws("/", F.col("delivery").cast("string"), _confined(F.col("file_path")))
+    waiting = scratch_folder(spark, "waiting")
+    _restore(scheduled.withColumn("file_path", path), waiting, tasks)
+    for number, delivery in enumerate(sorted(sizes)):
+        start = _EPOCH + delivery * period
+        if clock:
+            clock.now = start
+        hand_over(spark, f"{waiting}/{delivery}", folder, str(number))
         yield start
 
 
-def _file_deliveries(lines: DataFrame, period: timedelta) -> Iterator[tuple[datetime, DataFrame]]:
+def _schedule(lines: DataFrame, period: timedelta) -> DataFrame:
+    """A stored table of each file's `delivery` number and its number of `lines`."""
     first_landing = period_number(F.min("landed_at"), period).alias("delivery")
-    schedule = stage(lines.groupBy("file_path").agg(first_landing))
+    return stage(lines.groupBy("file_path").agg(first_landing, F.count("*").alias("lines")))
+
+
+def _file_deliveries(lines: DataFrame, period: timedelta) -> Iterator[tuple[datetime, DataFrame]]:
+    schedule = _schedule(lines, period).drop("lines")
     for number, part in _deliveries(lookup_join(lines, schedule, ["file_path"])):
         yield _EPOCH + number * period, lines.sparkSession.read.schema(lines.schema).parquet(part)
 
