@@ -10,6 +10,8 @@ TASK_BYTES_SETTING = "spark.skyledger.taskBytes"
 _TASK_BYTES = 8 * 2**20
 _LIMITS = {
     "spark.sql.files.maxPartitionBytes": "32m",
+    # Spark merges shuffle partitions again up to this compressed size, which holds millions of narrow rows.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
 }
 
 

@@ -30,3 +30,13 @@ def test_the_audit_shuffles_into_as_many_partitions_as_the_table_needs(session,
     audit.explain()
     assert set(re.findall(r", (\d+)\), ENSURE_REQUIREMENTS", capsys.readouterr().out)) == {"7"}
     assert_same_rows(audit, run_sql(fleet_dir, statements()["fault_audit"]))
+
+
+def test_resampling_limits_merged_partitions_unless_the_session_has_chosen(session, fleet_dir):
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    grid = jobs()["voltage_resample"](session, fleet_dir)
+    assert session.conf.get(setting) == "32m"
+    assert_same_rows(grid, run_sql(fleet_dir, statements()["voltage_resample"]))
+    session.conf.set(setting, "1g")
+    jobs()["voltage_resample"](session, fleet_dir)
+    assert session.conf.get(setting) == "1g"
