@@ -39,6 +39,8 @@ def _provide_tasks(spark: SparkSession, table_bytes: int) -> None:
     tasks = -(-table_bytes // int(spark.conf.get(TASK_BYTES_SETTING, str(_TASK_BYTES))))
     defaults = {
         "spark.sql.adaptive.coalescePartitions.initialPartitionNum": spark.conf.get("spark.sql.shuffle.partitions"),
+        # A number rather than a size, so that it also suits narrower tables that are derived row for row.
+        "spark.sql.files.minPartitionNum": spark.sparkContext.defaultParallelism,
     }
     for setting, default in defaults.items():
         if tasks > int(spark.conf.get(setting, None) or default):

@@ -40,3 +40,10 @@ def test_resampling_limits_merged_partitions_unless_the_session_has_chosen(sessi
     session.conf.set(setting, "1g")
     jobs()["voltage_resample"](session, fleet_dir)
     assert session.conf.get(setting) == "1g"
+
+
+def test_curation_sorts_bronze_in_as_many_splits_as_the_table_needs(session, fleet_dir):
+    session.conf.set("spark.sql.files.openCostInBytes", "1")
+    curated = jobs()["curated_batch"](session, fleet_dir)
+    assert session.read.parquet(f"{fleet_dir}/bronze_telemetry.parquet").rdd.getNumPartitions() >= 7
+    assert_same_rows(curated, run_sql(fleet_dir, statements()["curated_batch"]))
