@@ -50,16 +50,31 @@ def health_periods(readings: DataFrame) -> DataFrame:
 def stuck_runs(
     readings: DataFrame, min_points: int = 10, min_length: timedelta = timedelta(minutes=5)
 ) -> DataFrame:
-    """Long stretches of exactly constant voltage. Of several readings at an instant the lowest counts."""
+    """Long stretches of exactly constant voltage. Of several readings at an instant the lowest counts.
+
+    Nearly every point is a run of its own. Unless those are asked for, only the points that repeat a voltage are
+    grouped, and the second of a run stands for the first as well.
+    """
     points = readings.groupBy("satellite_id", "event_ts").agg(F.min("battery_voltage").alias("battery_voltage"))
+    volts, implied = F.col("battery_voltage"), int(min_points > 1)
+
+    def links(order: WindowSpec) -> dict[str, Column]:
+        return {
+            "repeats": volts == F.lag(volts, implied).over(order),
+            "opens": (~volts.eqNullSafe(F.lag(volts, implied + 1).over(order))).cast("long"),
+            "since": F.lag("event_ts", implied).over(order),
+        }
+
+    linked = Series.of(stage(points), ["satellite_id"], ["event_ts"]).look_back(implied + 1, links)
     runs = (
-        _numbered_runs(Series.of(stage(points), ["satellite_id"], ["event_ts"]), "battery_voltage")
-        .groupBy("satellite_id", "run_no")
+        linked.where(F.col("repeats"))
+        .running({"run_no": total("opens")})
+        .rows.groupBy("satellite_id", "run_no")
         .agg(
-            F.min("event_ts").alias("run_start"),
+            F.min("since").alias("run_start"),
             F.max("event_ts").alias("run_end"),
             F.min("battery_voltage").alias("battery_voltage"),
-            F.count("*").alias("points"),
+            (F.count("*") + implied).alias("points"),
         )
     )
     is_long = (F.col("points") >= min_points) & (micros_between("run_start", "run_end") >= micros(min_length))
