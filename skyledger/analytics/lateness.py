@@ -14,6 +14,8 @@ from skyledger.operators.series import Series, highest, total
 from skyledger.sources.scratch import stage
 from skyledger.telemetry import PAYLOAD, WATERMARK_DELAY
 
+_EXIT_GRAIN = timedelta(milliseconds=100)
+
 
 def arrival_lag(timed_readings: DataFrame, percents: Sequence[int] = (50, 95, 99)) -> DataFrame:
     """Per station: exact percentiles of the time from event to arrival, and the readings that were overtaken."""
@@ -132,21 +134,30 @@ def _payloads_held(payloads: DataFrame, delay_minutes: Sequence[int]) -> DataFra
     """How many payloads are `held_<delay>` in state, at every point along the path of the watermark.
 
     It is a running sum: a kept payload enters where the watermark stands after its batch, and leaves
-    where the watermark reaches its event time.
+    where the watermark reaches its event time. The sum peaks only at entries, so exits that are close together
+    and have no entry among them make one step.
     """
-    exits = payloads.groupBy(F.unix_micros("event_ts").alias("at"), F.lit(False).alias("enters")).agg(
-        *[(-_kept(minutes)).alias(f"step_{minutes}") for minutes in delay_minutes]
-    )
-    entries = (
+    entries = stage(
         payloads.groupBy("newest_on_arrival")
         .agg(*[_kept(minutes).alias(f"step_{minutes}") for minutes in delay_minutes])
         .withColumn("delay", F.explode(F.lit(list(delay_minutes)).cast("array<long>")))
         .select(
-            F.unix_micros("newest_on_arrival") - F.col("delay") * micros(MINUTE),
-            F.lit(True),
-            *[F.when(F.col("delay") == minutes, F.col(f"step_{minutes}")) for minutes in delay_minutes],
+            (F.unix_micros("newest_on_arrival") - F.col("delay") * micros(MINUTE)).alias("at"),
+            F.lit(True).alias("enters"),
+            *[
+                F.when(F.col("delay") == minutes, F.col(f"step_{minutes}")).alias(f"step_{minutes}")
+                for minutes in delay_minutes
+            ],
         )
     )
+    entered = entries.select(floor_time(F.timestamp_micros("at"), _EXIT_GRAIN).alias("grain"), "enters").distinct()
+    grains = payloads.withColumn("grain", floor_time("event_ts", _EXIT_GRAIN))
+    leaves_at = F.unix_micros(F.when(F.col("enters"), F.col("event_ts")).otherwise(F.col("grain")))
+    exits = (
+        lookup_join(grains, entered, ["grain"], "left")
+        .groupBy(leaves_at.alias("at"), F.lit(False).alias("enters"))
+        .agg(*[(-_kept(minutes)).alias(f"step_{minutes}") for minutes in delay_minutes])
+    )
     steps = Series.of(stage(exits.union(entries)), [], ["at", "enters"])
     return steps.running({f"held_{minutes}": total(f"step_{minutes}") for minutes in delay_minutes}).rows
 
