@@ -9,6 +9,7 @@ which it cannot contain, and which the parser finds in its place only if the lin
 import logging
 import re
 from collections.abc import Iterable
+from contextlib import AbstractContextManager
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +27,7 @@ from skyledger.functions.json_values import (
     with_json_keys,
 )
 from skyledger.functions.values import once
+from skyledger.session import overridden
 from skyledger.sources import files
 from skyledger.telemetry import LINEAGE
 
@@ -57,25 +59,46 @@ _SCHEME = r"^[^/]*/+"
 _HIDDEN_PART = r"(?<![^/])((?:[_.]|unhidden~|delivery~)[^/]*|[^/]*\._COPYING_)(?![^/])"
 _UNHIDDEN_PART = r"(?<![^/])unhidden~([^/]*)~(?![^/])"
 # Files land all at once by renaming their folder to such a name, which is no part of their lineage.
-_DELIVERY_FOLDER = r"^delivery~[^/]*/"
+_DELIVERY_FOLDER = r"delivery~[^/]*/"
 _NESTED_KINDS = ("array", "struct")
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
 
+def tuned_for_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings to hold while a landing folder is streamed, so that tasks follow its bytes and not its files.
+
+    By default Spark lists each new file in a task of its own, and gives a reading task 32 files at most, however
+    small. Every such task then writes a small file again. A file stream consults the session anew for each batch.
+    """
+    preferred = {
+        "spark.sql.files.openCostInBytes": "128k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(2 * spark.sparkContext.defaultParallelism),
+    }
+    return overridden(spark, {key: value for key, value in preferred.items() if spark.conf.get(key, None) is None})
+
+
 def stream_lines(spark: SparkSession, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """The non-blank lines of every file in the folder, at any depth, with the file's relative path."""
+    """The non-blank lines of every file in the folder, at any depth, with the `file_uri`."""
     file_age = spark.conf.get(FILE_AGE_SETTING, "36500d")
     reader = spark.readStream.option("recursiveFileLookup", "true").option("maxFileAge", file_age)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    root = files.qualified(spark, folder)
-    # Spark reports a URI, in which a plus sign stands for itself.
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    root_length = len(re.sub(_SCHEME, "", root).rstrip("/") + "/")
-    relative = F.substr(F.regexp_replace(path, _SCHEME, ""), F.lit(root_length + 1))
-    original = F.regexp_replace(F.regexp_replace(relative, _DELIVERY_FOLDER, ""), _UNHIDDEN_PART, "$1")
-    lines = reader.text(root).select(F.col("value").alias("raw_line"), original.alias("_source_file"))
-    return lines.where(~is_blank_line("raw_line"))
+    lines = reader.text(files.qualified(spark, folder)).select("value", "_metadata.file_path")
+    return lines.toDF("raw_line", "file_uri").where(~is_blank_line("raw_line"))
+
+
+def with_source_file(lines: DataFrame, folder: str) -> DataFrame:
+    """Turn the `file_uri` of `stream_lines` into `_source_file`, the path relative to the folder.
+
+    This runs for every line, so a path is decoded or unwrapped only if a plain search shows the need.
+    """
+    uri = F.col("file_uri")
+    # A plus sign stands for itself in a URI.
+    path = F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
+    root_length = len(re.sub(_SCHEME, "", files.qualified(lines.sparkSession, folder)).rstrip("/") + "/")
+    relative = F.regexp_extract(path, f"(?s){_SCHEME}.{{{root_length}}}(?:{_DELIVERY_FOLDER})?(.*)", 1)
+    original = F.when(uri.contains("unhidden"), F.regexp_replace(relative, _UNHIDDEN_PART, "$1")).otherwise(relative)
+    return lines.select("raw_line", original.alias("_source_file"))
 
 
 def unhidden(path: Column) -> Column:
@@ -92,7 +115,7 @@ def hand_over(spark: SparkSession, prepared: str, folder: str, name: str) -> Non
 
 
 def is_blank_line(line: str) -> Column:
-    return F.btrim(line, F.lit(" \t")) == ""
+    return F.ltrim(line, F.lit(" \t")) == ""
 
 
 def with_json_object(lines: DataFrame, line: Column | str) -> DataFrame:
@@ -103,7 +126,7 @@ def with_json_object(lines: DataFrame, line: Column | str) -> DataFrame:
     lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     seal = F.xxhash64(line)
     sealed = F.try_parse_json(F.concat(F.lit("["), line, F.lit(","), seal.cast("string"), F.lit("]")))
-    opens_object = F.btrim(line, F.lit(" \t\r\n")).startswith("{")
+    opens_object = F.ltrim(line, F.lit(" \t\r\n")).startswith("{")
     is_alone = F.try_variant_get("_sealed", "$[1]", "bigint") == seal
     json = F.when(opens_object & is_alone, F.try_variant_get("_sealed", "$[0]", "variant"))
     return lines.withColumn("_sealed", once(sealed)).withColumn("json", once(json)).drop("_sealed")

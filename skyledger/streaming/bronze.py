@@ -55,16 +55,22 @@ class BronzeIngest:
             if fields != self.fields:
                 self._declare(fields)
             now = self.intake.now()
-            rows = self.intake.with_period(landing.typed_rows(lines, fields, now))
+            traced = landing.with_source_file(lines, self.landing_folder)
+            rows = self.intake.with_period(landing.typed_rows(traced, fields, now))
             self.table.append(batch_id, rows, before_showing, fields=fields.jsonValue(), ingested_at=now.isoformat())
             self.last_batch = batch_id
 
         lines = landing.stream_lines(self.spark, self.landing_folder, self.max_files_per_batch)
         return for_each_batch(lines, self.warehouse.progress(_NAME), apply, interval)
 
+    def run_once(self) -> None:
+        """Ingest the files that have landed since the last run."""
+        with landing.tuned_for_small_files(self.spark):
+            finish(self.start())
+
     def catch_up(self) -> DataFrame:
-        """Ingest the files that have landed since the last run, and return the table."""
-        finish(self.start())
+        """`run_once`, and return the table."""
+        self.run_once()
         return self.read()
 
     def read(self) -> DataFrame:

@@ -3,6 +3,7 @@
 import threading
 import time
 from collections.abc import Iterator, Sequence
+from contextlib import ExitStack
 from datetime import timedelta
 
 from pyspark.sql.streaming import StreamingQuery
@@ -11,6 +12,7 @@ from skyledger.operators.rules import Rule
 from skyledger.session import side_by_side
 from skyledger.sources import files
 from skyledger.sources.appending import AppendTable
+from skyledger.sources.landing import tuned_for_small_files
 from skyledger.streaming.bronze import BronzeIngest
 from skyledger.streaming.gold import AlertReport, ReadingReports
 from skyledger.streaming.runner import finish
@@ -44,7 +46,7 @@ class Flow:
 
     def catch_up(self, with_reports: bool) -> int:
         """Bring every table level with the landing folder, and return how many rows were dropped as late."""
-        finish(self.ingest.start())
+        self.ingest.run_once()
         if self.ingest.fields != self.silver_fields:
             self.adopt_fields()
         return self.settle() if with_reports else self._follow_bronze(with_reports=False)
@@ -84,6 +86,8 @@ class RunningFlow:
         # Held while the silver queries are replaced or their losses are recorded.
         self._lock = threading.RLock()
         self._ingest, self._silver, self._gold = [], [], []
+        self._settings = ExitStack()
+        self._settings.enter_context(tuned_for_small_files(flow.warehouse.spark))
         try:
             self._start_silver()
             for query in flow.start_reports(interval) if with_reports else []:
@@ -140,11 +144,12 @@ class RunningFlow:
             query.processAllAvailable()
 
     def stop(self) -> None:
-        # Ingest goes first, because it may be restarting the others.
-        for query in self._ingest:
-            query.stop()
-        for query in self.queries:
-            query.stop()
+        with self._settings:
+            # Ingest goes first, because it may be restarting the others.
+            for query in self._ingest:
+                query.stop()
+            for query in self.queries:
+                query.stop()
         self._record_losses()
 
     def _start_silver(self) -> None:
