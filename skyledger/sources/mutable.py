@@ -4,7 +4,7 @@ import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.values import quoted
@@ -21,11 +21,13 @@ class Rewrite:
     """New content for the partitions that `rows` fall in. Any of `may_empty` that gets no rows is emptied.
 
     As a table's first content, the `bulk` partitions are written without a shuffle. Later changes find their own.
+    Rows that do not pass `may_differ` are known to stay as they are, and `before_change` is not shown them.
     """
 
     rows: DataFrame
     may_empty: Sequence = ()
     bulk: Sequence = ()
+    may_differ: Column | str = "true"
 
 
 class MutableTable(Table):
@@ -136,7 +138,8 @@ class MutableTable(Table):
         refilled = distinct_values(rows, self._partition) if planned.may_empty or self.before_change else []
         if self.before_change:
             replaced = F.col(self._partition).isin([*refilled, *planned.may_empty])
-            self.before_change(self.name, change, self.read().where(replaced), rows)
+            old, new = (side.where(planned.may_differ) for side in (self.read().where(replaced), rows))
+            self.before_change(self.name, change, old, new)
         emptied = sorted(map(str, set(planned.may_empty) - set(refilled)))
         note = {"change": change, "rows": saved.path, "emptied": emptied}
         files.write_text(self.spark, f"{self._notes}/pending", json.dumps(note))

@@ -27,6 +27,16 @@ _TOTALS = ("row_count", "records")
 _FIGURES = (*_TOTALS, "rows_added", "rows_removed")
 
 
+def _changed_rows(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Like `net_rows`, but readings that are later than all old ones can match none, and so are not shuffled."""
+    if "event_ts" not in old.columns:
+        return net_rows(old, new)
+    instant = F.unix_micros("event_ts")
+    (newest,) = old.agg(F.max(instant)).first()
+    is_later = F.lit(True) if newest is None else instant > newest
+    return net_rows(old, new.where(~is_later)).union(new.where(is_later).select(*old.columns, F.lit(1)))
+
+
 class RefreshLog:
     """One row per refresh and report: its size afterwards, and the rows that it gained and lost.
 
@@ -52,7 +62,7 @@ class RefreshLog:
         note = f"{self._tallies}/{self.table.notes.count()}/{report}/{change}"
         if files.exists(self._spark, note):
             return
-        changed, net = net_rows(old.drop(*BOOKKEEPING), new), F.col("net")
+        changed, net = _changed_rows(old.drop(*BOOKKEEPING), new), F.col("net")
         sums = [F.sum(net), F.sum(net * records_of(changed)), sum_if("net", net > 0), -sum_if("net", net < 0)]
         figures = changed.agg(*map(F.zeroifnull, sums)).first()
         files.write_text(self._spark, note, json.dumps(dict(zip(_FIGURES, figures, strict=True))))

@@ -98,7 +98,8 @@ def _reopened_hours(batch: DataFrame, known: DataFrame, monitor: DataFrame) -> R
     Frames are filled from earlier hours, looking further back only for the satellites that still lack readings
     and, by their `first_heard` hour in `known`, have older ones.
     """
-    hour, first_hour = F.col("event_hour"), batch.agg(F.min(epoch_hour("event_ts"))).first()[0]
+    hour, earliest = F.col("event_hour"), F.min("event_ts")
+    first_hour, first_instant = batch.agg(epoch_hour(earliest), F.unix_micros(earliest)).first()
     if first_hour is None:
         return Rewrite(monitor.limit(0))
     readings = monitor.where(hour >= first_hour).select(*_VOLTAGE).union(batch.select(*_VOLTAGE))
@@ -116,7 +117,9 @@ def _reopened_hours(batch: DataFrame, known: DataFrame, monitor: DataFrame) -> R
         lead_ins = ranked.where(F.col("place") < ROLLING_READINGS)
         readings, until = readings.union(lead_ins.drop("place")), first_hour - hours
         wanting = wanting.join(lead_ins.where(F.col("place") == ROLLING_READINGS - 1), "satellite_id", "left_anti")
-    return Rewrite(_rolled(stage(readings)).where(hour >= first_hour))
+    # A mean looks only backwards, so none changes before the batch's first reading.
+    may_differ = F.unix_micros("event_ts") >= first_instant
+    return Rewrite(_rolled(stage(readings)).where(hour >= first_hour), may_differ=may_differ)
 
 
 def _rolled(readings: DataFrame) -> DataFrame:
